@@ -1,19 +1,19 @@
 """Plain SQL statements of what the queries return, for checking results in a second engine.
 
 Each statement lies in the ``sql`` folder of its query's package and runs in DuckDB over views
-named after the source tables. A first line ``-- uses: a, b`` names statements that it builds on.
+named after the source tables. A line ``-- uses: a, b`` names statements that it builds on, and a
+line ``-- with: table = c`` has all of them read the result of ``c`` in place of a source table.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
 
-
-def statement_files() -> dict[str, Path]:
-    """The library's statements by name."""
-    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+def statement_files(root: Path = Path(__file__).parent) -> dict[str, Path]:
+    """The statements of the packages under ``root``, by name."""
+    return {path.stem: path for path in sorted(root.glob("*/sql/*.sql"))}
 
 
 def crosscheck_sql(name: str) -> str:
@@ -22,20 +22,28 @@ def crosscheck_sql(name: str) -> str:
 
 
 def compose(statement: str) -> str:
-    """Put everything that ``statement`` uses in front of it, as common table expressions."""
-    files = statement_files()
-    needed: dict[str, str] = {}
-
-    def collect(text: str) -> None:
-        first_line = text.partition("\n")[0]
-        if first_line.startswith(_USES):
-            for name in first_line.removeprefix(_USES).replace(",", " ").split():
-                used = files[name].read_text()
-                collect(used)
-                needed.setdefault(name, used)
-
-    collect(statement)
-    if not needed:
+    """Put everything that ``statement`` builds on in front of it, as common table expressions."""
+    stand_ins = dict(entry.split(" = ") for entry in _listed(statement, "with"))
+    statement = _with(_used_by(statement), statement)
+    statement = _with({table: f"SELECT * FROM {name}\n" for table, name in stand_ins.items()}, statement)
+    return _with({name: crosscheck_sql(name) for name in stand_ins.values()}, statement)
+
+
+def _listed(statement: str, keyword: str) -> list[str]:
+    line = re.search(rf"^-- {keyword}: (.*)$", statement, re.MULTILINE)
+    return line[1].split(", ") if line else []
+
+
+def _used_by(statement: str) -> dict[str, str]:
+    used = {}
+    for name in _listed(statement, "uses"):
+        text = statement_files()[name].read_text()
+        used |= _used_by(text) | {name: text}
+    return used
+
+
+def _with(definitions: dict[str, str], statement: str) -> str:
+    if not definitions:
         return statement
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"

@@ -6,3 +6,6 @@ REPORT_MONTH = date(2024, 5, 1)
 
 # The instant at which REPORT_MONTH closed. Events ingested after it are late for that month.
 CLOSING_MARK = datetime(2024, 6, 1)
+
+# The first day of trading that forecasts learn from.
+HISTORY_START = date(2024, 1, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from orderflow.operators.relational import any_true, lookup_join
 
 # Lines that agree in these cleaned values are one line sent twice.
 LINE_KEY = ("order_id", "product_id", "quantity", "unit_price", "discount_amount")
+CATALOG_COLUMNS = ("category", "is_active", "is_orphan_product")
 VALUE_FLAGS = ("has_zero_qty", "has_zero_price", "has_negative_price")
-QUALITY_FLAGS = ("is_orphan_product", *VALUE_FLAGS)
 
 # The published columns. The model also has ``is_discount_imputed``, which goes on into the fact.
-LINE_COLUMNS = ("order_item_id", *LINE_KEY, "category", "is_active", *QUALITY_FLAGS, "net_revenue")
+LINE_COLUMNS = ("order_item_id", *LINE_KEY, *CATALOG_COLUMNS, *VALUE_FLAGS, "net_revenue")
+LINE_MODEL_COLUMNS = (*LINE_COLUMNS, "is_discount_imputed")
 PARSED_COLUMNS = ("order_item_id", *LINE_KEY, "is_discount_imputed")
 
 
-def parse_lines(items: DataFrame) -> DataFrame:
+def parse_lines(items: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Read the price of each raw row, and count a missing discount as none while noting that it was missing."""
     return items.withColumns(
         {
@@ -27,7 +30,7 @@ def parse_lines(items: DataFrame) -> DataFrame:
             "discount_amount": F.coalesce("discount_amount", F.lit(0)).cast(PRICE),
             "is_discount_imputed": F.col("discount_amount").isNull(),
         }
-    ).select(*PARSED_COLUMNS)
+    ).select(*PARSED_COLUMNS, *carried)
 
 
 def line_revenue() -> Column:
@@ -35,21 +38,14 @@ def line_revenue() -> Column:
     return net_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount_amount"))
 
 
-def merge_duplicates(parsed: DataFrame) -> DataFrame:
+def merge_duplicates(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Keep the lowest id of each set of equal lines, then price and flag the survivors.
 
-    Taking a minimum collapses copies before the shuffle, and gives the same survivor whether
-    the lines come at once or in instalments.
+    Taking a minimum collapses copies before the shuffle, and gives the same survivor whether the
+    lines come at once or in instalments. ``carried`` names columns that equal lines agree in.
     """
-    survivors = parsed.groupBy(*LINE_KEY).agg(F.min(F.struct("order_item_id", "is_discount_imputed")).alias("kept"))
-    return survivors.select("kept.*", *LINE_KEY).withColumns(
-        {
-            "has_zero_qty": F.col("quantity") == 0,
-            "has_zero_price": F.col("unit_price") == 0,
-            "has_negative_price": F.col("unit_price") < 0,
-            "net_revenue": line_revenue(),
-        }
-    )
+    survivor = F.min(F.struct("order_item_id", "is_discount_imputed")).alias("kept")
+    return _appraised(parsed.groupBy(*LINE_KEY, *carried).agg(survivor).select("kept.*", *LINE_KEY, *carried))
 
 
 def priced_lines(items: DataFrame) -> DataFrame:
@@ -57,20 +53,29 @@ def priced_lines(items: DataFrame) -> DataFrame:
     return merge_duplicates(parse_lines(items))
 
 
+def priced_lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The :func:`priced_lines` of some orders, each with all columns of its order.
+
+    Duplicates never span orders, so the lines of other orders are neither parsed nor deduplicated.
+    """
+    carried = [name for name in orders.columns if name != "order_id"]
+    return merge_duplicates(parse_lines(lookup_join(items, orders, "order_id"), carried), carried)
+
+
 def with_catalog(lines: DataFrame, catalog: DataFrame, *details: str) -> DataFrame:
-    """Add category, activity and further ``details`` from a catalog with one row per product.
+    """Set category, activity and further ``details`` from a catalog with one row per product.
 
     A line of an unknown product stays. It is an uncategorized orphan whose activity is unknown.
     """
     listings = catalog.select("product_id", "category", "is_active", *details, F.lit(False).alias("is_orphan_product"))
-    return lookup_join(lines, listings, "product_id", "left").fillna(
+    return lookup_join(lines.drop(*CATALOG_COLUMNS), listings, "product_id", "left").fillna(
         {"category": UNCATEGORIZED, "is_orphan_product": True}
     )
 
 
 def clean_lines(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The line model, from parsed lines and a catalog with one row per product."""
-    return with_catalog(merge_duplicates(parsed), catalog).select(*LINE_COLUMNS, "is_discount_imputed")
+    return with_catalog(merge_duplicates(parsed), catalog).select(*LINE_MODEL_COLUMNS)
 
 
 def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,9 +85,28 @@ def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def is_flagged() -> Column:
     """Whether a clean line has at least one quality flag raised."""
-    return any_true(F.col(flag) for flag in QUALITY_FLAGS)
+    return any_true(F.col(flag) for flag in ("is_orphan_product", *VALUE_FLAGS))
 
 
-def order_amounts(lines: DataFrame) -> DataFrame:
+def flagged_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The clean lines with a flag. Equal lines have equal flags, so only the flagged ones are deduplicated."""
+    suspects = with_catalog(_appraised(parse_lines(items)), unique_products(products)).where(is_flagged())
+    return merge_duplicates(suspects, CATALOG_COLUMNS).select(*LINE_COLUMNS)
+
+
+def order_amounts(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Line count and net revenue per order. Joining this instead of the lines tames huge orders."""
-    return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("net_revenue").alias("net_revenue"))
+    return lines.groupBy("order_id", *carried).agg(
+        F.count("*").alias("line_count"), F.sum("net_revenue").alias("net_revenue")
+    )
+
+
+def _appraised(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumns(
+        {
+            "has_zero_qty": F.col("quantity") == 0,
+            "has_zero_price": F.col("unit_price") == 0,
+            "has_negative_price": F.col("unit_price") < 0,
+            "net_revenue": line_revenue(),
+        }
+    )

@@ -7,6 +7,8 @@ and late, repeated or reordered events give the same state as a full rebuild.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ ORDER_COLUMNS = (
     "create_ts",
     "create_month",
 )
+CHANGE_COLUMNS = ("previous", "new_events", "last_arrival")
 
 
 def parse_events(events: DataFrame) -> DataFrame:
@@ -113,15 +116,24 @@ def trusting_deletes(orders: DataFrame) -> DataFrame:
     return orders.withColumn("current_status", F.col("latest_status"))
 
 
-def order_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge newly ``arrived`` states into the ``stored`` rows of the same orders.
+def apply_events(stored: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Merge new ``events`` into the ``stored`` rows of the same orders, of which there may be none yet.
 
-    Returns only the orders that are new or differ, each with its stored row as the struct
-    ``previous``, which is null for a new order.
+    Each resulting row also has the :data:`CHANGE_COLUMNS`: the order's stored row as the struct
+    ``previous``, which is null for a new order, and the number and latest arrival of its new events.
     """
-    columns = [*ORDER_COLUMNS, "latest_status"]
-    both = stored.select(*columns, F.struct(*columns).alias("previous")).unionByName(
-        arrived.select(*columns), allowMissingColumns=True
+    arrived = event_states(events, "ingested_at")
+    stored = current_orders(events).limit(0) if stored is None else stored
+    known = stored.withColumn("previous", F.struct(*ORDER_COLUMNS))
+    return merge_states(
+        arrived.unionByName(known, allowMissingColumns=True),
+        previous=F.first("previous", ignorenulls=True),
+        new_events=F.count("ingested_at"),
+        last_arrival=F.max("ingested_at"),
     )
-    merged = merge_states(both, previous=F.max("previous"))
-    return merged.where(~F.struct(*columns).eqNullSafe(F.col("previous")))
+
+
+def has_changed(columns: Sequence[str] = ORDER_COLUMNS) -> Column:
+    """Whether a row of :func:`apply_events` is new, or differs from the stored one in ``columns``."""
+    same = F.struct(*columns) == F.struct(*(f"previous.{name}" for name in columns))
+    return F.col("previous").isNull() | ~same

@@ -38,6 +38,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def stacked(results: Mapping[str, DataFrame], label_name: str) -> DataFrame:
+    """Tables of the same shape in one, each row led by the name of its table."""
+    return union_all(rows.select(F.lit(name).alias(label_name), "*") for name, rows in results.items())
+
+
 def any_true(conditions: Iterable[Column]) -> Column:
     """Whether one of the conditions is true. Null counts as false, so the result can be negated."""
     return reduce(lambda found, condition: found | condition.eqNullSafe(True), conditions, F.lit(False))

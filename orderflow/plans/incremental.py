@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.timestamps import last_day_of, month_of
-from orderflow.operators.fact import ORDER_DETAILS
-from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS, event_states, merge_states
+from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS, has_changed
 from orderflow.operators.relational import lookup_join
-from orderflow.plans.steps import rebuild_months
+from orderflow.plans.gold import outdated_by, refresh_orders
 from orderflow.plans.upserts import upsert_orders
-from orderflow.session import cached
+from orderflow.session import no_rows
 from orderflow.sources.event_log import events_since, read_mark, save_mark
 from orderflow.sources.layers import ORDERS, ORDERS_MARK
 from orderflow.sources.warehouse import Warehouse
@@ -34,105 +34,118 @@ _RUN_LOG_SCHEMA = (
     .add("mark", "timestamp_ntz")
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OrderRun:
-    """One incremental run: the ``events`` it read and the ``changes`` that :func:`upsert_orders` made of them."""
+    """One incremental run: the ``events`` it read and the ``changes`` that :func:`upsert_orders` made of them.
+
+    ``growth`` is by how much ``state_rows``, ``completed_orders`` and ``deleted_orders`` went up.
+    """
 
     events: DataFrame
     changes: DataFrame
     events_read: int
     orders_touched: int
+    growth: dict[str, int]
 
 
-def advance_orders(warehouse: Warehouse, log: DataFrame, until: datetime | None = None) -> OrderRun:
+def advance_orders(warehouse: Warehouse, event_log: DataFrame, until: datetime | None = None) -> OrderRun:
     """Upsert the events ingested after the stored mark, and publish the orders and the new mark together.
 
     ``until`` limits the run to events ingested by then. Set it to a time up to which the log is
     complete if other writers may still add rows with an earlier stamp.
     """
-    events = events_since(log, read_mark(warehouse, ORDERS_MARK), until)
-    states = merge_states(event_states(events, "ingested_at"), events=F.count("*"), arrival=F.max("ingested_at"))
-    with cached(states), warehouse.transaction():
-        events_read, orders, mark = states.agg(F.zeroifnull(F.sum("events")), F.count("*"), F.max("arrival")).first()
-        changes = upsert_orders(warehouse, states)
+    events = events_since(event_log, read_mark(warehouse, ORDERS_MARK), until)
+    now, before = _state_counts(), _state_counts("previous.")
+    with warehouse.transaction():
+        changes = upsert_orders(warehouse, events)
+        events_read, touched, mark, growth = changes.agg(
+            F.zeroifnull(F.sum("new_events")),
+            F.count("*"),
+            F.max("last_arrival"),
+            F.struct(*((now[name] - before[name]).alias(name) for name in now)),
+        ).first()
         save_mark(warehouse, ORDERS_MARK, mark)
-    return OrderRun(events, changes, events_read, orders)
+    log.info("%s: %d events touched %d orders, %d of them new", ORDERS, events_read, touched, growth.state_rows)
+    return OrderRun(events, changes, events_read, touched, growth.asDict())
 
 
 def with_outcomes(orders: DataFrame, run: OrderRun) -> DataFrame:
     """The orders after a run, each marked ``inserted``, ``updated`` or ``unchanged``."""
-    same = F.struct(*ORDER_COLUMNS) == F.struct(*(f"previous.{name}" for name in ORDER_COLUMNS))
-    outcome = F.when(F.col("previous").isNull(), "inserted").when(~same, "updated")
-    outcomes = run.changes.select("order_id", outcome.alias("outcome"))
+    outcome = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
+    outcomes = run.changes.where(has_changed()).select("order_id", outcome.alias("outcome"))
     return orders.select(*ORDER_COLUMNS).join(outcomes, "order_id", "left").fillna({"outcome": "unchanged"})
 
 
-def late_event_effects(before: DataFrame, after: DataFrame, events: DataFrame) -> DataFrame:
-    """For each order that was stored ``before`` and got ``events``: their number, and what they changed."""
-
-    def state(orders: DataFrame, moment: str) -> DataFrame:
-        return orders.select(
-            "order_id",
-            F.col("latest_event_seq").alias(f"seq_{moment}"),
-            F.col("current_status").alias(f"status_{moment}"),
-            F.col("create_month").alias(f"month_{moment}"),
-        )
-
-    stored = state(before, "before")
-    late = (
-        lookup_join(events, stored, "order_id")
-        .groupBy(*stored.columns)
-        .agg(F.count("*").alias("late_events"), F.count_if(F.col("event_seq") < F.col("seq_before")).alias("stale_events"))
+def late_event_effects(run: OrderRun) -> DataFrame:
+    """For each order that was stored before a run and got events in it: their number, and what they changed."""
+    compared = {"seq": "latest_event_seq", "status": "current_status", "month": "create_month"}
+    states = {
+        f"{label}_{moment}": F.col(prefix + column)
+        for label, column in compared.items()
+        for moment, prefix in (("before", "previous."), ("after", ""))
+    }
+    known = run.changes.where(F.col("previous").isNotNull()).withColumns(states).select("order_id", *states)
+    is_stale = F.col("event_seq") < F.col("seq_before")
+    return (
+        lookup_join(run.events, known, "order_id")
+        .groupBy(*known.columns)
+        .agg(F.count("*").alias("late_events"), F.count_if(is_stale).alias("stale_events"))
+        .select("order_id", "late_events", "stale_events", *states)
     )
-    compared = (f"{value}_{moment}" for value in ("seq", "status", "month") for moment in ("before", "after"))
-    return late.join(state(after, "after"), "order_id").select("order_id", "late_events", "stale_events", *compared)
 
 
-def catch_up(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+def catch_up(warehouse: Warehouse, event_log: DataFrame) -> DataFrame:
     """Work through the backlog after the stored mark, one ingestion month per run, and return the run log.
 
-    A run publishes its orders, mark and log row together, so a stopped run is redone and counted once.
+    A run publishes its orders, mark and log row together, so a stopped run is redone and counted
+    once. Given a log that is stored by ingestion date, each run opens the files of its month only.
     """
-    backlog = events_since(log, read_mark(warehouse, ORDERS_MARK))
+    backlog = events_since(event_log, read_mark(warehouse, ORDERS_MARK))
     months = sorted(backlog.agg(F.collect_set(month_of(F.col("ingested_at")))).first()[0])
-    totals = warehouse.read(ORDERS).agg(*_state_counts()).first() if warehouse.has(ORDERS) else (0, 0, 0)
+    totals = _stored_counts(warehouse)
     for month in months:
         with warehouse.transaction():
-            run = advance_orders(warehouse, log, until=datetime.combine(last_day_of(month), time.max))
-            growth = run.changes.agg(*(new - old for new, old in zip(_state_counts(), _state_counts("previous.")))).first()
-            totals = [total + step for total, step in zip(totals, growth)]
-            entry = (month, run.events_read, run.orders_touched, growth[0], *totals, read_mark(warehouse, ORDERS_MARK))
-            warehouse.append(RUN_LOG, _log_row(warehouse.spark, entry))
-    return warehouse.read(RUN_LOG) if warehouse.has(RUN_LOG) else warehouse.spark.createDataFrame([], _RUN_LOG_SCHEMA)
+            run = advance_orders(warehouse, event_log, until=datetime.combine(last_day_of(month), time.max))
+            totals = {name: total + run.growth[name] for name, total in totals.items()}
+            _log_run(warehouse, month, run, totals)
+    return warehouse.read(RUN_LOG) if warehouse.has(RUN_LOG) else no_rows(warehouse.spark, _RUN_LOG_SCHEMA)
 
 
-def refresh_fact(warehouse: Warehouse, log: DataFrame, catalog: DataFrame, stores: DataFrame) -> None:
+def refresh_fact(warehouse: Warehouse, event_log: DataFrame, catalog: DataFrame, stores: DataFrame) -> OrderRun:
     """Carry new events into the stored orders and into the fact months that their orders leave or enter."""
     with warehouse.transaction():
-        run = advance_orders(warehouse, log)
-        rebuild_months(warehouse, changed_months(run.changes), catalog, stores)
+        run = advance_orders(warehouse, event_log)
+        refresh_orders(warehouse, outdated_by(run.changes), catalog, stores)
+    return run
 
 
-def changed_months(changes: DataFrame) -> set[date | None]:
-    """The old and the new create months of the changed orders whose fact rows are out of date."""
-    is_new = F.col("previous").isNull()
-    differs = F.struct(*ORDER_DETAILS) != F.struct(*(f"previous.{name}" for name in ORDER_DETAILS))
-    old_month = F.when(is_new, F.col("create_month")).otherwise(F.col("previous.create_month"))
-    months = F.explode(F.array("create_month", old_month)).alias("create_month")
-    return create_months(changes.where(is_new | differs).select(months))
-
-
-def create_months(orders: DataFrame) -> set[date | None]:
-    """The distinct create months of some orders. The calendar bounds their number."""
-    return {row.create_month for row in orders.select("create_month").distinct().collect()}
-
-
-def _state_counts(prefix: str = "") -> list[Column]:
+def _state_counts(prefix: str = "") -> dict[str, Column]:
     status = F.col(f"{prefix}current_status")
-    return [F.count(f"{prefix}order_id"), F.count_if(status == COMPLETED), F.count_if(status == DELETED)]
-
-
-def _log_row(spark: SparkSession, values: tuple) -> DataFrame:
-    columns = (F.lit(str(value)).cast(each.dataType).alias(each.name) for value, each in zip(values, _RUN_LOG_SCHEMA))
-    return spark.range(1, numPartitions=1).select(*columns)
+    return {
+        "state_rows": F.count(f"{prefix}latest_op"),
+        "completed_orders": F.count_if(status == COMPLETED),
+        "deleted_orders": F.count_if(status == DELETED),
+    }
+
+
+def _stored_counts(warehouse: Warehouse) -> dict[str, int]:
+    counts = _state_counts()
+    if not warehouse.has(ORDERS):
+        return dict.fromkeys(counts, 0)
+    return dict(zip(counts, warehouse.read(ORDERS).agg(*counts.values()).first()))
+
+
+def _log_run(warehouse: Warehouse, month: date, run: OrderRun, totals: dict[str, int]) -> None:
+    entry = {
+        "run_month": month,
+        "events_read": run.events_read,
+        "orders_touched": run.orders_touched,
+        "orders_inserted": run.growth["state_rows"],
+        **totals,
+        "mark": read_mark(warehouse, ORDERS_MARK),
+    }
+    columns = (F.lit(str(entry[each.name])).cast(each.dataType).alias(each.name) for each in _RUN_LOG_SCHEMA)
+    warehouse.append(RUN_LOG, warehouse.spark.range(1, numPartitions=1).select(*columns))

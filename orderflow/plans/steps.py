@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.timestamps import date_literal
 from orderflow.operators.catalog import unique_products
 from orderflow.operators.fact import order_revenue_fact
-from orderflow.operators.lines import clean_order_items, is_flagged
+from orderflow.operators.lines import clean_order_items, is_flagged, priced_lines
 from orderflow.operators.orders import current_orders
 from orderflow.quality.lines import is_malformed_price, malformed_prices
 from orderflow.quality.models import QualityError, require_sound_orders
 from orderflow.session import materialize, run_together
+from orderflow.sources.event_log import events_since, save_mark
 from orderflow.sources.layers import (
     BRONZE,
     CATALOG,
@@ -33,6 +32,8 @@ from orderflow.sources.layers import (
 from orderflow.sources.raw import RawTables
 from orderflow.sources.warehouse import Warehouse
 
+LINE_ORDER = ("order_id", "order_item_id")
+
 log = logging.getLogger(__name__)
 
 
@@ -81,19 +82,23 @@ def store_bronze(warehouse: Warehouse, raw: RawTables, replace: bool = False) ->
         return dict(run_together(warehouse.spark, *(partial(copy, *table) for table in raw.by_name().items())))
 
 
-def store_orders(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Rebuild the current orders from the whole log. The mark of earlier incremental runs no longer applies."""
+def store_orders(warehouse: Warehouse, events: DataFrame, until: datetime | None = None) -> DataFrame:
+    """Rebuild the current orders from the whole log, or from the events ingested ``until`` a time.
+
+    Incremental runs go on from ``until``. Without it they start at the beginning of the log.
+    """
     with warehouse.transaction():
-        orders = warehouse.store(ORDERS, current_orders(events))
+        orders = warehouse.store(ORDERS, current_orders(events_since(events, None, until)))
         require_sound_orders(orders)
         warehouse.set_note(ORDERS_MARK, None)
+        save_mark(warehouse, ORDERS_MARK, until)
     return orders
 
 
 def store_lines(warehouse: Warehouse, items: DataFrame, products: DataFrame, sort: bool = False) -> DataFrame:
     """Rebuild the clean lines. Sorting costs a shuffle, and lets a reader of one order skip most files."""
     lines = clean_order_items(items, products)
-    return warehouse.store(LINES, lines.orderBy("order_id", "order_item_id") if sort else lines)
+    return warehouse.store(LINES, lines.orderBy(*LINE_ORDER) if sort else lines)
 
 
 def store_lines_strictly(warehouse: Warehouse, items: DataFrame, products: DataFrame) -> StrictLoad:
@@ -145,20 +150,4 @@ def store_fact(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, raw: R
 
 def store_fact_from_raw(warehouse: Warehouse, raw: RawTables) -> DataFrame:
     """Build the fact table straight from the sources, without storing the models in between."""
-    lines = clean_order_items(raw.order_items, raw.products)
-    return store_fact(warehouse, current_orders(raw.order_events), lines, raw)
-
-
-def rebuild_months(warehouse: Warehouse, months: Iterable[date | None], catalog: DataFrame, stores: DataFrame) -> None:
-    """Rebuild some months of the fact table from the stored models, all at once; ``None`` is the missing month.
-
-    The files of other months are not touched, and a month that has lost all its lines disappears.
-    """
-    months = {month and month.replace(day=1) for month in months}
-    if not months:
-        return
-    created = F.col("create_month")
-    wanted = created.isin([date_literal(month) for month in months if month]) | (created.isNull() & (None in months))
-    rows = order_revenue_fact(warehouse.read(ORDERS).where(wanted), warehouse.read(LINES), catalog, stores)
-    warehouse.replace_partitions(FACT, rows, months)
-    log.info("%s: rebuilt %d months", FACT, len(months))
+    return store_fact(warehouse, current_orders(raw.order_events), priced_lines(raw.order_items), raw)

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.relational import stacked
 from orderflow.quality.events import create_verdicts
 from orderflow.quality.models import check_deletes, reconcile_counts, with_raw_discount
-from orderflow.quality.tables import stacked
 from orderflow.sources.layers import FACT, LINES, ORDERS
 from orderflow.sources.raw import RawTables
 from orderflow.sources.warehouse import Warehouse

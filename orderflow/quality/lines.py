@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import CURRENCY_SYMBOL, parse_money
-from orderflow.operators.lines import LINE_KEY, parse_lines
+from orderflow.operators.lines import LINE_KEY, merge_duplicates, parse_lines
 from orderflow.operators.relational import labelled_totals, lookup_join
+from orderflow.session import materialize
 
 
 def dirty_value_profile(items: DataFrame) -> DataFrame:
@@ -44,15 +45,14 @@ def malformed_prices(items: DataFrame) -> DataFrame:
 
 def duplicate_groups(items: DataFrame) -> DataFrame:
     """Each line id that deduplication drops, with the id that is kept in its place."""
-    ids = parse_lines(items).select("order_item_id", *LINE_KEY).distinct()
-    groups = (
-        ids.groupBy(*LINE_KEY)
-        .agg(F.min("order_item_id").alias("kept_item_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
+    parsed = parse_lines(items).select("order_item_id", *LINE_KEY, F.xxhash64(*LINE_KEY).alias("digest"))
+    # Few lines have a twin. Counting digests finds them cheaply, and a collision only lets a line too many through.
+    twins = materialize(parsed.groupBy("digest").count().where(F.col("count") > 1).drop("count"), "twin-digests")
+    ids = materialize(lookup_join(parsed, twins, "digest", "left_semi").distinct(), "twin-lines")
+    groups = ids.groupBy(*LINE_KEY).agg(F.min("order_item_id").alias("kept_item_id"), F.count("*").alias("group_size"))
     return (
         lookup_join(ids, groups, LINE_KEY, nulls_match=True)
-        .where(~F.equal_null("order_item_id", "kept_item_id"))
+        .where(F.col("order_item_id") != F.col("kept_item_id"))
         .select(F.col("order_item_id").alias("dropped_item_id"), "kept_item_id", *LINE_KEY, "group_size")
     )
 
@@ -75,25 +75,25 @@ def repeated_products(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
+def price_outliers(items: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """Clean lines whose positive price is over ``factor`` times above or below their product's median.
 
     The exact lower median comes from a count per price, so a best seller costs as much as it has
     different prices, not as much as it has lines.
     """
     price, median = F.col("unit_price"), F.col("median_price")
-    charged = lines.where(F.col("product_id").isNotNull() & (price > 0))
+    charged = parse_lines(items).where(F.col("product_id").isNotNull() & (price > 0))
     product = Window.partitionBy("product_id")
     medians = (
-        charged.groupBy("product_id", "unit_price")
+        merge_duplicates(charged)
+        .groupBy("product_id", "unit_price")
         .count()
         .withColumns({"up_to": F.sum("count").over(product.orderBy(price)), "total": F.sum("count").over(product)})
         .where((F.col("total") >= min_lines) & (2 * F.col("up_to") >= F.col("total")))
         .groupBy("product_id")
         .agg(F.min(price).alias("median_price"))
     )
-    return (
-        lookup_join(charged, medians, "product_id")
-        .where((price > factor * median) | (median > factor * price))
-        .select("order_item_id", "order_id", "product_id", "unit_price", "median_price")
+    far_off = lookup_join(charged, medians, "product_id").where((price > factor * median) | (median > factor * price))
+    return merge_duplicates(far_off, ["median_price"]).select(
+        "order_item_id", "order_id", "product_id", "unit_price", "median_price"
     )

@@ -7,17 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.relational import labelled_totals, lookup_join, union_all
+from orderflow.operators.relational import labelled_totals, lookup_join, stacked
 
 
 def for_each_table(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The results of one check on several tables, told apart by ``table_name``."""
-    return stacked({name: check(table) for name, table in tables.items()})
-
-
-def stacked(results: Mapping[str, DataFrame], label_name: str = "table_name") -> DataFrame:
-    """Results of the same shape in one table, each led by its name."""
-    return union_all(rows.select(F.lit(name).alias(label_name), "*") for name, rows in results.items())
+    return stacked({name: check(table) for name, table in tables.items()}, "table_name")
 
 
 def row_count(table: DataFrame) -> DataFrame:

@@ -1,48 +1,39 @@
 """What goes wrong when the status on a delete event is trusted.
 
 Tills leave the old status on a delete, so a model that believes it counts deleted orders as
-completed. The figures stay believable, which is why these comparisons exist.
+completed. The figures stay believable, which is why these comparisons exist. Each takes the
+``trusted`` lines, those that such a model counts, with their order's ``store_id`` and ``latest_op``.
+They include all lines of the correct report, so one pass yields both sides.
 """
 
-from __future__ import annotations
-
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import sum_or_zero
-from orderflow.operators.orders import COMPLETED, DELETE_OP, trusting_deletes
-from orderflow.reports.revenue import counted_lines, counted_orders, revenue_per_store, top_categories
+from orderflow.operators.orders import DELETE_OP
+from orderflow.reports.revenue import revenue_per_store, top_categories
 
 
-def revenue_ignoring_deletes(orders: DataFrame, lines: DataFrame, month: date, status: str = COMPLETED) -> DataFrame:
+def faulty_revenue(trusted: DataFrame) -> DataFrame:
     """The monthly report as the faulty model gives it."""
-    counted = counted_orders(trusting_deletes(orders), lines, month, status)
-    return revenue_per_store(counted).withColumnRenamed("net_revenue", "buggy_revenue")
+    return revenue_per_store(trusted).withColumnRenamed("net_revenue", "buggy_revenue")
 
 
-def leak_per_store(orders: DataFrame, lines: DataFrame, month: date) -> DataFrame:
+def leak_per_store(trusted: DataFrame) -> DataFrame:
     """The faulty and the correct revenue of each store, and the deleted orders that make the difference."""
     revenue = F.col("net_revenue")
-    return (
-        counted_orders(trusting_deletes(orders), lines, month)
-        .groupBy("store_id")
-        .agg(
-            sum_or_zero(revenue).alias("buggy_revenue"),
-            sum_or_zero(F.when(~_is_leaked(), revenue)).alias("net_revenue"),
-            sum_or_zero(F.when(_is_leaked(), revenue)).alias("leaked_revenue"),
-            F.count_if(_is_leaked()).alias("leaked_orders"),
-        )
+    return trusted.groupBy("store_id").agg(
+        sum_or_zero(revenue).alias("buggy_revenue"),
+        sum_or_zero(F.when(~_is_leaked(), revenue)).alias("net_revenue"),
+        sum_or_zero(F.when(_is_leaked(), revenue)).alias("leaked_revenue"),
+        F.count_distinct(F.when(_is_leaked(), F.col("order_id"))).alias("leaked_orders"),
     )
 
 
-def top_category_changes(orders: DataFrame, lines: DataFrame, month: date) -> DataFrame:
+def top_category_changes(trusted: DataFrame) -> DataFrame:
     """The stores whose winning categories differ between the faulty run (before) and the correct one (after)."""
-    sums = (
-        counted_lines(trusting_deletes(orders), lines, month)
-        .groupBy("store_id", "category", _is_leaked().alias("is_leaked"))
-        .agg(F.sum("net_revenue").alias("net_revenue"))
+    sums = trusted.groupBy("store_id", "category", _is_leaked().alias("is_leaked")).agg(
+        F.sum("net_revenue").alias("net_revenue")
     )
     runs = F.when(F.col("is_leaked"), F.lit(["before"])).otherwise(F.lit(["before", "after"]))
     winners = top_categories(sums.withColumn("run", F.explode(runs)), per=["store_id", "run"])

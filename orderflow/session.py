@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,11 +54,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def run_only(rows: DataFrame) -> None:
+    """Compute ``rows`` without keeping them."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions use them; lost blocks are recomputed."""
+    """Compute ``rows`` once for several actions, which then also know their size. Lost blocks are recomputed."""
     rows.persist()
     try:
+        run_only(rows)
         yield rows
     finally:
         rows.unpersist()

@@ -36,12 +36,15 @@ def save_mark(warehouse: Warehouse, name: str, mark: datetime | None) -> None:
 
 
 def events_since(log: DataFrame, mark: datetime | None, until: datetime | None = None) -> DataFrame:
-    """The events ingested after ``mark`` and up to ``until``. Earlier days of a log stored by day are skipped."""
+    """The events ingested after ``mark`` and up to ``until``. Other days of a log stored by day are not opened."""
+    if "ingest_date" in log.columns:
+        first_day, last_day = (mark or datetime.min).date(), (until or datetime.max).date()
+        log = log.where(F.col("ingest_date").between(date_literal(first_day), date_literal(last_day)))
     if mark is not None:
         log = log.where(F.col("ingested_at") > timestamp_literal(mark))
-        if "ingest_date" in log.columns:
-            log = log.where(F.col("ingest_date") >= date_literal(mark.date()))
-    return log if until is None else log.where(F.col("ingested_at") <= timestamp_literal(until))
+    if until is not None:
+        log = log.where(F.col("ingested_at") <= timestamp_literal(until))
+    return log.drop("ingest_date")
 
 
 def pull_new_events(warehouse: Warehouse, log: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ FACT = "gold/fct_order_revenue"
 STORE_REVENUE = "gold/revenue_per_store"
 TOP_CATEGORIES = "gold/top_category_per_store"
 
+CATEGORY_SUGGESTIONS = "audit/category_suggestions"
+SUSPECT_FIGURES = "audit/suspect_figures"
+
 # Notes that say how far the tables have got: the high-water mark of the orders, the progress of
 # the stream that loads deliveries, and the version up to which bronze is in the models.
 ORDERS_MARK = "orders_mark"

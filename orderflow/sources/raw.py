@@ -29,9 +29,8 @@ class RawTables:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> RawTables:
         """Read ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        paths = {name: f"{folder}/{name}.parquet" for name in SOURCES}
-        tables = {name: spark.read.schema(SOURCES[name]).parquet(paths[name]) for name in SOURCES}
-        return cls(**tables, paths=tuple(paths.values()))
+        tables = {name: read_source(spark, folder, name) for name in SOURCES}
+        return cls(**tables, paths=tuple(f"{folder}/{name}.parquet" for name in SOURCES))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> RawTables:
@@ -60,6 +59,11 @@ class RawTables:
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one source table from ``<folder>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SOURCES[name]).parquet(f"{folder}/{name}.parquet")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
     """Read CSV files with a header. Empty text is null, and all other text stays as it is.
 

@@ -5,13 +5,14 @@ table, or a high-water mark without its rows. So every write goes to a new folde
 numbered manifest, written last, lists the folders that make up each table::
 
     <root>/_manifests/0000000007.json
-    <root>/gold/fct_order_revenue/_write=0000000007-3f9c21ab/create_month=2024-05-01/part-*.parquet
+    <root>/gold/fct_order_revenue/_write=0000000007-000002-3f9c21ab/create_month=2024-05-01/part-*.parquet
 
 Nothing is overwritten or deleted. A warehouse has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.operators.relational import lookup_join
-from orderflow.session import scratch_folder
+from orderflow.session import no_rows, scratch_folder
 from orderflow.sources.folders import Folder
 
 MAX_PATCHES = 8
@@ -58,23 +59,20 @@ class Warehouse:
     A DataFrame that was read from it keeps showing the same rows, whatever is written later.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Open the warehouse at ``root``, or a new one in the cluster's shared folder."""
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self.version = 0
         self._tables: dict[str, _Table] = {}
         self._notes: dict[str, Any] = {}
         self._in_transaction = False
+        self._write_numbers = itertools.count()
         if manifests := self.root.names("_manifests/*.json"):
             manifest = json.loads(self.root.read_text(f"_manifests/{manifests[-1]}"))
             self.version, self._notes = manifest["version"], manifest["notes"]
             self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all writes of the block at its end, or none if it fails. Nested blocks join the outer one."""
@@ -83,6 +81,7 @@ class Warehouse:
             return
         before = dict(self._tables), dict(self._notes)
         self._in_transaction = True
+        self._write_numbers = itertools.count()
         try:
             yield
             if (self._tables, self._notes) != before:
@@ -113,7 +112,10 @@ class Warehouse:
     def set_note(self, name: str, value: Any) -> None:
         """Publish a JSON value with the tables; ``None`` withdraws it."""
         with self.transaction():
-            self._notes = {key: kept for key, kept in (self._notes | {name: value}).items() if kept is not None}
+            if value is None:
+                self._notes.pop(name, None)
+            else:
+                self._notes[name] = value
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or only those that match a row of ``matching``.
@@ -241,12 +243,12 @@ class Warehouse:
     def _scan(self, name: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = StructType(list(schema or StructType.fromJson(self._table(name).schema))).add(_WRITE, "string")
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.url(name))
         return reader.parquet(*(self.root.url(f"{name}/{folder}") for folder in folders)).select(*schema.names)
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
-        write = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:8]}"
+        write = f"{_write_prefix(self.version + 1)}-{next(self._write_numbers):06d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.

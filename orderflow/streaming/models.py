@@ -7,11 +7,13 @@ batch costs as much as it brings, however large the table has grown.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.catalog import unique_products
-from orderflow.operators.lines import LINE_COLUMNS, LINE_KEY, priced_lines, with_catalog
+from orderflow.operators.lines import LINE_KEY, LINE_MODEL_COLUMNS, priced_lines, with_catalog
 from orderflow.operators.orders import current_orders
 from orderflow.sources.layers import LINES, ORDERS
 from orderflow.sources.schemas import ORDER_EVENTS, ORDER_ITEMS, SENT_EVENT
@@ -24,7 +26,8 @@ UNIQUE_EVENTS = "silver/stg_order_events"
 def maintain_orders(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
     """Keep one current row per order. Deleted orders keep their state, so an older update cannot revive one."""
     orders = current_orders(pace.parquet(warehouse.spark, events_folder, ORDER_EVENTS))
-    return start(warehouse, "orders_stream", orders, lambda batch: warehouse.upsert(ORDERS, batch, ["order_id"]), pace)
+    upsert = partial(warehouse.upsert, ORDERS, key=["order_id"])
+    return start(warehouse, "orders_stream", orders, upsert, pace, owns=[ORDERS])
 
 
 def maintain_lines(
@@ -34,10 +37,10 @@ def maintain_lines(
     catalog = unique_products(products)
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.upsert(LINES, with_catalog(batch, catalog).select(*LINE_COLUMNS, "is_discount_imputed"), LINE_KEY)
+        warehouse.upsert(LINES, with_catalog(batch, catalog).select(*LINE_MODEL_COLUMNS), LINE_KEY)
 
     lines = priced_lines(pace.parquet(warehouse.spark, items_folder, ORDER_ITEMS))
-    return start(warehouse, "lines_stream", lines, upsert, pace)
+    return start(warehouse, "lines_stream", lines, upsert, pace, owns=[LINES])
 
 
 def deduplicate_events(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
@@ -48,4 +51,5 @@ def deduplicate_events(warehouse: Warehouse, events_folder: str, pace: Pace = UN
     """
     events = with_batch_time(pace.parquet(warehouse.spark, events_folder, ORDER_EVENTS))
     unseen = events.groupBy(*SENT_EVENT.names).agg(is_first_batch().alias("is_new")).where("is_new").drop("is_new")
-    return start(warehouse, "dedup_stream", unseen, lambda batch: warehouse.append(UNIQUE_EVENTS, batch), pace)
+    append = partial(warehouse.append, UNIQUE_EVENTS)
+    return start(warehouse, "dedup_stream", unseen, append, pace, owns=[UNIQUE_EVENTS])

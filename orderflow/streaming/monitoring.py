@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.timestamps import timestamp_literal
 from orderflow.operators.orders import COMPLETED, DELETE_OP, REFUNDED, VOIDED, is_stale_delete, parse_events
-from orderflow.session import materialize, run_together
+from orderflow.session import cached, run_together
 from orderflow.sources.event_log import read_mark, save_mark
 from orderflow.sources.schemas import ORDER_EVENTS
 from orderflow.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def feed_hours(events: DataFrame, late_after: timedelta = ONE_DAY) -> DataFrame:
 def monitor_feed(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
     """Keep :func:`feed_hours` in a table, the running hour included. The state grows by one small row per hour."""
     hours = feed_hours(pace.parquet(warehouse.spark, events_folder, ORDER_EVENTS))
-    return start(warehouse, "feed_stream", hours, lambda batch: warehouse.upsert(FEED_HOURS, batch, ["hour_start"]), pace)
+    upsert = partial(warehouse.upsert, FEED_HOURS, key=["hour_start"])
+    return start(warehouse, "feed_stream", hours, upsert, pace, owns=[FEED_HOURS])
 
 
 def alert_stalled_orders(
@@ -66,12 +68,16 @@ def alert_stalled_orders(
             is_first_batch().alias("is_open"),
         )
     )
-    return start(warehouse, "stalled_stream", orders, lambda batch: _judge_deadlines(warehouse, batch, patience), pace)
 
+    def judge(batch: DataFrame) -> None:
+        with cached(batch):
+            _judge_deadlines(warehouse, batch, patience)
 
-def _judge_deadlines(warehouse: Warehouse, batch: DataFrame, patience: timedelta) -> None:
+    return start(warehouse, "stalled_stream", orders, judge, pace, owns=[STALLED_ORDERS, OPEN_DEADLINES])
+
+
+def _judge_deadlines(warehouse: Warehouse, orders: DataFrame, patience: timedelta) -> None:
     """Open a deadline for each new order, close those that were met, and raise those that the clock has passed."""
-    orders = materialize(batch, "order-arrivals")
     save_mark(warehouse, _FEED_CLOCK, orders.agg(F.max("last_seen")).first()[0])
     clock = read_mark(warehouse, _FEED_CLOCK)
     if warehouse.has(OPEN_DEADLINES):
@@ -88,6 +94,6 @@ def _judge_deadlines(warehouse: Warehouse, batch: DataFrame, patience: timedelta
     is_due = F.col("deadline") < timestamp_literal(clock) if clock else F.lit(False)
     run_together(
         warehouse.spark,
-        lambda: warehouse.append(STALLED_ORDERS, unsettled.where(is_due)),
-        lambda: warehouse.store(OPEN_DEADLINES, unsettled.where(~is_due)),
+        partial(warehouse.append, STALLED_ORDERS, unsettled.where(is_due)),
+        partial(warehouse.store, OPEN_DEADLINES, unsettled.where(~is_due)),
     )

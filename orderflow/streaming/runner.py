@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderflow.session import no_rows, run_only
 from orderflow.sources.warehouse import Warehouse
 
 # State never expires here, so it belongs on disk, and a batch should upload only what it changed.
@@ -52,20 +53,28 @@ UNTIL_DRAINED = Pace()
 
 
 def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], pace: Pace
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame], object],
+    pace: Pace,
+    owns: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, which hands its new or changed rows to ``apply_batch``.
 
     A batch's writes are published together with its number. If Spark stops between that and its
     own commit, it repeats the batch, and the number shows that there is nothing left to write.
+    The tables that the stream ``owns`` mirror its state, so they must not exist before its first start.
     """
-    checkpoint = _checkpoint(warehouse, name)
+    checkpoint = _checkpoint(warehouse, name, owns)
 
     def publish(batch: DataFrame, number: int) -> None:
         if number <= warehouse.note(name)["batch"]:
             # The batch still has to run, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
+            run_only(batch)
             return
+        # A stateful stream's session has adaptive execution off. The union moves the batch into one that splits skew.
+        batch = no_rows(warehouse.spark, batch.schema).union(batch)
         with warehouse.transaction():
             apply_batch(batch)
             warehouse.set_note(name, {"checkpoint": checkpoint, "batch": number})
@@ -86,9 +95,10 @@ def is_first_batch() -> Column:
     return F.min("batch_time") == F.max("batch_time")
 
 
-def _checkpoint(warehouse: Warehouse, name: str) -> str:
+def _checkpoint(warehouse: Warehouse, name: str, owns: Sequence[str]) -> str:
     """The stream's checkpoint folder. The warehouse names it, so progress and tables cannot get mixed up."""
     if warehouse.note(name) is None:
+        warehouse.require_absent(owns)
         warehouse.set_note(name, {"checkpoint": f"_checkpoints/{name}-{uuid.uuid4().hex[:8]}", "batch": -1})
     progress = warehouse.note(name)
     if progress["batch"] >= 0 and not warehouse.root.exists(progress["checkpoint"]):
