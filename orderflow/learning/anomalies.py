@@ -40,16 +40,16 @@ def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int
         }
     )
     months = materialize(months.where(F.col("months_learned") >= min_months), "monthly-figures")
-    # A store that never had a fault has shown no noise, so it is granted that of a typical store.
-    peers = ["figure", "category", "create_month"]
+    # A store that never had a fault has shown no noise. It gets that of a typical store, or else that of pure chance.
+    peers = ["figure", "create_month"]
     typical = months.groupBy(*peers).agg(F.percentile_approx("usual_noise", 0.5).alias("typical_noise"))
-    noise = F.coalesce(F.nullif(F.greatest("usual_noise", "typical_noise"), F.lit(0.0)), "noise")
+    noise = F.coalesce(F.nullif(F.greatest("usual_noise", "typical_noise"), F.lit(0.0)), F.lit(1.0))
 
     observed, expected = F.col("observed"), F.col("usual_share") * F.col("whole")
     variance = noise * (F.abs(observed) + F.abs(expected)) / 2 * (1 + _MEDIAN_VARIANCE / F.col("months_learned"))
     score = (observed - expected) / F.sqrt(F.greatest(variance, F.lit(1.0)))
     return (
-        lookup_join(months, typical, peers, nulls_match=True)
+        lookup_join(months, typical, peers)
         .where(F.abs(score) >= threshold)
         .select(
             "create_month",

@@ -7,7 +7,6 @@ jobs first build their starting state if the warehouse has none.
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,6 @@ from orderflow.operators.orders import COMPLETED, ORDER_COLUMNS
 from orderflow.operators.relational import first_rows
 from orderflow.plans import incremental, layered, monthly, steps, upserts
 from orderflow.reports.dashboards import both_reports, fact_movement
-from orderflow.session import run_together
 from orderflow.sources.deliveries import Deliveries
 from orderflow.sources.layers import CATALOG, FACT, LINES, ORDERS
 from orderflow.sources.raw import RawTables, read_source
@@ -133,13 +131,7 @@ def incremental_gold_refresh(
     """Carry the events after ``mark`` into the stored fact, and compare its months and statuses before and after."""
     warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
     if not warehouse.has(FACT):
-        with warehouse.transaction():
-            run_together(
-                spark,
-                partial(steps.store_orders, warehouse, raw.order_events, until=mark),
-                partial(steps.store_lines, warehouse, raw.order_items, raw.products),
-            )
-            steps.store_fact(warehouse, warehouse.read(ORDERS), warehouse.read(LINES), raw)
+        steps.store_fact(warehouse, *steps.store_silver(warehouse, raw, until=mark), raw)
     before = warehouse.read(FACT)
     incremental.refresh_fact(warehouse, raw.order_events, unique_products(raw.products), raw.stores)
     return fact_movement(before, warehouse.read(FACT))

@@ -131,12 +131,12 @@ def summarize_lines(items: DataFrame, lines: DataFrame) -> LineSummary:
     return summary
 
 
-def store_silver(warehouse: Warehouse, raw: RawTables) -> tuple[DataFrame, DataFrame]:
+def store_silver(warehouse: Warehouse, raw: RawTables, until: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Rebuild both models side by side, and return the stored orders and lines."""
     with warehouse.transaction():
         orders, lines = run_together(
             warehouse.spark,
-            partial(store_orders, warehouse, raw.order_events),
+            partial(store_orders, warehouse, raw.order_events, until),
             partial(store_lines, warehouse, raw.order_items, raw.products),
         )
     return orders, lines

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderflow.functions.timestamps import month_of, seconds_between
 from orderflow.operators.lines import order_amounts
 from orderflow.operators.orders import COMPLETED, parse_events
-from orderflow.operators.relational import labelled_totals
+from orderflow.operators.relational import labelled_totals, lookup_join
 from orderflow.reports.revenue import in_scope
+from orderflow.session import materialize
 
 # 2**14 registers give a standard error of 0.8%, and near-exact counts for small sets.
 _SKETCH_BITS = 14
@@ -19,6 +20,9 @@ _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many positions.
 _QUANTILE_ACCURACY = 10_000
 
+# The quantile sketch holds doubles, which keep the cents of an amount only below this.
+_EXACT_AS_DOUBLE = 10**13
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, from one pass."""
@@ -48,14 +52,16 @@ def store_customers(orders: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The median and upper quantiles of the value of each store's completed orders."""
-    values = order_amounts(lines).where(F.col("net_revenue").isNotNull())
-    return (
-        orders.where(F.col("current_status") == COMPLETED)
-        .join(values, "order_id")
-        .groupBy("store_id")
-        .agg(F.count("*").alias("order_count"), *_quantiles("net_revenue", {"p50": 0.5, "p90": 0.9, "p99": 0.99}))
-    )
+    """The median and upper quantiles of the value of each store's completed orders. Each is an actual order value."""
+    wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    priced = order_amounts(lines).where(F.col("net_revenue").isNotNull())
+    values = orders.where(F.col("current_status") == COMPLETED).join(priced, "order_id")
+    stores = values.groupBy("store_id").agg(F.count("*").alias("order_count"), *_quantiles("net_revenue", wanted))
+    stores = materialize(stores, "order-value-quantiles")
+    if stores.where(F.greatest(*map(F.abs, wanted)) >= _EXACT_AS_DOUBLE).isEmpty():
+        return stores
+    nearest = (F.min_by("net_revenue", F.abs(F.col("net_revenue") - F.col(name))).alias(name) for name in wanted)
+    return lookup_join(values, stores, "store_id", nulls_match=True).groupBy("store_id", "order_count").agg(*nearest)
 
 
 def ingest_lag(events: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timestamps import date_literal, timestamp_literal
+from orderflow.sources.schemas import ORDER_EVENTS
 from orderflow.sources.warehouse import Warehouse
 
 PULLED_EVENTS = "log/pulled_events"
@@ -23,6 +24,11 @@ PULL_MARK = "pull_mark"
 _BUCKET_COUNT = "order_buckets"
 
 
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a Parquet change log. If it lies in ``ingest_date=`` folders, it also has that column."""
+    return spark.read.schema(ORDER_EVENTS).parquet(folder)
+
+
 def read_mark(warehouse: Warehouse, name: str) -> datetime | None:
     """The stored mark, or ``None`` before the first run."""
     mark = warehouse.note(name)

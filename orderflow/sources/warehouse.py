@@ -34,11 +34,19 @@ _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class TableExistsError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """The warehouse is not in the state that a job needs."""
+
+
+class MissingTableError(WarehouseError):
+    """A job needs a table that has not been built."""
+
+
+class TableExistsError(WarehouseError):
     """A job would replace a table without having been asked to."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(WarehouseError):
     """Another writer has published since this warehouse was opened."""
 
 
@@ -223,7 +231,7 @@ class Warehouse:
 
     def _table(self, name: str) -> _Table:
         if not self.has(name):
-            raise LookupError(f"{self.root.location} has no table {name}")
+            raise MissingTableError(f"{self.root.location} has no table {name}")
         return self._tables[name]
 
     def _folders_since(self, name: str, version: int) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderflow.session import no_rows, run_only
-from orderflow.sources.warehouse import Warehouse
+from orderflow.sources.warehouse import Warehouse, WarehouseError
 
 # State never expires here, so it belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
@@ -102,7 +102,7 @@ def _checkpoint(warehouse: Warehouse, name: str, owns: Sequence[str]) -> str:
         warehouse.set_note(name, {"checkpoint": f"_checkpoints/{name}-{uuid.uuid4().hex[:8]}", "batch": -1})
     progress = warehouse.note(name)
     if progress["batch"] >= 0 and not warehouse.root.exists(progress["checkpoint"]):
-        raise FileNotFoundError(f"the checkpoint of {name} is gone: {warehouse.root.url(progress['checkpoint'])}")
+        raise WarehouseError(f"the checkpoint of {name} is gone: {warehouse.root.url(progress['checkpoint'])}")
     return progress["checkpoint"]
 
 
