@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.orders import COMPLETED
-from orderflow.operators.relational import lookup_join
+from orderflow.operators.relational import lookup_join, union_all
+from orderflow.operators.skew import joined_parts
 from orderflow.session import materialize
 
 # A basket with more products is a bulk basket. No list of products is much longer than this.
@@ -42,7 +43,7 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per completed order and product on it."""
     sold = items.select("order_id", "product_id").where(F.col("product_id").isNotNull())
     completed = orders.where(F.col("current_status") == COMPLETED).select("order_id")
-    return materialize(lookup_join(sold, completed, "order_id", "left_semi").distinct(), "basket-members")
+    return materialize(union_all(part.distinct() for part in joined_parts(sold, completed, "order_id")), "basket-members")
 
 
 def basket_counts(members: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Text normalization."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ SPACE_SEPARATORS = (
 )
 
 
-def normalize_text(text: Column) -> Column:
-    """Lower-case ``text`` and strip the space characters around it."""
-    return F.btrim(F.lower(text), F.lit(SPACE_SEPARATORS))
+def normalize_text(text: Column, usual: Sequence[str] = ()) -> Column:
+    """Lower-case ``text`` and strip the space characters around it.
+
+    ``usual`` lists frequent values that are normal already; recognizing one is far cheaper than normalizing it.
+    """
+    return F.when(text.isin(*usual), text).otherwise(F.btrim(F.lower(text), F.lit(SPACE_SEPARATORS)))
 
 
 def whole(pattern: str) -> str:
@@ -21,4 +26,4 @@ def whole(pattern: str) -> str:
 
 def padded(pattern: str) -> str:
     """Like :func:`whole`, but ASCII white space may surround the match."""
-    return whole(rf"\s*(?:{pattern})\s*")
+    return whole(rf"\s*+(?:{pattern})\s*+")

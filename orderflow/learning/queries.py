@@ -12,7 +12,7 @@ from orderflow.learning.anomalies import suspect_figures
 from orderflow.learning.forecast import forecast_revenue
 from orderflow.learning.reversals import reversal_risk
 from orderflow.operators.catalog import unique_products
-from orderflow.operators.fact import order_revenue_fact
+from orderflow.operators.fact import fact_from_raw
 from orderflow.operators.lines import priced_lines
 from orderflow.operators.orders import current_orders
 from orderflow.reports.breakdowns import daily_revenue
@@ -45,7 +45,5 @@ def store_revenue_forecast(
 
 def revenue_anomaly_review(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the monthly revenues, category shares and fault rates that do not fit their store's earlier months."""
-    raw = RawTables.from_parquet(spark, folder)
-    orders, lines = current_orders(raw.order_events), priced_lines(raw.order_items)
-    fact = order_revenue_fact(orders, lines, unique_products(raw.products), raw.stores)
+    fact = fact_from_raw(RawTables.from_parquet(spark, folder))
     return Warehouse(spark, target).store(SUSPECT_FIGURES, suspect_figures(fact))

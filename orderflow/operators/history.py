@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.timestamps import seconds_between
 from orderflow.operators.orders import event_states, precedence, tombstone_status
-from orderflow.operators.sequences import long_sequences, with_neighbours
+from orderflow.operators.sequences import WithNeighbours, along_sequences
 
 
 def status_history(events: DataFrame) -> DataFrame:
     """One row per period in which an order kept one status. Periods follow the sequence, not the clock."""
-    return _status_periods(events).select(
+    return along_sequences(events, "order_id", _status_periods).select(
         "order_id",
         "from_seq",
         "status",
@@ -26,7 +26,7 @@ def status_transitions(events: DataFrame) -> DataFrame:
     elapsed = seconds_between(F.col("valid_from"), F.col("next.valid_from"))
     seconds = F.when(elapsed >= 0, elapsed)
     return (
-        _status_periods(events)
+        along_sequences(events, "order_id", _status_periods)
         .where(F.col("next").isNotNull())
         .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
         .agg(
@@ -37,7 +37,7 @@ def status_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _status_periods(events: DataFrame) -> DataFrame:
+def _status_periods(events: DataFrame, with_neighbours: WithNeighbours) -> DataFrame:
     """The first event of each period, with that of the following period as ``next``."""
     steps = (
         event_states(events)
@@ -50,7 +50,6 @@ def _status_periods(events: DataFrame) -> DataFrame:
             F.col("winner.latest_event_ts").alias("valid_from"),
         )
     )
-    long_orders = long_sequences(events, "order_id", "event_seq")
     changes_status = F.col("previous").isNull() | ~F.col("previous.status").eqNullSafe(F.col("status"))
-    starts = with_neighbours(steps, "order_id", "from_seq", long_orders).where(changes_status).select(steps.columns)
-    return with_neighbours(starts, "order_id", "from_seq", long_orders)
+    starts = with_neighbours(steps, "from_seq").where(changes_status).select(steps.columns)
+    return with_neighbours(starts, "from_seq")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import PRICE, net_revenue, parse_money
 from orderflow.operators.catalog import UNCATEGORIZED, unique_products
-from orderflow.operators.relational import any_true, lookup_join
+from orderflow.operators.relational import any_true, lookup_join, union_all
+from orderflow.operators.skew import colocated_parts, joined_parts
 
 # Lines that agree in these cleaned values are one line sent twice.
 LINE_KEY = ("order_id", "product_id", "quantity", "unit_price", "discount_amount")
@@ -49,17 +50,21 @@ def merge_duplicates(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFram
 
 
 def priced_lines(items: DataFrame) -> DataFrame:
-    """The clean lines without their catalog columns, which is all that revenue needs."""
-    return merge_duplicates(parse_lines(items))
+    """The clean lines without their catalog columns, which is all that revenue needs.
+
+    Duplicates never span orders, so one shuffle by order serves both this and later sums per order.
+    """
+    return union_all(merge_duplicates(parse_lines(part)) for part in colocated_parts(items, "order_id"))
 
 
 def priced_lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The :func:`priced_lines` of some orders, each with all columns of its order.
 
-    Duplicates never span orders, so the lines of other orders are neither parsed nor deduplicated.
+    The join comes first, so the lines of other orders are neither parsed nor deduplicated.
     """
     carried = [name for name in orders.columns if name != "order_id"]
-    return merge_duplicates(parse_lines(lookup_join(items, orders, "order_id"), carried), carried)
+    parts = joined_parts(items, orders, "order_id")
+    return union_all(merge_duplicates(parse_lines(part, carried), carried) for part in parts)
 
 
 def with_catalog(lines: DataFrame, catalog: DataFrame, *details: str) -> DataFrame:
@@ -73,14 +78,14 @@ def with_catalog(lines: DataFrame, catalog: DataFrame, *details: str) -> DataFra
     )
 
 
-def clean_lines(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The line model, from parsed lines and a catalog with one row per product."""
-    return with_catalog(merge_duplicates(parsed), catalog).select(*LINE_MODEL_COLUMNS)
+def clean_lines(priced: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The line model, from priced lines and a catalog with one row per product."""
+    return with_catalog(priced, catalog).select(*LINE_MODEL_COLUMNS)
 
 
 def clean_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """The line model, from raw lines and the raw product list."""
-    return clean_lines(parse_lines(items), unique_products(products))
+    return clean_lines(priced_lines(items), unique_products(products))
 
 
 def is_flagged() -> Column:

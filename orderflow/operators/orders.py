@@ -39,7 +39,7 @@ def parse_events(events: DataFrame) -> DataFrame:
     """Add ``status_norm`` and ``event_ts_parsed`` to raw change events."""
     return events.withColumns(
         {
-            "status_norm": normalize_text(F.col("order_status")),
+            "status_norm": normalize_text(F.col("order_status"), usual=(PENDING, COMPLETED)),
             "event_ts_parsed": parse_timestamp_any(F.col("event_ts")),
         }
     )

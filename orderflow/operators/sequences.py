@@ -1,41 +1,48 @@
-"""Looking at the previous or next row of a sequence without sorting the sequence in one task."""
+"""Looking at the previous or next row of a sequence, without sorting a long sequence in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderflow.operators.relational import lookup_join
+from orderflow.operators.relational import union_all
+from orderflow.operators.skew import colocated_parts
 from orderflow.session import materialize
 
+# Takes rows that are unique by key and by the named integer position, and adds the adjacent rows
+# of the same key as the structs ``previous`` and ``next``.
+WithNeighbours = Callable[[DataFrame, str], DataFrame]
+
 # Bits of the 64-bit position that each level of blocks resolves; a last level takes the remaining 24.
 _BLOCK_BITS = (16, 24)
 
 
-def long_sequences(rows: DataFrame, key: str, position: str) -> DataFrame | None:
-    """The keys with a position outside the first block, or ``None`` if there is none.
+def along_sequences(rows: DataFrame, key: str, work: Callable[[DataFrame, WithNeighbours], DataFrame]) -> DataFrame:
+    """Run ``work``, which treats each key on its own, with a way to find neighbours that suits the keys.
 
-    Parquet statistics let the scan skip every row group without such a position.
+    Ordinary keys get ``lag`` and ``lead`` over the key, and all their work shares one shuffle. For
+    hot keys a window covers only a block of 65,536 positions, and the blocks then exchange their
+    first and last rows. The result is the same.
     """
-    outside = rows.where((F.col(position) < 0) | (F.col(position) >= 1 << _BLOCK_BITS[0]))
-    return None if outside.isEmpty() else materialize(outside.select(key).distinct(), "long-sequences")
+    ways = (partial(_within_key, key), partial(_block_by_block, key))
+    return union_all(work(part, way) for part, way in zip(colocated_parts(rows, key), ways))
 
 
-def with_neighbours(rows: DataFrame, key: str, position: str, long_keys: DataFrame | None) -> DataFrame:
-    """Add the adjacent rows of the same key as the structs ``previous`` and ``next``.
+def _within_key(key: str, rows: DataFrame, position: str) -> DataFrame:
+    row = _row(rows, key, position)
+    return _adjacent(rows, Window.partitionBy(key).orderBy(position), row, row)
 
-    ``rows`` has one row per key and integer position, and ``long_keys`` comes from
-    :func:`long_sequences`. The result is that of ``lag`` and ``lead`` over each key. But a window
-    covers only one block of 65,536 positions, and the blocks of a long sequence then exchange
-    their first and last rows.
-    """
-    row = F.struct(position, *(name for name in rows.columns if name not in (key, position)))
-    if long_keys is None:
-        return _adjacent(rows, Window.partitionBy(key).orderBy(position), row, row)
-    long_rows = lookup_join(rows, long_keys, key, "left_semi")
-    return _across_blocks(rows, long_rows, key, F.col(position), row, row, _BLOCK_BITS)
+
+def _block_by_block(key: str, rows: DataFrame, position: str) -> DataFrame:
+    row = _row(rows, key, position)
+    return _across_blocks(materialize(rows, "long-sequences"), key, F.col(position), row, row, _BLOCK_BITS)
+
+
+def _row(rows: DataFrame, key: str, position: str) -> Column:
+    return F.struct(position, *(name for name in rows.columns if name not in (key, position)))
 
 
 def _adjacent(spans: DataFrame, window: WindowSpec, first: Column, last: Column) -> DataFrame:
@@ -44,21 +51,20 @@ def _adjacent(spans: DataFrame, window: WindowSpec, first: Column, last: Column)
 
 
 def _across_blocks(
-    spans: DataFrame, long_spans: DataFrame, key: str, position: Column, first: Column, last: Column, bits: Sequence[int]
+    spans: DataFrame, key: str, position: Column, first: Column, last: Column, bits: Sequence[int]
 ) -> DataFrame:
     """Link spans within each block, and link the blocks themselves as the spans of the next level."""
     if not bits:
         return _adjacent(spans, Window.partitionBy(key).orderBy(position), first, last)
 
-    name = f"_block_{len(bits)}"
-    block = F.shiftright(position, bits[0])
-    ends = long_spans.groupBy(key, block.alias(name)).agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
-    ends = materialize(ends, "block-ends")
-    borders = _across_blocks(ends, ends, key, F.col(name), F.col("_first"), F.col("_last"), bits[1:])
-    borders = borders.select(key, name, F.col("previous").alias("_before"), F.col("next").alias("_after"))
+    block = f"_block_{len(bits)}"
+    spans = spans.withColumn(block, F.shiftright(position, bits[0]))
+    ends = spans.groupBy(key, block).agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+    borders = _across_blocks(ends, key, F.col(block), F.col("_first"), F.col("_last"), bits[1:])
+    borders = borders.select(key, block, F.col("previous").alias("_before"), F.col("next").alias("_after"))
     return (
-        _adjacent(spans.withColumn(name, block), Window.partitionBy(key, name).orderBy(position), first, last)
-        .join(borders, [key, name], "left")
+        _adjacent(spans, Window.partitionBy(key, block).orderBy(position), first, last)
+        .join(borders, [key, block], "left")
         .withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")})
-        .drop(name, "_before", "_after")
+        .drop(block, "_before", "_after")
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.timestamps import last_day_of, month_of
+from orderflow.functions.timestamps import date_literal, month_of
 from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS, has_changed
 from orderflow.operators.relational import lookup_join
 from orderflow.plans.gold import outdated_by, refresh_orders
 from orderflow.plans.upserts import upsert_orders
-from orderflow.session import no_rows
+from orderflow.session import materialize, no_rows
 from orderflow.sources.event_log import events_since, read_mark, save_mark
 from orderflow.sources.layers import ORDERS, ORDERS_MARK
 from orderflow.sources.warehouse import Warehouse
@@ -100,15 +100,16 @@ def late_event_effects(run: OrderRun) -> DataFrame:
 def catch_up(warehouse: Warehouse, event_log: DataFrame) -> DataFrame:
     """Work through the backlog after the stored mark, one ingestion month per run, and return the run log.
 
-    A run publishes its orders, mark and log row together, so a stopped run is redone and counted
-    once. Given a log that is stored by ingestion date, each run opens the files of its month only.
+    A run publishes its orders, mark and log row together, so a stopped run is redone and counted once.
     """
     backlog = events_since(event_log, read_mark(warehouse, ORDERS_MARK))
-    months = sorted(backlog.agg(F.collect_set(month_of(F.col("ingested_at")))).first()[0])
+    backlog = backlog.withColumn("run_month", month_of(F.col("ingested_at")))
+    # Filed by month, the backlog is read from the log once, however many runs it takes.
+    backlog = materialize(backlog, "backlog", partition_by="run_month")
     totals = _stored_counts(warehouse)
-    for month in months:
+    for month in sorted(backlog.agg(F.collect_set("run_month")).first()[0]):
         with warehouse.transaction():
-            run = advance_orders(warehouse, event_log, until=datetime.combine(last_day_of(month), time.max))
+            run = advance_orders(warehouse, backlog.where(F.col("run_month") == date_literal(month)))
             totals = {name: total + run.growth[name] for name, total in totals.items()}
             _log_run(warehouse, month, run, totals)
     return warehouse.read(RUN_LOG) if warehouse.has(RUN_LOG) else no_rows(warehouse.spark, _RUN_LOG_SCHEMA)

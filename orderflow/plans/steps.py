@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.catalog import unique_products
-from orderflow.operators.fact import order_revenue_fact
-from orderflow.operators.lines import clean_order_items, is_flagged, priced_lines
+from orderflow.operators.fact import fact_from_raw, order_revenue_fact
+from orderflow.operators.lines import clean_order_items, is_flagged
 from orderflow.operators.orders import current_orders
 from orderflow.quality.lines import is_malformed_price, malformed_prices
 from orderflow.quality.models import QualityError, require_sound_orders
@@ -150,4 +150,4 @@ def store_fact(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, raw: R
 
 def store_fact_from_raw(warehouse: Warehouse, raw: RawTables) -> DataFrame:
     """Build the fact table straight from the sources, without storing the models in between."""
-    return store_fact(warehouse, current_orders(raw.order_events), priced_lines(raw.order_items), raw)
+    return warehouse.store(FACT, fact_from_raw(raw), "create_month")

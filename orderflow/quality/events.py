@@ -14,7 +14,7 @@ from orderflow.functions.timestamps import (
 )
 from orderflow.operators.orders import CREATE_OP, is_stale_delete, parse_events
 from orderflow.operators.relational import labelled_rows, labelled_totals, lookup_join
-from orderflow.operators.sequences import long_sequences, with_neighbours
+from orderflow.operators.sequences import WithNeighbours, along_sequences
 from orderflow.sources.schemas import SENT_EVENT
 
 
@@ -69,17 +69,18 @@ def parse_fallback_impact(events: DataFrame) -> DataFrame:
 
 def sequence_time_conflicts(events: DataFrame) -> DataFrame:
     """Steps of an order whose time lies before that of the step before them."""
-    steps = (
-        parse_events(events)
-        .groupBy("order_id", "event_seq")
-        .agg(F.min("event_ts_parsed").alias("event_time"))
-        .where(F.col("event_time").isNotNull())
-    )
+
+    def linked_steps(part: DataFrame, with_neighbours: WithNeighbours) -> DataFrame:
+        steps = parse_events(part).groupBy("order_id", "event_seq").agg(F.min("event_ts_parsed").alias("event_time"))
+        return with_neighbours(steps.where(F.col("event_time").isNotNull()), "event_seq")
+
     return (
-        with_neighbours(steps, "order_id", "event_seq", long_sequences(events, "order_id", "event_seq"))
+        along_sequences(events, "order_id", linked_steps)
         .where(F.col("event_time") < F.col("previous.event_time"))
         .select(
-            *steps.columns,
+            "order_id",
+            "event_seq",
+            "event_time",
             F.col("previous.event_seq").alias("prev_event_seq"),
             F.col("previous.event_time").alias("prev_event_time"),
             seconds_between(F.col("event_time"), F.col("previous.event_time")).alias("seconds_back"),
@@ -89,9 +90,12 @@ def sequence_time_conflicts(events: DataFrame) -> DataFrame:
 
 def sequence_gaps(events: DataFrame) -> DataFrame:
     """The runs of sequence numbers that are missing between 1 and an order's highest."""
+
+    def linked_numbers(part: DataFrame, with_neighbours: WithNeighbours) -> DataFrame:
+        return with_neighbours(part.distinct(), "event_seq")
+
     numbers = events.select("order_id", "event_seq").where(F.col("event_seq") >= 1)
-    long_orders = long_sequences(numbers, "order_id", "event_seq")
-    gaps = with_neighbours(numbers.distinct(), "order_id", "event_seq", long_orders).select(
+    gaps = along_sequences(numbers, "order_id", linked_numbers).select(
         "order_id",
         (F.coalesce("previous.event_seq", F.lit(0)) + 1).alias("gap_start"),
         (F.col("event_seq") - 1).alias("gap_end"),

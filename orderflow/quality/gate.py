@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.relational import stacked
+from orderflow.operators.relational import labelled_totals, union_all
 from orderflow.quality.events import create_verdicts
 from orderflow.quality.models import check_deletes, reconcile_counts, with_raw_discount
 from orderflow.sources.layers import FACT, LINES, ORDERS
@@ -49,26 +49,33 @@ def run_reconciliation(warehouse: Warehouse, raw: RawTables, month: date) -> Ver
 
 def gate_checks(raw: RawTables, orders: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per check: how much it examined, how much failed, and whether it passed."""
-    logged = raw.order_events.select("order_id").distinct()
-    stored_rows = logged.join(orders.groupBy("order_id").count(), "order_id", "left")
-    copies = raw.order_items.groupBy(*raw.order_items.columns).count()
-    line_ids = raw.order_items.groupBy("order_id").agg(F.count_distinct("order_item_id").alias("ids"))
-    line_ids = line_ids.join(logged.withColumn("is_known", F.lit(True)), "order_id", "left")
-    checks = {
-        "one_create": _tally(create_verdicts(raw.order_events), F.count("*"), F.count("violation")),
-        "one_row_per_order": _tally(stored_rows, F.count("*"), F.count_if(~F.col("count").eqNullSafe(1))),
-        "deleted_not_completed": check_deletes(orders).select(F.col("deleted_orders").alias("checked"), "violations"),
-        "known_order": _tally(line_ids, F.sum("ids"), F.sum(F.when(F.col("is_known").isNull(), F.col("ids")))),
-        "no_repeated_rows": _tally(copies, F.sum("count"), F.sum(F.col("count") - 1)),
-        "discount_flagged": _tally(
-            with_raw_discount(fact, raw.order_items), F.count_if("lacked_discount"), F.count_if("is_unflagged")
-        ),
+    is_logged = F.col("create_count").isNotNull()
+    order_checks = {
+        "one_create": _tally(F.count_if(is_logged), F.count("violation")),
+        "one_row_per_order": _tally(F.count_if(is_logged), F.count_if(is_logged & ~F.col("stored").eqNullSafe(1))),
+        "known_order": _tally(F.sum("lines"), F.sum(F.when(~is_logged, F.col("lines")))),
+        "no_repeated_rows": _tally(F.sum("rows"), F.sum(F.col("rows") - F.col("lines"))),
     }
-    return stacked(checks, "check_name").withColumn("passed", F.col("violations") == 0)
+    delete_check = {"deleted_not_completed": _tally(F.sum("deleted_orders"), F.sum("violations"))}
+    discount_check = {"discount_flagged": _tally(F.count_if("lacked_discount"), F.count_if("is_unflagged"))}
+    results = [
+        labelled_totals(_order_census(raw, orders), "check_name", order_checks),
+        labelled_totals(check_deletes(orders), "check_name", delete_check),
+        labelled_totals(with_raw_discount(fact, raw.order_items), "check_name", discount_check),
+    ]
+    return union_all(results).withColumn("passed", F.col("violations") == 0)
+
+
+def _order_census(raw: RawTables, orders: DataFrame) -> DataFrame:
+    """Per order id: its creates, its ``stored`` rows, and its distinct ``lines`` and raw ``rows`` of lines."""
+    stored = orders.groupBy("order_id").agg(F.count("*").alias("stored"))
+    copies = raw.order_items.groupBy(*raw.order_items.columns).count()
+    lines = copies.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("count").alias("rows"))
+    return create_verdicts(raw.order_events).join(stored, "order_id", "left").join(lines, "order_id", "full")
 
 
-def _tally(rows: DataFrame, checked: Column, violations: Column) -> DataFrame:
-    return rows.agg(F.zeroifnull(checked).alias("checked"), F.zeroifnull(violations).alias("violations"))
+def _tally(checked: Column, violations: Column) -> dict[str, Column]:
+    return {"checked": F.zeroifnull(checked), "violations": F.zeroifnull(violations)}
 
 
 def _record(warehouse: Warehouse, table: str, results: DataFrame, name: str, outcome: str) -> Verdict:

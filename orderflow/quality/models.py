@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import parse_money, sum_or_zero
 from orderflow.functions.timestamps import month_literal, month_of
 from orderflow.operators.orders import COMPLETED, CREATE_OP, DELETE_OP, DELETED, parse_events
-from orderflow.operators.relational import labelled_totals, lookup_join
+from orderflow.operators.relational import labelled_totals
 from orderflow.sources.raw import RawTables
 
 
@@ -45,7 +45,7 @@ def with_raw_discount(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``lacked_discount`` from each fact row's raw line, and ``is_unflagged`` where the fact hides it."""
     # A reused id can stand for several lines; it lacked a discount only if all of them did.
     raw = items.groupBy("order_item_id").agg(F.bool_and(F.col("discount_amount").isNull()).alias("lacked_discount"))
-    return lookup_join(fact, raw, "order_item_id", "left").withColumn(
+    return fact.join(raw, "order_item_id", "left").withColumn(
         "is_unflagged", F.col("lacked_discount") & ~F.col("is_discount_imputed").eqNullSafe(True)
     )
 

@@ -16,19 +16,21 @@ from orderflow.operators.orders import (
     DELETED,
     REFUNDED,
     VOIDED,
-    current_orders,
     event_states,
     merge_states,
+    precedence,
+    tombstone_status,
 )
-from orderflow.operators.relational import labelled_totals, lookup_join, union_all
+from orderflow.operators.relational import labelled_rows, labelled_totals, union_all
+from orderflow.operators.skew import colocated_parts, joined_parts
 from orderflow.reports.revenue import in_scope
 
 
 def revenue_bridge(items: DataFrame, orders: DataFrame, month: date) -> DataFrame:
     """Sort every raw line into the first reason that keeps it out of the monthly report, or into ``reported``."""
     repeats = F.col("count") - 1
-    per_order = (
-        parse_lines(items)
+    per_order = union_all(
+        parse_lines(part)
         .groupBy(*LINE_KEY)
         .count()
         .groupBy("order_id")
@@ -38,6 +40,7 @@ def revenue_bridge(items: DataFrame, orders: DataFrame, month: date) -> DataFram
             F.sum(repeats).alias("repeated_rows"),
             F.sum(F.when(repeats > 0, repeats * line_revenue())).alias("repeated_revenue"),
         )
+        for part in colocated_parts(items, "order_id")
     )
     status = F.col("current_status")
     reasons = {
@@ -62,38 +65,46 @@ def revenue_bridge(items: DataFrame, orders: DataFrame, month: date) -> DataFram
     return labelled_totals(judged, "bucket", buckets)
 
 
-def orders_at_close(events: DataFrame) -> DataFrame:
-    """Each order as it stood when the month that then held it closed.
+def revenue_restatement(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each store's monthly revenue as reported at the month's close and as it stands now."""
+    was_in_month = month_of(F.col("create_at_close")) == F.col("report_month")
+    versions = {
+        "reported_revenue": {
+            "create_month": F.when(was_in_month, F.col("report_month")),
+            "store_id": F.col("at_close.store_id"),
+            "current_status": tombstone_status(F.col("at_close.latest_op"), F.col("at_close.latest_status")),
+        },
+        "current_revenue": {name: F.col(name) for name in ("create_month", "store_id", "current_status")},
+    }
+    orders = _with_state_at_close(events).join(order_amounts(lines), "order_id")
+    return (
+        in_scope(orders.select(labelled_rows("version", versions), "net_revenue"), month=None)
+        .groupBy("create_month", "store_id")
+        .agg(*(sum_or_zero(F.when(F.col("version") == name, F.col("net_revenue"))).alias(name) for name in versions))
+        .withColumn("adjustment", (F.col("current_revenue") - F.col("reported_revenue")).cast(AMOUNT))
+    )
+
+
+def _with_state_at_close(events: DataFrame) -> DataFrame:
+    """The current orders that have a create, each also as it stood when its ``report_month`` closed.
 
     Only one month can ever have reported an order: the earliest for which a create arrived in
     time, because from then on that create keeps the order out of all later months. So the log is
     replayed once, up to a cutoff per order, instead of once per month.
     """
-    created_in = month_of(F.col("create_ts"))
+    arrival, created_in = F.col("ingested_at"), month_of(F.col("create_ts"))
     reporting = (
-        event_states(events.where(F.col("op") == CREATE_OP), "ingested_at")
+        event_states(events.where(F.col("op") == CREATE_OP), arrival)
         .groupBy("order_id")
-        .agg(F.min(F.when(F.col("ingested_at") <= month_close(created_in), created_in)).alias("report_month"))
+        .agg(F.min(F.when(arrival <= month_close(created_in), created_in)).alias("report_month"))
     )
-    known = lookup_join(event_states(events, "ingested_at"), reporting, "order_id").where(
-        F.col("ingested_at") <= month_close(F.col("report_month"))
-    )
-    at_close = merge_states(known, report_month=F.min("report_month"))
-    return at_close.where(F.col("create_month") == F.col("report_month")).drop("report_month")
-
-
-def revenue_restatement(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each store's monthly revenue as reported at the month's close and as it stands now."""
-    versions = {True: orders_at_close(events), False: current_orders(events)}
-    counted = union_all(
-        in_scope(orders, month=None).select("order_id", "create_month", "store_id", F.lit(at_close).alias("at_close"))
-        for at_close, orders in versions.items()
-    ).join(order_amounts(lines), "order_id")
-    return (
-        counted.groupBy("create_month", "store_id")
-        .agg(
-            sum_or_zero(F.when(F.col("at_close"), F.col("net_revenue"))).alias("reported_revenue"),
-            sum_or_zero(F.when(~F.col("at_close"), F.col("net_revenue"))).alias("current_revenue"),
+    in_time = arrival <= month_close(F.col("report_month"))
+    return union_all(
+        merge_states(
+            event_states(part, arrival, "report_month"),
+            report_month=F.min("report_month"),
+            at_close=F.max(F.when(in_time, precedence())),
+            create_at_close=F.min(F.when(in_time, F.col("create_ts"))),
         )
-        .withColumn("adjustment", (F.col("current_revenue") - F.col("reported_revenue")).cast(AMOUNT))
+        for part in joined_parts(events, reporting, "order_id")
     )

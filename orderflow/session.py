@@ -14,13 +14,20 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark records only average block sizes, which hides a hot key
+    # from adaptive execution. This keeps the size of every block that stands out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. No result of this library depends on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName("orderflow").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("orderflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +50,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/orderflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to the shared folder.
 
     The result survives lost executors, and Spark knows its true size when it plans a join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

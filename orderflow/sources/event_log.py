@@ -65,7 +65,7 @@ def pull_new_events(warehouse: Warehouse, log: DataFrame) -> DataFrame:
 
 def store_by_ingest_date(warehouse: Warehouse, log: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Store the log in one folder per ingestion date, or rewrite only the given ``days`` of the stored log."""
-    dated = log.withColumn("ingest_date", F.col("ingested_at").cast("date"))
+    dated = _clustered(log, "ingest_date", F.col("ingested_at").cast("date"))
     if days is None:
         return warehouse.store(LOG_BY_DAY, dated, "ingest_date")
     warehouse.replace_partitions(LOG_BY_DAY, dated.where(F.col("ingest_date").isin([*map(date_literal, days)])), days)
@@ -78,7 +78,7 @@ def append_by_order(warehouse: Warehouse, events: DataFrame, buckets: int) -> Da
     if stored_buckets != buckets:
         raise ValueError(f"the stored log has {stored_buckets} buckets, not {buckets}")
     with warehouse.transaction():
-        warehouse.append(LOG_BY_ORDER, events.withColumn("bucket", _bucket(F.col("order_id"), buckets)), "bucket")
+        warehouse.append(LOG_BY_ORDER, _clustered(events, "bucket", _bucket(F.col("order_id"), buckets)), "bucket")
         warehouse.set_note(_BUCKET_COUNT, buckets)
     return warehouse.read(LOG_BY_ORDER)
 
@@ -87,7 +87,12 @@ def order_history(warehouse: Warehouse, order_ids: DataFrame) -> DataFrame:
     """All stored events of the given orders, read from their buckets only."""
     wanted = order_ids.select("order_id").distinct()
     buckets = wanted.agg(F.collect_set(_bucket(F.col("order_id"), warehouse.note(_BUCKET_COUNT)))).first()[0]
-    return warehouse.read(LOG_BY_ORDER, matching=wanted).where(F.col("bucket").isin(buckets))
+    return warehouse.read_matching(LOG_BY_ORDER, wanted).where(F.col("bucket").isin(buckets))
+
+
+def _clustered(events: DataFrame, name: str, folder: Column) -> DataFrame:
+    """Add a partition column. Rebalancing gives a small folder one file, and spreads a large one over many tasks."""
+    return events.withColumn(name, folder).hint("rebalance", name)
 
 
 def _bucket(order_id: Column, buckets: int) -> Column:

@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.relational import lookup_join
+from orderflow.operators.relational import likely_matches, lookup_join
 from orderflow.session import no_rows, scratch_folder
 from orderflow.sources.folders import Folder
 
 MAX_PATCHES = 8
+LARGE_TABLE_BYTES = 64 << 20
 
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -125,26 +126,27 @@ class Warehouse:
             else:
                 self._notes[name] = value
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, or only those that match a row of ``matching``.
-
-        ``matching`` holds distinct values of some of the table's key columns. It is applied
-        before upserts are resolved, so that work covers the wanted rows only.
-        """
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
         table = self._table(name)
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(name, folders)
-            if matching is None:
-                return rows
-            return lookup_join(rows, matching, matching.columns, "left_semi", nulls_match=True)
-
-        rows = scan(table.folders).drop(_WRITE)
+        rows = self._scan(name, table.folders).drop(_WRITE)
         if not table.patches:
             return rows
-        patches = scan(table.patches)
+        patches = self._scan(name, table.patches)
         untouched = lookup_join(rows, patches.select(*table.key), table.key, "left_anti", nulls_match=True)
-        return untouched.unionByName(_newest(patches, table))
+        return untouched.unionByName(_newest(patches, table.key, len(_writes(table.patches))))
+
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that equal one of the distinct rows of ``wanted``, whose columns are key columns.
+
+        A large table is thinned out where it is read, so only about as many rows are shuffled as are wanted.
+        """
+        table = self._table(name)
+        rows = self._scan(name, table.folders + table.patches)
+        if self._size(name, table.folders) >= LARGE_TABLE_BYTES:
+            rows = likely_matches(rows, wanted)
+        rows = lookup_join(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
+        return _newest(rows, table.key, 1 + len(_writes(table.patches)))
 
     def changed_since(self, name: str, version: int) -> bool:
         """Whether an append-only table was written to after a version of the warehouse."""
@@ -245,7 +247,7 @@ class Warehouse:
         if 2 * self._size(name, table.patches) >= self._size(name, table.folders):
             self.compact(name)
         else:
-            merged = _newest(self._scan(name, table.patches), table)
+            merged = _newest(self._scan(name, table.patches), table.key, MAX_PATCHES + 1)
             self._tables[name] = replace(table, patches=self._write(name, table, merged))
 
     def _scan(self, name: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
@@ -257,11 +259,7 @@ class Warehouse:
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
         write = f"{_write_prefix(self.version + 1)}-{next(self._write_numbers):06d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        writer.parquet(self.root.url(f"{name}/{write}"))
+        rows.write.parquet(self.root.url(f"{name}/{write}"), partitionBy=table.partition_by)
         return self._folders(name, table, write)
 
     def _folders(self, name: str, table: _Table, write: str) -> list[str]:
@@ -295,9 +293,9 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _newest(patches: DataFrame, table: _Table) -> DataFrame:
-    """The last upserted row of each key. A key has at most one row per patch."""
-    if len(_writes(table.patches)) > 1:
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_WRITE)))
-        patches = patches.withColumn("_age", age).where(F.col("_age") == 1)
-    return patches.drop("_age", _WRITE)
+def _newest(rows: DataFrame, key: Sequence[str], most_versions: int) -> DataFrame:
+    """The last written row of each key, given how many rows a key can have."""
+    if most_versions > 1:
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
+        rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+    return rows.drop("_age", _WRITE)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.catalog import unique_products
-from orderflow.operators.lines import LINE_KEY, LINE_MODEL_COLUMNS, priced_lines, with_catalog
+from orderflow.operators.lines import LINE_KEY, clean_lines, merge_duplicates, parse_lines
 from orderflow.operators.orders import current_orders
 from orderflow.sources.layers import LINES, ORDERS
 from orderflow.sources.schemas import ORDER_EVENTS, ORDER_ITEMS, SENT_EVENT
@@ -37,9 +37,9 @@ def maintain_lines(
     catalog = unique_products(products)
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.upsert(LINES, with_catalog(batch, catalog).select(*LINE_MODEL_COLUMNS), LINE_KEY)
+        warehouse.upsert(LINES, clean_lines(batch, catalog), LINE_KEY)
 
-    lines = priced_lines(pace.parquet(warehouse.spark, items_folder, ORDER_ITEMS))
+    lines = merge_duplicates(parse_lines(pace.parquet(warehouse.spark, items_folder, ORDER_ITEMS)))
     return start(warehouse, "lines_stream", lines, upsert, pace, owns=[LINES])
 
 
