@@ -43,7 +43,8 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per completed order and product on it."""
     sold = items.select("order_id", "product_id").where(F.col("product_id").isNotNull())
     completed = orders.where(F.col("current_status") == COMPLETED).select("order_id")
-    return materialize(union_all(part.distinct() for part in joined_parts(sold, completed, "order_id")), "basket-members")
+    members = union_all(part.distinct() for part in joined_parts(sold, completed, "order_id"))
+    return materialize(members, "basket-members")
 
 
 def basket_counts(members: DataFrame) -> DataFrame:

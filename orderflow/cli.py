@@ -26,9 +26,12 @@ def year_and_month(text: str) -> date:
 _COMMANDS = (
     commands.build,
     commands.run_month,
+    commands.inspect_deliveries,
     commands.load_deliveries,
     commands.load_lines_strictly,
     commands.catch_up,
+    commands.file_by_order,
+    commands.history,
     commands.refresh,
     commands.backfill,
     commands.report,
@@ -54,6 +57,9 @@ _OPTIONS = {
     "events": {"help": "folder of Parquet files with change events"},
     "items": {"help": "folder of Parquet files with order lines"},
     "csv": {"action": "store_true", "help": "the sources are CSV, not Parquet"},
+    "splittable": {"action": "store_true", "help": "no CSV value holds a line break, so many tasks can share a file"},
+    "buckets": {"type": int, "help": "number of buckets, fixed by the first run (default: %(default)s)"},
+    "orders": {"nargs": "+", "metavar": "ORDER_ID"},
     "month": {"type": year_and_month, "metavar": "YYYY-MM", "help": "month in which the orders were created"},
     "status": {"help": "current status of the counted orders (default: %(default)s)"},
     "replace": {"action": "store_true", "help": "replace tables that exist"},

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators.lines import priced_lines
 from orderflow.operators.orders import COMPLETED
@@ -15,10 +16,12 @@ from orderflow.plans import delivery, gold, incremental, layered, monthly, steps
 from orderflow.quality import gate
 from orderflow.quality.models import QualityError
 from orderflow.reports import revenue
-from orderflow.sources.event_log import read_log
+from orderflow.sources.deliveries import Deliveries
+from orderflow.sources.event_log import append_by_order, order_history, read_log
 from orderflow.sources.layers import BRONZE, FACT, read_bronze
 from orderflow.sources.raw import RawTables, read_source
-from orderflow.sources.warehouse import Warehouse
+from orderflow.sources.validation import infer_types
+from orderflow.sources.warehouse import Warehouse, WarehouseError
 from orderflow.streaming import landing as landing_stream
 from orderflow.streaming import models as model_streams
 from orderflow.streaming import monitoring as feed_streams
@@ -29,15 +32,32 @@ _QUERY_PACKAGES = ("baskets", "learning", "operators", "plans", "quality", "repo
 _SHOWN_ROWS = 100
 
 
-def build(warehouse: Warehouse, source: str, csv: bool = False) -> None:
+def build(warehouse: Warehouse, source: str, csv: bool = False, splittable: bool = False) -> None:
     """Build bronze, silver and gold from the source tables, or resume a stopped build."""
-    layered.build_layers(warehouse, (RawTables.from_csv if csv else RawTables.from_parquet)(warehouse.spark, source))
+    spark = warehouse.spark
+    raw = RawTables.from_csv(spark, source, splittable) if csv else RawTables.from_parquet(spark, source)
+    layered.build_layers(warehouse, raw)
     _show(layered.inventory(warehouse))
 
 
-def run_month(warehouse: Warehouse, source: str, month: date, status: str = COMPLETED, replace: bool = False) -> None:
+def run_month(
+    warehouse: Warehouse,
+    source: str,
+    month: date,
+    status: str = COMPLETED,
+    replace: bool = False,
+    splittable: bool = False,
+) -> None:
     """Load four CSV exports, and store the models and both store reports of one month."""
-    _show(monthly.run_month(warehouse, source, month, status, replace).reports.orderBy("store_id", "category"))
+    run = monthly.run_month(warehouse, source, month, status, replace, splittable)
+    _show(run.reports.orderBy("store_id", "category"))
+
+
+def inspect_deliveries(spark: SparkSession, landing: str) -> None:
+    """Show which columns and types the files of a landing folder have, without loading them."""
+    layout = ["feed", "position", "column_name", "inferred_type"]
+    files = infer_types(Deliveries.from_folder(spark, landing)).groupBy(*layout)
+    _show(files.agg(F.count("*").alias("files"), F.min("file_name").alias("example")).orderBy(*layout))
 
 
 def load_deliveries(warehouse: Warehouse, landing: str) -> None:
@@ -56,9 +76,22 @@ def load_lines_strictly(warehouse: Warehouse, source: str) -> None:
 
 def catch_up(warehouse: Warehouse, events: str) -> None:
     """Upsert the events after the stored mark into the current orders, one ingestion month per run."""
+    if warehouse.has(FACT):
+        raise WarehouseError("this would leave the fact table behind; use refresh")
     _show(incremental.catch_up(warehouse, read_log(warehouse.spark, events)).orderBy("mark", ascending=False))
 
 
+def file_by_order(warehouse: Warehouse, events: str, buckets: int = 16) -> None:
+    """Add events to a stored log that keeps each order's history in one bucket."""
+    append_by_order(warehouse, read_log(warehouse.spark, events), buckets)
+
+
+def history(warehouse: Warehouse, orders: Sequence[str]) -> None:
+    """Show the events of some orders from the log that file-by-order keeps."""
+    order_ids = warehouse.spark.createDataFrame([(order_id,) for order_id in orders], "order_id string")
+    _show(order_history(warehouse, order_ids).orderBy("order_id", "event_seq", "ingested_at"))
+
+
 def refresh(warehouse: Warehouse, events: str) -> None:
     """Carry the events after the stored mark into the current orders and the fact table."""
     incremental.refresh_fact(warehouse, read_log(warehouse.spark, events), *_dimensions(warehouse))

@@ -1,8 +1,8 @@
 """Raising monthly figures that look believable but do not fit their store's past.
 
 Every figure is a part of a whole: a store's revenue of that of all stores, a category's of its
-store's, faulty lines of all lines. Shares are steady through seasons and growth, so one test
-serves them all.
+store's, faulty lines of all lines. Such shares are steady through seasons and growth, so one test
+serves them all. The fact is read once; every window and list after that covers only calendar days.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from orderflow.operators.relational import labelled_rows, lookup_join
 from orderflow.session import materialize
 
 _SERIES = ("store_id", "figure", "category")
-_DAY = ("store_id", "sales_date")
+
+# A month teaches only if it has this many days of trade. Broken till clocks make up months with fewer.
+_TEACHING_DAYS = 10
 
 # The variance of a median, relative to that of a mean of as many values.
 _MEDIAN_VARIANCE = 1.57
@@ -27,26 +29,20 @@ _MEDIAN_VARIANCE = 1.57
 def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int = 6, min_months: int = 2) -> DataFrame:
     """The monthly figures of the fact table whose ``score``, in standard deviations, reaches ``threshold``.
 
-    ``observed`` is the part and ``expected`` what the store's ``usual_share`` would have made it.
-    That share is the median of up to ``history_months`` earlier months, so one bad month does not
-    teach a wrong normal. ``peak_date`` is the day that stands out most, the place to start looking.
+    ``observed`` is the part, and ``expected`` what the store's ``usual_share`` would have made it.
+    That share is the median of at least ``min_months`` of the ``history_months`` before, so one bad
+    month does not teach a wrong normal. ``peak_date`` is the day that stands out most.
     """
-    earlier = Window.partitionBy(*_SERIES).orderBy("create_month").rowsBetween(-history_months, -1)
-    months = _monthly(_daily_figures(fact)).withColumns(
-        {
-            "months_learned": F.count("share").over(earlier),
-            "usual_share": F.percentile("share", 0.5).over(earlier),
-            "usual_noise": F.percentile("noise", 0.5).over(earlier),
-        }
-    )
+    months = _with_history(_monthly(_daily_figures(fact)), history_months)
     months = materialize(months.where(F.col("months_learned") >= min_months), "monthly-figures")
-    # A store that never had a fault has shown no noise. It gets that of a typical store, or else that of pure chance.
     peers = ["figure", "create_month"]
     typical = months.groupBy(*peers).agg(F.percentile_approx("usual_noise", 0.5).alias("typical_noise"))
+    # A store that never had a fault has shown no noise. It gets that of a typical store, or else that of pure chance.
     noise = F.coalesce(F.nullif(F.greatest("usual_noise", "typical_noise"), F.lit(0.0)), F.lit(1.0))
 
     observed, expected = F.col("observed"), F.col("usual_share") * F.col("whole")
-    variance = noise * (F.abs(observed) + F.abs(expected)) / 2 * (1 + _MEDIAN_VARIANCE / F.col("months_learned"))
+    doubt_in_history = _MEDIAN_VARIANCE * F.abs("whole") / F.col("whole_learned")
+    variance = noise * (F.abs(observed) + F.abs(expected)) / 2 * (1 + doubt_in_history)
     score = (observed - expected) / F.sqrt(F.greatest(variance, F.lit(1.0)))
     return (
         lookup_join(months, typical, peers)
@@ -65,7 +61,7 @@ def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int
 
 
 def _daily_figures(fact: DataFrame) -> DataFrame:
-    """The ``part`` and ``whole`` of every figure of every store and day, from one pass over the fact."""
+    """The ``part`` and ``whole`` of every figure of every store and day."""
     status = F.col("current_status")
     faults = {
         "flagged_lines": is_flagged(),
@@ -73,41 +69,40 @@ def _daily_figures(fact: DataFrame) -> DataFrame:
         "imputed_discounts": F.col("is_discount_imputed"),
         "reversed_lines": status.isin(*REVERSED),
     }
-    by_category = (
+    categories = materialize(
         fact.where(F.col("create_month").isNotNull())
-        .groupBy("store_id", F.col("create_ts").cast("date").alias("sales_date"), "category")
+        .groupBy("store_id", "category", F.col("create_ts").cast("date").alias("sales_date"))
         .agg(
             sum_or_zero(F.when(status == COMPLETED, F.col("net_revenue"))).alias("revenue"),
             F.count("*").alias("lines"),
             *(F.count_if(found).alias(name) for name, found in faults.items()),
-        )
+        ),
+        "category-days",
+    )
+    sums = (F.sum(name).alias(name) for name in ("revenue", "lines", *faults))
+    stores = categories.groupBy("store_id", "sales_date").agg(*sums)
+    fault_rates = labelled_rows("figure", {name: _figure(name, "lines") for name in faults})
+    return (
+        _revenue_shares("category_revenue", categories, "category", within=["store_id"])
+        .unionByName(_revenue_shares("revenue", stores, "store_id", within=[]), allowMissingColumns=True)
+        .unionByName(stores.select("store_id", "sales_date", fault_rates), allowMissingColumns=True)
     )
-    by_category = materialize(by_category, "category-days")
-    by_store = by_category.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in ("revenue", "lines", *faults)))
 
-    def figure(part: str, whole: str) -> dict[str, Column]:
-        return {"part": F.zeroifnull(part).cast("double"), "whole": F.col(whole).cast("double")}
 
-    # The calendar bounds these lists. They give a zero to the days on which a store or category sold nothing.
-    chain_days = by_category.groupBy("sales_date").agg(F.sum("revenue").alias("total"))
-    chain_calendar = chain_days.agg(F.collect_list(F.struct("sales_date", "total"))).scalar()
-    store_calendars = by_store.groupBy("store_id").agg(
-        F.collect_list(F.struct("sales_date", F.col("revenue").alias("total"))).alias("calendar")
-    )
-    stores = by_category.select("store_id").distinct().withColumn("calendar", chain_calendar)
-    ranges = lookup_join(by_category.select("store_id", "category").distinct(), store_calendars, "store_id", nulls_match=True)
+def _revenue_shares(name: str, sales: DataFrame, member: str, within: list[str]) -> DataFrame:
+    """Each ``member``'s revenue beside that of its group, with a zero on the group's days on which it sold nothing."""
+    sales = sales.withColumn("figure", F.lit(name))
+    group = ["figure", *within]
+    totals = sales.groupBy(*group, "sales_date").agg(F.sum("revenue").alias("total"))
+    calendars = totals.groupBy(*group).agg(F.collect_list(F.struct("sales_date", "total")).alias("calendar"))
+    members = lookup_join(sales.select(*group, member).distinct(), calendars, group, nulls_match=True)
+    day_key = [*group, member, "sales_date"]
+    days = lookup_join(members.select(*group, member, F.inline("calendar")), sales, day_key, "left", nulls_match=True)
+    return days.withColumns(_figure("revenue", "total")).select(*day_key, "part", "whole")
 
-    def revenue_share(name: str, series: DataFrame, sales: DataFrame) -> DataFrame:
-        keys = series.drop("calendar").columns
-        days = lookup_join(series.select(*keys, F.inline("calendar")), sales, [*keys, "sales_date"], "left", True)
-        return days.select(*keys, "sales_date", labelled_rows("figure", {name: figure("revenue", "total")}))
 
-    fault_rates = by_store.select(*_DAY, labelled_rows("figure", {name: figure(name, "lines") for name in faults}))
-    return (
-        revenue_share("category_revenue", ranges, by_category)
-        .unionByName(revenue_share("revenue", stores, by_store), allowMissingColumns=True)
-        .unionByName(fault_rates, allowMissingColumns=True)
-    )
+def _figure(part: str, whole: str) -> dict[str, Column]:
+    return {"part": F.zeroifnull(part).cast("double"), "whole": F.col(whole).cast("double")}
 
 
 def _monthly(daily: DataFrame) -> DataFrame:
@@ -118,6 +113,7 @@ def _monthly(daily: DataFrame) -> DataFrame:
     days = days.withColumn("excess", F.col("part") - share * F.col("whole"))
     by_excess = F.struct(F.round("excess", 2), "sales_date")
     return days.groupBy(*_SERIES, "create_month").agg(
+        F.count_if(F.col("whole") > 0).alias("days"),
         F.sum("part").alias("observed"),
         F.sum("whole").alias("whole"),
         F.try_divide(F.sum("part"), F.sum("whole")).alias("share"),
@@ -125,3 +121,21 @@ def _monthly(daily: DataFrame) -> DataFrame:
         F.max(by_excess)["sales_date"].alias("highest_day"),
         F.min(by_excess)["sales_date"].alias("lowest_day"),
     )
+
+
+def _with_history(months: DataFrame, history_months: int) -> DataFrame:
+    """Add what the months before each month say is usual, and how much there was to learn from."""
+    month_number = 12 * F.year("create_month") + F.month("create_month")
+    earlier = Window.partitionBy(*_SERIES).orderBy(month_number).rangeBetween(-history_months, -1)
+
+    def taught(name: str) -> Column:
+        return F.when((F.col("days") >= _TEACHING_DAYS) & (F.col("whole") > 0), F.col(name))
+
+    return months.withColumns(
+        {
+            "months_learned": F.count(taught("share")).over(earlier),
+            "whole_learned": F.sum(taught("whole")).over(earlier),
+            "usual_share": F.percentile(taught("share"), 0.5).over(earlier),
+            "usual_noise": F.percentile(taught("noise"), 0.5).over(earlier),
+        }
+    )

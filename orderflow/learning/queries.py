@@ -37,7 +37,7 @@ def order_reversal_risk(spark: SparkSession, folder: str, cutoff: date = REPORT_
 def store_revenue_forecast(
     spark: SparkSession, folder: str, start: date = HISTORY_START, cutoff: date = CLOSING_MARK.date(), days: int = 14
 ) -> DataFrame:
-    """Each store's expected and actual revenue on ``days`` days from ``cutoff``, learned from the days since ``start``."""
+    """Each store's expected and actual daily revenue from ``cutoff`` on, learned from the days since ``start``."""
     raw = RawTables.from_parquet(spark, folder)
     counted = counted_orders(current_orders(raw.order_events), priced_lines(raw.order_items), month=None)
     return forecast_revenue(daily_revenue(counted, raw.stores, start, cutoff + timedelta(days - 1)), cutoff)

@@ -35,7 +35,7 @@ def reversal_risk(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFram
     features = _features()
     model = _fit(described.where(F.col("label").isNotNull()), features)
 
-    log_odds = sum((float(weight) * value for weight, value in zip(model.coefficients, features)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients, features))
     risk = F.round(1 / (1 + F.exp(-log_odds)), 6)
     return described.where(F.col("label").isNull()).select("order_id", "is_reversed", risk.alias("risk"))
 
@@ -56,8 +56,10 @@ def _examples(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
     return settled.join(order_amounts(lines), "order_id", "left")
 
 
-def _with_track_record(rows: DataFrame, examples: DataFrame, group: str, half_belief: int, base_rate: float) -> DataFrame:
-    """Add ``<group>_record``: the log of how much more often than usual the group's *other* past orders were reversed."""
+def _with_track_record(
+    rows: DataFrame, examples: DataFrame, group: str, half_belief: int, base_rate: float
+) -> DataFrame:
+    """Add ``<group>_record``: the log of the reversal rate of the group's *other* past orders over the base rate."""
     past = examples.where(F.col("label").isNotNull())
     records = past.groupBy(group).agg(F.count("*").alias("orders"), F.sum("label").alias("reversals"))
     others = F.zeroifnull("orders") - F.col("label").isNotNull().cast("int")
@@ -68,7 +70,7 @@ def _with_track_record(rows: DataFrame, examples: DataFrame, group: str, half_be
 
 
 def _features() -> list[Column]:
-    """The inputs of the regression. Each takes few values, so any number of orders falls into a bounded set of cases."""
+    """The inputs of the regression. Each takes few values, so the number of different cases is bounded."""
 
     def stepped(value: Column, step: float, low: float, high: float) -> Column:
         return F.rint(F.least(F.greatest(value, F.lit(low)), F.lit(high)) / step) * step
@@ -85,7 +87,8 @@ def _fit(training: DataFrame, features: list[Column]) -> LogisticRegressionModel
     """Fit to the counted cases, so that the orders are read once however often the solver iterates."""
     cases = training.select("label", F.array(*features).alias("features"))
     # One featureless order of each outcome keeps the fit defined when history is empty or one-sided.
-    anchors = training.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int"), F.lit([0.0] * len(features)))
+    outcomes = training.sparkSession.range(2, numPartitions=1)
+    anchors = outcomes.select(F.col("id").cast("int"), F.lit([0.0] * len(features)))
     counted = materialize(cases.union(anchors).groupBy("label", "features").count(), "reversal-cases")
     regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-7)
     return regression.fit(counted.sort("features", "label").withColumn("features", array_to_vector("features")))

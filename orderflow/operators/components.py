@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in edges.columns))
-    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), lower.alias("lower"))
+    ranked = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in edges.columns)
+    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ranked).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
 
 

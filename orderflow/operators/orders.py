@@ -7,8 +7,6 @@ and late, repeated or reordered events give the same state as a full rebuild.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,9 +129,3 @@ def apply_events(stored: DataFrame | None, events: DataFrame) -> DataFrame:
         new_events=F.count("ingested_at"),
         last_arrival=F.max("ingested_at"),
     )
-
-
-def has_changed(columns: Sequence[str] = ORDER_COLUMNS) -> Column:
-    """Whether a row of :func:`apply_events` is new, or differs from the stored one in ``columns``."""
-    same = F.struct(*columns) == F.struct(*(f"previous.{name}" for name in columns))
-    return F.col("previous").isNull() | ~same

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.timestamps import date_literal, month_of
-from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS, has_changed
+from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS
 from orderflow.operators.relational import lookup_join
 from orderflow.plans.gold import outdated_by, refresh_orders
-from orderflow.plans.upserts import upsert_orders
+from orderflow.plans.upserts import has_changed, upsert_orders
 from orderflow.session import materialize, no_rows
 from orderflow.sources.event_log import events_since, read_mark, save_mark
 from orderflow.sources.layers import ORDERS, ORDERS_MARK
@@ -75,7 +75,7 @@ def advance_orders(warehouse: Warehouse, event_log: DataFrame, until: datetime |
 def with_outcomes(orders: DataFrame, run: OrderRun) -> DataFrame:
     """The orders after a run, each marked ``inserted``, ``updated`` or ``unchanged``."""
     outcome = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
-    outcomes = run.changes.where(has_changed()).select("order_id", outcome.alias("outcome"))
+    outcomes = run.changes.where(has_changed(ORDER_COLUMNS)).select("order_id", outcome.alias("outcome"))
     return orders.select(*ORDER_COLUMNS).join(outcomes, "order_id", "left").fillna({"outcome": "unchanged"})
 
 

@@ -35,14 +35,19 @@ class MonthlyRun:
 
 
 def run_month(
-    warehouse: Warehouse, source: str, month: date, status: str = COMPLETED, replace: bool = False
+    warehouse: Warehouse,
+    source: str,
+    month: date,
+    status: str = COMPLETED,
+    replace: bool = False,
+    splittable: bool = False,
 ) -> MonthlyRun:
     """Load the CSV exports in ``source`` and publish raw tables, models and reports together."""
     spark = warehouse.spark
     if not replace:
         warehouse.require_absent([*BRONZE.values(), ORDERS, LINES, STORE_REVENUE, TOP_CATEGORIES])
     with warehouse.transaction():
-        raw_rows = store_bronze(warehouse, RawTables.from_csv(spark, source), replace)
+        raw_rows = store_bronze(warehouse, RawTables.from_csv(spark, source, splittable), replace)
         bronze = read_bronze(warehouse)
         orders, lines = store_silver(warehouse, bronze)
         revenue, winners, order_counts, line_summary = run_together(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.defaults import CLOSING_MARK, REPORT_MONTH
 from orderflow.operators.catalog import unique_products
@@ -17,6 +18,7 @@ from orderflow.operators.orders import COMPLETED, ORDER_COLUMNS
 from orderflow.operators.relational import first_rows
 from orderflow.plans import incremental, layered, monthly, steps, upserts
 from orderflow.reports.dashboards import both_reports, fact_movement
+from orderflow.session import materialize
 from orderflow.sources.deliveries import Deliveries
 from orderflow.sources.layers import CATALOG, FACT, LINES, ORDERS
 from orderflow.sources.raw import RawTables, read_source
@@ -91,7 +93,8 @@ def catalog_upsert(spark: SparkSession, folder: str, target: str | None = None)
     warehouse = Warehouse(spark, target)
     if not warehouse.has(CATALOG):
         warehouse.store(CATALOG, unique_products(read_source(spark, folder, "products")))
-    outcomes = upserts.upsert_catalog(warehouse, _delivered(spark, folder, "products")).select("product_id", "outcome")
+    outcome = F.when(F.col("previous").isNull(), "inserted").otherwise("replaced").alias("outcome")
+    outcomes = upserts.upsert_catalog(warehouse, _delivered(spark, folder, "products")).select("product_id", outcome)
     return warehouse.read(CATALOG).join(outcomes, "product_id", "left").fillna({"outcome": "kept"})
 
 
@@ -138,7 +141,8 @@ def incremental_gold_refresh(
 
 
 def _delivered(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return accepted_rows(judge_lines(Deliveries.from_parquet(spark, folder), [feed]), feed)
+    """The good rows of one feed, parsed once although a merge reads them twice."""
+    return materialize(accepted_rows(judge_lines(Deliveries.from_parquet(spark, folder), [feed]), feed), "delivered")
 
 
 def _advance_from(warehouse: Warehouse, folder: str, mark: datetime) -> incremental.OrderRun:

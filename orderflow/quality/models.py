@@ -35,10 +35,18 @@ def check_deletes(orders: DataFrame) -> DataFrame:
 def require_sound_orders(orders: DataFrame) -> None:
     """Fail unless the table has one row per order and no deleted order has a live status."""
     misread = (F.col("latest_op") == DELETE_OP) & ~F.col("current_status").eqNullSafe(DELETED)
-    per_order = orders.groupBy("order_id").agg(F.count("*").alias("rows"), F.bool_or(misread).alias("misread"))
-    repeated, misread = per_order.agg(F.count_if(F.col("rows") > 1), F.count_if("misread")).first()
-    if repeated or misread:
-        raise QualityError(f"{repeated} orders have several rows, and {misread} deleted orders have a live status")
+    per_order = orders.groupBy("order_id").agg(F.count("*").alias("rows"), F.bool_or(misread).alias("is_misread"))
+    repeated, live = per_order.agg(F.count_if(F.col("rows") > 1), F.count_if("is_misread")).first()
+    if repeated or live:
+        raise QualityError(f"{repeated} orders have several rows, and {live} deleted orders have a live status")
+
+
+def require_no_deleted_revenue(fact: DataFrame, orders: DataFrame) -> None:
+    """Fail if the fact counts a line as completed although the latest event of its order is a delete."""
+    deleted = orders.where(F.col("latest_op") == DELETE_OP).select("order_id")
+    completed = fact.where(F.col("current_status") == COMPLETED).select("order_id").distinct()
+    if leaked := completed.join(deleted, "order_id", "left_semi").count():
+        raise QualityError(f"{leaked} deleted orders count as completed")
 
 
 def with_raw_discount(fact: DataFrame, items: DataFrame) -> DataFrame:

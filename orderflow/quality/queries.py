@@ -37,7 +37,8 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated keys of each source table, with their numbers of rows and of different versions."""
     sources = RawTables.from_parquet(spark, folder).by_name()
-    return stacked({name: tables.repeated_keys(sources[name], keys) for name, keys in SOURCE_KEYS.items()}, "table_name")
+    repeats = {name: tables.repeated_keys(sources[name], keys) for name, keys in SOURCE_KEYS.items()}
+    return stacked(repeats, "table_name")
 
 
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,7 @@ def check_one_create(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_deleted_not_completed(spark: SparkSession, folder: str) -> DataFrame:
-    """The delete check on the order model, which must pass, and on one that trusts deletes, which shows that it bites."""
+    """The delete check on the order model, which must pass it, and on the faulty model that it has to catch."""
     orders = current_orders(read_source(spark, folder, "order_events"))
     checked = {"current": orders, "trusting": trusting_deletes(orders)}
     return stacked({name: models.check_deletes(model) for name, model in checked.items()}, "model")
@@ -135,7 +136,9 @@ def check_discount_flagged(
     return models.imputed_discounts(in_scope(fact, month), raw.order_items)
 
 
-def reconcile_counts(spark: SparkSession, folder: str, month: date = REPORT_MONTH, target: str | None = None) -> DataFrame:
+def reconcile_counts(
+    spark: SparkSession, folder: str, month: date = REPORT_MONTH, target: str | None = None
+) -> DataFrame:
     """Five counts of the stored models beside the same counts worked out from the raw tables."""
     warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
     store_silver(warehouse, raw)

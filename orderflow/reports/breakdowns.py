@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import or_zero
 from orderflow.functions.timestamps import date_literal, last_day_of
-from orderflow.operators.lines import is_flagged
+from orderflow.operators.lines import is_flagged, order_amounts, priced_lines_of
 from orderflow.operators.orders import COMPLETED, DELETED, PENDING, REFUNDED, VOIDED
 from orderflow.operators.relational import lookup_join, top_per_group
+from orderflow.session import materialize
 
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -102,14 +103,16 @@ def top_products(counted_lines: DataFrame, count: int) -> DataFrame:
     return top_per_group(sales, ["store_id"], "product_revenue", "revenue_rank", count)
 
 
-def audit_sample(counted_orders: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` orders per store to recompute by hand.
-
-    Orders are drawn by the SHA-256 digest of their id, so anyone can repeat the draw with any tool.
-    """
+def draw_orders(population: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` orders per store, by the SHA-256 digest of their id, so that anyone can repeat the draw."""
     draw = F.row_number().over(Window.partitionBy("store_id").orderBy(F.sha2("order_id", 256)))
-    drawn = counted_orders.withColumn("draw_no", draw.cast("bigint")).where(F.col("draw_no") <= size)
-    population = counted_orders.groupBy("store_id").agg(F.count("*").alias("store_orders"))
-    return lookup_join(drawn, population, "store_id", nulls_match=True).select(
-        "order_id", "store_id", "draw_no", "store_orders", "line_count", "net_revenue"
-    )
+    drawn = population.withColumn("draw_no", draw.cast("bigint")).where(F.col("draw_no") <= size)
+    sizes = population.groupBy("store_id").agg(F.count("*").alias("store_orders"))
+    return lookup_join(drawn, sizes, "store_id", nulls_match=True)
+
+
+def audit_sample(orders: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """A draw from the ``orders`` that have lines, with amounts to recompute by hand. Only drawn lines are cleaned."""
+    population = orders.select("order_id", "store_id").join(items.select("order_id").distinct(), "order_id")
+    drawn = materialize(draw_orders(population, size), "audit-sample")
+    return order_amounts(priced_lines_of(drawn, items), ["store_id", "draw_no", "store_orders"])

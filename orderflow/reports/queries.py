@@ -11,7 +11,7 @@ from orderflow.defaults import REPORT_MONTH
 from orderflow.operators.catalog import unique_products
 from orderflow.operators.lines import clean_order_items, order_amounts, priced_lines, priced_lines_of, with_catalog
 from orderflow.operators.orders import current_orders, trusting_deletes
-from orderflow.reports import breakdowns, delete_leak, estimates, reconciliation, revenue
+from orderflow.reports import breakdowns, delete_leak, estimates, reconciliation, revenue, sensitivity
 from orderflow.sources.raw import RawTables, read_source
 
 
@@ -49,8 +49,8 @@ def daily_store_revenue(spark: SparkSession, folder: str, month: date = REPORT_M
 
 def review_sample(spark: SparkSession, folder: str, month: date = REPORT_MONTH, count: int = 20) -> DataFrame:
     """A repeatable sample of each store's reported orders, to recompute by hand."""
-    counted = _counted(RawTables.from_parquet(spark, folder), month)
-    return breakdowns.audit_sample(order_amounts(counted, ["store_id"]), count)
+    raw = RawTables.from_parquet(spark, folder)
+    return breakdowns.audit_sample(revenue.in_scope(current_orders(raw.order_events), month), raw.order_items, count)
 
 
 def revenue_ignoring_deletes(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
@@ -81,6 +81,11 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.revenue_restatement(raw.order_events, priced_lines(raw.order_items))
 
 
+def cleaning_rule_impact(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
+    """By how much the month's total revenue would be wrong without each of the cleaning rules."""
+    return sensitivity.cleaning_rule_impact(RawTables.from_parquet(spark, folder), month)
+
+
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with its gross amount, discounts, net revenue and number of suspect lines."""
     raw = RawTables.from_parquet(spark, folder)

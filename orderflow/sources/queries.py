@@ -23,7 +23,8 @@ from orderflow.sources.warehouse import Warehouse
 
 def csv_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Hold every delivered line against its feed's schema, and store the bad ones with their reason."""
-    return Warehouse(spark, target).store(QUARANTINE, rejected_lines(judge_lines(Deliveries.from_parquet(spark, folder))))
+    judged = judge_lines(Deliveries.from_parquet(spark, folder))
+    return Warehouse(spark, target).store(QUARANTINE, rejected_lines(judged))
 
 
 def csv_load_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ class RawTables:
         return cls(**tables, paths=tuple(f"{folder}/{name}.parquet" for name in SOURCES))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> RawTables:
+    def from_csv(cls, spark: SparkSession, folder: str, splittable: bool = False) -> RawTables:
         """Read ``<folder>/<table>.csv``, each a file or a folder of files.
 
         A change log that was exported without ``ingested_at`` is stamped with the present time in UTC.
@@ -41,7 +41,7 @@ class RawTables:
         paths = {name: f"{folder}/{name}.csv" for name in SOURCES}
         stamped = "ingested_at" in spark.read.csv(paths["order_events"], **CSV_DIALECT).columns
         schemas = SOURCES if stamped else SOURCES | {"order_events": SENT_EVENT}
-        tables = {name: read_csv(spark, paths[name], schemas[name], multiline) for name in SOURCES}
+        tables = {name: read_csv(spark, paths[name], schemas[name], splittable) for name in SOURCES}
         if not stamped:
             now = timestamp_literal(datetime.now(UTC).replace(tzinfo=None))
             tables["order_events"] = tables["order_events"].withColumn("ingested_at", now)
@@ -64,14 +64,14 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, splittable: bool = False) -> DataFrame:
     """Read CSV files with a header. Empty text is null, and all other text stays as it is.
 
     A header or a record that does not fit ``schema`` fails the job; without a schema the types
     are inferred. Spark cannot split a file whose values may hold line breaks, so export a large
-    table as many files, or pass ``multiline=False`` if it has no such values.
+    table as many files, or pass ``splittable`` if it has no such values.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not splittable, mode="FAILFAST", enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

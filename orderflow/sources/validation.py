@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderflow.functions.csv_fields import BOOLEAN, INTEGER, split_fields, typed_field
 from orderflow.functions.text import whole
@@ -36,12 +36,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame, feed: str) -> DataFrame:
     """The good lines of one feed as typed rows, stamped with their arrival, file and line."""
-    return judged.where(F.col("feed") == feed).where(F.col("reason").isNull()).select(
-        *(typed_field(F.get("fields", at), column.dataType).alias(column.name) for at, column in enumerate(FEEDS[feed])),
-        F.col("received_at").alias("ingested_at"),
-        "file_name",
-        "line_no",
-    )
+    values = (typed_field(field, column.dataType).alias(column.name) for field, column in _fields_of(FEEDS[feed]))
+    accepted = judged.where((F.col("feed") == feed) & F.col("reason").isNull())
+    return accepted.select(*values, F.col("received_at").alias("ingested_at"), "file_name", "line_no")
 
 
 def infer_types(deliveries: Deliveries) -> DataFrame:
@@ -84,8 +81,12 @@ def _fits_header() -> Column:
     return (F.array_size("fields") == F.col("header_width")).eqNullSafe(True)
 
 
+def _fields_of(schema: StructType) -> list[tuple[Column, StructField]]:
+    return [(F.get("fields", at), column) for at, column in enumerate(schema)]
+
+
 def _value_fault(schema: StructType) -> Column:
-    fields = [(F.get("fields", at), column) for at, column in enumerate(schema)]
+    fields = _fields_of(schema)
     missing = any_true(field.isNull() for field, column in fields if not column.nullable)
     mistyped = any_true(
         field.isNotNull() & typed_field(field, column.dataType).isNull()

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderflow.session import no_rows, run_only
+from orderflow.session import default_settings, no_rows, run_only
 from orderflow.sources.warehouse import Warehouse, WarehouseError
 
 # State never expires here, so it belongs on disk, and a batch should upload only what it changed.
@@ -81,7 +80,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with _defaults(warehouse.spark, _STATE_SETTINGS):
+    # A stream copies the session's settings when it starts.
+    with default_settings(warehouse.spark, _STATE_SETTINGS):
         return writer.start(checkpointLocation=warehouse.root.url(checkpoint))
 
 
@@ -104,16 +104,3 @@ def _checkpoint(warehouse: Warehouse, name: str, owns: Sequence[str]) -> str:
     if progress["batch"] >= 0 and not warehouse.root.exists(progress["checkpoint"]):
         raise WarehouseError(f"the checkpoint of {name} is gone: {warehouse.root.url(progress['checkpoint'])}")
     return progress["checkpoint"]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

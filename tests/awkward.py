@@ -9,15 +9,15 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from orderflow.sources.schemas import FEEDS
+from orderflow.sources.schemas import FEEDS, SOURCES
 
-ORDER_IDS = [f"O{number}" for number in range(150)] + ["", " O1", "o1", "Ö1", "～", "\U0001f600", 'O,"2"', "#3"]
+ORDER_IDS = [f"O{number}" for number in range(150)] + ["", " O1", "o1", "Ö1", "\uff5e", "\U0001f600", 'O,"2"', "#3"]
 STORE_IDS = ["S1", "S1", "S1", "S2", "S2", "S3", "s1", "S9", "", None]
 PRODUCT_IDS = ["P1", "P1", "P2", "P2", "P3", "P4", "P5", "P6", "P7", "P8", "p1", "P1 ", "P404", "", None]
 SEQUENCES = [1, 2, 2, 2, 2, 2, 3, 3, 3, 5, 0, -1, 65_535, 65_536, 200_000, 2**40, 2**63 - 1, -(2**63)]
 STATUSES = [
     *["completed"] * 14,
-    *["COMPLETED", " Completed ", "　completed", "completed\t", "pending", "refunded", "Voided ", "deleted"],
+    *["COMPLETED", " Completed\u00a0", "\u3000completed", "completed\t", "pending", "refunded", "Voided ", "deleted"],
     *["ÉCHEC", "", "  ", None, 'a "note",\nwith\r\nbreaks\\'],
 ]
 READABLE_TIMES = [
@@ -30,7 +30,7 @@ TIMES = [
     *["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "0000-01-01 00:00:00"],
     *["2023-02-29 12:00:00", "2024-05-09 24:00:00", "2024-05-09 17:03:60", "13/01/2024 10:00", "05/09/24 17:03"],
     *["2024-05-09T17:03:41", "2024-05-09 17:03:41.5", "2024-05-09 17:03:4Z", "2024-05-09  17:03:41", "2024-05-09"],
-    *[" 2024-05-09 17:03:41", "２０２４-05-09 17:03:41", "05/09/2024 17:03:41", "", None],
+    *["\u00a02024-05-09 17:03:41", "\uff12\uff10\uff12\uff14-05-09 17:03:41", "05/09/2024 17:03:41", "", None],
 ]
 ARRIVALS = [
     *(datetime(2024, 5, 9, 10) + timedelta(hours=hours) for hours in (0, 1, 24, 25, 48, 300)),
@@ -38,15 +38,22 @@ ARRIVALS = [
     *[datetime(2024, 5, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 6, 29, 8), datetime(2024, 6, 30, 8)],
 ]
 PRICES = [
-    *["5", "5.0", "$5.00", " 5.00 ", "$ 5", "5$", "+5", "0.5e1", "5.", "4.995", "5.004", "7.25", "15.00", "15.01", "1.66"],
+    *["5", "5.0", "$5.00", " 5.00 ", "$ 5", "5$", "+5", "0.5e1", "5.", "4.995", "5.004"],
+    *["7.25", "15.00", "15.01", "1.66"],
     *["0", "-0.004", ".005", "-0.005", "-4", "1e-30", "9999999999.99", "9999999999.995", "1e10", "1e400"],
-    *["1,200.50", "n/a", "NaN", "Infinity", "5d", "0x10", "1_0", "5 ", "٥", "$", "", None],
+    *["1,200.50", "n/a", "NaN", "Infinity", "5d", "0x10", "1_0", "5\u00a0", "\u0665", "$", "", None],
 ]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 0, -3, 2**52, None]
 DISCOUNTS = [None, None, None, Decimal(0), Decimal("1.50"), Decimal("-2.00"), Decimal("9999999999.99")]
 CATEGORIES = ["Teas", "Teas", "teas", "Teas ", "Café", "Uncategorized", "", None]
-NAMES = ["Chai", 'Rub 8", boxed', "Two\nlines", "Three\r\nlines\rlong", "back\\slash\\", '"', " padded ", "柚子", "", None]
-FIELD_FAULTS = ["", '""', "two", " 1", "1.5", "1.234", "1e3", "-0", "99999999999", "9" * 20, "TRUE", 'a"b', '"a', '"a"b']
+NAMES = [
+    *["Chai", 'Rub 8", boxed', '"', " padded ", "柚子", "", None],
+    *["Two\nlines", "Three\r\nlines\rlong", "back\\slash\\"],
+]
+FIELD_FAULTS = [
+    *["two", " 1", "1.5", "1.234", "1e3", "-0", "99999999999", "9" * 20, "TRUE"],
+    *["", '""', 'a"b', '"a', '"a"b'],
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -61,16 +68,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     stores = [("S1", 'One, "the first"', "XA", "T1"), ("S2", None, None, "T1"), ("S3", "Trois", "XA", None)]
     stores.append(("S4", "Without orders", "XB", "T2"))
     files = [_file(draw, number, items) for number in range(60)]
-    return {"order_events": events, "order_items": items, "products": products, "stores": stores, "landing_files": files}
+    return dict(zip(SOURCES, (events, items, products, stores)), landing_files=files)
 
 
 def _history(draw: random.Random, order_id: str) -> list[tuple]:
-    creates = [(draw.choice([1, 1, 1, 2]), draw.choice(READABLE_TIMES), "c")] if draw.random() < 0.9 else []
-    changes = [(draw.choice(SEQUENCES), draw.choice(TIMES), draw.choice("uuuuuuuddcDr")) for _ in range(draw.randrange(6))]
-    return [
-        (order_id, draw.choice(STORE_IDS), draw.choice(["C1", "C2", "", None]), *step, draw.choice(STATUSES), draw.choice(ARRIVALS))
-        for step in creates + changes
-    ]
+    def event(sequences: list[int], times: list[str | None], ops: str) -> tuple:
+        columns = (STORE_IDS, ["C1", "C2", "", None], sequences, times, ops, STATUSES, ARRIVALS)
+        return order_id, *(draw.choice(values) for values in columns)
+
+    creates = [event([1, 1, 1, 2], READABLE_TIMES, "c")] if draw.random() < 0.9 else []
+    return creates + [event(SEQUENCES, TIMES, "uuuuuuuddcDr") for _ in range(draw.randrange(6))]
 
 
 def _item(draw: random.Random, item_id: str) -> tuple:
@@ -95,7 +102,7 @@ def _file(draw: random.Random, number: int, stored_items: list[tuple]) -> tuple:
     first_line = draw.choice([*[_csv_line(draw, header)] * 12, ",".join(reversed(header)), 'a,"b', "a,,a,b,c", ""])
     lines = [first_line, *(_damaged(draw, _csv_line(draw, row), first_line) for row in rows)]
     ending = draw.choice(["\n", "\r\n"])
-    body = draw.choice(["", "", "﻿"]) + ending.join(lines[: draw.choice([0, 1, *[None] * 12])])
+    body = draw.choice(["", "", "\ufeff"]) + ending.join(lines[: draw.choice([0, 1, *[None] * 12])])
     name = draw.choice(["{}.csv", "_{} a+b%20c.csv", ".{}/ü:[*].gz", "{}~"]).format(number)
     arrival = datetime(2024, 7, draw.randint(1, 3), microsecond=draw.choice([0, 0, 120]))
     return name, feed, arrival, body + draw.choice([ending, ending, "", "\r"]) if body else body

@@ -32,7 +32,13 @@ O1,S1,C1,2,2024-05-09 11:00:00,u, Completed
 O2,S1,,1,2024-05-10 10:00:00,c,pending
 O2,S1,,2,2024-05-11 10:00:00,d,completed
 """,
-    "order_items": f"{ITEM_HEADER}\nL1,O1,P1,2,$10,\nL2,O1,P1,2,10.0,0\nL3,O1,P9,1,6,1\nL4,O2,P1,3,10,\nL5,O1,P1,1,n/a,\n",
+    "order_items": f"""{ITEM_HEADER}
+L1,O1,P1,2,$10,
+L2,O1,P1,2,10.0,0
+L3,O1,P9,1,6,1
+L4,O2,P1,3,10,
+L5,O1,P1,1,n/a,
+""",
     "products": "product_id,product_name,category,base_price,is_active\nP1,Chai,Teas,10.00,true\n",
     "stores": "store_id,store_name,state,tenant_id\nS1,Corner,XA,T1\n",
 }

@@ -17,7 +17,7 @@ from tests.support import bag, by_key
 
 
 def members_of(spark, baskets):
-    rows = [{"order_id": f"O{number}", "product_id": product} for number, basket in enumerate(baskets) for product in basket]
+    rows = [{"order_id": f"O{at}", "product_id": product} for at, basket in enumerate(baskets) for product in basket]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -48,7 +48,7 @@ def test_pairs_are_exact_wherever_bulk_baskets_begin(spark, small_basket):
 
 def test_frequent_sets_include_those_found_only_in_bulk_orders(spark):
     baskets = random_baskets(0, [2, 3, 5, 8] * 25, products=30)
-    baskets += [sorted(["A", "B", "C", "D", "E", *(f"P{number + shift}" for number in range(29))]) for shift in range(0, 60, 10)]
+    baskets += [sorted([*"ABCDE", *(f"P{number + shift}" for number in range(29))]) for shift in range(0, 60, 10)]
     found = frequent_sets(members_of(spark, baskets), min_baskets=2, min_support=Fraction(1, 20))
     expected = {subset: count for size in (2, 3, 4) for subset, count in subsets(baskets, size).items() if count >= 6}
     assert ("A", "B", "C", "D") in expected

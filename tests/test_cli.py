@@ -4,7 +4,7 @@ import pytest
 
 from orderflow.cli import main
 from orderflow.sources.layers import FACT, ORDERS
-from tests.support import Event, Item, arrive, bag, by_key, write_exports, write_tables
+from tests.support import Event, Item, arrive, bag, by_key, land, write_exports, write_tables
 
 
 @pytest.fixture
@@ -32,6 +32,20 @@ def test_refusals_end_with_status_one(run, tmp_path):
     assert run("load-lines-strictly", "--source", source) == 1
 
 
+def test_a_filed_order_can_be_looked_up(run, tmp_path, capsys):
+    events = arrive(tmp_path / "log", "order_events", [Event("wanted"), Event("other")])
+    assert run("file-by-order", "--events", events, "--buckets", "2") == 0
+    assert run("history", "--orders", "wanted") == 0
+    shown = capsys.readouterr().out
+    assert "wanted" in shown and "other" not in shown
+
+
+def test_deliveries_can_be_inspected_before_loading(spark, tmp_path, capsys):
+    landing = land(tmp_path, [("drifted.csv", "products", datetime(2024, 7, 1), "sku,price\nP1,1.5")])
+    assert main(["inspect-deliveries", "--landing", landing]) == 0
+    assert "products|2|price|decimal|1|drifted.csv" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_stream_stops_when_drained(run, reopen, tmp_path):
     for order_id in ("O1", "O2"):
         events = arrive(tmp_path / "log", "order_events", [Event(order_id)])
@@ -42,5 +56,6 @@ def test_a_stream_stops_when_drained(run, reopen, tmp_path):
 def test_a_named_query_takes_a_month_and_writes_its_result(spark, tmp_path):
     tables = {"order_events": [Event(event_ts="2023-11-02 10:00:00")], "order_items": [Item()]}
     source, output = write_tables(tmp_path / "source", tables), str(tmp_path / "result")
-    assert main(["query", "--name", "revenue_with_total", "--source", source, "--month", "2023-11", "--output", output]) == 0
+    options = ["--source", source, "--month", "2023-11", "--output", output]
+    assert main(["query", "--name", "revenue_with_total", *options]) == 0
     assert bag(spark.read.parquet(output)) == bag([(False, "S1", 10), (True, None, 10)])

@@ -32,7 +32,11 @@ def test_bronze_holds_exactly_what_was_exported(spark, awkward, awkward_rows, wa
         store_bronze(warehouse, exports)
 
 
-@pytest.mark.parametrize("text", [f"{ITEM_HEADER}\nL1,O1,P1,two,5,", f"{ITEM_HEADER}\nL1,O1", "a,b,c,d,e,f\nL1,O1,P1,1,5,"])
+@pytest.mark.parametrize(
+    "text",
+    [f"{ITEM_HEADER}\nL1,O1,P1,two,5,", f"{ITEM_HEADER}\nL1,O1", "a,b,c,d,e,f\nL1,O1,P1,1,5,"],
+    ids=["word for a number", "short line", "other header"],
+)
 def test_an_export_that_does_not_fit_publishes_nothing(spark, warehouse, reopen, tmp_path, text):
     with pytest.raises(Py4JJavaError):
         store_bronze(warehouse, RawTables.from_csv(spark, write_exports(tmp_path, order_items=text)))
@@ -46,7 +50,8 @@ def test_prices_stay_text_only_under_the_declared_schema(spark, tmp_path):
 
 
 def test_each_bad_line_gets_its_first_reason_and_spares_the_others(spark):
-    lines = ["﻿" + ITEM_HEADER, 'L1,O1,"P,1",2," $5",', "", 'L2,O1,"P1,2,5,', "L3,O1", ",O1,P1,two,5,", ITEM_HEADER]
+    lines = ["\ufeff" + ITEM_HEADER, 'L1,O1,"P,1",2," $5",', "", 'L2,O1,"P1,2,5,']
+    lines += ["L3,O1", ",O1,P1,two,5,", ITEM_HEADER]
     judged = judge_lines(delivered(spark, good="\r\n".join(lines), renamed="a,b,c,d,e,f\nL1,O1,P1,2,5,\n", empty=""))
     assert bag(rejected_lines(judged), "file_name", "line_no", "reason", "raw_line") == bag(
         [

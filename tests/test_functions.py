@@ -18,7 +18,7 @@ def assert_reads(spark, function, expected: dict) -> None:
 
 
 def test_status_loses_case_and_spaces_but_not_tabs(spark):
-    expected = {"  COMPLETED ": "completed", " Été　": "été", "void\t": "void\t", "  ": "", None: None}
+    expected = {"  COMPLETED ": "completed", "\u00a0Été\u3000": "été", "void\t": "void\t", "  ": "", None: None}
     assert_reads(spark, normalize_text, expected)
 
 
@@ -35,7 +35,7 @@ def test_times_are_read_in_both_layouts(spark):
 
 def test_other_layouts_and_impossible_times_are_null(spark):
     texts = ["2024-05-09", "2024-05-09T17:03:41", "2024-05-09 17:03:41.0", "05/09/24 17:03", "2023-02-29 10:00:00"]
-    texts += ["2024-05-09 24:00:00", "0000-01-01 00:00:00", "13/01/2024 10:00", " 2024-05-09 17:03:41", "", None]
+    texts += ["2024-05-09 24:00:00", "0000-01-01 00:00:00", "13/01/2024 10:00", "\u00a02024-05-09 17:03:41", "", None]
     assert_reads(spark, parse_timestamp_any, dict.fromkeys(texts))
 
 

@@ -136,7 +136,9 @@ def test_a_backfill_repairs_its_month_only(spark, warehouse):
     assert files_of(warehouse.read(FACT), JUNE) == files_of(before, JUNE)
 
 
-def test_deliveries_in_instalments_equal_a_rebuild(awkward, awkward_rows, awkward_folder, reopen, tmp_path, monkeypatch):
+def test_deliveries_in_instalments_equal_a_rebuild(
+    awkward, awkward_rows, awkward_folder, reopen, tmp_path, monkeypatch
+):
     layered.build_layers(reopen(), awkward)
     first, second, third = in_parts(awkward_rows["landing_files"])
     delivery.refresh_from_landing(reopen(), land(tmp_path, first))

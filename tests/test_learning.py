@@ -98,6 +98,9 @@ def test_seeded_faults_are_raised_and_steady_stores_are_not(spark, tmp_path):
             price = str(2 * int(price)) if store == "S3" else price
         events.append(Event(str(number), event_ts=str(created), store_id=store))
         items.append(Item(str(number), str(number), product, unit_price=price))
+    for broken_clock in ("2000-01-01 00:00:00", "2023-12-31 23:00:00"):
+        events.append(Event(broken_clock, event_ts=broken_clock, store_id="S4"))
+        items.append(Item(broken_clock, broken_clock))
     products = [Product("P1", "Teas"), Product("P2", "Balms")]
     folder = write_tables(tmp_path, {"order_events": events, "order_items": items, "products": products})
 

@@ -61,7 +61,8 @@ def test_duplicates_match_after_cleaning_and_the_lowest_id_in_byte_order_survive
         Item("L10", unit_price="5.00", discount_amount=Decimal(0)),
         Item("L11", unit_price="5.00", discount_amount=Decimal(1)),
     )
-    assert by_key(lines, "order_item_id", "net_revenue", "is_discount_imputed") == {"L10": (5, False), "L11": (4, False)}
+    expected = {"L10": (5, False), "L11": (4, False)}
+    assert by_key(lines, "order_item_id", "net_revenue", "is_discount_imputed") == expected
 
 
 def test_suspect_lines_are_flagged_and_kept(spark):
@@ -79,7 +80,8 @@ def test_suspect_lines_are_flagged_and_kept(spark):
 
 
 def test_the_catalog_neither_drops_nor_multiplies_lines(spark):
-    products = [Product("plain", None), *(Product("twice", *row) for row in [("Teas", True), ("Balms", False), (None, True)])]
+    products = [Product("plain", None)]
+    products += [Product("twice", "Teas"), Product("twice", "Balms", is_active=False), Product("twice", None)]
     lines = lines_of(spark, *(Item(name, product_id=name) for name in ("plain", "twice", "unknown")), products=products)
     assert by_key(lines, "order_item_id", "category", "is_active", "is_orphan_product") == {
         "plain": ("Uncategorized", True, False),

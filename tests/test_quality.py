@@ -11,7 +11,7 @@ from orderflow.plans import steps
 from orderflow.quality import gate
 from orderflow.quality.events import create_verdicts, sequence_gaps
 from orderflow.quality.lines import price_outliers
-from orderflow.quality.models import QualityError
+from orderflow.quality.models import QualityError, require_no_deleted_revenue
 from orderflow.quality.tables import repeated_keys
 from orderflow.sources.layers import FACT, LINES, ORDERS
 from tests.support import MAY, Event, Item, bag, by_key, frame, raw_tables
@@ -56,6 +56,14 @@ def test_orders_that_trust_deletes_are_never_published(spark, warehouse, reopen,
     assert not reopen().has(ORDERS)
 
 
+def test_a_fact_that_counts_a_deleted_order_is_refused(warehouse, sound):
+    orders = warehouse.read(ORDERS)
+    require_no_deleted_revenue(warehouse.read(FACT), orders)
+    faulty = steps.store_fact(warehouse, trusting_deletes(orders), warehouse.read(LINES), sound)
+    with pytest.raises(QualityError, match="1 deleted orders"):
+        require_no_deleted_revenue(faulty, orders)
+
+
 def test_a_redelivered_create_counts_once(spark):
     events = [Event("again"), Event("again", ingested_at=datetime(2024, 6, 1)), Event("none", op="u")]
     events += [Event("two"), Event("two", store_id="S2"), Event("late", 2)]

@@ -19,7 +19,7 @@ def models(spark, events, items):
 
 
 def test_month_and_status_select_the_orders(spark):
-    events = [Event("O1"), Event("O2", event_ts="2024-04-02 10:00:00"), Event("O3", order_status="pending", store_id="S2")]
+    events = [Event("O1"), Event("O2", event_ts="2024-04-02 10:00:00"), Event("O3", 1, "c", "pending", store_id="S2")]
     events += [Event("O4"), Event("O4", 2, "u", "refunded", "2024-06-20 10:00:00")]
     orders, lines = models(spark, events, [Item(f"L{number}", f"O{number}", quantity=number) for number in range(1, 5)])
     assert bag(revenue_per_store(counted_lines(orders, lines, MAY))) == bag([("S1", 10)])
@@ -29,7 +29,7 @@ def test_month_and_status_select_the_orders(spark):
 
 
 def test_categories_tie_on_exact_sums(spark):
-    items = [Item("L1", unit_price="0.10"), Item("L2", unit_price="0.20"), Item("L3", product_id="P2", unit_price="0.30")]
+    items = [Item("L1", unit_price="0.10"), Item("L2", unit_price="0.20"), Item("L3", "O1", "P2", unit_price="0.30")]
     winners = top_categories(counted_lines(*models(spark, [Event()], items), MAY))
     assert bag(winners) == bag([("S1", "Teas", Decimal("0.30")), ("S1", "Balms", Decimal("0.30"))])
 

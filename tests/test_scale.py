@@ -18,12 +18,24 @@ from orderflow.operators.lines import clean_order_items, priced_lines
 from orderflow.operators.orders import current_orders
 from orderflow.operators.relational import likely_matches
 from orderflow.plans.upserts import upsert_orders
+from orderflow.reports.breakdowns import draw_orders
 from orderflow.session import CHECKPOINT_SETTING, materialize
 from orderflow.sources import event_log
 from orderflow.sources import warehouse as warehouse_module
 from orderflow.sources.layers import ORDERS
 from orderflow.sources.raw import RawTables
-from tests.support import Event, Item, Product, assert_matches_sql, arrow_table, bag, frame, in_parts, settings, write_tables
+from tests.support import (
+    Event,
+    Item,
+    Product,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    frame,
+    in_parts,
+    settings,
+    write_tables,
+)
 
 QUERIES = named_queries()
 ROWS = 600_000
@@ -85,6 +97,7 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, job):
     "name",
     [
         "clean_order_items",
+        "cleaning_rule_impact",
         "fct_order_revenue",
         "order_status_history",
         "order_totals",
@@ -113,9 +126,10 @@ def test_revenue_reads_only_the_columns_it_needs(spark, sample_folder, capsys):
     assert "unit_price" in read and not re.search("order_item_id|ingested_at|category", read)
 
 
-@pytest.mark.parametrize("name", ["review_sample", "top_products_per_store"])
-def test_ranked_reports_are_cut_before_the_shuffle(spark, sample_folder, capsys, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, sample_folder), capsys))
+def test_ranked_reports_are_cut_before_the_shuffle(spark, awkward, awkward_folder, capsys):
+    drawn = draw_orders(current_orders(awkward.order_events), 20)
+    for rows in (drawn, QUERIES["top_products_per_store"](spark, awkward_folder)):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(rows, capsys))
 
 
 def test_stored_layouts_are_pruned(spark, awkward, awkward_folder, warehouse, capsys):

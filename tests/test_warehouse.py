@@ -66,7 +66,8 @@ def test_replacing_partitions_drops_emptied_ones_and_refuses_strays(spark, wareh
 
 def test_a_pull_takes_what_came_strictly_after_the_mark_and_moves_it(spark, warehouse, reopen):
     mark, later = datetime(2024, 6, 1), datetime(2024, 6, 1, microsecond=1)
-    log = frame(spark, "order_events", [Event("at", ingested_at=mark), Event("after", event_ts=None, ingested_at=later)])
+    events = [Event("at", ingested_at=mark), Event("after", event_ts=None, ingested_at=later)]
+    log = frame(spark, "order_events", events)
     event_log.save_mark(warehouse, event_log.PULL_MARK, mark)
     assert bag(event_log.pull_new_events(reopen(), log), "order_id") == bag([("after",)])
     assert event_log.pull_new_events(reopen(), log).isEmpty()
@@ -83,7 +84,8 @@ def test_rewriting_a_day_neither_doubles_it_nor_touches_the_others(awkward, ware
 
 def test_orders_lie_whole_in_evenly_filled_buckets(spark, sample_folder):
     stored = partition_log_by_order(spark, sample_folder)
-    expected = duck(sample_folder, "SELECT order_id, count(*), max(event_seq) FROM order_events GROUP BY ALL").fetchall()
+    statement = "SELECT order_id, count(*), max(event_seq) FROM order_events GROUP BY ALL"
+    expected = duck(sample_folder, statement).fetchall()
     assert bag(stored.drop("bucket")) == bag(expected)
     buckets = bag(stored, "bucket")
     assert sorted(buckets) == [(number,) for number in range(16)]
