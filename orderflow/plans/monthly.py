@@ -14,7 +14,7 @@ from orderflow.operators.orders import COMPLETED, DELETED, trusting_deletes
 from orderflow.operators.relational import lookup_join
 from orderflow.plans.steps import LineSummary, store_bronze, store_silver, summarize_lines
 from orderflow.reports.delete_leak import faulty_revenue
-from orderflow.reports.revenue import counted_lines, revenue_per_store, top_categories
+from orderflow.reports.revenue import counted_lines, counted_orders, revenue_per_store, top_categories
 from orderflow.session import run_together
 from orderflow.sources.layers import BRONZE, LINES, ORDERS, STORE_REVENUE, TOP_CATEGORIES, read_bronze
 from orderflow.sources.raw import RawTables
@@ -59,14 +59,14 @@ def run_month(
         )
     log.info("%s: %d orders, %d deleted", ORDERS, *order_counts)
     reports = winners
-    for report in (revenue, faulty_revenue(counted_lines(trusting_deletes(orders), lines, month, status))):
+    for report in (revenue, faulty_revenue(counted_orders(trusting_deletes(orders), lines, month, status))):
         reports = lookup_join(reports, report, "store_id", "left", nulls_match=True)
     return MonthlyRun(reports, raw_rows, *order_counts, line_summary)
 
 
 def store_revenue_report(warehouse: Warehouse, month: date, status: str = COMPLETED) -> DataFrame:
     """Store the net revenue per store, from the stored models."""
-    counted = counted_lines(warehouse.read(ORDERS), warehouse.read(LINES), month, status)
+    counted = counted_orders(warehouse.read(ORDERS), warehouse.read(LINES), month, status)
     return warehouse.store(STORE_REVENUE, revenue_per_store(counted))
 
 

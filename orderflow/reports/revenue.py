@@ -17,7 +17,8 @@ from orderflow.functions.money import sum_or_zero
 from orderflow.functions.timestamps import month_literal
 from orderflow.operators.lines import VALUE_FLAGS, order_amounts
 from orderflow.operators.orders import COMPLETED
-from orderflow.operators.relational import any_true, labelled_totals, lookup_join, rank_in_group, top_per_group
+from orderflow.operators.relational import any_true, labelled_totals, rank_in_group, top_per_group, union_all
+from orderflow.operators.skew import joined_parts
 
 EXCLUSIONS = ("orphan", "bad_value", "inactive")
 EXCLUSION_CHOICES = {"none": (), **{name: (name,) for name in EXCLUSIONS}, "all": EXCLUSIONS}
@@ -35,7 +36,7 @@ def in_scope(rows: DataFrame, month: date | None, status: str = COMPLETED) -> Da
 
 def counted_lines(orders: DataFrame, lines: DataFrame, month: date | None, status: str = COMPLETED) -> DataFrame:
     """The lines of the orders in scope, each with its order's columns."""
-    return lookup_join(lines, in_scope(orders, month, status), "order_id")
+    return union_all(joined_parts(lines, in_scope(orders, month, status), "order_id"))
 
 
 def counted_orders(orders: DataFrame, lines: DataFrame, month: date | None, status: str = COMPLETED) -> DataFrame:
