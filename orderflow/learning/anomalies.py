@@ -14,7 +14,7 @@ from orderflow.functions.money import sum_or_zero
 from orderflow.functions.timestamps import month_of
 from orderflow.operators.lines import is_flagged
 from orderflow.operators.orders import COMPLETED, REVERSED
-from orderflow.operators.relational import labelled_rows, lookup_join
+from orderflow.operators.relational import labelled_rows, lookup_join, stacked
 from orderflow.session import materialize
 
 _SERIES = ("store_id", "figure", "category")
@@ -33,7 +33,7 @@ def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int
     That share is the median of at least ``min_months`` of the ``history_months`` before, so one bad
     month does not teach a wrong normal. ``peak_date`` is the day that stands out most.
     """
-    months = _with_history(_monthly(_daily_figures(fact)), history_months)
+    months = _with_history(_monthly(_daily_figures(fact, reach=history_months)), history_months)
     months = materialize(months.where(F.col("months_learned") >= min_months), "monthly-figures")
     peers = ["figure", "create_month"]
     typical = months.groupBy(*peers).agg(F.percentile_approx("usual_noise", 0.5).alias("typical_noise"))
@@ -60,7 +60,7 @@ def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int
     )
 
 
-def _daily_figures(fact: DataFrame) -> DataFrame:
+def _daily_figures(fact: DataFrame, reach: int) -> DataFrame:
     """The ``part`` and ``whole`` of every figure of every store and day."""
     status = F.col("current_status")
     faults = {
@@ -82,23 +82,32 @@ def _daily_figures(fact: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("revenue", "lines", *faults))
     stores = categories.groupBy("store_id", "sales_date").agg(*sums)
     fault_rates = labelled_rows("figure", {name: _figure(name, "lines") for name in faults})
-    return (
-        _revenue_shares("category_revenue", categories, "category", within=["store_id"])
-        .unionByName(_revenue_shares("revenue", stores, "store_id", within=[]), allowMissingColumns=True)
-        .unionByName(stores.select("store_id", "sales_date", fault_rates), allowMissingColumns=True)
+    shares = {
+        "category_revenue": _revenue_shares(categories, "category", ["store_id"], reach),
+        "revenue": _revenue_shares(stores, "store_id", [], reach).withColumn("category", F.lit(None).cast("string")),
+    }
+    return stacked(shares, "figure").unionByName(
+        stores.select("store_id", "sales_date", fault_rates), allowMissingColumns=True
     )
 
 
-def _revenue_shares(name: str, sales: DataFrame, member: str, within: list[str]) -> DataFrame:
-    """Each ``member``'s revenue beside that of its group, with a zero on the group's days on which it sold nothing."""
-    sales = sales.withColumn("figure", F.lit(name))
-    group = ["figure", *within]
+def _revenue_shares(sales: DataFrame, member: str, group: list[str], reach: int) -> DataFrame:
+    """Each ``member``'s daily revenue beside that of its ``group``.
+
+    Within ``reach`` months of its sales, a member has a zero on each of the group's other days. So
+    a category that vanishes or appears out of nowhere stands out too.
+    """
+    month = month_of(F.col("sales_date"))
     totals = sales.groupBy(*group, "sales_date").agg(F.sum("revenue").alias("total"))
-    calendars = totals.groupBy(*group).agg(F.collect_list(F.struct("sales_date", "total")).alias("calendar"))
-    members = lookup_join(sales.select(*group, member).distinct(), calendars, group, nulls_match=True)
-    day_key = [*group, member, "sales_date"]
-    days = lookup_join(members.select(*group, member, F.inline("calendar")), sales, day_key, "left", nulls_match=True)
-    return days.withColumns(_figure("revenue", "total")).select(*day_key, "part", "whole")
+    calendars = totals.groupBy(*group, month.alias("month")).agg(
+        F.collect_list(F.struct("sales_date", "total")).alias("days")
+    )
+    nearby = F.explode(F.array(*(F.add_months("month", step) for step in range(-reach, reach + 1))))
+    members = sales.select(*group, member, month.alias("month")).withColumn("month", nearby).distinct()
+    days = lookup_join(members, calendars, [*group, "month"], nulls_match=True).select(*group, member, F.inline("days"))
+    key = [*group, member, "sales_date"]
+    days = lookup_join(days, sales, key, "left", nulls_match=True)
+    return days.withColumns(_figure("revenue", "total")).select(*key, "part", "whole")
 
 
 def _figure(part: str, whole: str) -> dict[str, Column]:

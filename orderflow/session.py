@@ -87,7 +87,8 @@ def run_only(rows: DataFrame) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions, which then also know their size. Lost blocks are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         run_only(rows)
         yield rows

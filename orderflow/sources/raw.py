@@ -13,7 +13,14 @@ from orderflow.functions.timestamps import timestamp_literal
 from orderflow.sources.schemas import SENT_EVENT, SOURCES
 
 # RFC 4180 with a header: quotes are doubled, and padding belongs to the value.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is NUL, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class RawTables:
         A change log that was exported without ``ingested_at`` is stamped with the present time in UTC.
         """
         paths = {name: f"{folder}/{name}.csv" for name in SOURCES}
-        stamped = "ingested_at" in spark.read.csv(paths["order_events"], **CSV_DIALECT).columns
+        stamped = "ingested_at" in _header_line(spark, paths["order_events"])
         schemas = SOURCES if stamped else SOURCES | {"order_events": SENT_EVENT}
         tables = {name: read_csv(spark, paths[name], schemas[name], splittable) for name in SOURCES}
         if not stamped:
@@ -72,9 +79,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
     table as many files, or pass ``splittable`` if it has no such values.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=not splittable, mode="FAILFAST", enforceSchema=False)
+    if not splittable and _header_line(spark, path).endswith("\r"):
+        # A parser that has to detect this line ending also turns it into LF inside values.
+        reader = reader.option("lineSep", "\r\n")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export ``rows`` to a new folder of CSV files that :func:`read_csv` reads back unchanged."""
     rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
+def _header_line(spark: SparkSession, path: str) -> str:
+    """The first line of an export, all of whose files share one header and line ending."""
+    first = spark.read.text(path, lineSep="\n").first()
+    return first.value if first else ""

@@ -1,13 +1,14 @@
 """Parquet tables whose changes become visible together or not at all.
 
 Plain Parquet has neither transactions nor ``MERGE``, yet a stopped job must not expose half a
-table, or a high-water mark without its rows. So every write goes to a new folder, and a small
-numbered manifest, written last, lists the folders that make up each table::
+table, or a high-water mark without its rows. So Spark writes every result to a new folder, and a
+small numbered manifest, written last, lists the folders that make up each table::
 
     <root>/_manifests/0000000007.json
     <root>/gold/fct_order_revenue/_write=0000000007-000002-3f9c21ab/create_month=2024-05-01/part-*.parquet
 
 Nothing is overwritten or deleted. A warehouse has one writer at a time and any number of readers.
+All jobs store through this class, so it is the one place to change for a transactional table format.
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ class ConcurrentWriteError(WarehouseError):
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry. ``patches`` hold upserted rows, which override older rows with the same ``key``."""
+    """A manifest entry. A patch lists the folders of one upsert, whose rows override older ones by ``key``."""
 
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    patches: list[list[str]] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
 
@@ -66,6 +67,7 @@ class Warehouse:
     """The tables under one root, as of the moment it was opened plus its own writes.
 
     A DataFrame that was read from it keeps showing the same rows, whatever is written later.
+    Within a :meth:`transaction`, several threads may write different tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -129,12 +131,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         table = self._table(name)
-        rows = self._scan(name, table.folders).drop(_WRITE)
+        rows = self._latest_rows(name, [table.folders])
         if not table.patches:
             return rows
-        patches = self._scan(name, table.patches)
-        untouched = lookup_join(rows, patches.select(*table.key), table.key, "left_anti", nulls_match=True)
-        return untouched.unionByName(_newest(patches, table.key, len(_writes(table.patches))))
+        patched_keys = self._scan(name, table.patches).select(*table.key)
+        untouched = lookup_join(rows, patched_keys, table.key, "left_anti", nulls_match=True)
+        return untouched.unionByName(self._latest_rows(name, table.patches))
 
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that equal one of the distinct rows of ``wanted``, whose columns are key columns.
@@ -142,11 +144,11 @@ class Warehouse:
         A large table is thinned out where it is read, so only about as many rows are shuffled as are wanted.
         """
         table = self._table(name)
-        rows = self._scan(name, table.folders + table.patches)
+        rows = self._scan(name, [table.folders, *table.patches])
         if self._size(name, table.folders) >= LARGE_TABLE_BYTES:
             rows = likely_matches(rows, wanted)
         rows = lookup_join(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
-        return _newest(rows, table.key, 1 + len(_writes(table.patches)))
+        return _last_written(rows, table.key) if table.patches else rows.drop(_WRITE)
 
     def changed_since(self, name: str, version: int) -> bool:
         """Whether an append-only table was written to after a version of the warehouse."""
@@ -154,13 +156,12 @@ class Warehouse:
 
     def read_appended(self, name: str, after_version: int) -> DataFrame:
         """The rows that were added to an append-only table after a version of the warehouse."""
-        return self._scan(name, self._folders_since(name, after_version)).drop(_WRITE)
+        return self._latest_rows(name, [self._folders_since(name, after_version)])
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table, with one folder per value of ``partition_by``, and return the stored rows."""
-        table = _Table(rows.schema.jsonValue(), partition_by)
         with self.transaction():
-            self._tables[name] = replace(table, folders=self._write(name, table, rows))
+            self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, self._write(name, rows, partition_by))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -169,7 +170,7 @@ class Warehouse:
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)])
         with self.transaction():
-            folders = table.folders + self._write(name, table, rows)
+            folders = table.folders + self._write(name, rows, table.partition_by)
             self._tables[name] = replace(table, schema=schema.jsonValue(), folders=folders)
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[object]) -> None:
@@ -178,7 +179,7 @@ class Warehouse:
             self.compact(name)
             table = self._table(name)
             replaced = {f"{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
-            written = self._write(name, table, rows)
+            written = self._write(name, rows, table.partition_by)
             if strays := {_partition_of(folder) for folder in written} - replaced:
                 raise ValueError(f"rows for {name} lie outside the replaced partitions: {sorted(strays)}")
             kept = [folder for folder in table.folders if _partition_of(folder) not in replaced]
@@ -199,16 +200,16 @@ class Warehouse:
         """
         table = self._tables.get(name) or _Table(rows.drop(*extras).schema.jsonValue(), partition_by)
         with self.transaction():
-            written = self._write(name, table, rows)
+            written = self._write(name, rows, table.partition_by)
             if table.folders:
-                self._tables[name] = replace(table, key=list(key), patches=table.patches + written)
+                self._tables[name] = replace(table, key=list(key), patches=[*table.patches, written])
                 self._limit_patches(name)
             else:
                 self._tables[name] = replace(table, folders=written)
-        return self._scan(name, written, rows.schema).drop(_WRITE)
+        return self._scan(name, [written], rows.schema).drop(_WRITE)
 
     def compact(self, name: str) -> None:
-        """Fold a table's upserts into it, so that reading it is a plain scan again."""
+        """Fold a table's patches into it, so that reading it is a plain scan again."""
         table = self._table(name)
         if table.patches:
             self.store(name, self.read(name), table.partition_by)
@@ -221,13 +222,12 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once no reader needs them."""
-        in_progress = _write_prefix(self.version + 1)
         unused = []
         for name, table in self._tables.items():
-            used = {*table.folders, *table.patches}
+            used = set(itertools.chain(table.folders, *table.patches))
             for write in self.root.names(f"{name}/{_WRITE}=*"):
-                if write < in_progress:
-                    folders = self._folders(name, table, write) if write in _writes(used) else [write]
+                if write < _write_prefix(self.version + 1):
+                    folders = self._folders(name, write, table.partition_by) or [write]
                     unused += [self.root.url(f"{name}/{folder}") for folder in folders if folder not in used]
         return unused
 
@@ -240,32 +240,43 @@ class Warehouse:
         return [folder for folder in self._table(name).folders if folder > _write_prefix(version + 1)]
 
     def _limit_patches(self, name: str) -> None:
-        """Merge piled-up patches into one, and rewrite the table only once they have grown to half its size."""
+        """Merge the newest patches when there are too many.
+
+        An older write joins in only once the newer ones have grown to half its size. So a stream
+        of small upserts seldom rewrites anything large.
+        """
         table = self._table(name)
-        if len(_writes(table.patches)) <= MAX_PATCHES:
+        if len(table.patches) <= MAX_PATCHES:
             return
-        if 2 * self._size(name, table.patches) >= self._size(name, table.folders):
+        sizes = [self._size(name, patch) for patch in table.patches]
+        if self._size(name, table.folders) <= 2 * sum(sizes):
             self.compact(name)
-        else:
-            merged = _newest(self._scan(name, table.patches), table.key, MAX_PATCHES + 1)
-            self._tables[name] = replace(table, patches=self._write(name, table, merged))
+            return
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)
+        merged = self._write(name, self._latest_rows(name, table.patches[first:]), table.partition_by)
+        self._tables[name] = replace(table, patches=[*table.patches[:first], merged])
 
-    def _scan(self, name: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    def _latest_rows(self, name: str, writes: list[list[str]]) -> DataFrame:
+        rows = self._scan(name, writes)
+        return _last_written(rows, self._table(name).key) if len(writes) > 1 else rows.drop(_WRITE)
+
+    def _scan(self, name: str, writes: list[list[str]], schema: StructType | None = None) -> DataFrame:
         schema = StructType(list(schema or StructType.fromJson(self._table(name).schema))).add(_WRITE, "string")
+        folders = [self.root.url(f"{name}/{folder}") for folder in itertools.chain(*writes)]
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.url(name))
-        return reader.parquet(*(self.root.url(f"{name}/{folder}") for folder in folders)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"{_write_prefix(self.version + 1)}-{next(self._write_numbers):06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self.root.url(f"{name}/{write}"), partitionBy=table.partition_by)
-        return self._folders(name, table, write)
+        rows.write.parquet(self.root.url(f"{name}/{write}"), partitionBy=partition_by)
+        return self._folders(name, write, partition_by)
 
-    def _folders(self, name: str, table: _Table, write: str) -> list[str]:
-        if not table.partition_by:
+    def _folders(self, name: str, write: str, partition_by: str | None) -> list[str]:
+        if not partition_by:
             return [write]
-        return [f"{write}/{partition}" for partition in self.root.names(f"{name}/{write}/{table.partition_by}=*")]
+        return [f"{write}/{partition}" for partition in self.root.names(f"{name}/{write}/{partition_by}=*")]
 
     def _size(self, name: str, folders: list[str]) -> int:
         return sum(self.root.size(f"{name}/{folder}") for folder in folders)
@@ -285,17 +296,11 @@ def _write_prefix(version: int) -> str:
     return f"{_WRITE}={version:010d}"
 
 
-def _writes(folders: Iterable[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in folders}
-
-
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _newest(rows: DataFrame, key: Sequence[str], most_versions: int) -> DataFrame:
-    """The last written row of each key, given how many rows a key can have."""
-    if most_versions > 1:
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITE)))
-        rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-    return rows.drop("_age", _WRITE)
+def _last_written(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest row of each key. A key has at most one row per write, so the windows are tiny."""
+    is_last = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*key))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", _WRITE)

@@ -1,15 +1,17 @@
 """CSV exports and deliveries. The broken lines are made up for the tests."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from orderflow.plans.steps import store_bronze
 from orderflow.sources.deliveries import Deliveries
 from orderflow.sources.layers import read_bronze
 from orderflow.sources.raw import RawTables, read_csv, write_csv
-from orderflow.sources.schemas import ORDER_ITEMS
+from orderflow.sources.schemas import ORDER_ITEMS, STORES
 from orderflow.sources.validation import accepted_rows, infer_types, judge_lines, rejected_lines
 from orderflow.sources.warehouse import TableExistsError
 from tests.support import ITEM_HEADER, bag, by_key, frame, land, settings, write_exports
@@ -32,6 +34,26 @@ def test_bronze_holds_exactly_what_was_exported(spark, awkward, awkward_rows, wa
         store_bronze(warehouse, exports)
 
 
+def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    values = ["".join(characters) for characters in product('"\\,\n\r\0 #\ufeffa', repeat=3)]
+    rows = [(value,) * 4 for value in values]
+    write_csv(frame(spark, "stores", rows), str(tmp_path / "stores.csv"))
+    assert bag(read_csv(spark, str(tmp_path / "stores.csv"), STORES)) == bag(rows)
+
+
+def test_line_breaks_survive_in_a_windows_export(spark, tmp_path):
+    path = write_exports(tmp_path, stores='\ufeffstore_id,store_name,state,tenant_id\r\nS1,"a\r\nb\nc",XA,\r\n')
+    assert bag(read_csv(spark, f"{path}/stores.csv", STORES)) == bag([("S1", "a\r\nb\nc", "XA", None)])
+
+
+def test_a_splittable_export_is_shared_by_several_tasks(spark, tmp_path):
+    folder = write_exports(tmp_path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        whole, split = (RawTables.from_csv(spark, folder, splittable).order_items for splittable in (False, True))
+        assert bag(split) == bag(whole)
+        assert len(bag(split.select(F.spark_partition_id()))) > 1
+
+
 @pytest.mark.parametrize(
     "text",
     [f"{ITEM_HEADER}\nL1,O1,P1,two,5,", f"{ITEM_HEADER}\nL1,O1", "a,b,c,d,e,f\nL1,O1,P1,1,5,"],

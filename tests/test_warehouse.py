@@ -41,21 +41,33 @@ def test_upserts_apply_in_order_and_match_null_keys(spark, warehouse, reopen):
     assert by_key(stored, "key", "label") == {1: "old", 2: "old", None: "old"}
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, warehouse):
-    large = spark.range(50_000).select(F.col("id").cast("int").alias("key"), F.lit("old").alias("label"))
-    files = set(warehouse.store("table", large).inputFiles())
+def test_small_upserts_rewrite_neither_a_large_table_nor_a_large_patch(spark, warehouse):
+    def large(start: int):
+        return spark.range(start, 100_000).select(F.col("id").cast("int").alias("key"), F.lit("old").alias("label"))
+
+    warehouse.store("table", large(0))
+    warehouse.upsert("table", large(80_000), ["key"])
+    files = set(warehouse.read("table").inputFiles())
     for number in range(MAX_PATCHES + 2):
         warehouse.upsert("table", numbers(spark, 0, number + 1, label=str(number)), ["key"])
     table = warehouse.read("table")
     assert files < set(table.inputFiles())
     expected = {0: str(MAX_PATCHES + 1)} | {number + 1: str(number) for number in range(MAX_PATCHES + 2)}
     assert by_key(table.where("label != 'old'"), "key", "label") == expected
-    assert len(warehouse.unused_folders()) == MAX_PATCHES + 1
+    assert len(warehouse.unused_folders()) == MAX_PATCHES
 
     warehouse.compact("table")
     assert bag(warehouse.read("table")) == bag(table)
 
 
+def test_patches_that_outgrow_their_table_are_folded_into_it(spark, warehouse):
+    for number in range(MAX_PATCHES + 2):
+        warehouse.upsert("table", numbers(spark, 1, 2, label=str(number)), ["key"], partition_by="label")
+    table = warehouse.read("table")
+    assert by_key(table, "key", "label") == dict.fromkeys([1, 2], str(MAX_PATCHES + 1))
+    assert len(table.inputFiles()) == 1
+
+
 def test_replacing_partitions_drops_emptied_ones_and_refuses_strays(spark, warehouse):
     warehouse.store("table", numbers(spark, 1, 2, 3, None), partition_by="key")
     warehouse.replace_partitions("table", numbers(spark, 2, None, label="new"), [1, 2, None])
