@@ -85,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
         command(**options)
-    except (QualityError, WarehouseError) as error:
+    except (QualityError, WarehouseError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

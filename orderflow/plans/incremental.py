@@ -17,7 +17,7 @@ from orderflow.plans.gold import outdated_by, refresh_orders
 from orderflow.plans.upserts import has_changed, upsert_orders
 from orderflow.session import materialize, no_rows
 from orderflow.sources.event_log import events_since, read_mark, save_mark
-from orderflow.sources.layers import ORDERS, ORDERS_MARK
+from orderflow.sources.layers import BRONZE, ORDERS, ORDERS_MARK
 from orderflow.sources.warehouse import Warehouse
 
 RUN_LOG = "audit/order_runs"
@@ -116,10 +116,15 @@ def catch_up(warehouse: Warehouse, event_log: DataFrame) -> DataFrame:
 
 
 def refresh_fact(warehouse: Warehouse, event_log: DataFrame, catalog: DataFrame, stores: DataFrame) -> OrderRun:
-    """Carry new events into the stored orders and into the fact months that their orders leave or enter."""
+    """Carry new events into the stored orders and into the fact months that their orders leave or enter.
+
+    A warehouse with a bronze layer gets the events there too, so that it still covers the models.
+    """
     with warehouse.transaction():
         run = advance_orders(warehouse, event_log)
         refresh_orders(warehouse, outdated_by(run.changes), catalog, stores)
+        if run.events_read and warehouse.has(BRONZE["order_events"]):
+            warehouse.append(BRONZE["order_events"], run.events)
     return run
 
 

@@ -23,11 +23,13 @@ def test_build_check_report_and_refresh(run, reopen, tmp_path, capsys):
     refund = Event("O1", 3, "u", "refunded", ingested_at=datetime(9000, 1, 1))
     assert run("refresh", "--events", arrive(tmp_path / "log", "order_events", [refund])) == 0
     assert run("compact") == 0
+    assert run("check", "--month", "2024-05") == 0
     assert by_key(reopen().read(FACT).where("order_item_id = 'L1'"), "order_id", "current_status") == {"O1": "refunded"}
 
 
 def test_refusals_end_with_status_one(run, tmp_path):
     assert run("backfill", "--month", "2024-05") == 1
+    assert run("stream-landing", "--landing", str(tmp_path / "mistyped")) == 1
     source = write_tables(tmp_path / "source", {"order_items": [Item(unit_price="n/a")]})
     assert run("load-lines-strictly", "--source", source) == 1
 
