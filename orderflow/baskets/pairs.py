@@ -43,7 +43,7 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per completed order and product on it."""
     sold = items.select("order_id", "product_id").where(F.col("product_id").isNotNull())
     completed = orders.where(F.col("current_status") == COMPLETED).select("order_id")
-    members = union_all(part.distinct() for part in joined_parts(sold, completed, "order_id"))
+    members = union_all(part.distinct() for part in joined_parts(sold, completed, "order_id", colocate=True))
     return materialize(members, "basket-members")
 
 

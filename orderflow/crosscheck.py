@@ -8,25 +8,27 @@ line ``-- with: table = c`` has all of them read the result of ``c`` in place of
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 
-def statement_files(root: Path = Path(__file__).parent) -> dict[str, Path]:
+def statements(root: Path = Path(__file__).parent) -> dict[str, str]:
     """The statements of the packages under ``root``, by name."""
-    return {path.stem: path for path in sorted(root.glob("*/sql/*.sql"))}
+    return {path.stem: path.read_text() for path in sorted(root.glob("*/sql/*.sql"))}
 
 
 def crosscheck_sql(name: str) -> str:
     """The complete statement for a query of the library."""
-    return compose(statement_files()[name].read_text())
+    return compose(statements()[name])
 
 
-def compose(statement: str) -> str:
-    """Put everything that ``statement`` builds on in front of it, as common table expressions."""
+def compose(statement: str, known: Mapping[str, str] | None = None) -> str:
+    """Put the ``known`` statements that ``statement`` builds on in front of it, as common table expressions."""
+    known = known or statements()
     stand_ins = dict(entry.split(" = ") for entry in _listed(statement, "with"))
-    statement = _with(_used_by(statement), statement)
+    statement = _with(_used_by(statement, known), statement)
     statement = _with({table: f"SELECT * FROM {name}\n" for table, name in stand_ins.items()}, statement)
-    return _with({name: crosscheck_sql(name) for name in stand_ins.values()}, statement)
+    return _with({name: compose(known[name], known) for name in stand_ins.values()}, statement)
 
 
 def _listed(statement: str, keyword: str) -> list[str]:
@@ -34,15 +36,14 @@ def _listed(statement: str, keyword: str) -> list[str]:
     return line[1].split(", ") if line else []
 
 
-def _used_by(statement: str) -> dict[str, str]:
+def _used_by(statement: str, known: Mapping[str, str]) -> dict[str, str]:
     used = {}
     for name in _listed(statement, "uses"):
-        text = statement_files()[name].read_text()
-        used |= _used_by(text) | {name: text}
+        used |= _used_by(known[name], known) | {name: known[name]}
     return used
 
 
-def _with(definitions: dict[str, str], statement: str) -> str:
+def _with(definitions: Mapping[str, str], statement: str) -> str:
     if not definitions:
         return statement
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())

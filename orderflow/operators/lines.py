@@ -45,8 +45,12 @@ def merge_duplicates(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFram
     Taking a minimum collapses copies before the shuffle, and gives the same survivor whether the
     lines come at once or in instalments. ``carried`` names columns that equal lines agree in.
     """
-    survivor = F.min(F.struct("order_item_id", "is_discount_imputed")).alias("kept")
-    return _appraised(parsed.groupBy(*LINE_KEY, *carried).agg(survivor).select("kept.*", *LINE_KEY, *carried))
+    lowest = F.min("order_item_id")
+    lowest_with_discount = F.min(F.when(~F.col("is_discount_imputed"), F.col("order_item_id")))
+    survivors = parsed.groupBy(*LINE_KEY, *carried).agg(
+        lowest.alias("order_item_id"), (~lowest.eqNullSafe(lowest_with_discount)).alias("is_discount_imputed")
+    )
+    return _appraised(survivors)
 
 
 def priced_lines(items: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def priced_lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
     The join comes first, so the lines of other orders are neither parsed nor deduplicated.
     """
     carried = [name for name in orders.columns if name != "order_id"]
-    parts = joined_parts(items, orders, "order_id")
+    parts = joined_parts(items, orders, "order_id", colocate=True)
     return union_all(merge_duplicates(parse_lines(part, carried), carried) for part in parts)
 
 

@@ -27,12 +27,16 @@ def colocated_parts(rows: DataFrame, key: str) -> list[DataFrame]:
     return [rows.where(~is_hot).repartition(key), rows.where(is_hot)]
 
 
-def joined_parts(rows: DataFrame, lookup: DataFrame, key: str) -> list[DataFrame]:
-    """The inner join with a ``lookup`` that has one row per key. The hot rows get theirs by broadcast."""
+def joined_parts(rows: DataFrame, lookup: DataFrame, key: str, colocate: bool = False) -> list[DataFrame]:
+    """The inner join with a ``lookup`` that has one row per key. The hot rows get theirs by broadcast.
+
+    With ``colocate``, the ordinary part is always a merge join, which leaves it partitioned by ``key``.
+    """
     is_hot = _hot_test(rows, key)
+    partners = lookup.hint("merge") if colocate else lookup
     if is_hot is None:
-        return [rows.join(lookup, key)]
-    return [rows.where(~is_hot).join(lookup, key), rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)]
+        return [rows.join(partners, key)]
+    return [rows.where(~is_hot).join(partners, key), rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)]
 
 
 def _hot_test(rows: DataFrame, key: str) -> Column | None:

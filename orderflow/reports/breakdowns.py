@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import or_zero
 from orderflow.functions.timestamps import date_literal, last_day_of
-from orderflow.operators.lines import is_flagged, order_amounts, priced_lines_of
+from orderflow.operators.lines import is_flagged, merge_duplicates, order_amounts, parse_lines
 from orderflow.operators.orders import COMPLETED, DELETED, PENDING, REFUNDED, VOIDED
 from orderflow.operators.relational import lookup_join, top_per_group
 from orderflow.session import materialize
@@ -115,4 +115,5 @@ def audit_sample(orders: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """A draw from the ``orders`` that have lines, with amounts to recompute by hand. Only drawn lines are cleaned."""
     population = orders.select("order_id", "store_id").join(items.select("order_id").distinct(), "order_id")
     drawn = materialize(draw_orders(population, size), "audit-sample")
-    return order_amounts(priced_lines_of(drawn, items), ["store_id", "draw_no", "store_orders"])
+    lines = merge_duplicates(parse_lines(lookup_join(items, drawn, "order_id", "left_semi")))
+    return drawn.join(order_amounts(lines), "order_id")

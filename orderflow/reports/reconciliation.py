@@ -106,5 +106,5 @@ def _with_state_at_close(events: DataFrame) -> DataFrame:
             at_close=F.max(F.when(in_time, precedence())),
             create_at_close=F.min(F.when(in_time, F.col("create_ts"))),
         )
-        for part in joined_parts(events, reporting, "order_id")
+        for part in joined_parts(events, reporting, "order_id", colocate=True)
     )

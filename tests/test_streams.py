@@ -8,6 +8,7 @@ import pytest
 from orderflow.crosscheck import compose, crosscheck_sql
 from orderflow.operators.lines import LINE_COLUMNS, priced_lines
 from orderflow.operators.orders import ORDER_COLUMNS
+from orderflow.plans.steps import store_orders
 from orderflow.sources.layers import FACT, LINES, ORDERS
 from orderflow.sources.loading import load_report
 from orderflow.sources.warehouse import TableExistsError
@@ -93,6 +94,14 @@ def test_a_running_stream_takes_revenue_back(spark, warehouse, reopen, tmp_path)
         query.stop()
 
 
+def test_revenue_starts_from_orders_that_are_already_stored(spark, warehouse, tmp_path):
+    store_orders(warehouse, frame(spark, "order_events", [Event("O1"), Event("O2")]))
+    lines = priced_lines(frame(spark, "order_items", [Item("L1", "O1"), Item("L2", "O2", quantity=2)]))
+    events = arrive(tmp_path / "events", "order_events", [Event("O1", 2, "u", "refunded")])
+    revenue.maintain_store_revenue(warehouse, events, lines).awaitTermination()
+    assert bag(warehouse.read(revenue.LIVE_REVENUE), "order_count", "net_revenue") == bag([(1, 20)])
+
+
 def test_fact_whichever_stream_is_ahead(feed, awkward, awkward_rows, awkward_folder, tmp_path):
     items = in_parts(awkward_rows["order_items"])
     item_batches = iter([items[0], items[1], [], items[2]])
