@@ -44,9 +44,7 @@ def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns))
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
-    # A shift counts only the lowest six bits of its distance, so each of these picks one bit of the word.
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _byte(digest, place)) for place in (4, 5, 6))
-    mask = reduce(lambda found, bit: found.bitwiseOR(bit), bits)
+    mask = _bit(digest, 32).bitwiseOR(_bit(digest, 38)).bitwiseOR(_bit(digest, 44))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     return rows.join(F.broadcast(words), [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask], "left_semi")
 
@@ -102,8 +100,10 @@ def first_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return numbered.select((F.col("pos").cast("bigint") + 1).alias("position"), "col.*")
 
 
-def _byte(number: Column, place: int) -> Column:
-    return F.shiftright(number, 8 * place).bitwiseAND(255).cast("int")
+def _bit(digest: Column, offset: int) -> Column:
+    """A 64-bit word with one bit set, which the six bits of ``digest`` from ``offset`` on choose."""
+    place = F.shiftright(digest, offset).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 def _labelled_array(label_name: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:

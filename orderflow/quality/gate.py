@@ -80,9 +80,8 @@ def _tally(checked: Column, violations: Column) -> dict[str, Column]:
 
 def _record(warehouse: Warehouse, table: str, results: DataFrame, name: str, outcome: str) -> Verdict:
     """Append the results of one run to its history, with the time and the version that was checked."""
-    version = warehouse.version
-    warehouse.append(table, results.withColumns({"checked_at": F.current_timestamp(), "version": F.lit(version)}))
-    stored = warehouse.read_appended(table, version).select(results.columns)
+    stamps = {"checked_at": F.current_timestamp(), "version": F.lit(warehouse.version)}
+    stored = warehouse.append(table, results.withColumns(stamps)).select(results.columns)
     failed = sorted(row[name] for row in stored.where(~F.col(outcome)).collect())
     if failed:
         log.warning("%s: %s failed", table, ", ".join(failed))

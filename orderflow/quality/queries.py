@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.defaults import REPORT_MONTH
 from orderflow.operators.lines import priced_lines
 from orderflow.operators.orders import current_orders, trusting_deletes
-from orderflow.operators.relational import stacked
+from orderflow.operators.relational import lookup_join, stacked
 from orderflow.plans.steps import store_fact, store_fact_from_raw, store_silver
 from orderflow.quality import events, gate, lines, models, tables
 from orderflow.reports.estimates import column_profile
@@ -99,7 +99,7 @@ def orphan_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders whose store is missing or unlisted, so that their revenue reaches no tenant."""
     raw = RawTables.from_parquet(spark, folder)
     orders = current_orders(raw.order_events).select("order_id", "store_id", "current_status", "create_month")
-    return tables.orphans(orders, raw.stores, "store_id")
+    return lookup_join(orders, raw.stores, "store_id", "left_anti")
 
 
 def dirty_value_profile(spark: SparkSession, folder: str) -> DataFrame:

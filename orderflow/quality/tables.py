@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.relational import labelled_totals, lookup_join, stacked
+from orderflow.session import materialize
 
 
 def for_each_table(tables: Mapping[str, DataFrame], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -55,5 +56,9 @@ def full_row_duplicates(table: DataFrame) -> DataFrame:
 
 
 def orphans(table: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The distinct rows whose ``key`` is null or absent from ``parent``."""
-    return lookup_join(table, parent.select(key).distinct(), key, "left_anti").distinct()
+    """The distinct rows whose ``key`` is null or absent from ``parent``.
+
+    Only distinct keys are compared. While few are missing, their rows are then fetched without a shuffle.
+    """
+    missing = table.select(key).distinct().join(parent.select(key).distinct(), key, "left_anti")
+    return lookup_join(table, materialize(missing, "missing-keys"), key, "left_semi", nulls_match=True).distinct()

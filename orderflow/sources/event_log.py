@@ -55,10 +55,8 @@ def events_since(log: DataFrame, mark: datetime | None, until: datetime | None =
 
 def pull_new_events(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Copy the events after the stored mark and return them. The mark moves only once they are written."""
-    version = warehouse.version
     with warehouse.transaction():
-        warehouse.append(PULLED_EVENTS, events_since(log, read_mark(warehouse, PULL_MARK)))
-        pulled = warehouse.read_appended(PULLED_EVENTS, version)
+        pulled = warehouse.append(PULLED_EVENTS, events_since(log, read_mark(warehouse, PULL_MARK)))
         save_mark(warehouse, PULL_MARK, pulled.agg(F.max("ingested_at")).first()[0])
     return pulled
 

@@ -164,14 +164,15 @@ class Warehouse:
             self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, self._write(name, rows, partition_by))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table, creating it if needed. New columns are null in the older rows."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if needed, and return them as stored. New columns are null in older rows."""
         table = self._tables.get(name) or _Table(rows.schema.jsonValue(), partition_by)
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)])
         with self.transaction():
-            folders = table.folders + self._write(name, rows, table.partition_by)
-            self._tables[name] = replace(table, schema=schema.jsonValue(), folders=folders)
+            written = self._write(name, rows, table.partition_by)
+            self._tables[name] = replace(table, schema=schema.jsonValue(), folders=table.folders + written)
+        return self._latest_rows(name, [written])
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[object]) -> None:
         """Swap the partitions with the given dates or numbers for ``rows``; one that gets no rows disappears."""
