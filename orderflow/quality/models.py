@@ -45,7 +45,7 @@ def require_no_deleted_revenue(fact: DataFrame, orders: DataFrame) -> None:
     """Fail if the fact counts a line as completed although the latest event of its order is a delete."""
     deleted = orders.where(F.col("latest_op") == DELETE_OP).select("order_id")
     completed = fact.where(F.col("current_status") == COMPLETED).select("order_id").distinct()
-    if leaked := completed.join(deleted, "order_id", "left_semi").count():
+    if leaked := completed.join(deleted, "order_id").count():
         raise QualityError(f"{leaked} deleted orders count as completed")
 
 

@@ -60,5 +60,7 @@ def orphans(table: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
     Only distinct keys are compared. While few are missing, their rows are then fetched without a shuffle.
     """
-    missing = table.select(key).distinct().join(parent.select(key).distinct(), key, "left_anti")
+    # Spark would push an anti join below a distinct, and with it all rows of a hot key into one task.
+    keys = table.select(key, F.lit(False).alias("is_listed")).union(parent.select(key, F.col(key).isNotNull()))
+    missing = keys.groupBy(key).agg(F.bool_or("is_listed").alias("is_listed")).where("NOT is_listed")
     return lookup_join(table, materialize(missing, "missing-keys"), key, "left_semi", nulls_match=True).distinct()
