@@ -23,7 +23,7 @@ def reversal_risk(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFram
     """Score the settled orders created from ``cutoff`` on, with a model of those created before.
 
     A logistic regression weighs the size of an order and the track records of its store, customer
-    and hour of day. ``is_reversed`` is returned to judge the scores by; it never enters them.
+    and hour of day. ``is_reversed`` is returned to evaluate the scores; it never enters them.
     """
     examples = materialize(_examples(orders, lines, cutoff), "reversal-examples")
     learned, reversals = examples.agg(F.count("label"), F.zeroifnull(F.sum("label"))).first()

@@ -1,6 +1,6 @@
 """One row per product, so that a catalog lookup can never multiply order lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNCATEGORIZED = "Uncategorized"
@@ -15,7 +15,7 @@ def unique_products(products: DataFrame) -> DataFrame:
     criteria = [F.col("category"), ~F.col("is_active"), F.col("product_name"), F.col("base_price")]
     nulls_last = [F.struct(value.isNull().alias("is_null"), value.alias("value")) for value in criteria]
 
-    def preferred(column: str, criteria_needed: int):
+    def preferred(column: str, criteria_needed: int) -> Column:
         # A column depends only on the criteria up to its own, so unused ones are never read.
         return F.min_by(column, F.struct(*nulls_last[:criteria_needed])).alias(column)
 

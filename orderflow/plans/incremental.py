@@ -14,6 +14,7 @@ from orderflow.functions.timestamps import date_literal, month_of
 from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS
 from orderflow.operators.relational import lookup_join
 from orderflow.plans.gold import outdated_by, refresh_orders
+from orderflow.plans.layered import require_no_unfinished_build
 from orderflow.plans.upserts import has_changed, upsert_orders
 from orderflow.session import materialize, no_rows
 from orderflow.sources.event_log import events_since, read_mark, save_mark
@@ -120,6 +121,7 @@ def refresh_fact(warehouse: Warehouse, event_log: DataFrame, catalog: DataFrame,
 
     A warehouse with a bronze layer gets the events there too, so that it still covers the models.
     """
+    require_no_unfinished_build(warehouse)
     with warehouse.transaction():
         run = advance_orders(warehouse, event_log)
         refresh_orders(warehouse, outdated_by(run.changes), catalog, stores)

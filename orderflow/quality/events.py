@@ -1,12 +1,15 @@
 """Audits of the change log."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import normalize_text
 from orderflow.functions.timestamps import (
     STANDARD,
     TILL_LAYOUTS,
+    Layout,
     month_of,
     parse_timestamp_any,
     seconds_between,
@@ -49,7 +52,7 @@ def timestamp_formats(events: DataFrame) -> DataFrame:
 def parse_fallback_impact(events: DataFrame) -> DataFrame:
     """Orders per create month when all layouts are read, and when only the standard one is."""
 
-    def create_month(layouts):
+    def create_month(layouts: Sequence[Layout]) -> Column:
         return month_of(F.min(F.when(F.col("op") == CREATE_OP, parse_timestamp_any(F.col("event_ts"), layouts))))
 
     moves = (

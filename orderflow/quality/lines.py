@@ -60,7 +60,7 @@ def duplicate_groups(items: DataFrame) -> DataFrame:
 def repeated_products(lines: DataFrame) -> DataFrame:
     """Products on several clean lines of one order, and the values in which those lines differ."""
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         return (F.count(name) > 0) & ((F.count(name) < F.count("*")) | (F.min(name) != F.max(name)))
 
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.relational import labelled_totals, lookup_join, stacked
@@ -24,7 +24,7 @@ def row_count(table: DataFrame) -> DataFrame:
 def column_census(table: DataFrame) -> DataFrame:
     """Rows, nulls and characters per column. A copy that trimmed or lost anything has another census."""
 
-    def characters(name: str, kind: str):
+    def characters(name: str, kind: str) -> Column:
         return F.coalesce(F.sum(F.length(name)), F.lit(0)) if kind == "string" else F.lit(None).cast("bigint")
 
     census = {

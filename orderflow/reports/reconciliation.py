@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import AMOUNT, sum_or_zero
@@ -55,7 +55,7 @@ def revenue_bridge(items: DataFrame, orders: DataFrame, month: date) -> DataFram
         "reason", F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
     )
 
-    def bucket(rows, revenue):
+    def bucket(rows: Column | str, revenue: Column | str) -> dict[str, Column]:
         return {"row_count": F.coalesce(F.sum(rows), F.lit(0)), "net_revenue": sum_or_zero(revenue)}
 
     buckets = {"duplicate": bucket("repeated_rows", "repeated_revenue")}

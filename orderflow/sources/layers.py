@@ -4,6 +4,8 @@ Bronze is an untouched copy of the sources. Silver holds the cleaned models. Gol
 dashboards read.
 """
 
+from pyspark.sql import functions as F
+
 from orderflow.sources.raw import RawTables
 from orderflow.sources.schemas import SOURCES
 from orderflow.sources.warehouse import Warehouse
@@ -23,12 +25,20 @@ CATEGORY_SUGGESTIONS = "audit/category_suggestions"
 SUSPECT_FIGURES = "audit/suspect_figures"
 
 # Notes that say how far the tables have got: the high-water mark of the orders, the progress of
-# the stream that loads deliveries, and the version up to which bronze is in the models.
+# the stream that loads deliveries, the version up to which bronze is in the models, and the layers
+# that a stopped build has yet to store.
 ORDERS_MARK = "orders_mark"
 LANDING_STREAM = "landing_stream"
 MODELLED_VERSION = "modelled_version"
+UNFINISHED_BUILD = "unfinished_build"
 
 
 def read_bronze(warehouse: Warehouse) -> RawTables:
-    """The bronze tables with the columns of the sources, without the stamps of delivered rows."""
-    return RawTables(**{name: warehouse.read(BRONZE[name]).select(SOURCES[name].names) for name in SOURCES})
+    """The bronze tables with the columns of the sources, without the stamps of delivered rows.
+
+    Delivered products are left out: they replace listings instead of adding to them, which a refresh sees to.
+    """
+    tables = {name: warehouse.read(BRONZE[name]) for name in SOURCES}
+    if "file_name" in tables["products"].columns:
+        tables["products"] = tables["products"].where(F.col("file_name").isNull())
+    return RawTables(**{name: table.select(SOURCES[name].names) for name, table in tables.items()})

@@ -69,14 +69,14 @@ def alert_stalled_orders(
         )
     )
 
-    def judge(batch: DataFrame) -> None:
+    def update(batch: DataFrame) -> None:
         with cached(batch):
-            _judge_deadlines(warehouse, batch, patience)
+            _update_deadlines(warehouse, batch, patience)
 
-    return start(warehouse, "stalled_stream", orders, judge, pace, owns=[STALLED_ORDERS, OPEN_DEADLINES])
+    return start(warehouse, "stalled_stream", orders, update, pace, owns=[STALLED_ORDERS, OPEN_DEADLINES])
 
 
-def _judge_deadlines(warehouse: Warehouse, orders: DataFrame, patience: timedelta) -> None:
+def _update_deadlines(warehouse: Warehouse, orders: DataFrame, patience: timedelta) -> None:
     """Open a deadline for each new order, close those that were met, and raise those that the clock has passed."""
     save_mark(warehouse, _FEED_CLOCK, orders.agg(F.max("last_seen")).first()[0])
     clock = read_mark(warehouse, _FEED_CLOCK)

@@ -12,13 +12,14 @@ from orderflow.plans import delivery, gold, incremental, layered, monthly, steps
 from orderflow.sources.event_log import read_mark
 from orderflow.sources.layers import BRONZE, FACT, LINES, ORDERS, ORDERS_MARK, QUARANTINE
 from orderflow.sources.raw import RawTables
-from orderflow.sources.warehouse import TableExistsError
+from orderflow.sources.warehouse import TableExistsError, WarehouseError
 from tests.support import (
     APRIL,
     JUNE,
     MAY,
     Event,
     Item,
+    Product,
     Stop,
     assert_matches_sql,
     bag,
@@ -155,3 +156,32 @@ def test_deliveries_in_instalments_equal_a_rebuild(
     version = reopen().version
     delivery.refresh_from_landing(reopen(), land(tmp_path, []))
     assert reopen().version == version
+
+
+def test_deliveries_wait_in_bronze_until_a_stopped_build_is_finished(spark, reopen, tmp_path, monkeypatch):
+    tables = {"order_events": [Event()], "order_items": [Item()], "products": [Product("P1", "Teas")]}
+    raw = RawTables.from_parquet(spark, write_tables(tmp_path / "source", tables))
+    layered.build_layers(reopen(), raw)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(layered, "store_silver", stop)
+        layered.build_layers(reopen(), raw)
+
+    header = "product_id,product_name,category,base_price,is_active"
+    there_and_back = [
+        (f"{day}.csv", "products", datetime(2024, 7, day), f"{header}\nP1,Chai,{category},,true")
+        for day, category in ((1, "Balms"), (2, "Teas"))
+    ]
+    with pytest.raises(WarehouseError, match="unfinished"):
+        delivery.refresh_from_landing(reopen(), land(tmp_path, there_and_back))
+    layered.build_layers(reopen(), raw)
+    delivery.refresh_models(reopen())
+    assert bag(reopen().read(LINES), "category") == bag(reopen().read(FACT), "category") == bag([("Teas",)])
+
+
+def test_an_empty_landing_folder_after_a_refresh_changes_nothing(spark, warehouse, tmp_path):
+    raw = raw_tables(spark, [Event()], [Item()])
+    layered.build_layers(warehouse, raw)
+    refund = frame(spark, "order_events", [Event("O1", 2, "u", "refunded", ingested_at=datetime(2024, 7, 1))])
+    incremental.refresh_fact(warehouse, refund, raw.products, raw.stores)
+    delivery.refresh_from_landing(warehouse, str(tmp_path))
+    assert bag(warehouse.read(FACT), "current_status") == bag([("refunded",)])
