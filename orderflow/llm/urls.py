@@ -3,7 +3,7 @@
 The tree grows one level of path segments at a time. Numbers and identifiers become ``{n}`` and
 ``{id}``, rare segments become ``*``, and the branches whose labels cannot be told from those of
 their best-known sibling merge with it into ``{alike}``. A template's *purity* is its share of good
-labels, smoothed towards that of its parent, so a few bad pages condemn nothing.
+labels, smoothed towards that of the other pages under its parent, so a few bad pages condemn nothing.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class TreeSettings:
 
     A segment with fewer than ``min_pages`` pages under its parent is variable. Branches with
     ``min_labelled`` labels each merge unless their shares of good ones are ``max_z`` standard errors
-    apart. The parent's purity counts as ``prior_labels`` labels, and a template under ``min_purity``
+    apart. The purity around a template counts as ``prior_labels`` labels, and one under ``min_purity``
     is blocked. Segments after the first ``max_depth`` share the template ending ``**``.
     """
 
@@ -125,23 +125,24 @@ def _templates(parsed: DataFrame, settings: TreeSettings) -> DataFrame:
     depth, n_labelled, n_good = shapes.agg(F.max(F.size("shape")), F.sum("n_labelled"), F.sum("n_good")).fillna(0).first()
     overall = F.lit((n_good + settings.prior_labels) / (n_labelled + settings.prior_labels))
     roots = shapes.groupBy("host").agg(*_summed_counts(), n_rows())
-    roots = roots.select("host", F.lit("").alias("template"), _smoothed(overall, settings).alias("purity"), "n_rows")
+    roots = roots.select("host", F.lit("").alias("template"), _evidence(overall).alias("node"), "n_rows")
 
     placed = salted_join(shapes, roots, ["host"], ["shape"]).drop("n_rows")
     for level in range(depth):
         placed = _descend(store(placed.withColumn("segment", F.get("shape", level)), "url-tree"), settings)
-    return placed.select("host", "shape", "template", "purity", F.col("n_pages").alias("n_rows"))
+    purity = _smoothed(F.col("node.n_good"), F.col("node.n_labelled"), settings)
+    return placed.select("host", "shape", "template", purity.alias("purity"), F.col("n_pages").alias("n_rows"))
 
 
 def _descend(placed: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move every shape from its template to the child that its next ``segment`` leads to, if it has one."""
     parent = ["host", "template"]
     going_on = placed.where(F.col("segment").isNotNull())
-    segments = going_on.groupBy(*parent, "purity", "segment").agg(*_summed_counts(), n_rows())
+    segments = going_on.groupBy(*parent, "node", "segment").agg(*_summed_counts(), n_rows())
     segments = segments.withColumn(
         "branch", F.when(F.col("n_pages") >= settings.min_pages, F.col("segment")).otherwise("*")
     )
-    branches = segments.groupBy(*parent, "purity", "branch").agg(*_summed_counts(), F.count("*").alias("n_segments"))
+    branches = segments.groupBy(*parent, "node", "branch").agg(*_summed_counts(), F.count("*").alias("n_segments"))
     children = _merge_alike(store(branches, "url-branches"), settings)
 
     steps = salted_join(
@@ -149,18 +150,18 @@ def _descend(placed: DataFrame, settings: TreeSettings) -> DataFrame:
         children,
         [*parent, "branch"],
         ["segment"],
-    ).select(*parent, "segment", "child", "child_purity", F.col("n_shapes").alias("n_rows"))
+    ).select(*parent, "segment", "child", "child_node", F.col("n_shapes").alias("n_rows"))
     return salted_join(placed, steps, [*parent, "segment"], ["shape"], "left").select(
         "host",
         "shape",
         *_COUNTS,
         F.concat_ws("/", "template", "child").alias("template"),
-        F.coalesce("child_purity", "purity").alias("purity"),
+        F.coalesce("child_node", "node").alias("node"),
     )
 
 
 def _merge_alike(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``child`` node that each branch becomes, with its ``child_purity``."""
+    """The name of the ``child`` that each branch becomes, and its evidence as ``child_node``."""
     parent = ["host", "template"]
     best_known = F.max(F.struct("n_labelled", "branch", "n_good")).alias("best")
     compared = salted_join(branches, branches.groupBy(*parent).agg(best_known, n_rows()), parent, ["branch"])
@@ -179,11 +180,13 @@ def _merge_alike(branches: DataFrame, settings: TreeSettings) -> DataFrame:
     merged = salted_join(compared, pools, parent, ["branch"]).withColumns(
         {name: F.when(merges, F.col(f"alike_{name}")).otherwise(F.col(name)) for name in _COUNTS}
     )
+    # A child's own labels are left out of its prior, or they would count again at every level.
+    around = _smoothed(*(F.col(f"node.{name}") - F.col(name) for name in ("n_good", "n_labelled")), settings)
     return merged.select(
         *parent,
         "branch",
         F.when(merges, "{alike}").otherwise(F.col("branch")).alias("child"),
-        _smoothed(F.col("purity"), settings).alias("child_purity"),
+        _evidence(around).alias("child_node"),
         F.col("n_segments").alias("n_rows"),
     )
 
@@ -192,5 +195,9 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _smoothed(prior: Column, settings: TreeSettings) -> Column:
-    return (F.col("n_good") + settings.prior_labels * prior) / (F.col("n_labelled") + settings.prior_labels)
+def _evidence(prior: Column) -> Column:
+    return F.struct("n_good", "n_labelled", prior.alias("prior"))
+
+
+def _smoothed(n_good: Column, n_labelled: Column, settings: TreeSettings) -> Column:
+    return (n_good + settings.prior_labels * F.col("node.prior")) / (n_labelled + settings.prior_labels)
