@@ -37,7 +37,7 @@ _ITEMS_PER_CHECK = 256
 
 _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The punctuation and spaces of Latin-1, of the General Punctuation block and of CJK text.
-_WIDE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_percent: int = 50) -> DataFrame:
