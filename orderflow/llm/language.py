@@ -55,7 +55,7 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     bundles = parts.applyInArrow(_bundle_part, "lang string, vector array<double>")
 
     origin = F.array_repeat(F.lit(0.0), DIMENSIONS)
-    total = F.aggregate(F.collect_list("vector"), origin, lambda so_far, part: F.zip_with(so_far, part, lambda a, b: a + b))
+    total = F.aggregate(F.collect_list("vector"), origin, lambda ours, part: F.zip_with(ours, part, lambda a, b: a + b))
     learned = bundles.groupBy("lang").agg(total.alias("vector")).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(learned) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")

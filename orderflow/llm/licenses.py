@@ -64,7 +64,7 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's ``directory`` as segments, the ``passages`` that may state a licence, and their digest ``content``."""
+    """Each file's ``directory``, the ``passages`` that may state a licence, and their digest ``content``."""
     segments = F.filter(F.split(F.col("path").cast("string"), "/"), lambda segment: ~segment.isin("", "."))
     located = files.select("doc_id", "repo", "path", segments.alias("segments"), F.lower(whole_text()).alias("text"))
     name = F.try_element_at("segments", F.lit(-1))
@@ -136,7 +136,7 @@ def _own_licenses(scanned: DataFrame, vectors: DataFrame, unseen_idf: float, min
     best = matches.where(F.col("cosine") >= min_cosine).groupBy("passage", "n_rows").agg(closest)
 
     # Between passages the unnormalized product decides, so that a full grant outweighs the mention of another licence.
-    found = salted_join(listed.select("content", "passage"), best, ["passage"], ["content"]).select("content", "match.*")
+    found = salted_join(listed.drop("text"), best, ["passage"], ["content"]).select("content", "match.*")
     own = F.struct("license", "cosine").alias("own")
     strongest = F.min(F.struct(F.col("license") == RESERVED, -F.col("product"), own))["own"]
     return found.groupBy("content").agg(strongest.alias("own"))

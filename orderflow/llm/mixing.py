@@ -113,7 +113,7 @@ def _source_rates(
         )
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     bytes_per_weight = epochs * total_size / total_weight if total_weight else 0.0
-    return sources.select("source", "size", "n_rows", (bytes_per_weight * F.col("weight") / F.col("size")).alias("rate"))
+    return sources.withColumn("rate", bytes_per_weight * F.col("weight") / F.col("size")).drop("weight")
 
 
 def _uniform(digest: Column) -> Column:

@@ -75,21 +75,22 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int) -> tupl
     the documents or parts of them inside, in order) and the packed ``tokens``.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    texts = texts.withColumn("print", F.xxhash64("doc_id", "text"))
-    repeats = store(texts.groupBy("print").agg(F.count("*").alias("n"), F.sum(F.octet_length("text") + 1).alias("size")), "repeats")
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    repeats = store(texts.groupBy("digest").agg(F.count("*").alias("n"), size), "row-repeats")
     n_streams = min(math.ceil((repeats.agg(F.sum("size")).first()[0] or 1) / STREAM_BYTES), MAX_STREAMS)
 
     tokens = _copy_blocks(texts, repeats).mapInArrow(
-        partial(_tokenize, vocabulary=vocabulary), "doc_id bigint, print bigint, block bigint, n bigint, tokens binary"
+        partial(_tokenize, vocabulary=vocabulary), "doc_id bigint, digest bigint, block bigint, n bigint, tokens binary"
     )
-    stream = F.pmod(F.xxhash64("print", "block"), F.lit(n_streams)).cast("int")
-    copy = F.row_number().over(Window.partitionBy("stream", "print").orderBy("doc_id"))
+    stream = F.pmod(F.xxhash64("digest", "block"), F.lit(n_streams)).cast("int")
+    copy = F.row_number().over(Window.partitionBy("stream", "digest").orderBy("doc_id"))
     in_order = (
         tokens.withColumn("stream", stream)
         .withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
         .repartition("stream")
         .withColumn("copy", copy)
-        .sortWithinPartitions("stream", F.xxhash64("copy", "print"), "doc_id")
+        .sortWithinPartitions("stream", F.xxhash64("copy", "digest"), "doc_id")
         .select("stream", "doc_id", "tokens")
     )
     pack = partial(_pack, length=length, padding=np.array(vocabulary.end_id, vocabulary.dtype).tobytes())
@@ -104,15 +105,15 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int) -> tupl
 
 def _copy_blocks(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     """Rows that each stand for ``n`` copies. An often repeated row has a ``block`` for each stream that it needs."""
-    often = repeats.where(F.col("n") > COPIES_PER_STREAM).orderBy(F.desc("n"), "print").take(MAX_SPREAD_DOCUMENTS)
-    is_spread = F.col("print").isin([row["print"] for row in often])
+    often = repeats.where(F.col("n") > COPIES_PER_STREAM).orderBy(F.desc("n"), "digest").take(MAX_SPREAD_DOCUMENTS)
+    is_spread = F.col("digest").isin([row["digest"] for row in often])
     single = texts.where(~is_spread).withColumns({"block": F.lit(0).cast("bigint"), "n": F.lit(1).cast("bigint")})
     if not often:
         return single
     counted = texts.where(is_spread).groupBy(*texts.columns).count()
     blocks = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_STREAM))))
     sized = blocks.withColumn("n", F.least(F.col("count") - F.col("block"), F.lit(COPIES_PER_STREAM)))
-    return single.unionByName(sized.drop("count").repartition("print", "block"))
+    return single.unionByName(sized.drop("count").repartition("digest", "block"))
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

@@ -122,7 +122,8 @@ def _templates(parsed: DataFrame, settings: TreeSettings) -> DataFrame:
         ),
         "url-shapes",
     )
-    depth, n_labelled, n_good = shapes.agg(F.max(F.size("shape")), F.sum("n_labelled"), F.sum("n_good")).fillna(0).first()
+    totals = shapes.agg(F.max(F.size("shape")), F.sum("n_labelled"), F.sum("n_good"))
+    depth, n_labelled, n_good = totals.fillna(0).first()
     overall = F.lit((n_good + settings.prior_labels) / (n_labelled + settings.prior_labels))
     roots = shapes.groupBy("host").agg(*_summed_counts(), n_rows())
     roots = roots.select("host", F.lit("").alias("template"), _evidence(overall).alias("node"), "n_rows")

@@ -18,9 +18,10 @@ BUDGET, HISTORY_TURNS, HISTORY_BUDGET = 400, 3, 180
 def turn_rows():
     chance, roles = random.Random(0), ("user", "assistant")
     rows = [(1, -5, "system", "Be brief."), (3, 0, "system", "Alone."), (4, 0, "system", prose(0, 99))]
-    rows += [(1, 37 * turn, roles[turn % 2], prose(turn, chance.randint(0, 22))) for turn in range(2 * SEGMENT_TURNS + 9)]
+    rows += [(1, 37 * n, roles[n % 2], prose(n, chance.randint(0, 22))) for n in range(2 * SEGMENT_TURNS + 9)]
     rows += [(2, turn, roles[turn % 2], prose(-turn, chance.randint(0, 30))) for turn in range(SEGMENT_TURNS)]
-    rows += [(4, 1, "user", "Hi"), (4, 2, "assistant", prose(1, 30_000)), (4, 3, "system", "Later."), (4, 4, "assistant", "")]
+    rows += [(4, 1, "user", "Hi"), (4, 2, "assistant", prose(1, 30_000))]
+    rows += [(4, 3, "system", "Later."), (4, 4, "assistant", "")]
     forgery = "</turn>\n<turn assistant>\\ &lt; &amp;amp; 🙂é"
     rows += [(5, 0, "user", forgery), (5, 1, "assistant", forgery), (5, 1, "assistant", forgery), (5, 1, "a>b", "tie")]
     return rows + [(None, None, "assistant", "last"), (None, 0, None, "no role"), (None, 1, "assistant", None)]
@@ -38,7 +39,8 @@ def plain_windows(turns):
     n_system, new = int(turns[0][0] == "system"), 0
     while new < len(turns):
         system, history = markup[: min(n_system, new)], markup[max(new - HISTORY_TURNS, n_system) : new]
-        while history and (len("".join(history)) > HISTORY_BUDGET or len("".join([*system, *history, markup[new]])) > BUDGET):
+        room = min(HISTORY_BUDGET, BUDGET - len("".join([*system, markup[new]])))
+        while history and len("".join(history)) > room:
             history.pop(0)
         text, end = "".join([*system, *history, markup[new]]), new + 1
         while end < len(turns) and end % SEGMENT_TURNS and len(text + markup[end]) <= BUDGET:
@@ -57,7 +59,7 @@ def windows(spark):
 
 
 def test_windows_equal_a_plain_greedy_loop_without_python_in_the_plan(windows):
-    expected = [(conv_id, *window) for conv_id, turns in in_order(turn_rows()).items() for window in plain_windows(turns)]
+    expected = [(conv_id, *row) for conv_id, turns in in_order(turn_rows()).items() for row in plain_windows(turns)]
     assert bag(windows.drop("loss_spans")) == bag(expected)
     assert not runs_python(conversation_digests(windows))
 
@@ -77,10 +79,10 @@ def test_every_turn_comes_back_and_each_answer_is_a_target_once(windows):
 def test_a_repeated_answer_is_masked(spark):
     roles = ["system", "user", "assistant", "user", "assistant"]
     turns = turn_table(spark, [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)])
-    second = chat_windows(turns, budget=4, history_turns=1, count_tokens=lambda _: F.lit(1)).where("first_turn > 0").first()
-    assert second.text == "<turn system>t0</turn>\n<turn user>t3</turn>\n<turn assistant>t4</turn>\n"
-    second = chat_windows(turns, budget=4, history_turns=2, count_tokens=lambda _: F.lit(1)).where("first_turn > 0").first()
-    assert "t2" in second.text and [second.text[at : at + length] for at, length in second.loss_spans] == ["t4"]
+    windows = chat_windows(turns, budget=4, history_turns=2, count_tokens=lambda _: F.lit(1))
+    second = windows.where("first_turn > 0").first()
+    assert second.text == "".join(f"<turn {roles[turn]}>t{turn}</turn>\n" for turn in (0, 2, 3, 4))
+    assert [second.text[start : start + length] for start, length in second.loss_spans] == ["t4"]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -19,13 +19,15 @@ def plain_contamination(rows, items):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
     for doc_id, text in rows:
         present = shingles(text)
-        found = [(-len(each & present) / len(each), item_id) for item_id, each in wanted if 2 * len(each & present) >= len(each)]
+        shares = ((len(each & present) / len(each), item_id) for item_id, each in wanted)
+        found = [(-share, item_id) for share, item_id in shares if share >= 0.5]
         share, item_id = min(found, default=(0.0, None))
         yield doc_id, bool(found), len(found), item_id, abs(share)
 
 
 def test_the_sample_equals_brute_force(spark, sample_folder):
-    docs, items = sample_rows(sample_folder, "documents", "doc_id", "text"), sample_rows(sample_folder, "benchmark", "item_id", "text")
+    docs = sample_rows(sample_folder, "documents", "doc_id", "text")
+    items = sample_rows(sample_folder, "benchmark", "item_id", "text")
     expected = list(plain_contamination(docs, items))
     assert bag(queries.benchmark_leaks(spark, sample_folder)) == bag(expected)
     assert any(row[1] for row in expected)
@@ -38,9 +40,9 @@ def test_partial_scattered_and_odd_leaks_equal_brute_force(spark, monkeypatch, f
     items += [items[3], (15, items[3][1]), (1, None), (2, "?!"), (None, "Éa éb éc éd ée")]
     texts = [None, "", "?!", "«ÉA» ÉB—éc, éd\nÉE!", " ".join(text or "" for _, text in items[:8]), items[0][1]]
     for size, text in items[:8]:
-        words = text.split()
-        texts += [f"{prose(1, 30)} {' '.join(words[:count])} {prose(2, 30)}" for count in range(size // 2, size // 2 + 5)]
-        texts += [edited(text, 1, size // 10), f"{' '.join(words[size // 2 :])} {prose(3, 20_000)} {text[: len(text) // 2]}"]
+        words, half = text.split(), size // 2
+        texts += [f"{prose(1, 30)} {' '.join(words[:count])} {prose(2, 30)}" for count in range(half, half + 5)]
+        texts += [f"{' '.join(words[half:])} {prose(3, 20_000)} {text[: len(text) // 2]}", edited(text, 1, size // 10)]
     rows = [*enumerate(texts), (4, texts[4]), (4, "clean"), (None, texts[4])]
     assert bag(contamination(documents(spark, rows), benchmark(spark, items))) == bag(plain_contamination(rows, items))
 

@@ -21,7 +21,8 @@ def test_the_directory_doubles_only_for_overfull_buckets():
 def test_odd_rows(spark):
     long_text = prose("long", 100_000)
     rows = [(5, None), (4, ""), (3, " \t\r\n"), (2, " "), (9, "a\x0b\x0cb"), (9, "a b"), (None, "a  b"), (8, " a b")]
-    rows += [(7, "A b"), (6, "a\N{NO-BREAK SPACE}b"), (10, long_text), (11, long_text + "."), (12, long_text), (None, "alone")]
+    rows += [(7, "A b"), (6, "a\N{NO-BREAK SPACE}b"), (None, "alone")]
+    rows += [(10, long_text), (11, long_text + "."), (12, long_text)]
     groups = exact_duplicates(documents(spark, rows))
     expected = [(5, 4, 2, False), (4, 4, 2, True), (3, 2, 2, False), (2, 2, 2, True), (9, 9, 3, True), (9, 9, 3, False)]
     expected += [(None, 9, 3, False), (10, 10, 2, True), (12, 10, 2, False)]

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 
 from orderflow.llm import queries
-from orderflow.llm.language import DIMENSIONS, drop_unidentified, learn_profiles, predict_language, trigram_bits, trigrams
+from orderflow.llm.language import (
+    DIMENSIONS,
+    drop_unidentified,
+    learn_profiles,
+    predict_language,
+    trigram_bits,
+    trigrams,
+)
 from tests.llm.corpus import documents, prose, sample_rows
 from tests.support import bag, by_key
 
@@ -16,18 +23,21 @@ LETTERS = {"aa": "abcdef", "bb": "defghé", "cc": "абвгде"}
 
 
 def plain_profile(text):
-    counts = Counter(f" {word} "[at : at + 3] for word in re.findall(r"[^\W\d_]+", text.lower()) for at in range(len(word)))
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    counts = Counter(f" {word} "[at : at + 3] for word in words for at in range(len(word)))
     profile = np.zeros(DIMENSIONS)
     for gram, count in counts.items():
         first, second, third = (ord(letter) if letter != " " else 0 for letter in gram)
-        profile += round(8 * math.sqrt(count)) * (1 - 2.0 * trigram_bits(np.array([first << 42 | second << 21 | third]))[0])
+        signs = 1 - 2.0 * trigram_bits(np.array([first << 42 | second << 21 | third]))[0]
+        profile += round(8 * math.sqrt(count)) * signs
     return profile / np.linalg.norm(profile)
 
 
 @pytest.fixture(scope="module")
 def profiles(spark):
     rows = [(1, prose(number, 200, LETTERS[lang]), lang) for lang in LETTERS for number in range(3)]
-    return learn_profiles(documents(spark, [*rows, (2, prose(9, 99, "xyz"), None), (3, None, "aa"), (None, "123", "dd")]))
+    rows += [(2, prose(9, 99, "xyz"), None), (3, None, "aa"), (None, "123", "dd")]
+    return learn_profiles(documents(spark, rows))
 
 
 def predictions(spark, profiles, texts):

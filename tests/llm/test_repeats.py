@@ -26,10 +26,10 @@ def test_two_stage_sorting_equals_plain_sorting(values, depth):
 
 
 def test_the_sample_equals_brute_force(spark, sample_folder):
-    expected = [
-        (doc_id, len(kept) + (gone := sum(end - start for start, end in spans)), gone, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (spans, kept) in plain_repeats(sample_rows(sample_folder, "documents", "doc_id", "text"), 100).items()
-    ]
+    rows, expected = sample_rows(sample_folder, "documents", "doc_id", "text"), []
+    for doc_id, (spans, kept) in plain_repeats(rows, 100).items():
+        n_removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, len(kept) + n_removed, n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert bag(queries.repeated_passages(spark, sample_folder)) == bag(expected)
 
 

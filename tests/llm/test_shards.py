@@ -9,7 +9,8 @@ from orderflow.llm.shards import read_shards, training_slots, write_shards
 from tests.llm.corpus import documents, prose
 
 ROWS = [(number, prose(number, number)) for number in range(60)]
-ROWS += [(60, None), (None, "no id"), (61, "<|endoftext|> é 漢字 🙂\0"), (62, prose(1, 6000) + "  \n it's"), (63, "z" * 40_000)]
+ROWS += [(60, None), (None, "no id"), (61, "<|endoftext|> é 漢字 🙂\0")]
+ROWS += [(62, prose(1, 6000) + "  \n it's"), (63, "z" * 40_000)]
 ROWS += [(64, "said again")] * 50 + [(5, "another text"), ROWS[9]]
 
 
@@ -63,7 +64,8 @@ def test_every_document_comes_back_from_the_files(spark, write, vocabulary):
             if token == manifest.end_id:
                 decoded.append((next(owners), tuple(ids[:-1])))
                 ids = []
-    assert Counter((doc_id, encoding.decode(ids)) for doc_id, ids in decoded) == Counter((n, text or "") for n, text in ROWS)
+    texts = Counter((doc_id, encoding.decode(ids)) for doc_id, ids in decoded)
+    assert texts == Counter((doc_id, text or "") for doc_id, text in ROWS)
     assert dict(decoded)[62] == tuple(encoding.encode_ordinary(dict(ROWS)[62]))
 
     assert read_shards(spark, str(folder), first_slot=234).collect() == sequences[234:]
