@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.baskets.pairs import product_pairs
-from orderflow.operators.relational import lookup_join, union_all
+from orderflow.operators.relational import lookup_join, stacked, union_all
 from orderflow.session import materialize
 
 
@@ -18,25 +18,25 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` products that is in ``min_baskets`` baskets and in ``min_support`` of all.
 
-    Within a basket, a frequent set grows only by a product that forms a frequent pair with its
-    last one. Sets list their products from rare to common, so a best seller, which pairs with
+    A set is a candidate only if all its subsets are frequent, and baskets are searched only for
+    candidates. Sets list their products from rare to common, so a best seller, which pairs with
     nearly everything, ends sets instead of multiplying them. ``FPGrowth`` is not used because it
     cannot stop at a size: a bulk order that is placed five times has more subsets than it could list.
     """
     baskets = members.agg(F.count_distinct("order_id")).first()[0]
     needed = max(min_baskets, math.ceil(baskets * min_support))
     pairs = product_pairs(members, F.lit(needed))
-    steps = materialize(pairs.occurrences, "pair-occurrences")
 
     as_set = F.array("first", "second").alias("products")
     levels = [pairs.counts.select(as_set, "basket_count")]
-    occurrences = steps.select("order_id", as_set)
-    for _ in range(3, max_size + 1):
-        grown = lookup_join(occurrences.withColumn("first", F.element_at("products", -1)), steps, ["order_id", "first"])
-        grown = grown.select("order_id", F.array_append("products", F.col("second")).alias("products"))
-        counts = grown.groupBy("products").agg(F.count("*").alias("basket_count"))
+    occurrences = pairs.occurrences.select("order_id", as_set)
+    for size in range(3, max_size + 1):
+        candidates = materialize(candidate_sets(levels[-1], size), "candidate-sets")
+        if candidates.isEmpty():
+            break
+        occurrences = materialize(_occurrences(candidates, occurrences, size), "set-occurrences")
+        counts = occurrences.groupBy("products").agg(F.count("*").alias("basket_count"))
         levels.append(materialize(counts.where(F.col("basket_count") >= needed), "frequent-sets"))
-        occurrences = lookup_join(grown, levels[-1], "products", "left_semi")
 
     return union_all(levels).select(
         F.sort_array("products").alias("product_ids"),
@@ -44,3 +44,32 @@ def frequent_sets(
         "basket_count",
         F.try_divide("basket_count", F.lit(baskets)).alias("support"),
     )
+
+
+def candidate_sets(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of ``size`` products all of whose subsets are among the ``frequent`` sets of one product less."""
+    stems = frequent.select(_without(size - 2).alias("stem"), F.element_at("products", -1).alias("last"))
+    siblings = stems.join(stems.toDF("stem", "added"), "stem").where("last != added")
+    candidates = siblings.select(F.concat("stem", F.array("last", "added")).alias("products"))
+    for place in range(size - 2):
+        subsets = frequent.select(F.col("products").alias("subset"))
+        candidates = candidates.join(subsets, _without(place) == F.col("subset"), "left_semi")
+    return candidates
+
+
+def _occurrences(candidates: DataFrame, smaller: DataFrame, size: int) -> DataFrame:
+    """The baskets of each candidate: those that have all but its last product, and all but its first."""
+    ends = {"opens": _without(size - 1), "closes": _without(0)}
+    roles = stacked({role: candidates.select(part.alias("products")) for role, part in ends.items()}, "role").distinct()
+    useful = materialize(lookup_join(smaller, roles, "products"), "useful-occurrences")
+    opening = useful.where("role = 'opens'").select("order_id", _without(0).alias("middle"), "products")
+    closing = useful.where("role = 'closes'").select(
+        "order_id", _without(size - 2).alias("middle"), F.element_at("products", -1).alias("last")
+    )
+    grown = lookup_join(opening, closing, ["order_id", "middle"])
+    grown = grown.select("order_id", F.array_append("products", F.col("last")).alias("products"))
+    return lookup_join(grown, candidates, "products", "left_semi")
+
+
+def _without(place: int) -> Column:
+    return F.concat(F.slice("products", 1, place), F.slice("products", place + 2, F.size("products")))

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.baskets import itemsets
 from orderflow.baskets.affinity import affinity_groups
 from orderflow.baskets.itemsets import frequent_sets
 from orderflow.baskets.pairs import product_pairs
 from orderflow.operators.components import connected_components
-from tests.support import bag, by_key
+from tests.support import bag, by_key, stop
 
 
 def members_of(spark, baskets):
@@ -55,6 +56,14 @@ def test_frequent_sets_include_those_found_only_in_bulk_orders(spark):
     assert by_key(found, "product_ids", "basket_count") == expected
 
 
+def test_a_bulk_basket_whose_pairs_form_chains_but_no_triples_is_not_searched(spark, monkeypatch):
+    products = [f"P{number:02d}" for number in range(40)]
+    pairs = [[even, odd] for even in products[::2] for odd in products[1::2]]
+    monkeypatch.setattr(itemsets, "_occurrences", stop)
+    found = frequent_sets(members_of(spark, [products, *pairs]), min_baskets=2)
+    assert bag(found, "set_size", "basket_count") == {(2, 2): 400}
+
+
 def test_an_order_of_the_whole_catalog_counts_without_being_paired_up(spark):
     catalog = [f"P{number}" for number in range(200_000)]
     baskets = [catalog, catalog[:100_000], ["P1", "P2"], ["P2", "P3"], ["P4", "P199999"]]
