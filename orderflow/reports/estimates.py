@@ -20,9 +20,6 @@ _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many positions.
 _QUANTILE_ACCURACY = 10_000
 
-# The quantile sketch holds doubles, which keep the cents of an amount only below this.
-_EXACT_AS_DOUBLE = 10**13
-
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, from one pass."""
@@ -56,10 +53,10 @@ def order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     priced = order_amounts(lines).where(F.col("net_revenue").isNotNull())
     values = orders.where(F.col("current_status") == COMPLETED).join(priced, "order_id")
+    values = materialize(values.select("store_id", "net_revenue"), "order-values")
     stores = values.groupBy("store_id").agg(F.count("*").alias("order_count"), *_quantiles("net_revenue", wanted))
     stores = materialize(stores, "order-value-quantiles")
-    if stores.where(F.greatest(*map(F.abs, wanted)) >= _EXACT_AS_DOUBLE).isEmpty():
-        return stores
+    # The sketch holds doubles, which lose the cents of a large amount, so each estimate is matched to its order.
     nearest = (F.min_by("net_revenue", F.abs(F.col("net_revenue") - F.col(name))).alias(name) for name in wanted)
     return lookup_join(values, stores, "store_id", nulls_match=True).groupBy("store_id", "order_count").agg(*nearest)
 
