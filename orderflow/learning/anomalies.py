@@ -19,8 +19,11 @@ from orderflow.session import materialize
 
 _SERIES = ("store_id", "figure", "category")
 
-# A month teaches only if it has this many days of trade. Broken till clocks make up months with fewer.
-_TEACHING_DAYS = 10
+# Fewer stores than this have no median that one faulty store could not set.
+_MIN_PEERS = 3
+
+# The interquartile range of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
 
 # The variance of a median, relative to that of a mean of as many values.
 _MEDIAN_VARIANCE = 1.57
@@ -29,34 +32,45 @@ _MEDIAN_VARIANCE = 1.57
 def suspect_figures(fact: DataFrame, threshold: float = 4.0, history_months: int = 6, min_months: int = 2) -> DataFrame:
     """The monthly figures of the fact table whose ``score``, in standard deviations, reaches ``threshold``.
 
-    ``observed`` is the part, and ``expected`` what the store's ``usual_share`` would have made it.
-    That share is the median of at least ``min_months`` of the ``history_months`` before, so one bad
-    month does not teach a wrong normal. ``peak_date`` is the day that stands out most.
+    ``observed`` is the part, and ``expected`` what the ``usual_share`` would have made it.
+    ``peak_date`` is the day that stands out most, and ``basis`` says what the usual share rests on:
+
+    - ``history``: the median of at least ``min_months`` of the store's ``history_months`` before. Each
+      weighs as much as it had days of trade, so neither one bad month nor a thin one sets the normal.
+    - ``peers``: for a store without that history, the median of all stores in the same month.
+    - ``none``: nothing, as for the revenue of the first months. Such a figure has no score, and is
+      listed unless it is zero, so that silence never means that it was not examined.
     """
     months = _with_history(_monthly(_daily_figures(fact, reach=history_months)), history_months)
-    months = materialize(months.where(F.col("months_learned") >= min_months), "monthly-figures")
-    peers = ["figure", "create_month"]
-    typical = months.groupBy(*peers).agg(F.percentile_approx("usual_noise", 0.5).alias("typical_noise"))
+    months = _with_peers(materialize(months, "monthly-figures"))
+    has_history = F.col("months_learned") >= min_months
+    # Stores differ in size, so their shares of all revenue say nothing about each other.
+    has_peers = (F.col("figure") != "revenue") & (F.col("peers") >= _MIN_PEERS)
+    months = months.withColumns(
+        {
+            "basis": F.when(has_history, "history").when(has_peers, "peers").otherwise("none"),
+            "usual_share": F.when(has_history, F.col("usual_share")).when(has_peers, F.col("quartiles")[1]),
+        }
+    )
     # A store that never had a fault has shown no noise. It gets that of a typical store, or else that of pure chance.
     noise = F.coalesce(F.nullif(F.greatest("usual_noise", "typical_noise"), F.lit(0.0)), F.lit(1.0))
 
     observed, expected = F.col("observed"), F.col("usual_share") * F.col("whole")
-    doubt_in_history = _MEDIAN_VARIANCE * F.abs("whole") / F.col("whole_learned")
-    variance = noise * (F.abs(observed) + F.abs(expected)) / 2 * (1 + doubt_in_history)
+    by_chance = noise * (F.abs(observed) + F.abs(expected)) / 2
+    doubt_in_history = by_chance * _MEDIAN_VARIANCE * F.abs("whole") / F.col("whole_learned")
+    between_stores = ((F.col("quartiles")[2] - F.col("quartiles")[0]) / _QUARTILE_RANGE * F.col("whole")) ** 2
+    variance = by_chance + F.when(has_history, doubt_in_history).otherwise(between_stores)
     score = (observed - expected) / F.sqrt(F.greatest(variance, F.lit(1.0)))
-    return (
-        lookup_join(months, typical, peers)
-        .where(F.abs(score) >= threshold)
-        .select(
-            "create_month",
-            *_SERIES,
-            F.round(observed, 2).alias("observed"),
-            F.round(expected, 2).alias("expected"),
-            F.round("share", 6).alias("share"),
-            F.round("usual_share", 6).alias("usual_share"),
-            F.round(score, 2).alias("score"),
-            F.when(score > 0, F.col("highest_day")).otherwise(F.col("lowest_day")).alias("peak_date"),
-        )
+    return months.where(F.coalesce(F.abs(score) >= threshold, observed != 0)).select(
+        "create_month",
+        *_SERIES,
+        "basis",
+        F.round(observed, 2).alias("observed"),
+        F.round(expected, 2).alias("expected"),
+        F.round("share", 6).alias("share"),
+        F.round("usual_share", 6).alias("usual_share"),
+        F.round(score, 2).alias("score"),
+        F.when(score < 0, F.col("lowest_day")).otherwise(F.col("highest_day")).alias("peak_date"),
     )
 
 
@@ -138,13 +152,28 @@ def _with_history(months: DataFrame, history_months: int) -> DataFrame:
     earlier = Window.partitionBy(*_SERIES).orderBy(month_number).rangeBetween(-history_months, -1)
 
     def taught(name: str) -> Column:
-        return F.when((F.col("days") >= _TEACHING_DAYS) & (F.col("whole") > 0), F.col(name))
+        return F.when(F.col("whole") > 0, F.col(name))
 
     return months.withColumns(
         {
             "months_learned": F.count(taught("share")).over(earlier),
             "whole_learned": F.sum(taught("whole")).over(earlier),
-            "usual_share": F.percentile(taught("share"), 0.5).over(earlier),
-            "usual_noise": F.percentile(taught("noise"), 0.5).over(earlier),
+            "usual_share": F.percentile(taught("share"), 0.5, F.col("days")).over(earlier),
+            # A single day shows no variance.
+            "usual_noise": F.percentile(taught("noise"), 0.5, F.greatest(F.col("days") - 1, F.lit(0))).over(earlier),
         }
     )
+
+
+def _with_peers(months: DataFrame) -> DataFrame:
+    """Add the noise of a typical store, and the number of ``peers`` and ``quartiles`` of their shares in that month."""
+    own_noise = F.coalesce("usual_noise", F.when(F.col("days") > 1, F.col("noise")))
+    typical = months.groupBy("figure", "create_month").agg(F.percentile_approx(own_noise, 0.5).alias("typical_noise"))
+    same_figure = ["figure", "category", "create_month"]
+    peers = (
+        months.where(F.col("whole") > 0)
+        .groupBy(*same_figure)
+        .agg(F.count("*").alias("peers"), F.percentile_approx("share", [0.25, 0.5, 0.75]).alias("quartiles"))
+    )
+    months = lookup_join(months, typical, ["figure", "create_month"])
+    return lookup_join(months, peers, same_figure, "left", nulls_match=True)
