@@ -12,6 +12,7 @@ from orderflow import commands
 from orderflow.quality.models import QualityError
 from orderflow.reports.revenue import EXCLUSIONS
 from orderflow.session import build_session
+from orderflow.sources.exports import ExportError
 from orderflow.sources.warehouse import Warehouse, WarehouseError
 from orderflow.streaming.runner import Pace
 
@@ -26,6 +27,8 @@ def year_and_month(text: str) -> date:
 _COMMANDS = (
     commands.build,
     commands.run_month,
+    commands.deleted_orders,
+    commands.flagged_lines,
     commands.inspect_deliveries,
     commands.load_deliveries,
     commands.load_lines_strictly,
@@ -57,7 +60,6 @@ _OPTIONS = {
     "events": {"help": "folder of Parquet files with change events"},
     "items": {"help": "folder of Parquet files with order lines"},
     "csv": {"action": "store_true", "help": "the sources are CSV, not Parquet"},
-    "splittable": {"action": "store_true", "help": "no CSV value holds a line break, so many tasks can share a file"},
     "buckets": {"type": int, "help": "number of buckets, fixed by the first run (default: %(default)s)"},
     "orders": {"nargs": "+", "metavar": "ORDER_ID"},
     "month": {"type": year_and_month, "metavar": "YYYY-MM", "help": "month in which the orders were created"},
@@ -65,7 +67,7 @@ _OPTIONS = {
     "replace": {"action": "store_true", "help": "replace tables that exist"},
     "exclude": {"nargs": "+", "choices": EXCLUSIONS, "help": "kinds of lines to leave out"},
     "name": {"help": "one of list-queries"},
-    "output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
+    "output": {"help": "new folder for the result as Parquet; without it all rows are printed"},
 }
 
 
@@ -85,7 +87,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
         command(**options)
-    except (QualityError, WarehouseError, FileNotFoundError) as error:
+    except (ExportError, QualityError, WarehouseError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

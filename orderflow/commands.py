@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import sys
 from collections.abc import Callable, Sequence
+from csv import writer
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.lines import priced_lines
-from orderflow.operators.orders import COMPLETED
+from orderflow.operators.lines import LINE_COLUMNS, is_flagged, priced_lines
+from orderflow.operators.orders import COMPLETED, DELETED, ORDER_COLUMNS
 from orderflow.plans import delivery, gold, incremental, layered, monthly, steps
 from orderflow.quality import gate
 from orderflow.quality.models import QualityError
 from orderflow.reports import revenue
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.event_log import append_by_order, order_history, read_log
-from orderflow.sources.layers import BRONZE, FACT, read_bronze
-from orderflow.sources.raw import RawTables, read_source
+from orderflow.sources.event_log import append_by_order, days_from_mark, order_history, read_log
+from orderflow.sources.layers import BRONZE, FACT, LINES, ORDERS, ORDERS_MARK
+from orderflow.sources.raw import RawTables, read_bronze, read_source
 from orderflow.sources.validation import infer_types
 from orderflow.sources.warehouse import Warehouse, WarehouseError
 from orderflow.streaming import landing as landing_stream
@@ -29,30 +31,31 @@ from orderflow.streaming import revenue as revenue_streams
 from orderflow.streaming.runner import Pace
 
 _QUERY_PACKAGES = ("baskets", "learning", "operators", "plans", "quality", "reports", "sources")
-_SHOWN_ROWS = 100
 
 
-def build(warehouse: Warehouse, source: str, csv: bool = False, splittable: bool = False) -> None:
+def build(warehouse: Warehouse, source: str, csv: bool = False) -> None:
     """Build bronze, silver and gold from the source tables, or resume a stopped build."""
     spark = warehouse.spark
-    raw = RawTables.from_csv(spark, source, splittable) if csv else RawTables.from_parquet(spark, source)
-    layered.build_layers(warehouse, raw)
+    layered.build_layers(warehouse, RawTables.from_csv(spark, source) if csv else RawTables.read(spark, source))
     _show(layered.inventory(warehouse))
 
 
-def run_month(
-    warehouse: Warehouse,
-    source: str,
-    month: date,
-    status: str = COMPLETED,
-    replace: bool = False,
-    splittable: bool = False,
-) -> None:
+def run_month(warehouse: Warehouse, source: str, month: date, status: str = COMPLETED, replace: bool = False) -> None:
     """Load four CSV exports, and store the models and both store reports of one month."""
-    run = monthly.run_month(warehouse, source, month, status, replace, splittable)
+    run = monthly.run_month(warehouse, source, month, status, replace)
     _show(run.reports.orderBy("store_id", "category"))
 
 
+def deleted_orders(warehouse: Warehouse) -> None:
+    """List the stored orders whose latest event is a delete."""
+    _show(warehouse.read(ORDERS).where(F.col("current_status") == DELETED).select(*ORDER_COLUMNS).orderBy("order_id"))
+
+
+def flagged_lines(warehouse: Warehouse) -> None:
+    """List the stored lines with an unknown product, a zero quantity, or a zero or negative price."""
+    _show(warehouse.read(LINES).where(is_flagged()).select(*LINE_COLUMNS).orderBy(*steps.LINE_ORDER))
+
+
 def inspect_deliveries(spark: SparkSession, landing: str) -> None:
     """Show which columns and types the files of a landing folder have, without loading them."""
     layout = ["feed", "position", "column_name", "inferred_type"]
@@ -67,7 +70,7 @@ def load_deliveries(warehouse: Warehouse, landing: str) -> None:
 
 def load_lines_strictly(warehouse: Warehouse, source: str) -> None:
     """Store the clean lines, unless a price is malformed."""
-    raw = RawTables.from_parquet(warehouse.spark, source)
+    raw = RawTables.read(warehouse.spark, source)
     outcome = steps.store_lines_strictly(warehouse, raw.order_items, raw.products)
     if not outcome.published:
         _show(outcome.malformed)
@@ -78,7 +81,7 @@ def catch_up(warehouse: Warehouse, events: str) -> None:
     """Upsert the events after the stored mark into the current orders, one ingestion month per run."""
     if warehouse.has(FACT):
         raise WarehouseError("this would leave the fact table behind; use refresh")
-    _show(incremental.catch_up(warehouse, read_log(warehouse.spark, events)).orderBy("mark", ascending=False))
+    _show(incremental.catch_up(warehouse, _new_events(warehouse, events)).orderBy("mark", ascending=False))
 
 
 def file_by_order(warehouse: Warehouse, events: str, buckets: int = 16) -> None:
@@ -94,7 +97,8 @@ def history(warehouse: Warehouse, orders: Sequence[str]) -> None:
 
 def refresh(warehouse: Warehouse, events: str) -> None:
     """Carry the events after the stored mark into the current orders and the fact table."""
-    incremental.refresh_fact(warehouse, read_log(warehouse.spark, events), *_dimensions(warehouse))
+    catalog, stores = _dimensions(warehouse)
+    incremental.refresh_fact(warehouse, _new_events(warehouse, events), catalog, stores)
 
 
 def backfill(warehouse: Warehouse, month: date) -> None:
@@ -111,7 +115,7 @@ def report(warehouse: Warehouse, month: date, status: str = COMPLETED, exclude:
 
 def check(warehouse: Warehouse, month: date, source: str | None = None) -> None:
     """Run the quality gate and reconcile the models with bronze, or with the given source tables."""
-    raw = RawTables.from_parquet(warehouse.spark, source) if source else read_bronze(warehouse)
+    raw = RawTables.read(warehouse.spark, source) if source else read_bronze(warehouse)
     verdicts = [gate.run_gate(warehouse, raw), gate.run_reconciliation(warehouse, raw, month)]
     for verdict in verdicts:
         _show(verdict.results)
@@ -120,7 +124,7 @@ def check(warehouse: Warehouse, month: date, source: str | None = None) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Fold pending upserts into their tables, and list the folders that no table uses any more."""
+    """Merge each table's appends and upserts, and list the folders that no table uses any more."""
     for name in warehouse.table_names():
         warehouse.compact(name)
     for folder in warehouse.unused_folders():
@@ -171,7 +175,7 @@ def stream_alerts(warehouse: Warehouse, events: str, pace: Pace) -> None:
 
 
 def query(spark: SparkSession, name: str, source: str, month: date | None = None, output: str | None = None) -> None:
-    """Run one named query on the source tables."""
+    """Run one named query on source tables in Parquet or CSV, or on the bronze layer of a warehouse."""
     run = named_queries().get(name)
     if run is None:
         raise SystemExit(f"there is no query {name}; see list-queries")
@@ -205,5 +209,13 @@ def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return delivery.current_catalog(warehouse), warehouse.read(BRONZE["stores"])
 
 
+def _new_events(warehouse: Warehouse, events: str) -> DataFrame:
+    landing_stream.file_new_events(warehouse, events)
+    return days_from_mark(warehouse, ORDERS_MARK)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+    """Print all rows in full as tab-separated text. They are fetched one partition at a time."""
+    output = writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.select(*(F.col(name).cast("string") for name in rows.columns)).toLocalIterator())

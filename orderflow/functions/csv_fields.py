@@ -6,7 +6,7 @@ quarantine has to name. These expressions accept well-formed text only.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType, StringType, TimestampNTZType
 
 from orderflow.functions.text import whole
 
@@ -17,13 +17,17 @@ BOOLEAN = r"(?i:true|false)"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, with null for an empty one; null if the quoting is broken."""
-    written = F.when(~line.contains('"'), F.split(line, ",")).when(
+def written_fields(line: Column) -> Column:
+    """The fields of a line with their quotes; null if the quoting is broken."""
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(whole(f"{_FIELD}(?:,{_FIELD})*+")),
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
     )
-    return F.transform(written, _unquote)
+
+
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line, with null for an empty one; null if the quoting is broken."""
+    return F.transform(written_fields(line), _unquote)
 
 
 def _unquote(field: Column) -> Column:
@@ -42,6 +46,8 @@ def typed_field(field: Column, data_type: DataType) -> Column:
             pattern = rf"{INTEGER}(?:\.\d{{1,{scale}}})?"
         case BooleanType():
             pattern = BOOLEAN
+        case TimestampNTZType():
+            pattern = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
         case _:
-            raise TypeError(f"delivered files cannot hold {data_type.simpleString()} columns")
+            raise TypeError(f"CSV files cannot hold {data_type.simpleString()} columns")
     return F.when(field.rlike(whole(pattern)), field.try_cast(data_type))

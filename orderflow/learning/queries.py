@@ -24,13 +24,13 @@ from orderflow.sources.warehouse import Warehouse
 
 def suggest_categories(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a suggested category for every product, for someone to accept or reject. The catalog is not changed."""
-    catalog = unique_products(RawTables.from_parquet(spark, folder).products)
+    catalog = unique_products(RawTables.read(spark, folder).products)
     return Warehouse(spark, target).store(CATEGORY_SUGGESTIONS, categories.suggest_categories(catalog))
 
 
 def order_reversal_risk(spark: SparkSession, folder: str, cutoff: date = REPORT_MONTH) -> DataFrame:
     """The chance that each order created from ``cutoff`` on is refunded, voided or deleted."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return reversal_risk(current_orders(raw.order_events), priced_lines(raw.order_items), cutoff)
 
 
@@ -38,12 +38,12 @@ def store_revenue_forecast(
     spark: SparkSession, folder: str, start: date = HISTORY_START, cutoff: date = CLOSING_MARK.date(), days: int = 14
 ) -> DataFrame:
     """Each store's expected and actual daily revenue from ``cutoff`` on, learned from the days since ``start``."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     counted = counted_orders(current_orders(raw.order_events), priced_lines(raw.order_items), month=None)
     return forecast_revenue(daily_revenue(counted, raw.stores, start, cutoff + timedelta(days - 1)), cutoff)
 
 
 def revenue_anomaly_review(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the monthly revenues, category shares and fault rates that do not fit their store's earlier months."""
-    fact = fact_from_raw(RawTables.from_parquet(spark, folder))
+    fact = fact_from_raw(RawTables.read(spark, folder))
     return Warehouse(spark, target).store(SUSPECT_FIGURES, suspect_figures(fact))

@@ -24,8 +24,14 @@ def unique_products(products: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(delivered: DataFrame) -> DataFrame:
-    """The last delivered row of each product: by arrival, then file name, then line."""
-    arrival = F.struct("ingested_at", "file_name", "line_no")
-    latest = delivered.groupBy("product_id").agg(F.max_by(F.struct(*PRODUCT_DETAILS), arrival).alias("listing"))
-    return latest.select("product_id", "listing.*")
+def with_delivery(products: DataFrame) -> DataFrame:
+    """Listings with the ``delivery`` that orders them: arrival, file name and line. Undelivered ones sort first."""
+    stamps = {"ingested_at": "timestamp_ntz", "file_name": "string", "line_no": "bigint"}
+    is_delivered = "file_name" in products.columns
+    delivery = ((F.col(name) if is_delivered else F.lit(None)).cast(kind).alias(name) for name, kind in stamps.items())
+    return products.select("product_id", *PRODUCT_DETAILS, F.struct(*delivery).alias("delivery"))
+
+
+def latest_listing() -> Column:
+    """An aggregate that picks, of the rows of :func:`with_delivery`, the details and delivery of the last one."""
+    return F.max_by(F.struct(*PRODUCT_DETAILS, "delivery"), "delivery")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FILTER_WORDS = 1 << 22
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -35,20 +33,6 @@ def lookup_join(
     return rows.join(lookup, [F.xxhash64(*keys) == F.xxhash64(*partners), *same_key], how).drop(*partners)
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``rows`` that equal a row of ``wanted`` in its columns, and a few others, found without shuffling ``rows``.
-
-    ``wanted`` becomes a Bloom filter of 64-bit words. It has at most :data:`_FILTER_WORDS` rows
-    however large ``wanted`` is, so it can always be broadcast, and it stays selective up to some
-    fifty million keys.
-    """
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in wanted.columns))
-    word = F.pmod(digest, F.lit(_FILTER_WORDS))
-    mask = _bit(digest, 32).bitwiseOR(_bit(digest, 38)).bitwiseOR(_bit(digest, 44))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) == mask], "left_semi")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), parts)
@@ -100,12 +84,6 @@ def first_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return numbered.select((F.col("pos").cast("bigint") + 1).alias("position"), "col.*")
 
 
-def _bit(digest: Column, offset: int) -> Column:
-    """A 64-bit word with one bit set, which the six bits of ``digest`` from ``offset`` on choose."""
-    place = F.shiftright(digest, offset).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-
 def _labelled_array(label_name: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.array(
         *(

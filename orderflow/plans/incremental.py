@@ -55,10 +55,14 @@ class OrderRun:
 def advance_orders(warehouse: Warehouse, event_log: DataFrame, until: datetime | None = None) -> OrderRun:
     """Upsert the events ingested after the stored mark, and publish the orders and the new mark together.
 
-    ``until`` limits the run to events ingested by then. Set it to a time up to which the log is
-    complete if other writers may still add rows with an earlier stamp.
+    The log is read once. ``until`` limits the run to events ingested by then. Set it to a time up to
+    which the log is complete if other writers may still add rows with an earlier stamp.
     """
-    events = events_since(event_log, read_mark(warehouse, ORDERS_MARK), until)
+    pulled = events_since(event_log, read_mark(warehouse, ORDERS_MARK), until)
+    return _apply_pull(warehouse, materialize(pulled, "pulled-events"))
+
+
+def _apply_pull(warehouse: Warehouse, events: DataFrame) -> OrderRun:
     now, before = _state_counts(), _state_counts("previous.")
     with warehouse.transaction():
         changes = upsert_orders(warehouse, events)
@@ -110,7 +114,7 @@ def catch_up(warehouse: Warehouse, event_log: DataFrame) -> DataFrame:
     totals = _stored_counts(warehouse)
     for month in sorted(backlog.agg(F.collect_set("run_month")).first()[0]):
         with warehouse.transaction():
-            run = advance_orders(warehouse, backlog.where(F.col("run_month") == date_literal(month)))
+            run = _apply_pull(warehouse, backlog.where(F.col("run_month") == date_literal(month)))
             totals = {name: total + run.growth[name] for name, total in totals.items()}
             _log_run(warehouse, month, run, totals)
     return warehouse.read(RUN_LOG) if warehouse.has(RUN_LOG) else no_rows(warehouse.spark, _RUN_LOG_SCHEMA)

@@ -16,8 +16,8 @@ from orderflow.plans.steps import LineSummary, store_bronze, store_silver, summa
 from orderflow.reports.delete_leak import faulty_revenue
 from orderflow.reports.revenue import counted_lines, counted_orders, revenue_per_store, top_categories
 from orderflow.session import run_together
-from orderflow.sources.layers import BRONZE, LINES, ORDERS, STORE_REVENUE, TOP_CATEGORIES, read_bronze
-from orderflow.sources.raw import RawTables
+from orderflow.sources.layers import BRONZE, LINES, ORDERS, STORE_REVENUE, TOP_CATEGORIES
+from orderflow.sources.raw import RawTables, read_bronze
 from orderflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,19 +35,14 @@ class MonthlyRun:
 
 
 def run_month(
-    warehouse: Warehouse,
-    source: str,
-    month: date,
-    status: str = COMPLETED,
-    replace: bool = False,
-    splittable: bool = False,
+    warehouse: Warehouse, source: str, month: date, status: str = COMPLETED, replace: bool = False
 ) -> MonthlyRun:
     """Load the CSV exports in ``source`` and publish raw tables, models and reports together."""
     spark = warehouse.spark
     if not replace:
         warehouse.require_absent([*BRONZE.values(), ORDERS, LINES, STORE_REVENUE, TOP_CATEGORIES])
     with warehouse.transaction():
-        raw_rows = store_bronze(warehouse, RawTables.from_csv(spark, source, splittable), replace)
+        raw_rows = store_bronze(warehouse, RawTables.from_csv(spark, source), replace)
         bronze = read_bronze(warehouse)
         orders, lines = store_silver(warehouse, bronze)
         revenue, winners, order_counts, line_summary = run_together(

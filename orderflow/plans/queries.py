@@ -1,12 +1,14 @@
 """Jobs that build stored tables from a folder of source tables, and return what they stored.
 
 Each works in the warehouse at ``target``, or in a new one in the shared folder. The incremental
-jobs first build their starting state if the warehouse has none.
+jobs first build their starting state if the warehouse has none, and file the source's new events by
+ingestion date. They then pull from that log, opening no day before their mark.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from orderflow.operators.orders import COMPLETED, ORDER_COLUMNS
 from orderflow.operators.relational import first_rows
 from orderflow.plans import incremental, layered, monthly, steps, upserts
 from orderflow.reports.dashboards import both_reports, fact_movement
-from orderflow.session import materialize
+from orderflow.session import materialize, run_together
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.layers import CATALOG, FACT, LINES, ORDERS
+from orderflow.sources.event_log import days_from_mark, file_by_day
+from orderflow.sources.layers import CATALOG, FACT, LINES, ORDERS, ORDERS_MARK
 from orderflow.sources.raw import RawTables, read_source
 from orderflow.sources.validation import accepted_rows, judge_lines
 from orderflow.sources.warehouse import Warehouse
@@ -34,7 +37,7 @@ def current_orders(spark: SparkSession, folder: str, target: str | None = None)
 
 def clean_order_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean, deduplicate and store the order lines, and log the duplicates and unreadable prices."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     lines = steps.store_lines(Warehouse(spark, target), raw.order_items, raw.products)
     steps.summarize_lines(raw.order_items, lines)
     return lines.select(*LINE_COLUMNS)
@@ -42,14 +45,14 @@ def clean_order_items(spark: SparkSession, folder: str, target: str | None = Non
 
 def sorted_items_preview(spark: SparkSession, folder: str, count: int = 10, target: str | None = None) -> DataFrame:
     """Store the clean lines sorted by order and line, and return the first ones."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     lines = steps.store_lines(Warehouse(spark, target), raw.order_items, raw.products, sort=True)
     return first_rows(lines.select(*LINE_COLUMNS), steps.LINE_ORDER, count)
 
 
 def strict_price_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the clean lines only if every price is readable. Returns the malformed prices, so no rows mean success."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return steps.store_lines_strictly(Warehouse(spark, target), raw.order_items, raw.products).malformed
 
 
@@ -58,7 +61,7 @@ def revenue_per_store(
 ) -> DataFrame:
     """Store both models, then the net revenue per store of the orders with ``status`` created in ``month``."""
     warehouse = Warehouse(spark, target)
-    steps.store_silver(warehouse, RawTables.from_parquet(spark, folder))
+    steps.store_silver(warehouse, RawTables.read(spark, folder))
     return monthly.store_revenue_report(warehouse, month, status)
 
 
@@ -67,13 +70,13 @@ def top_category_per_store(
 ) -> DataFrame:
     """Store both models, then each store's best category of ``month``, with all ties."""
     warehouse = Warehouse(spark, target)
-    steps.store_silver(warehouse, RawTables.from_parquet(spark, folder))
+    steps.store_silver(warehouse, RawTables.read(spark, folder))
     return monthly.store_category_report(warehouse, month, status)
 
 
 def fct_order_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the fact table, one folder per create month."""
-    return steps.store_fact_from_raw(Warehouse(spark, target), RawTables.from_parquet(spark, folder))
+    return steps.store_fact_from_raw(Warehouse(spark, target), RawTables.read(spark, folder))
 
 
 def gold_reports(spark: SparkSession, folder: str, month: date = REPORT_MONTH, target: str | None = None) -> DataFrame:
@@ -84,23 +87,22 @@ def gold_reports(spark: SparkSession, folder: str, month: date = REPORT_MONTH, t
 def layered_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build bronze, silver and gold, and list the stored tables with their rows and revenue."""
     warehouse = Warehouse(spark, target)
-    layered.build_layers(warehouse, RawTables.from_parquet(spark, folder))
+    layered.build_layers(warehouse, RawTables.read(spark, folder))
     return layered.inventory(warehouse)
 
 
 def catalog_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the delivered products into the stored catalog, and mark each row inserted, replaced or kept."""
     warehouse = Warehouse(spark, target)
-    if not warehouse.has(CATALOG):
-        warehouse.store(CATALOG, unique_products(read_source(spark, folder, "products")))
+    delivered, products = _delivered(spark, folder, "products"), read_source(spark, folder, "products")
     outcome = F.when(F.col("previous").isNull(), "inserted").otherwise("replaced").alias("outcome")
-    outcomes = upserts.upsert_catalog(warehouse, _delivered(spark, folder, "products")).select("product_id", outcome)
-    return warehouse.read(CATALOG).join(outcomes, "product_id", "left").fillna({"outcome": "kept"})
+    outcomes = upserts.upsert_catalog(warehouse, delivered, products).select("product_id", outcome)
+    return warehouse.read(CATALOG).drop("delivery").join(outcomes, "product_id", "left").fillna({"outcome": "kept"})
 
 
 def merge_clean_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the delivered lines into the stored clean lines, and return the whole table."""
-    warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
+    warehouse, raw = Warehouse(spark, target), RawTables.read(spark, folder)
     if not warehouse.has(LINES):
         steps.store_lines(warehouse, raw.order_items, raw.products)
     upserts.upsert_lines(warehouse, _delivered(spark, folder, "order_items"), unique_products(raw.products))
@@ -125,18 +127,22 @@ def apply_late_events(
 
 def incremental_catch_up(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Work through the log from the stored mark, one ingestion month per run, and return the run log."""
-    return incremental.catch_up(Warehouse(spark, target), read_source(spark, folder, "order_events"))
+    warehouse = Warehouse(spark, target)
+    file_by_day(warehouse, read_source(spark, folder, "order_events"))
+    return incremental.catch_up(warehouse, days_from_mark(warehouse, ORDERS_MARK))
 
 
 def incremental_gold_refresh(
     spark: SparkSession, folder: str, mark: datetime = CLOSING_MARK, target: str | None = None
 ) -> DataFrame:
     """Carry the events after ``mark`` into the stored fact, and compare its months and statuses before and after."""
-    warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
+    warehouse, raw = Warehouse(spark, target), RawTables.read(spark, folder)
     if not warehouse.has(FACT):
         steps.store_fact(warehouse, *steps.store_silver(warehouse, raw, until=mark), raw)
     before = warehouse.read(FACT)
-    incremental.refresh_fact(warehouse, raw.order_events, unique_products(raw.products), raw.stores)
+    file_by_day(warehouse, raw.order_events)
+    recent = days_from_mark(warehouse, ORDERS_MARK)
+    incremental.refresh_fact(warehouse, recent, unique_products(raw.products), raw.stores)
     return fact_movement(before, warehouse.read(FACT))
 
 
@@ -147,6 +153,9 @@ def _delivered(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def _advance_from(warehouse: Warehouse, folder: str, mark: datetime) -> incremental.OrderRun:
     events = read_source(warehouse.spark, folder, "order_events")
+    preparations = [partial(file_by_day, warehouse, events)]
     if not warehouse.has(ORDERS):
-        steps.store_orders(warehouse, events, until=mark)
-    return incremental.advance_orders(warehouse, events)
+        preparations.append(partial(steps.store_orders, warehouse, events, until=mark))
+    with warehouse.transaction():
+        run_together(warehouse.spark, *preparations)
+    return incremental.advance_orders(warehouse, days_from_mark(warehouse, ORDERS_MARK))

@@ -21,6 +21,7 @@ from orderflow.sources.event_log import events_since, save_mark
 from orderflow.sources.layers import (
     BRONZE,
     CATALOG,
+    DELIVERED_FILES,
     FACT,
     LANDING_STREAM,
     LINES,
@@ -69,14 +70,14 @@ def store_bronze(warehouse: Warehouse, raw: RawTables, replace: bool = False) ->
         warehouse.require_absent(BRONZE.values())
 
     def copy(name: str, source: DataFrame) -> tuple[str, int]:
-        stored, expected = warehouse.store(BRONZE[name], source).count(), source.count()
+        stored, expected = warehouse.store(BRONZE[name], source).count(), raw.row_count(name)
         if stored != expected:
             raise QualityError(f"{name} has {expected} rows, but {stored} were stored")
         log.info("%s: %d rows", BRONZE[name], stored)
         return name, stored
 
     with warehouse.transaction():
-        warehouse.drop(QUARANTINE, CATALOG)
+        warehouse.drop(QUARANTINE, DELIVERED_FILES, CATALOG)
         warehouse.set_note(LANDING_STREAM, None)
         warehouse.set_note(MODELLED_VERSION, warehouse.version + 1)
         return dict(run_together(warehouse.spark, *(partial(copy, *table) for table in raw.by_name().items())))
@@ -88,7 +89,7 @@ def store_orders(warehouse: Warehouse, events: DataFrame, until: datetime | None
     Incremental runs go on from ``until``. Without it they start at the beginning of the log.
     """
     with warehouse.transaction():
-        orders = warehouse.store(ORDERS, current_orders(events_since(events, None, until)))
+        orders = warehouse.store(ORDERS, current_orders(events_since(events, None, until)), cluster_by="order_id")
         require_sound_orders(orders)
         warehouse.set_note(ORDERS_MARK, None)
         save_mark(warehouse, ORDERS_MARK, until)
@@ -96,9 +97,11 @@ def store_orders(warehouse: Warehouse, events: DataFrame, until: datetime | None
 
 
 def store_lines(warehouse: Warehouse, items: DataFrame, products: DataFrame, sort: bool = False) -> DataFrame:
-    """Rebuild the clean lines. Sorting costs a shuffle, and lets a reader of one order skip most files."""
+    """Rebuild the clean lines, clustered by order. To ``sort`` them fully by order and line costs a shuffle."""
     lines = clean_order_items(items, products)
-    return warehouse.store(LINES, lines.orderBy(*LINE_ORDER) if sort else lines)
+    if sort:
+        return warehouse.store(LINES, lines.orderBy(*LINE_ORDER))
+    return warehouse.store(LINES, lines, cluster_by="order_id")
 
 
 def store_lines_strictly(warehouse: Warehouse, items: DataFrame, products: DataFrame) -> StrictLoad:

@@ -26,17 +26,17 @@ from orderflow.sources.warehouse import Warehouse
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows of each source table, the first check after a load."""
-    return tables.for_each_table(RawTables.from_parquet(spark, folder).by_name(), tables.row_count)
+    return tables.for_each_table(RawTables.read(spark, folder).by_name(), tables.row_count)
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every source column."""
-    return tables.for_each_table(RawTables.from_parquet(spark, folder).by_name(), column_profile)
+    return tables.for_each_table(RawTables.read(spark, folder).by_name(), column_profile)
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated keys of each source table, with their numbers of rows and of different versions."""
-    sources = RawTables.from_parquet(spark, folder).by_name()
+    sources = RawTables.read(spark, folder).by_name()
     repeats = {name: tables.repeated_keys(sources[name], keys) for name, keys in SOURCE_KEYS.items()}
     return stacked(repeats, "table_name")
 
@@ -85,19 +85,19 @@ def check_deleted_not_completed(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_products(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines whose product is not in the catalog."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return tables.orphans(raw.order_items, raw.products, "product_id")
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines whose order never appears in the change log, and so in no report."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return tables.orphans(raw.order_items, raw.order_events, "order_id")
 
 
 def orphan_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The current orders whose store is missing or unlisted, so that their revenue reaches no tenant."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     orders = current_orders(raw.order_events).select("order_id", "store_id", "current_status", "create_month")
     return lookup_join(orders, raw.stores, "store_id", "left_anti")
 
@@ -131,7 +131,7 @@ def check_discount_flagged(
     spark: SparkSession, folder: str, month: date = REPORT_MONTH, target: str | None = None
 ) -> DataFrame:
     """Per store, the reported revenue that rests on the default discount, and the lines that the fact fails to flag."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     fact = store_fact_from_raw(Warehouse(spark, target), raw)
     return models.imputed_discounts(in_scope(fact, month), raw.order_items)
 
@@ -140,13 +140,13 @@ def reconcile_counts(
     spark: SparkSession, folder: str, month: date = REPORT_MONTH, target: str | None = None
 ) -> DataFrame:
     """Five counts of the stored models beside the same counts worked out from the raw tables."""
-    warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
+    warehouse, raw = Warehouse(spark, target), RawTables.read(spark, folder)
     store_silver(warehouse, raw)
     return gate.run_reconciliation(warehouse, raw, month).results
 
 
 def quality_gate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One verdict for each automated check of the sources and the stored models."""
-    warehouse, raw = Warehouse(spark, target), RawTables.from_parquet(spark, folder)
+    warehouse, raw = Warehouse(spark, target), RawTables.read(spark, folder)
     store_fact(warehouse, *store_silver(warehouse, raw), raw)
     return gate.run_gate(warehouse, raw).results

@@ -17,7 +17,7 @@ from orderflow.sources.raw import RawTables, read_source
 
 def revenue_with_total(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """The month's net revenue per store, with a grand total row."""
-    return revenue.with_total(revenue.revenue_per_store(_counted(RawTables.from_parquet(spark, folder), month)))
+    return revenue.with_total(revenue.revenue_per_store(_counted(RawTables.read(spark, folder), month)))
 
 
 def store_category_revenue(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
@@ -42,53 +42,53 @@ def top_products_per_store(spark: SparkSession, folder: str, month: date = REPOR
 
 def daily_store_revenue(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """The month of every listed store day by day, with a running total."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     details = ("store_id", "create_ts")
     return breakdowns.month_by_day(order_amounts(_counted(raw, month, details), details), raw.stores, month)
 
 
 def review_sample(spark: SparkSession, folder: str, month: date = REPORT_MONTH, count: int = 20) -> DataFrame:
     """A repeatable sample of each store's reported orders, to recompute by hand."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return breakdowns.audit_sample(revenue.in_scope(current_orders(raw.order_events), month), raw.order_items, count)
 
 
 def revenue_ignoring_deletes(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """The faulty monthly report that trusts the stale status on delete events, for comparison."""
-    return delete_leak.faulty_revenue(_trusted(RawTables.from_parquet(spark, folder), month))
+    return delete_leak.faulty_revenue(_trusted(RawTables.read(spark, folder), month))
 
 
 def delete_leak_reconciliation(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """Per store, the revenue that deleted orders leak into the faulty report."""
-    return delete_leak.leak_per_store(_trusted(RawTables.from_parquet(spark, folder), month))
+    return delete_leak.leak_per_store(_trusted(RawTables.read(spark, folder), month))
 
 
 def top_category_changes(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """The stores whose best category differs between the faulty report and the correct one."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return delete_leak.top_category_changes(with_catalog(_trusted(raw, month), unique_products(raw.products)))
 
 
 def revenue_bridge(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """Every raw line and its revenue, by the reason that keeps it out of the monthly report."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return reconciliation.revenue_bridge(raw.order_items, current_orders(raw.order_events), month)
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How late events changed each store's monthly revenue after the month had closed."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return reconciliation.revenue_restatement(raw.order_events, priced_lines(raw.order_items))
 
 
 def cleaning_rule_impact(spark: SparkSession, folder: str, month: date = REPORT_MONTH) -> DataFrame:
     """By how much the month's total revenue would be wrong without each of the cleaning rules."""
-    return sensitivity.cleaning_rule_impact(RawTables.from_parquet(spark, folder), month)
+    return sensitivity.cleaning_rule_impact(RawTables.read(spark, folder), month)
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with its gross amount, discounts, net revenue and number of suspect lines."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return breakdowns.order_totals(current_orders(raw.order_events), clean_order_items(raw.order_items, raw.products))
 
 
@@ -99,7 +99,7 @@ def store_order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def tenant_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net revenue per store, state and tenant, and in total."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     counted = revenue.counted_orders(current_orders(raw.order_events), priced_lines(raw.order_items), month=None)
     return breakdowns.tenant_rollup(counted, raw.stores)
 
@@ -111,7 +111,7 @@ def approx_store_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the value of each store's completed orders."""
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return estimates.order_value_quantiles(current_orders(raw.order_events), priced_lines(raw.order_items))
 
 
@@ -131,7 +131,7 @@ def _counted(raw: RawTables, month: date, details: Sequence[str] = ("store_id",)
 
 
 def _counted_with_catalog(spark: SparkSession, folder: str, month: date) -> DataFrame:
-    raw = RawTables.from_parquet(spark, folder)
+    raw = RawTables.read(spark, folder)
     return with_catalog(_counted(raw, month), unique_products(raw.products))
 
 

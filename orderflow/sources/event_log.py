@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timestamps import date_literal, timestamp_literal
+from orderflow.session import no_rows
 from orderflow.sources.schemas import ORDER_EVENTS
 from orderflow.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ LOG_BY_ORDER = "log/events_by_order"
 PULL_MARK = "pull_mark"
 
 _BUCKET_COUNT = "order_buckets"
+_FILED_MARK = "filed_mark"
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,17 +59,37 @@ def pull_new_events(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Copy the events after the stored mark and return them. The mark moves only once they are written."""
     with warehouse.transaction():
         pulled = warehouse.append(PULLED_EVENTS, events_since(log, read_mark(warehouse, PULL_MARK)))
-        save_mark(warehouse, PULL_MARK, pulled.agg(F.max("ingested_at")).first()[0])
+        save_mark(warehouse, PULL_MARK, _last_arrival(pulled))
     return pulled
 
 
 def store_by_ingest_date(warehouse: Warehouse, log: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Store the log in one folder per ingestion date, or rewrite only the given ``days`` of the stored log."""
-    dated = _clustered(log, "ingest_date", F.col("ingested_at").cast("date"))
-    if days is None:
-        return warehouse.store(LOG_BY_DAY, dated, "ingest_date")
-    warehouse.replace_partitions(LOG_BY_DAY, dated.where(F.col("ingest_date").isin([*map(date_literal, days)])), days)
-    return warehouse.read(LOG_BY_DAY)
+    with warehouse.transaction():
+        if days is None:
+            warehouse.set_note(_FILED_MARK, None)
+            stored = warehouse.store(LOG_BY_DAY, _by_day(log), "ingest_date")
+        else:
+            log = log.where(F.col("ingested_at").cast("date").isin([*map(date_literal, days)]))
+            warehouse.replace_partitions(LOG_BY_DAY, _by_day(log), days)
+            stored = warehouse.read(LOG_BY_DAY)
+        save_mark(warehouse, _FILED_MARK, _last_arrival(log))
+    return stored
+
+
+def file_by_day(warehouse: Warehouse, log: DataFrame) -> None:
+    """Add to the log stored by day the events that were ingested after all it holds."""
+    new = events_since(log, read_mark(warehouse, _FILED_MARK)).select(ORDER_EVENTS.names)
+    with warehouse.transaction():
+        warehouse.append(LOG_BY_DAY, _by_day(new), "ingest_date")
+        save_mark(warehouse, _FILED_MARK, _last_arrival(new))
+
+
+def days_from_mark(warehouse: Warehouse, mark_name: str) -> DataFrame:
+    """The log stored by day, without the days before that of a mark, whose folders stay unopened."""
+    if not warehouse.has(LOG_BY_DAY):
+        return no_rows(warehouse.spark, ORDER_EVENTS)
+    return warehouse.read_from(LOG_BY_DAY, (read_mark(warehouse, mark_name) or datetime.min).date())
 
 
 def append_by_order(warehouse: Warehouse, events: DataFrame, buckets: int) -> DataFrame:
@@ -88,6 +110,14 @@ def order_history(warehouse: Warehouse, order_ids: DataFrame) -> DataFrame:
     return warehouse.read_matching(LOG_BY_ORDER, wanted).where(F.col("bucket").isin(buckets))
 
 
+def _last_arrival(events: DataFrame) -> datetime | None:
+    return events.agg(F.max("ingested_at")).first()[0]
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    return _clustered(events, "ingest_date", F.col("ingested_at").cast("date"))
+
+
 def _clustered(events: DataFrame, name: str, folder: Column) -> DataFrame:
     """Add a partition column. Rebalancing gives a small folder one file, and spreads a large one over many tasks."""
     return events.withColumn(name, folder).hint("rebalance", name)

@@ -29,6 +29,11 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern)) or [])
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the files without content that match a glob pattern."""
+        entries = self._files.globStatus(self._path(pattern)) or []
+        return [entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile()]
+
     def size(self, path: str) -> int:
         """The bytes stored under ``path``."""
         return self._files.getContentSummary(self._path(path)).getLength()

@@ -4,14 +4,11 @@ Bronze is an untouched copy of the sources. Silver holds the cleaned models. Gol
 dashboards read.
 """
 
-from pyspark.sql import functions as F
-
-from orderflow.sources.raw import RawTables
 from orderflow.sources.schemas import SOURCES
-from orderflow.sources.warehouse import Warehouse
 
 BRONZE = {name: f"bronze/{name}" for name in SOURCES}
 QUARANTINE = "bronze/quarantine"
+DELIVERED_FILES = "bronze/delivered_files"
 
 ORDERS = "silver/stg_current_orders"
 LINES = "silver/stg_order_items"
@@ -31,14 +28,3 @@ ORDERS_MARK = "orders_mark"
 LANDING_STREAM = "landing_stream"
 MODELLED_VERSION = "modelled_version"
 UNFINISHED_BUILD = "unfinished_build"
-
-
-def read_bronze(warehouse: Warehouse) -> RawTables:
-    """The bronze tables with the columns of the sources, without the stamps of delivered rows.
-
-    Delivered products are left out: they replace listings instead of adding to them, which a refresh sees to.
-    """
-    tables = {name: warehouse.read(BRONZE[name]) for name in SOURCES}
-    if "file_name" in tables["products"].columns:
-        tables["products"] = tables["products"].where(F.col("file_name").isNull())
-    return RawTables(**{name: table.select(SOURCES[name].names) for name, table in tables.items()})

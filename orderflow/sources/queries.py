@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.defaults import CLOSING_MARK
+from orderflow.session import materialize
 from orderflow.sources import event_log
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.layers import BRONZE, QUARANTINE
-from orderflow.sources.loading import load_deliveries
+from orderflow.sources.layers import BRONZE
+from orderflow.sources.loading import load_deliveries, quarantine
 from orderflow.sources.raw import read_source
 from orderflow.sources.schemas import SOURCES
 from orderflow.sources.validation import infer_types, judge_lines, rejected_lines
@@ -22,9 +23,10 @@ from orderflow.sources.warehouse import Warehouse
 
 
 def csv_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Hold every delivered line against its feed's schema, and store the bad ones with their reason."""
-    judged = judge_lines(Deliveries.from_parquet(spark, folder))
-    return Warehouse(spark, target).store(QUARANTINE, rejected_lines(judged))
+    """Hold every delivered line against its feed's schema, and add the bad ones to the quarantine, once each."""
+    rejected = materialize(rejected_lines(judge_lines(Deliveries.from_parquet(spark, folder))), "rejected-lines")
+    quarantine(Warehouse(spark, target), rejected)
+    return rejected
 
 
 def csv_load_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -48,7 +50,8 @@ def events_since_mark(
     """Pull the events ingested after the stored mark, which starts at ``mark``, and move the mark past them."""
     warehouse = Warehouse(spark, target)
     event_log.save_mark(warehouse, event_log.PULL_MARK, mark)
-    return event_log.pull_new_events(warehouse, read_source(spark, folder, "order_events"))
+    event_log.file_by_day(warehouse, read_source(spark, folder, "order_events"))
+    return event_log.pull_new_events(warehouse, event_log.days_from_mark(warehouse, event_log.PULL_MARK))
 
 
 def partition_log_by_ingest_date(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -1,63 +1,62 @@
-"""The four source tables, read from Parquet or from CSV exports."""
+"""The four source tables, read from Parquet, from CSV exports or from the bronze layer of a warehouse."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderflow.functions.timestamps import timestamp_literal
+from orderflow.session import materialize, run_together
+from orderflow.sources.exports import Export
+from orderflow.sources.folders import Folder
+from orderflow.sources.layers import BRONZE
 from orderflow.sources.schemas import SENT_EVENT, SOURCES
-
-# RFC 4180 with a header: quotes are doubled, and padding belongs to the value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    # Left unset, this is NUL, which then vanishes from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from orderflow.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The uncleaned inputs from which everything else is built."""
+    """The uncleaned inputs from which everything else is built.
+
+    ``record_counts`` has the sizes of the tables whose files were counted apart from parsing them.
+    """
 
     order_events: DataFrame
     order_items: DataFrame
     products: DataFrame
     stores: DataFrame
     paths: tuple[str, ...] = ()
+    record_counts: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> RawTables:
-        """Read ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    def read(cls, spark: SparkSession, folder: str) -> RawTables:
+        """Read each table as :func:`read_source` does."""
+        files = Folder(spark, folder)
+        paths = (f"{name}.{suffix}" for name in SOURCES for suffix in ("parquet", "csv"))
         tables = {name: read_source(spark, folder, name) for name in SOURCES}
-        return cls(**tables, paths=tuple(f"{folder}/{name}.parquet" for name in SOURCES))
+        return cls(**tables, paths=tuple(files.url(path) for path in paths if files.exists(path)))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, splittable: bool = False) -> RawTables:
-        """Read ``<folder>/<table>.csv``, each a file or a folder of files.
-
-        A change log that was exported without ``ingested_at`` is stamped with the present time in UTC.
-        """
-        paths = {name: f"{folder}/{name}.csv" for name in SOURCES}
-        stamped = "ingested_at" in _header_line(spark, paths["order_events"])
-        schemas = SOURCES if stamped else SOURCES | {"order_events": SENT_EVENT}
-        tables = {name: read_csv(spark, paths[name], schemas[name], splittable) for name in SOURCES}
-        if not stamped:
-            now = timestamp_literal(datetime.now(UTC).replace(tzinfo=None))
-            tables["order_events"] = tables["order_events"].withColumn("ingested_at", now)
-        return cls(**tables, paths=tuple(paths.values()))
+    def from_csv(cls, spark: SparkSession, folder: str) -> RawTables:
+        """Read ``<folder>/<table>.csv`` for a job that stores the rows. Each use of a table parses it anew."""
+        paths = tuple(f"{folder}/{name}.csv" for name in SOURCES)
+        exports = dict(zip(SOURCES, run_together(spark, *(partial(Export.open, spark, path) for path in paths))))
+        tables = {name: _exported_rows(export, name) for name, export in exports.items()}
+        return cls(**tables, paths=paths, record_counts={name: export.n_records for name, export in exports.items()})
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables under their names."""
         return {name: getattr(self, name) for name in SOURCES}
 
+    def row_count(self, name: str) -> int:
+        """How many rows a table has at its source."""
+        return self.record_counts[name] if name in self.record_counts else getattr(self, name).count()
+
     def fingerprint(self) -> int | None:
         """A number that changes when a source file does; ``None`` if the tables do not come from files."""
         if not self.paths:
@@ -67,30 +66,39 @@ class RawTables:
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one source table from ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(f"{folder}/{name}.parquet")
+    """Read one source table with its declared schema.
+
+    ``folder`` holds it as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files, or is a warehouse.
+    """
+    files = Folder(spark, folder)
+    if files.exists(f"{name}.parquet"):
+        return spark.read.schema(SOURCES[name]).parquet(f"{folder}/{name}.parquet")
+    if files.exists(f"{name}.csv"):
+        return materialize(_exported_rows(Export.open(spark, f"{folder}/{name}.csv"), name), "parsed-export")
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.has(BRONZE[name]):
+        raise FileNotFoundError(f"{folder} holds no table {name}")
+    return _bronze_rows(warehouse, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, splittable: bool = False) -> DataFrame:
-    """Read CSV files with a header. Empty text is null, and all other text stays as it is.
+def read_bronze(warehouse: Warehouse) -> RawTables:
+    """The bronze tables with the columns of the sources, without the stamps of delivered rows.
 
-    A header or a record that does not fit ``schema`` fails the job; without a schema the types
-    are inferred. Spark cannot split a file whose values may hold line breaks, so export a large
-    table as many files, or pass ``splittable`` if it has no such values.
+    Delivered products are left out: they replace listings instead of adding to them, which a refresh sees to.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not splittable, mode="FAILFAST", enforceSchema=False)
-    if not splittable and _header_line(spark, path).endswith("\r"):
-        # A parser that has to detect this line ending also turns it into LF inside values.
-        reader = reader.option("lineSep", "\r\n")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return RawTables(**{name: _bronze_rows(warehouse, name) for name in SOURCES})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export ``rows`` to a new folder of CSV files that :func:`read_csv` reads back unchanged."""
-    rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+def _bronze_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = warehouse.read(BRONZE[name])
+    if name == "products" and "file_name" in rows.columns:
+        rows = rows.where(F.col("file_name").isNull())
+    return rows.select(SOURCES[name].names)
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
-    """The first line of an export, all of whose files share one header and line ending."""
-    first = spark.read.text(path, lineSep="\n").first()
-    return first.value if first else ""
+def _exported_rows(export: Export, name: str) -> DataFrame:
+    """A change log that was exported without ``ingested_at`` is stamped with the present time in UTC."""
+    if name == "order_events" and export.header == SENT_EVENT.names:
+        now = timestamp_literal(datetime.now(UTC).replace(tzinfo=None))
+        return export.rows(SENT_EVENT).withColumn("ingested_at", now)
+    return export.rows(SOURCES[name])

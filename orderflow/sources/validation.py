@@ -22,7 +22,7 @@ def judge_lines(deliveries: Deliveries, feeds: Sequence[str] = tuple(FEEDS)) ->
     The reason is the first that applies: ``header`` (the file has other columns), ``shape`` (broken
     quoting or a wrong field count), ``missing`` (an empty required field), ``type`` (a bad number or flag).
     """
-    lines = _with_fields(deliveries.lines.where(F.col("feed").isin(*feeds)))
+    lines = with_fields(deliveries.lines.where(F.col("feed").isin(*feeds)))
     reason = F.when(~F.col("header_matches"), "header").when(~_fits_header(), "shape")
     for feed in feeds:
         reason = reason.when(F.col("feed") == feed, _value_fault(FEEDS[feed]))
@@ -36,9 +36,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame, feed: str) -> DataFrame:
     """The good lines of one feed as typed rows, stamped with their arrival, file and line."""
-    values = (typed_field(field, column.dataType).alias(column.name) for field, column in _fields_of(FEEDS[feed]))
     accepted = judged.where((F.col("feed") == feed) & F.col("reason").isNull())
-    return accepted.select(*values, F.col("received_at").alias("ingested_at"), "file_name", "line_no")
+    arrival = F.col("received_at").alias("ingested_at")
+    return accepted.select(*typed_columns(FEEDS[feed]), arrival, "file_name", "line_no")
 
 
 def infer_types(deliveries: Deliveries) -> DataFrame:
@@ -55,7 +55,7 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
     }
     narrowest = F.coalesce(*(F.when(F.bool_and(fit), name) for name, fit in fits.items()), F.lit("text"))
     types = (
-        _with_fields(deliveries.lines)
+        with_fields(deliveries.lines)
         .where(_fits_header())
         .select("file_name", "feed", F.posexplode("fields").alias("offset", "value"))
         .where(value.isNotNull())
@@ -72,25 +72,34 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``raw_line``, which are null if its quoting is broken."""
     # Filters do not pass a generator. With a plain column, each use in a filter would split the line again.
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
 
 
+def typed_columns(schema: StructType) -> list[Column]:
+    """The ``fields`` as the columns of a schema."""
+    return [typed_field(field, column.dataType).alias(column.name) for field, column in _fields_of(schema)]
+
+
+def is_mistyped(schema: StructType) -> Column:
+    """Whether one of the ``fields`` holds a value that does not fit its column."""
+    return any_true(
+        field.isNotNull() & typed_field(field, column.dataType).isNull()
+        for field, column in _fields_of(schema)
+        if column.dataType != StringType()
+    )
+
+
+def _value_fault(schema: StructType) -> Column:
+    missing = any_true(field.isNull() for field, column in _fields_of(schema) if not column.nullable)
+    return F.when(missing, "missing").when(is_mistyped(schema), "type")
+
+
 def _fits_header() -> Column:
     return (F.array_size("fields") == F.col("header_width")).eqNullSafe(True)
 
 
 def _fields_of(schema: StructType) -> list[tuple[Column, StructField]]:
     return [(F.get("fields", at), column) for at, column in enumerate(schema)]
-
-
-def _value_fault(schema: StructType) -> Column:
-    fields = _fields_of(schema)
-    missing = any_true(field.isNull() for field, column in fields if not column.nullable)
-    mistyped = any_true(
-        field.isNotNull() & typed_field(field, column.dataType).isNull()
-        for field, column in fields
-        if column.dataType != StringType()
-    )
-    return F.when(missing, "missing").when(mistyped, "type")

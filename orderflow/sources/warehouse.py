@@ -14,25 +14,29 @@ All jobs store through this class, so it is the one place to change for a transa
 from __future__ import annotations
 
 import itertools
-import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.relational import likely_matches, lookup_join
+from orderflow.operators.pruning import certain_misses, key_ranges, likely_matches
+from orderflow.operators.relational import lookup_join, union_all
 from orderflow.session import no_rows, scratch_folder
+from orderflow.sources import manifest
 from orderflow.sources.folders import Folder
+from orderflow.sources.manifest import Table, Write
 
-MAX_PATCHES = 8
-LARGE_TABLE_BYTES = 64 << 20
+# A table with more writes has its newest ones merged, so a manifest stays small under an endless stream.
+MAX_WRITES = 9
 
-_WRITE = "_write"
+# Hidden columns: a row's write, the write it had before a merge, and whether it only removes its key.
+_WRITE, _FIRST_WRITE, _REMOVED = "_write", "_first_write", "_removed"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,17 +56,6 @@ class ConcurrentWriteError(WarehouseError):
     """Another writer has published since this warehouse was opened."""
 
 
-@dataclass(frozen=True)
-class _Table:
-    """A manifest entry. A patch lists the folders of one upsert, whose rows override older ones by ``key``."""
-
-    schema: dict
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    patches: list[list[str]] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-
 class Warehouse:
     """The tables under one root, as of the moment it was opened plus its own writes.
 
@@ -74,15 +67,9 @@ class Warehouse:
         """Open the warehouse at ``root``, or a new one in the cluster's shared folder."""
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
-        self.version = 0
-        self._tables: dict[str, _Table] = {}
-        self._notes: dict[str, Any] = {}
+        self.version, self._tables, self._notes = manifest.read_latest(self.root)
         self._in_transaction = False
         self._write_numbers = itertools.count()
-        if manifests := self.root.names("_manifests/*.json"):
-            manifest = json.loads(self.root.read_text(f"_manifests/{manifests[-1]}"))
-            self.version, self._notes = manifest["version"], manifest["notes"]
-            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -129,62 +116,60 @@ class Warehouse:
                 self._notes[name] = value
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
+        """The rows of a table. Of those under patches, only the few that may have been replaced are shuffled."""
         table = self._table(name)
-        rows = self._latest_rows(name, [table.folders])
+        base = self._rows(name, [write for write in table.writes if not write.is_patch])
         if not table.patches:
-            return rows
-        patched_keys = self._scan(name, table.patches).select(*table.key)
-        untouched = lookup_join(rows, patched_keys, table.key, "left_anti", nulls_match=True)
-        return untouched.unionByName(self._latest_rows(name, table.patches))
+            return base
+        keys = self._scan(name, table.patches).select(*table.key)
+        spared = lookup_join(likely_matches(base, keys), keys, table.key, "left_anti", nulls_match=True)
+        return union_all([certain_misses(base, keys), spared, self._rows(name, table.patches)])
 
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that equal one of the distinct rows of ``wanted``, whose columns are key columns.
 
-        A large table is thinned out where it is read, so only about as many rows are shuffled as are wanted.
+        A clustered table is read only around the wanted keys, and only about the wanted rows are shuffled.
         """
         table = self._table(name)
-        rows = self._scan(name, [table.folders, *table.patches])
-        if self._size(name, table.folders) >= LARGE_TABLE_BYTES:
-            rows = likely_matches(rows, wanted)
-        rows = lookup_join(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
-        return _last_written(rows, table.key) if table.patches else rows.drop(_WRITE)
+        rows = self._scan(name, table.writes)
+        if table.cluster_by in wanted.columns:
+            rows = rows.where(key_ranges(wanted, table.cluster_by))
+        rows = lookup_join(likely_matches(rows, wanted), wanted, wanted.columns, "left_semi", nulls_match=True)
+        return _visible(_last_written(rows, table.key) if table.patches else rows)
+
+    def read_from(self, name: str, first_day: date) -> DataFrame:
+        """The rows of an append-only table that is partitioned by date, from a day on. No other day is even listed."""
+        table = self._table(name)
+        first = f"{table.partition_by}={first_day}"
+        return self._rows(name, _narrowed(table.writes, lambda folder: _partition_of(folder) >= first))
 
     def changed_since(self, name: str, version: int) -> bool:
-        """Whether an append-only table was written to after a version of the warehouse."""
-        return bool(self._folders_since(name, version))
+        """Whether rows were added to an append-only table after a version of the warehouse."""
+        return bool(self._writes_since(name, version))
 
     def read_appended(self, name: str, after_version: int) -> DataFrame:
         """The rows that were added to an append-only table after a version of the warehouse."""
-        return self._latest_rows(name, [self._folders_since(name, after_version)])
+        rows = self._scan(name, self._writes_since(name, after_version))
+        return _visible(rows.where(F.col(_FIRST_WRITE) > f"{after_version + 1:010d}"))
 
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, with one folder per value of ``partition_by``, and return the stored rows."""
+    def store(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, cluster_by: str | None = None
+    ) -> DataFrame:
+        """Create or replace a table, and return the stored rows.
+
+        It gets one folder per value of ``partition_by``, and its files are sorted by the text column ``cluster_by``.
+        """
+        table = Table(rows.schema.jsonValue(), partition_by, cluster_by)
         with self.transaction():
-            self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, self._write(name, rows, partition_by))
+            self._tables[name] = replace(table, writes=[self._write(name, table, rows)])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if needed, and return them as stored. New columns are null in older rows."""
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), partition_by)
+        table = self._tables.get(name) or Table(rows.schema.jsonValue(), partition_by)
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(column for column in rows.schema if column.name not in known.names)])
-        with self.transaction():
-            written = self._write(name, rows, table.partition_by)
-            self._tables[name] = replace(table, schema=schema.jsonValue(), folders=table.folders + written)
-        return self._latest_rows(name, [written])
-
-    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[object]) -> None:
-        """Swap the partitions with the given dates or numbers for ``rows``; one that gets no rows disappears."""
-        with self.transaction():
-            self.compact(name)
-            table = self._table(name)
-            replaced = {f"{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
-            written = self._write(name, rows, table.partition_by)
-            if strays := {_partition_of(folder) for folder in written} - replaced:
-                raise ValueError(f"rows for {name} lie outside the replaced partitions: {sorted(strays)}")
-            kept = [folder for folder in table.folders if _partition_of(folder) not in replaced]
-            self._tables[name] = replace(table, folders=kept + written)
+        return self._add(name, replace(table, schema=schema.jsonValue()), rows, schema)
 
     def upsert(
         self,
@@ -192,6 +177,7 @@ class Warehouse:
         rows: DataFrame,
         key: Sequence[str],
         partition_by: str | None = None,
+        cluster_by: str | None = None,
         extras: Sequence[str] = (),
     ) -> DataFrame:
         """Insert or replace ``rows``, which are unique by ``key``, and return them as they were written.
@@ -199,21 +185,35 @@ class Warehouse:
         Only these rows are written, as a patch. The ``extras`` columns describe the change for the
         caller: they are in the returned rows, but are no part of the table.
         """
-        table = self._tables.get(name) or _Table(rows.drop(*extras).schema.jsonValue(), partition_by)
+        table = self._tables.get(name) or Table(rows.drop(*extras).schema.jsonValue(), partition_by, cluster_by)
+        return self._add(name, table, rows, rows.schema, key)
+
+    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[object]) -> None:
+        """Swap the partitions with the given dates or numbers for ``rows``; one that gets no rows disappears.
+
+        The files of all other partitions stay as they are.
+        """
+        table = self._table(name)
+        replaced = {f"{table.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
+        base = [write for write in table.writes if not write.is_patch]
+        kept = _narrowed(base, lambda folder: _partition_of(folder) not in replaced) + table.patches
         with self.transaction():
-            written = self._write(name, rows, table.partition_by)
-            if table.folders:
-                self._tables[name] = replace(table, key=list(key), patches=[*table.patches, written])
-                self._limit_patches(name)
-            else:
-                self._tables[name] = replace(table, folders=written)
-        return self._scan(name, [written], rows.schema).drop(_WRITE)
+            if _narrowed(table.patches, lambda folder: _partition_of(folder) in replaced):
+                # A patched row may hide an older one in another partition, so it is removed by key and not dropped.
+                value = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+                is_replaced = F.concat(F.lit(f"{table.partition_by}="), value).isin(*replaced)
+                removed = self._rows(name, table.patches).where(is_replaced).withColumn(_REMOVED, F.lit(True))
+                kept.append(self._write(name, table, removed, is_patch=True))
+            written = self._write(name, table, rows, is_patch=bool(table.patches))
+            if strays := {_partition_of(folder) for folder in written.folders} - replaced:
+                raise ValueError(f"rows for {name} lie outside the replaced partitions: {sorted(strays)}")
+            self._tables[name] = replace(table, writes=[*kept, written])
 
     def compact(self, name: str) -> None:
-        """Fold a table's patches into it, so that reading it is a plain scan again."""
-        table = self._table(name)
-        if table.patches:
-            self.store(name, self.read(name), table.partition_by)
+        """Merge a table's writes and patches, so that it is a plain scan and each file has its own range of keys."""
+        if len(self._table(name).writes) > 1:
+            with self.transaction():
+                self._merge(name, first=0)
 
     def drop(self, *names: str) -> None:
         """Stop listing the tables, if they exist. Their files stay."""
@@ -225,72 +225,82 @@ class Warehouse:
         """Superseded and abandoned folders, for a retention job to remove once no reader needs them."""
         unused = []
         for name, table in self._tables.items():
-            used = set(itertools.chain(table.folders, *table.patches))
+            used = {folder for write in table.writes for folder in write.folders}
             for write in self.root.names(f"{name}/{_WRITE}=*"):
                 if write < _write_prefix(self.version + 1):
                     folders = self._folders(name, write, table.partition_by) or [write]
                     unused += [self.root.url(f"{name}/{folder}") for folder in folders if folder not in used]
         return unused
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> Table:
         if not self.has(name):
             raise MissingTableError(f"{self.root.location} has no table {name}")
         return self._tables[name]
 
-    def _folders_since(self, name: str, version: int) -> list[str]:
-        return [folder for folder in self._table(name).folders if folder > _write_prefix(version + 1)]
+    def _writes_since(self, name: str, version: int) -> list[Write]:
+        return _narrowed(self._table(name).writes, lambda folder: folder > _write_prefix(version + 1))
 
-    def _limit_patches(self, name: str) -> None:
-        """Merge the newest patches when there are too many.
-
-        An older write joins in only once the newer ones have grown to half its size. So a stream
-        of small upserts seldom rewrites anything large.
-        """
+    def _add(self, name: str, table: Table, rows: DataFrame, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows``, as a patch if there is a ``key``, and read them back. No rows leave a table as it is."""
+        with self.transaction():
+            written = self._write(name, table, rows, is_patch=bool(key and table.writes))
+            stored = _visible(self._scan(name, [written], schema))
+            if not stored.isEmpty():
+                table = replace(table, key=list(key or table.key), writes=[*table.writes, written])
+            self._tables[name] = table
+            if written in table.writes and len(table.writes) > MAX_WRITES:
+                # A write joins in only once the newer ones have half its size, so a large one is seldom rewritten.
+                sizes = [write.size for write in table.writes]
+                outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+                self._merge(name, min(next(outgrown, MAX_WRITES), MAX_WRITES - 1))
+        return stored
+
+    def _merge(self, name: str, first: int) -> None:
+        """Rewrite a table's writes from the ``first`` on as one."""
         table = self._table(name)
-        if len(table.patches) <= MAX_PATCHES:
-            return
-        sizes = [self._size(name, patch) for patch in table.patches]
-        if self._size(name, table.folders) <= 2 * sum(sizes):
-            self.compact(name)
-            return
-        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)
-        merged = self._write(name, self._latest_rows(name, table.patches[first:]), table.partition_by)
-        self._tables[name] = replace(table, patches=[*table.patches[:first], merged])
-
-    def _latest_rows(self, name: str, writes: list[list[str]]) -> DataFrame:
+        rows = self._scan(name, table.writes[first:])
+        is_patched = any(write.is_patch for write in table.writes[first:])
+        if is_patched:
+            rows = _last_written(rows, table.key)
+        if first == 0:
+            rows = rows.where(F.col(_REMOVED).isNull())
+        if table.cluster_by:
+            rows = rows.repartitionByRange(table.cluster_by)
+        merged = self._write(name, table, rows, is_patch=is_patched and first > 0)
+        self._tables[name] = replace(table, writes=[*table.writes[:first], merged])
+
+    def _rows(self, name: str, writes: list[Write]) -> DataFrame:
         rows = self._scan(name, writes)
-        return _last_written(rows, self._table(name).key) if len(writes) > 1 else rows.drop(_WRITE)
-
-    def _scan(self, name: str, writes: list[list[str]], schema: StructType | None = None) -> DataFrame:
-        schema = StructType(list(schema or StructType.fromJson(self._table(name).schema))).add(_WRITE, "string")
-        folders = [self.root.url(f"{name}/{folder}") for folder in itertools.chain(*writes)]
+        overlapping = len(writes) > 1 and any(write.is_patch for write in writes)
+        return _visible(_last_written(rows, self._table(name).key) if overlapping else rows)
+
+    def _scan(self, name: str, writes: list[Write], schema: StructType | None = None) -> DataFrame:
+        schema = StructType(list(schema or StructType.fromJson(self._table(name).schema)))
+        columns = [*schema.names, _REMOVED, F.coalesce(_FIRST_WRITE, _WRITE).alias(_FIRST_WRITE)]
+        schema = schema.add(_REMOVED, "boolean").add(_FIRST_WRITE, "string").add(_WRITE, "string")
+        folders = [self.root.url(f"{name}/{folder}") for write in writes for folder in write.folders]
         if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root.url(name))
-        return reader.parquet(*folders).select(*schema.names)
+            return no_rows(self.spark, schema).select(*columns)
+        return self.spark.read.schema(schema).option("basePath", self.root.url(name)).parquet(*folders).select(*columns)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, name: str, table: Table, rows: DataFrame, is_patch: bool = False) -> Write:
         write = f"{_write_prefix(self.version + 1)}-{next(self._write_numbers):06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self.root.url(f"{name}/{write}"), partitionBy=partition_by)
-        return self._folders(name, write, partition_by)
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, table.cluster_by]))
+        rows.write.parquet(self.root.url(f"{name}/{write}"), partitionBy=table.partition_by)
+        return Write(self._folders(name, write, table.partition_by), self.root.size(f"{name}/{write}"), is_patch)
 
     def _folders(self, name: str, write: str, partition_by: str | None) -> list[str]:
         if not partition_by:
             return [write]
         return [f"{write}/{partition}" for partition in self.root.names(f"{name}/{write}/{partition_by}=*")]
 
-    def _size(self, name: str, folders: list[str]) -> int:
-        return sum(self.root.size(f"{name}/{folder}") for folder in folders)
-
     def _publish(self) -> None:
-        version = self.version + 1
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = json.dumps({"version": version, "tables": tables, "notes": self._notes})
         try:
-            self.root.create_text(f"_manifests/{version:010d}.json", manifest)
+            manifest.publish(self.root, self.version + 1, self._tables, self._notes)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has changed {self.root.location}; open it again") from error
-        self.version = version
+        self.version += 1
 
 
 def _write_prefix(version: int) -> str:
@@ -301,7 +311,16 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _narrowed(writes: Iterable[Write], wanted: Callable[[str], bool]) -> list[Write]:
+    narrowed = (replace(write, folders=list(filter(wanted, write.folders))) for write in writes)
+    return [write for write in narrowed if write.folders]
+
+
 def _last_written(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest row of each key. A key has at most one row per write, so the windows are tiny."""
-    is_last = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*key))
-    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", _WRITE)
+    is_last = F.col(_FIRST_WRITE) == F.max(_FIRST_WRITE).over(Window.partitionBy(*key))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED, _FIRST_WRITE)

@@ -26,7 +26,7 @@ UNIQUE_EVENTS = "silver/stg_order_events"
 def maintain_orders(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
     """Keep one current row per order. Deleted orders keep their state, so an older update cannot revive one."""
     orders = current_orders(pace.parquet(warehouse.spark, events_folder, ORDER_EVENTS))
-    upsert = partial(warehouse.upsert, ORDERS, key=["order_id"])
+    upsert = partial(warehouse.upsert, ORDERS, key=["order_id"], cluster_by="order_id")
     return start(warehouse, "orders_stream", orders, upsert, pace, owns=[ORDERS])
 
 
@@ -37,7 +37,7 @@ def maintain_lines(
     catalog = unique_products(products)
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.upsert(LINES, clean_lines(batch, catalog), LINE_KEY)
+        warehouse.upsert(LINES, clean_lines(batch, catalog), LINE_KEY, cluster_by="order_id")
 
     lines = merge_duplicates(parse_lines(pace.parquet(warehouse.spark, items_folder, ORDER_ITEMS)))
     return start(warehouse, "lines_stream", lines, upsert, pace, owns=[LINES])

@@ -54,7 +54,7 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_folder) -> RawTables:
-    return RawTables.from_parquet(spark, awkward_folder)
+    return RawTables.read(spark, awkward_folder)
 
 
 @pytest.fixture

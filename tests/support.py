@@ -178,6 +178,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def measured(rows: DataFrame, operator: str, metric: str = "numOutputRows") -> int:
+    """Compute ``rows``, and return a metric's highest value among the operators with ``operator`` in their name."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes, highest = [execution.executedPlan()], 0
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+        if operator in node.nodeName() and node.metrics().contains(metric):
+            highest = max(highest, node.metrics().apply(metric).value())
+    return highest
+
+
 def stop(*_arguments, **_options):
     raise Stop
 

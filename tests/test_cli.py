@@ -27,6 +27,19 @@ def test_build_check_report_and_refresh(run, reopen, tmp_path, capsys):
     assert by_key(reopen().read(FACT).where("order_item_id = 'L1'"), "order_id", "current_status") == {"O1": "refunded"}
 
 
+def test_from_four_csv_files_to_deleted_orders_flagged_lines_and_audits(run, tmp_path, capsys):
+    def listed_ids() -> list[str]:
+        return [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()[1:]]
+
+    exports = write_exports(tmp_path)
+    assert (run("run-month", "--source", exports, "--month", "2024-05"), listed_ids()) == (0, ["S1"])
+    assert (run("deleted-orders"), listed_ids()) == (0, ["O2"])
+    assert (run("flagged-lines"), listed_ids()) == (0, ["L3"])
+    for source in (exports, str(tmp_path / "warehouse")):
+        for name, expected in (("deleted_orders", "O2"), ("flagged_items", "L3"), ("duplicate_groups", "L2")):
+            assert (main(["query", "--name", name, "--source", source]), listed_ids()) == (0, [expected])
+
+
 def test_refusals_end_with_status_one(run, tmp_path):
     assert run("backfill", "--month", "2024-05") == 1
     assert run("stream-landing", "--landing", str(tmp_path / "mistyped")) == 1
@@ -35,17 +48,18 @@ def test_refusals_end_with_status_one(run, tmp_path):
 
 
 def test_a_filed_order_can_be_looked_up(run, tmp_path, capsys):
-    events = arrive(tmp_path / "log", "order_events", [Event("wanted"), Event("other")])
+    long_history = [Event("wanted", number, "u", "x" * 99) for number in range(150)]
+    events = arrive(tmp_path / "log", "order_events", [*long_history, Event("other")])
     assert run("file-by-order", "--events", events, "--buckets", "2") == 0
     assert run("history", "--orders", "wanted") == 0
     shown = capsys.readouterr().out
-    assert "wanted" in shown and "other" not in shown
+    assert shown.count("x" * 99) == 150 and "other" not in shown
 
 
 def test_deliveries_can_be_inspected_before_loading(spark, tmp_path, capsys):
     landing = land(tmp_path, [("drifted.csv", "products", datetime(2024, 7, 1), "sku,price\nP1,1.5")])
     assert main(["inspect-deliveries", "--landing", landing]) == 0
-    assert "products|2|price|decimal|1|drifted.csv" in capsys.readouterr().out.replace(" ", "")
+    assert "products\t2\tprice\tdecimal\t1\tdrifted.csv" in capsys.readouterr().out
 
 
 def test_a_stream_stops_when_drained(run, reopen, tmp_path):

@@ -4,17 +4,17 @@ from datetime import datetime
 from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from orderflow.plans.steps import store_bronze
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.layers import read_bronze
-from orderflow.sources.raw import RawTables, read_csv, write_csv
+from orderflow.sources.exports import Export, ExportError, read_csv, write_csv
+from orderflow.sources.raw import RawTables, read_bronze
 from orderflow.sources.schemas import ORDER_ITEMS, STORES
 from orderflow.sources.validation import accepted_rows, infer_types, judge_lines, rejected_lines
 from orderflow.sources.warehouse import TableExistsError
-from tests.support import ITEM_HEADER, bag, by_key, frame, land, settings, write_exports
+from tests.support import EXPORTS, ITEM_HEADER, bag, by_key, frame, land, settings, write_exports
 
 
 def delivered(spark, **bodies: str) -> Deliveries:
@@ -46,25 +46,64 @@ def test_line_breaks_survive_in_a_windows_export(spark, tmp_path):
     assert bag(read_csv(spark, f"{path}/stores.csv", STORES)) == bag([("S1", "a\r\nb\nc", "XA", None)])
 
 
-def test_a_splittable_export_is_shared_by_several_tasks(spark, tmp_path):
-    folder = write_exports(tmp_path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
-        whole, split = (RawTables.from_csv(spark, folder, splittable).order_items for splittable in (False, True))
-        assert bag(split) == bag(whole)
-        assert len(bag(split.select(F.spark_partition_id()))) > 1
+def test_several_tasks_share_one_file_with_line_breaks_in_its_values(spark, tmp_path):
+    names = ['plain', 'two\nlines', '\n\n', 'S9,"looks like",a,record\n' * 40, 'a""\r\n"b', "x" * 900]
+    rows = [(f"S{number}", names[number % 6], names[number % 4], None) for number in range(60)]
+    write_csv(frame(spark, "stores", rows).coalesce(1), str(tmp_path / "stores.csv"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        export = Export.open(spark, str(tmp_path / "stores.csv"))
+    assert (bag(export.rows(STORES)), export.n_records) == (bag(rows), 60)
+    assert len(bag(export.rows(STORES).select(F.spark_partition_id()))) > 2
+
+
+@pytest.mark.parametrize("unix_rows", [1, 9])
+def test_each_file_of_an_export_has_its_own_line_ending(spark, tmp_path, unix_rows):
+    for name, ending, count in (("unix", "\n", unix_rows), ("windows", "\r\n", 10 - unix_rows)):
+        lines = [",".join(STORES.names), *['S1,"a\r\nb",XA,T1'] * count, "", ""]
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(lines).encode())
+    assert bag(read_csv(spark, str(tmp_path), STORES)) == bag([("S1", "a\r\nb", "XA", "T1")] * 10)
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        (b"L1,O1,P1,two,5,", "type"),
+        (b'L1,O1,P1,1,5,"1,5"', "type"),
+        (b"L1,O1,P1,1,5,1.239", "type"),
+        (b",O1,P1,1,5,", "missing"),
+        (b"L1,,P1,1,5,", "missing"),
+        (b"L1,O1", "shape"),
+        (b'L1,O1,P1,1,"5"x,', "shape"),
+        (b'L1,O1,5" nail,1,5,\nL2,O1,6" nail,1,5,', "shape"),
+        (b"L1,O1,P\xff,1,5,", "encoding"),
+    ],
+)
+def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, record, fault):
+    (tmp_path / "items.csv").write_bytes(f"{ITEM_HEADER}\n".encode() + record)
+    with pytest.raises(SparkRuntimeException, match=f"items.csv: bad record: {fault}"):
+        read_csv(spark, str(tmp_path / "items.csv"), ORDER_ITEMS).count()
 
 
 @pytest.mark.parametrize(
-    "text",
-    [f"{ITEM_HEADER}\nL1,O1,P1,two,5,", f"{ITEM_HEADER}\nL1,O1", "a,b,c,d,e,f\nL1,O1,P1,1,5,"],
-    ids=["word for a number", "short line", "other header"],
+    "events",
+    [
+        EXPORTS["order_events"].replace("c,pending", 'c,"pending', 1),
+        EXPORTS["order_events"].replace(",1,", ",,", 1),
+        EXPORTS["order_events"].replace("order_status", "status"),
+    ],
+    ids=["unclosed quote", "no sequence number", "other header"],
 )
-def test_an_export_that_does_not_fit_publishes_nothing(spark, warehouse, reopen, tmp_path, text):
-    with pytest.raises(Py4JJavaError):
-        store_bronze(warehouse, RawTables.from_csv(spark, write_exports(tmp_path, order_items=text)))
+def test_an_export_that_does_not_fit_publishes_nothing(spark, warehouse, reopen, tmp_path, events):
+    with pytest.raises((ExportError, SparkRuntimeException), match="order_events.csv"):
+        store_bronze(warehouse, RawTables.from_csv(spark, write_exports(tmp_path, order_events=events)))
     assert reopen().table_names() == []
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    with pytest.raises(ExportError, match="different headers"):
+        read_csv(spark, write_exports(tmp_path), STORES)
+
+
 def test_prices_stay_text_only_under_the_declared_schema(spark, tmp_path):
     path = write_exports(tmp_path, order_items=f"{ITEM_HEADER}\nL1,O1,P1,1,5.50,") + "/order_items.csv"
     assert bag(read_csv(spark, path, ORDER_ITEMS), "unit_price") == bag([("5.50",)])

@@ -3,18 +3,21 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.crosscheck import compose, crosscheck_sql
 from orderflow.operators.catalog import unique_products
 from orderflow.operators.lines import clean_order_items
 from orderflow.operators.orders import current_orders, trusting_deletes
-from orderflow.plans import delivery, gold, incremental, layered, monthly, steps, upserts
-from orderflow.sources.event_log import read_mark
+from orderflow.plans import delivery, gold, incremental, layered, monthly, queries, steps, upserts
+from orderflow.sources.event_log import days_from_mark, file_by_day, read_mark
 from orderflow.sources.layers import BRONZE, FACT, LINES, ORDERS, ORDERS_MARK, QUARANTINE
+from orderflow.sources.queries import csv_load_items, csv_quarantine
 from orderflow.sources.raw import RawTables
 from orderflow.sources.warehouse import TableExistsError, WarehouseError
 from tests.support import (
     APRIL,
+    ITEM_HEADER,
     JUNE,
     MAY,
     Event,
@@ -74,7 +77,7 @@ def test_a_stopped_build_resumes_and_a_second_one_replaces(awkward, awkward_fold
 def test_a_stopped_build_starts_over_if_its_sources_have_changed(spark, reopen, tmp_path, monkeypatch):
     monkeypatch.setattr(layered, "store_silver", stop)
     for events in ([Event("O1")], [Event("O1"), Event("O2")]):
-        raw = RawTables.from_parquet(spark, write_tables(tmp_path / "source", {"order_events": events}))
+        raw = RawTables.read(spark, write_tables(tmp_path / "source", {"order_events": events}))
         with pytest.raises(Stop):
             layered.build_layers(reopen(), raw)
     assert reopen().read(BRONZE["order_events"]).count() == 2
@@ -113,6 +116,41 @@ def test_a_stopped_run_is_redone_and_logged_once(awkward, awkward_folder, reopen
         assert_matches_sql(run_log, awkward_folder, crosscheck_sql("incremental_catch_up"))
 
 
+def test_a_pull_opens_no_earlier_day_reads_the_log_once_and_idles_without_a_trace(spark, warehouse, tmp_path):
+    events = [Event("O1", day, ingested_at=datetime(2024, 6, day, 12)) for day in (1, 2, 3)]
+    steps.store_orders(warehouse, frame(spark, "order_events", events), until=datetime(2024, 6, 2))
+    for known in (events[:2], events):
+        file_by_day(warehouse, frame(spark, "order_events", known))
+    recent = days_from_mark(warehouse, ORDERS_MARK)
+    assert {file.split("/")[-2] for file in recent.inputFiles()} == {"ingest_date=2024-06-02", "ingest_date=2024-06-03"}
+
+    reads = spark.sparkContext.accumulator(0)
+    count_read = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    run = incremental.advance_orders(warehouse, recent.where(count_read()))
+    assert bag(incremental.late_event_effects(run), "late_events", "seq_after") == bag([(2, 3)])
+    assert reads.value == 2
+
+    version = warehouse.version
+    file_by_day(warehouse, frame(spark, "order_events", events))
+    assert incremental.advance_orders(warehouse, days_from_mark(warehouse, ORDERS_MARK)).events_read == 0
+    assert warehouse.version == version
+
+
+def test_an_older_product_file_does_not_undo_a_newer_one(spark, warehouse, tmp_path):
+    for day, category in ((9, "Newer"), (1, "Older")):
+        body = f"product_id,product_name,category,base_price,is_active\nP1,Chai,{category},,true\nP{day}0,,{category},,"
+        tables = {"products": [Product()], "landing_files": [(f"{day}.csv", "products", datetime(2024, 7, day), body)]}
+        catalog = queries.catalog_upsert(spark, write_tables(tmp_path / category, tables), warehouse.root.location)
+    assert by_key(catalog, "product_id", "category") == {"P1": "Newer", "P90": "Newer", "P10": "Older"}
+
+
+def test_the_quarantine_keeps_each_line_of_every_delivery_once(spark, warehouse, reopen, tmp_path):
+    for name, job in (("a", csv_load_items), ("b", csv_quarantine), ("a", csv_quarantine), ("b", csv_load_items)):
+        file = (f"{name}.csv", "order_items", datetime(2024, 7, 1), f"{ITEM_HEADER}\nL1,O1")
+        job(spark, write_tables(tmp_path / name, {"landing_files": [file]}), warehouse.root.location)
+    assert bag(reopen().read(QUARANTINE), "file_name", "line_no") == bag([("a.csv", 2), ("b.csv", 2)])
+
+
 def test_a_refresh_moves_lines_between_months_and_leaves_the_others(spark, warehouse):
     late_create = Event("moved", event_ts="2024-04-30 10:00:00", ingested_at=datetime(2024, 7, 1))
     events = [Event("moved"), Event("calm", event_ts="2024-06-02 10:00:00"), late_create]
@@ -126,11 +164,15 @@ def test_a_refresh_moves_lines_between_months_and_leaves_the_others(spark, wareh
         assert files_of(after, JUNE) == files_of(before, JUNE) and not files_of(after, MAY)
 
 
-def test_a_backfill_repairs_its_month_only(spark, warehouse):
+@pytest.mark.parametrize("patched", [False, True])
+def test_a_backfill_repairs_its_month_only(spark, warehouse, patched):
     events = [Event("may"), Event("may", 2, "d"), Event("june", event_ts="6/2/2024 10:00"), Event("june", 2, "d")]
     raw = raw_tables(spark, events, [Item("L1", "may"), Item("L2", "june")])
     orders, lines = steps.store_silver(warehouse, raw)
-    before = steps.store_fact(warehouse, trusting_deletes(orders), lines, raw)
+    stored = steps.store_fact(warehouse, trusting_deletes(orders), lines, raw)
+    if patched:
+        warehouse.upsert(FACT, stored, ["order_item_id"])
+    before = warehouse.read(FACT)
     for _ in range(2):
         gold.backfill_month(warehouse, MAY, raw.products, raw.stores)
     assert by_key(warehouse.read(FACT), "order_id", "current_status") == {"may": "deleted", "june": "completed"}
@@ -160,7 +202,7 @@ def test_deliveries_in_instalments_equal_a_rebuild(
 
 def test_deliveries_wait_in_bronze_until_a_stopped_build_is_finished(spark, reopen, tmp_path, monkeypatch):
     tables = {"order_events": [Event()], "order_items": [Item()], "products": [Product("P1", "Teas")]}
-    raw = RawTables.from_parquet(spark, write_tables(tmp_path / "source", tables))
+    raw = RawTables.read(spark, write_tables(tmp_path / "source", tables))
     layered.build_layers(reopen(), raw)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(layered, "store_silver", stop)

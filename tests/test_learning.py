@@ -43,7 +43,7 @@ def test_risks_rank_later_orders_and_ignore_their_outcomes(spark, sample_folder)
     assert area_under_curve >= 0.65
     assert scored.risk.mean() == pytest.approx(scored.is_reversed.mean(), abs=0.04)
 
-    raw = RawTables.from_parquet(spark, sample_folder)
+    raw = RawTables.read(spark, sample_folder)
     is_scored = (F.col("create_month") >= MAY) & (F.col("current_status") == "completed")
     status = F.when(is_scored, "voided").otherwise(F.col("current_status"))
     all_voided = current_orders(raw.order_events).withColumn("current_status", status)
@@ -101,16 +101,33 @@ def test_seeded_faults_are_raised_and_steady_stores_are_not(spark, tmp_path):
     for broken_clock in ("2000-01-01 00:00:00", "2023-12-31 23:00:00"):
         events.append(Event(broken_clock, event_ts=broken_clock, store_id="S4"))
         items.append(Item(broken_clock, broken_clock))
+    # Two stores trade on nine days a month. One opens in February and one in May, when neither has a readable price.
+    for store, months in (("kiosk", (2, 3, 4, 5)), ("new", (5,))):
+        for created in (datetime(2024, month, 1 + hour // 9, hour % 9) for month in months for hour in range(81)):
+            order_id = f"{store} {created}"
+            events.append(Event(order_id, event_ts=str(created), store_id=store))
+            price = "n/a" if created.month == 5 else "10"
+            items.append(Item(order_id, order_id, draw.choice(["P1", "P2"]), unit_price=price))
     products = [Product("P1", "Teas"), Product("P2", "Balms")]
     folder = write_tables(tmp_path, {"order_events": events, "order_items": items, "products": products})
 
-    raised = queries.revenue_anomaly_review(spark, folder)
+    listed = queries.revenue_anomaly_review(spark, folder)
+    unscored = listed.where("basis = 'none' AND create_month = '2024-01-01'")
+    assert bag(unscored, "figure", "score") == {("revenue", None): 12}
+
+    raised = listed.where("basis != 'none'")
+    unpriced = raised.where("figure = 'unpriced_lines'")
+    assert by_key(unpriced, "store_id", "basis") == {"S2": "history", "kiosk": "history", "new": "peers"}
     assert bag(raised.select("create_month", "store_id", "figure", "category", F.col("score") > 0)) == bag(
         [
             (MAY, "S1", "category_revenue", "Teas", True),
             (MAY, "S1", "category_revenue", "Balms", False),
             (MAY, "S2", "unpriced_lines", None, True),
             (MAY, "S3", "revenue", None, True),
+            (date(2024, 2, 1), "kiosk", "revenue", None, True),
+            (MAY, "kiosk", "unpriced_lines", None, True),
+            (MAY, "kiosk", "revenue", None, False),
+            (MAY, "new", "unpriced_lines", None, True),
         ]
     )
     assert raised.where("store_id = 'S2'").first().peak_date.day in (17, 18, 19)

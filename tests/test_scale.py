@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from orderflow.commands import named_queries
 from orderflow.crosscheck import crosscheck_sql
-from orderflow.operators import skew
+from orderflow.operators import pruning, skew
 from orderflow.operators.fact import fact_from_raw
 from orderflow.operators.history import status_history
 from orderflow.operators.lines import clean_order_items, priced_lines
 from orderflow.operators.orders import current_orders
-from orderflow.operators.relational import likely_matches
+from orderflow.operators.pruning import key_ranges, likely_matches
+from orderflow.plans.steps import store_orders
 from orderflow.plans.upserts import upsert_orders
 from orderflow.reports.breakdowns import draw_orders
-from orderflow.session import CHECKPOINT_SETTING, materialize
+from orderflow.session import CHECKPOINT_SETTING, default_settings, materialize
 from orderflow.sources import event_log
-from orderflow.sources import warehouse as warehouse_module
 from orderflow.sources.layers import ORDERS
 from orderflow.sources.raw import RawTables
 from tests.support import (
@@ -33,6 +33,7 @@ from tests.support import (
     bag,
     frame,
     in_parts,
+    measured,
     settings,
     write_tables,
 )
@@ -77,7 +78,7 @@ def skewed(spark, tmp_path_factory) -> RawTables:
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", row_group_size=ROWS // 24)
-    return RawTables.from_parquet(spark, str(folder))
+    return RawTables.read(spark, str(folder))
 
 
 @pytest.mark.parametrize(
@@ -116,7 +117,7 @@ def test_results_do_not_depend_on_which_orders_count_as_hot(spark, awkward, awkw
 
 def test_the_fact_takes_one_shuffle_of_each_large_table(spark, sample_folder, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        plan = plan_of(fact_from_raw(RawTables.from_parquet(spark, sample_folder)), capsys)
+        plan = plan_of(fact_from_raw(RawTables.read(spark, sample_folder)), capsys)
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["order_id", "order_id", "product_id"]
 
 
@@ -151,11 +152,31 @@ def test_the_key_filter_keeps_every_match_and_little_else(spark):
     assert kept.count() < 301_000
 
 
-def test_upserts_into_a_large_table_equal_a_rebuild(spark, awkward, awkward_rows, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "LARGE_TABLE_BYTES", 0)
-    for events in in_parts(awkward_rows["order_events"]):
-        upsert_orders(warehouse, frame(spark, "order_events", events))
-    assert bag(warehouse.read(ORDERS)) == bag(current_orders(awkward.order_events))
+@pytest.mark.parametrize("neighbourhoods", [10_000, 7])
+def test_key_ranges_cover_every_wanted_key(spark, monkeypatch, neighbourhoods):
+    monkeypatch.setattr(pruning, "_MAX_NEIGHBOURHOODS", neighbourhoods)
+    keys = [None, "", "a", "é", "\N{GRINNING FACE}1234", *(f"O{number**3}" for number in range(200))]
+    wanted = spark.createDataFrame([(key,) for key in keys], "key string")
+    assert bag(wanted.where(key_ranges(wanted, "key"))) == bag(wanted)
+
+
+def test_upserts_without_broadcast_joins_equal_a_rebuild(spark, awkward, awkward_rows, warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for events in in_parts(awkward_rows["order_events"]):
+            upsert_orders(warehouse, frame(spark, "order_events", events))
+        assert bag(warehouse.read(ORDERS)) == bag(current_orders(awkward.order_events))
+
+
+def test_a_small_batch_reads_little_of_the_state_and_a_patch_does_not_shuffle_it(spark, skewed, warehouse):
+    with default_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        n_orders = store_orders(warehouse, skewed.order_events).count()
+    batch = frame(spark, "order_events", [Event(f"O{number}", ROWS) for number in (5, *range(199_900, 200_100))])
+    assert measured(warehouse.read_matching(ORDERS, batch.select("order_id")), "Scan parquet") < n_orders / 10
+
+    upsert_orders(warehouse, batch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < measured(warehouse.read(ORDERS), "Exchange", "shuffleRecordsWritten") < n_orders / 100
+    assert warehouse.read(ORDERS).count() == n_orders + 100
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

@@ -145,7 +145,9 @@ def test_each_landed_file_is_loaded_once(spark, reopen, tmp_path):
     files = [(name, "order_items", datetime(2024, 7, 1), text) for name, text in bodies.items()]
     landing.ingest_landing(reopen(), land(tmp_path, files[:1])).awaitTermination()
     lose_last_commit(tmp_path)
+    (tmp_path / "landing" / "order_items" / "_b.csv").write_text(files[0][-1])
     landing.ingest_landing(reopen(), land(tmp_path, files[1:])).awaitTermination()
-    report = load_report(reopen(), frame(spark, "landing_files", files))
+    report = load_report(reopen())
     expected = {"first.csv": (2, 1), "again.csv": (2, 1), "empty.csv": (0, 0), "bare.csv": (0, 0)}
+    expected["_b.csv"] = (None, None)
     assert by_key(report, "file_name", "loaded_rows", "rejected_rows") == expected

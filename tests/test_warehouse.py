@@ -3,10 +3,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.sources import event_log
+from orderflow.sources import event_log, manifest
+from orderflow.sources.folders import Folder
 from orderflow.sources.queries import partition_log_by_order
-from orderflow.sources.warehouse import MAX_PATCHES, ConcurrentWriteError
-from tests.support import Event, Stop, bag, by_key, duck, frame
+from orderflow.sources.warehouse import MAX_WRITES, ConcurrentWriteError
+from tests.support import Event, Stop, bag, by_key, duck, frame, stop
+
+MAX_PATCHES = MAX_WRITES - 1
 
 
 def numbers(spark, *values: int, label: str = "old"):
@@ -76,6 +79,29 @@ def test_replacing_partitions_drops_emptied_ones_and_refuses_strays(spark, wareh
     assert by_key(warehouse.read("table"), "key", "label") == {2: "new", 3: "old", None: "new"}
 
 
+def test_replacing_a_partition_under_patches_revives_nothing_and_spares_the_others(spark, warehouse):
+    warehouse.store("table", numbers(spark, 1, 2, label="a").union(numbers(spark, 3, 4, label="b")), "label")
+    warehouse.upsert("table", numbers(spark, 1, 5, label="b").union(numbers(spark, 4, label="c")), ["key"])
+    others = {file for file in warehouse.read("table").inputFiles() if "label=b" not in file}
+    warehouse.replace_partitions("table", numbers(spark, 5, 6, label="b"), ["b"])
+    assert others == {file for file in warehouse.read("table").inputFiles() if "label=b" not in file}
+    for _ in range(2):
+        assert by_key(warehouse.read("table"), "key", "label") == {2: "a", 4: "c", 5: "b", 6: "b"}
+        assert bag(warehouse.read_matching("table", numbers(spark, 1, 5).select("key"))) == bag([(5, "b")])
+        warehouse.compact("table")
+
+
+def test_many_appends_keep_the_manifest_small_and_their_versions_exact(spark, warehouse, reopen, monkeypatch):
+    for version in range(1, 25):
+        warehouse.append("table", numbers(spark, version))
+        assert reopen().version == version
+        assert len(manifest.read_latest(warehouse.root)[1]["table"].writes) <= MAX_WRITES
+    monkeypatch.setattr(Folder, "names", stop)
+    for version in (0, 4, 10, 23, 24):
+        assert bag(reopen().read_appended("table", version), "key") == bag((key,) for key in range(version + 1, 25))
+        assert reopen().changed_since("table", version) == (version < 24)
+
+
 def test_a_pull_takes_what_came_strictly_after_the_mark_and_moves_it(spark, warehouse, reopen):
     mark, later = datetime(2024, 6, 1), datetime(2024, 6, 1, microsecond=1)
     events = [Event("at", ingested_at=mark), Event("after", event_ts=None, ingested_at=later)]
