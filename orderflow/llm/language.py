@@ -48,7 +48,7 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count repeatedly.
     An empty table gives profiles that know no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), _text().alias("text"))
     partial_counts = labelled.mapInArrow(_count_trigrams, "lang string, gram bigint, count bigint")
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     parts = counts.withColumn("part", F.pmod(F.hash("gram"), F.lit(_PARTS_PER_PROFILE))).groupBy("lang", "part")
@@ -81,7 +81,7 @@ def predict_language(profiles: LanguageProfiles) -> Column:
             scores[rows] = cosines.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names[choices], pa.string()), scores], ["lang_pred", "score"])
 
-    return closest_language(whole_text())
+    return closest_language(_text())
 
 
 def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = CHANCE_SCORE) -> DataFrame:
@@ -120,6 +120,10 @@ def trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[centres], np.diff(np.searchsorted(centres, bounds_of(len(text) + 1 for text in texts)))
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
 def _document_profiles(texts: Sequence[str]) -> np.ndarray:
     grams, sizes = trigrams(texts)
     encoded = pc.dictionary_encode(grams)
