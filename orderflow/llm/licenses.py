@@ -45,10 +45,11 @@ def scan_licenses(
     """
     scanned = store(_with_passages(files), "license-passages")
     vectors = _template_vectors(files.sparkSession, list(standard_templates() if templates is None else templates))
-    own = store(_own_licenses(scanned, *vectors, min_cosine), "own-licenses")
-    stated = lookup_join(scanned.drop("passages"), own, "content", "left")
+    own = _own_licenses(scanned, *vectors, min_cosine)
+    stated = salted_join(scanned.drop("passages"), own, ["content"], ["doc_id", "path"], "left").drop("n_rows")
     unknown = F.struct(F.lit(UNKNOWN).alias("license"), F.lit(0.0).alias("cosine"))
     stated = stated.withColumn("own", F.coalesce("own", F.when(F.col("is_license_file"), unknown)))
+    stated = store(stated.drop("content"), "stated-licenses")
 
     judged = salted_join(stated, _inherited(stated), ["repo", "directory"], ["doc_id", "path"], "left")
     has_own = F.col("own").isNotNull()
@@ -121,7 +122,8 @@ def _template_vectors(spark: SparkSession, templates: list[tuple[str, str]]) ->
 
 def _own_licenses(scanned: DataFrame, vectors: DataFrame, unseen_idf: float, min_cosine: float) -> DataFrame:
     """The best match ``own`` for each ``content``. A passage is scored once, however many files have it."""
-    listed = scanned.select("content", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
+    contents = scanned.where(F.size("passages") > 0).groupBy("content", "passages").count()
+    listed = contents.withColumn("text", F.explode("passages")).withColumn("passage", F.md5("text")).drop("passages")
     passages = listed.groupBy("passage", "text").agg(n_rows())
     terms = _term_frequencies(passages.select(F.struct("passage", "n_rows").alias("key"), "text"), "key")
     terms = terms.join(F.broadcast(vectors), "term", "left")
@@ -136,10 +138,10 @@ def _own_licenses(scanned: DataFrame, vectors: DataFrame, unseen_idf: float, min
     best = matches.where(F.col("cosine") >= min_cosine).groupBy("passage", "n_rows").agg(closest)
 
     # Between passages the unnormalized product decides, so that a full grant outweighs the mention of another licence.
-    found = salted_join(listed.drop("text"), best, ["passage"], ["content"]).select("content", "match.*")
+    found = salted_join(listed.drop("text"), best, ["passage"], ["content"]).select("content", "count", "match.*")
     own = F.struct("license", "cosine").alias("own")
     strongest = F.min(F.struct(F.col("license") == RESERVED, -F.col("product"), own))["own"]
-    return found.groupBy("content").agg(strongest.alias("own"))
+    return found.groupBy("content", F.col("count").alias("n_rows")).agg(strongest.alias("own"))
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
