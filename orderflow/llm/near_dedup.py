@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import GOLDEN, hash_lists, mix, rows_of, small_batches
+from orderflow.llm.clusters import contracted, linked_groups, relabelled
 from orderflow.llm.frames import DOCUMENT_KEY, id_of, keyed_bytes, keyed_rows, n_rows, salted_join, store
 from orderflow.llm.shingles import exact_shingles, shingle_sets
-from orderflow.operators.components import connected_components
 from orderflow.operators.relational import lookup_join
 
 BAND_ROWS = 5
@@ -107,21 +107,18 @@ def _leaders(docs: DataFrame, width: int, min_percent: int) -> tuple[DataFrame,
     members = store(_bucket_members(sketches), "bucket-members")
     member_texts = store(texts.dropDuplicates(["doc"]).join(members, "doc", "left_semi"), "member-texts")
     verified = partial(_verified, texts=member_texts, width=width, min_percent=min_percent)
-    groups = _components(verified(_star_pairs(members)))
+    groups = linked_groups(verified(_star_pairs(members)))
 
     unsettled = _unsettled_members(members, groups).join(member_texts, "doc")
     further_links = store(verified(_prefix_pairs(unsettled, width, min_percent)), "further-links")
     if not further_links.isEmpty():
-        groups = _components(further_links.union(groups))
+        merged = linked_groups(contracted(further_links, groups))
+        groups = store(relabelled(groups, merged).union(merged.join(groups, "doc", "left_anti")), "components")
 
     leaders = groups.groupBy("component").agg(F.min("doc").alias("leader"), n_rows())
     return sketches, store(salted_join(groups, leaders, ["component"], ["doc"]).select("doc", "leader"), "leaders")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return store(connected_components(links).toDF("doc", "component"), "components")
-
-
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """Each ``doc`` that shares buckets, with those ``buckets`` and their total size as its ``centrality``."""
     placed = sketches.select("doc", F.explode("buckets").alias("bucket"))
@@ -211,8 +208,8 @@ def _verify(batches: Iterable[pa.RecordBatch], width: int, min_percent: int) ->
         return _similar(len(ours & theirs), len(ours) + len(theirs), min_percent)
 
     for batch in small_batches(batches):
-        verdicts = [text == other or linked(text, other) for text, other in rows_of([batch.select(["text", "other_text"])])]
-        yield batch.select(["doc", "other"]).filter(verdicts)
+        texts = rows_of([batch.select(["text", "other_text"])])
+        yield batch.select(["doc", "other"]).filter([text == other or linked(text, other) for text, other in texts])
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], width: int, n_bands: int) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
-from orderflow.llm import frames, near_dedup, queries
+from orderflow.llm import clusters, frames, near_dedup, queries
 from orderflow.llm.arrays import mix
 from orderflow.llm.near_dedup import drop_near_duplicates, fast_sketches, near_duplicates
 from orderflow.llm.shingles import exact_shingles, shingle_sets
 from tests.llm.corpus import documents, edited, plain_near_duplicates, prose, sample_rows
-from tests.support import bag
+from tests.support import bag, stop
 
 
 def test_hashed_sets_have_the_sizes_and_overlaps_of_the_exact_ones():
@@ -69,5 +69,11 @@ def test_large_groups_and_shared_passages_cost_a_few_comparisons_per_document(sp
     assert compared[0] < near_dedup.band_count(80) * len(texts) and compared[1] == 0
 
 
+def test_a_star_of_any_size_is_merged_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "relabelled", stop)
+    groups = clusters.linked_groups(spark.range(1, 5000).selectExpr("id", "0L"))
+    assert bag(groups, "component") == {(0,): 5000}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
