@@ -14,9 +14,9 @@ from orderflow.llm.frames import store
 from orderflow.llm.language import drop_unidentified, learn_profiles
 from orderflow.llm.mixing import mix_sources
 from orderflow.llm.near_dedup import drop_near_duplicates
-from orderflow.llm.packing import Vocabulary
 from orderflow.llm.queries import read_table
 from orderflow.llm.shards import read_shards, write_shards
+from orderflow.llm.vocabulary import Vocabulary
 from orderflow.session import scratch_folder
 
 

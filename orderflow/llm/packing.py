@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-import base64
 import math
-import os
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import rows_of, small_batches
+from orderflow.llm.arrays import rows_of, text_slices
 from orderflow.llm.frames import constant, store, whole_text
-
-DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from orderflow.llm.vocabulary import BatchTokenizer, Vocabulary
 
 STREAM_BYTES = 4 << 20
 
@@ -34,37 +23,6 @@ MAX_STREAMS = 1 << 18
 MAX_SPREAD_DOCUMENTS = 10_000
 COPIES_PER_STREAM = 1024
 
-# Up to 16,384 characters, ending if possible after a word, where the split pattern ends a token anyway.
-_STRETCH = re.compile(r".{1,16384}+\Z|.{0,16383}\S(?=[ \n])|.{16384}", re.DOTALL)
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A byte-level BPE vocabulary. The first free id ends a document and pads the last sequence of a stream."""
-
-    ranks: dict[bytes, int]
-
-    @classmethod
-    def load(cls, path: str | None = None) -> Vocabulary:
-        """Read a file of base64 tokens and their ranks, by default from the folder that ``TOKENIZER_DIR`` names."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        entries = map(bytes.split, file.read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
-
-    @cached_property
-    def end_id(self) -> int:
-        """The id that follows every document."""
-        return max(self.ranks.values()) + 1
-
-    @property
-    def dtype(self) -> np.dtype:
-        """The narrowest little-endian type that holds every id."""
-        return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
-
-    def encoding(self) -> tiktoken.Encoding:
-        """A tokenizer for which no string is special, so no text can forge the end of a document."""
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-
 
 def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int) -> tuple[DataFrame, int]:
     """Cut the tokens of all documents into sequences of ``length``, and count the sequences.
@@ -74,7 +32,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int) -> tupl
     ``sequence`` (numbered from 0 without gaps), ``n_tokens`` (without padding), ``doc_ids`` (of
     the documents or parts of them inside, in order) and the packed ``tokens``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
     size = F.sum(F.octet_length("text") + 1).alias("size")
     repeats = store(texts.groupBy("digest").agg(F.count("*").alias("n"), size), "row-repeats")
@@ -93,7 +51,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int) -> tupl
         .sortWithinPartitions("stream", F.xxhash64("copy", "digest"), "doc_id")
         .select("stream", "doc_id", "tokens")
     )
-    pack = partial(_pack, length=length, padding=np.array(vocabulary.end_id, vocabulary.dtype).tobytes())
+    pack = partial(_pack, length=length, padding=vocabulary.packed_end)
     columns = "stream int, place bigint, n_tokens int, doc_ids array<bigint>, tokens binary"
     packed = store(in_order.mapInArrow(pack, columns), "sequences")
 
@@ -117,14 +75,11 @@ def _copy_blocks(texts: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encode = partial(vocabulary.encoding().encode_to_numpy, disallowed_special=())
-    end = np.array([vocabulary.end_id], np.uint32)
-    for batch in small_batches(batches):
-        tokens = [
-            np.concatenate([*map(encode, _STRETCH.findall(text)), end]).astype(vocabulary.dtype).tobytes()
-            for text in batch["text"].to_pylist()
-        ]
-        yield batch.drop_columns("text").append_column("tokens", pa.array(tokens, pa.binary()))
+    tokenize = BatchTokenizer(vocabulary)
+    for batch in batches:
+        texts = batch["text"].cast(pa.binary())
+        for rows in text_slices(texts, max_bytes=12 << 20, max_rows=len(texts)):
+            yield batch[rows].drop_columns("text").append_column("tokens", tokenize(texts[rows].to_pylist()))
 
 
 def _pack(batches: Iterable[pa.RecordBatch], length: int, padding: bytes) -> Iterator[pa.RecordBatch]:

@@ -10,10 +10,10 @@ from orderflow.llm.exact_dedup import exact_duplicates
 from orderflow.llm.language import learn_profiles, predict_language
 from orderflow.llm.mixing import replicate
 from orderflow.llm.near_dedup import near_duplicates
-from orderflow.llm.packing import Vocabulary
 from orderflow.llm.repeats import remove_repeats
 from orderflow.llm.shards import read_shards, write_shards
 from orderflow.llm.urls import ALLOW, BLOCK, Rule, content_label, judge_urls
+from orderflow.llm.vocabulary import Vocabulary
 from orderflow.session import scratch_folder
 
 CRAWL_RULES = (

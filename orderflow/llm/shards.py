@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import mix
 from orderflow.llm.frames import STEP_SETTINGS
-from orderflow.llm.packing import Vocabulary, pack_sequences
+from orderflow.llm.packing import pack_sequences
+from orderflow.llm.vocabulary import Vocabulary
 from orderflow.session import default_settings, run_only
 from orderflow.sources.folders import Folder
 

@@ -1,11 +1,12 @@
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from orderflow.llm import packing
-from orderflow.llm.packing import Vocabulary
 from orderflow.llm.shards import read_shards, training_slots, write_shards
+from orderflow.llm.vocabulary import BatchTokenizer, Vocabulary
 from tests.llm.corpus import documents, prose
 
 ROWS = [(number, prose(number, number)) for number in range(60)]
@@ -35,6 +36,16 @@ def shard_bytes(folder) -> bytes:
     return b"".join(file.read_bytes() for file in sorted(folder.glob("*.bin")))
 
 
+def test_batches_get_the_ids_of_encoding_each_text_whole(vocabulary):
+    chance, encoding, tokenize = random.Random(0), vocabulary.encoding(), BatchTokenizer(vocabulary)
+    parts = [*"    \n\t\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{EM SPACE}aé1.'s漢🙂\0", "the", "'ll", "long" * 300]
+    mixed = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    for texts in (mixed, [""], [" "], [" ", "a"]):
+        packed = tokenize([text.encode() for text in texts]).to_pylist()
+        expected = [[*encoding.encode_ordinary(text), vocabulary.end_id] for text in texts]
+        assert [np.frombuffer(ids, vocabulary.dtype).tolist() for ids in packed] == expected
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 17, 1000, 4096, 4097])
 def test_slots_are_a_permutation(count):
     assert sorted(training_slots(np.arange(count), count, "key")) == list(range(count))
