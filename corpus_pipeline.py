@@ -7,6 +7,9 @@ texts and repeated rows is stated with each operator; an empty table passes thro
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.llm.decontamination import drop_contaminated
@@ -15,9 +18,9 @@ from orderflow.llm.language import drop_unidentified, learn_profiles
 from orderflow.llm.mixing import mix_sources
 from orderflow.llm.near_dedup import drop_near_duplicates
 from orderflow.llm.queries import read_table
-from orderflow.llm.shards import read_shards, write_shards
+from orderflow.llm.shards import read_manifest, read_shards, write_shards
 from orderflow.llm.vocabulary import Vocabulary
-from orderflow.session import scratch_folder
+from orderflow.session import build_session, scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs)
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the shards to the shared folder, and return their sequences in training order."""
-    location = scratch_folder(spark, "token-shards")
+def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the shards to ``output`` or to the shared folder, and return their sequences in training order."""
+    location = output or scratch_folder(spark, "token-shards")
     write_shards(docs, location, Vocabulary.load())
     return read_shards(spark, location)
 
@@ -56,9 +59,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *selection, (last_name, write) = STAGES
+    for name, stage in [*selection, (last_name, partial(write, output=output) if output else write)]:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Turn the documents of a source folder into token shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.source, options.output)
+    print(read_manifest(spark, options.output))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from orderflow.llm import frames
 from orderflow.llm.frames import n_rows, salted_join, store
+from orderflow.llm.shards import read_shards
 from tests.llm.corpus import documents, edited, prose
 from tests.support import bag
 
@@ -33,8 +34,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert {(doc_id,) for row in sequences.collect() for doc_id in row.doc_ids} == bag(mixed, "doc_id").keys()
 
 
-def test_a_corpus_of_which_nothing_is_left_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, source_folder(spark, tmp_path, [(1, None)])).collect() == []
+def test_a_corpus_of_which_nothing_is_left_gives_an_empty_set_of_shards(spark, tmp_path):
+    corpus_pipeline.main(["--source", source_folder(spark, tmp_path, [(1, None)]), "--output", f"{tmp_path}/shards"])
+    assert read_shards(spark, f"{tmp_path}/shards").collect() == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
