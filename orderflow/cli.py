@@ -8,6 +8,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import SparkRuntimeException
+
 from orderflow import commands
 from orderflow.quality.models import QualityError
 from orderflow.reports.revenue import EXCLUSIONS
@@ -87,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     try:
         command(**options)
-    except (ExportError, QualityError, WarehouseError, FileNotFoundError) as error:
+    except (ExportError, QualityError, WarehouseError, FileNotFoundError, SparkRuntimeException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -19,20 +19,23 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def written_fields(line: Column) -> Column:
     """The fields of a line with their quotes; null if the quoting is broken."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(whole(f"{_FIELD}(?:,{_FIELD})*+")),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(whole(f"{_FIELD}(?:,{_FIELD})*+")), fields)
+
+
+def unquoted_fields(line: Column) -> Column:
+    """The text of each field of a line; null if the quoting is broken."""
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(written_fields(line), _unquote))
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, with null for an empty one; null if the quoting is broken."""
-    return F.transform(written_fields(line), _unquote)
+    """The :func:`unquoted_fields` of a line, with null for an empty one."""
+    return F.transform(unquoted_fields(line), lambda field: F.when(field != "", field))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def typed_field(field: Column, data_type: DataType) -> Column:

@@ -37,8 +37,8 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
     widest_gaps = sorted(range(1, len(found)), key=lambda at: len(commonprefix([found[at - 1][1], found[at][0]])))
     cuts = sorted({0, *widest_gaps[: MAX_RANGES - 1], len(found)})
     runs = (found[start:end] for start, end in pairwise(cuts))
-    ranges = [column.between(run[0][0], max(high for _, high in run)) for run in runs]
-    return _either([column.isNull(), *ranges])
+    ranges = [f"`{key}` BETWEEN {_text(run[0][0])} AND {_text(max(high for _, high in run))}" for run in runs]
+    return F.expr(" OR ".join([f"`{key}` IS NULL", *ranges]))
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -70,6 +70,6 @@ def _bit(digest: Column, offset: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def _either(conditions: Sequence[Column]) -> Column:
-    middle = len(conditions) // 2
-    return _either(conditions[:middle]) | _either(conditions[middle:]) if middle else conditions[0]
+def _text(value: str) -> str:
+    """A SQL literal for any text."""
+    return f"string(X'{value.encode().hex()}')"

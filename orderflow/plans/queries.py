@@ -22,7 +22,7 @@ from orderflow.plans import incremental, layered, monthly, steps, upserts
 from orderflow.reports.dashboards import both_reports, fact_movement
 from orderflow.session import materialize, run_together
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.event_log import days_from_mark, file_by_day
+from orderflow.sources.event_log import days_from_mark, file_by_day, read_mark
 from orderflow.sources.layers import CATALOG, FACT, LINES, ORDERS, ORDERS_MARK
 from orderflow.sources.raw import RawTables, read_source
 from orderflow.sources.validation import accepted_rows, judge_lines
@@ -128,7 +128,7 @@ def apply_late_events(
 def incremental_catch_up(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Work through the log from the stored mark, one ingestion month per run, and return the run log."""
     warehouse = Warehouse(spark, target)
-    file_by_day(warehouse, read_source(spark, folder, "order_events"))
+    file_by_day(warehouse, read_source(spark, folder, "order_events"), read_mark(warehouse, ORDERS_MARK))
     return incremental.catch_up(warehouse, days_from_mark(warehouse, ORDERS_MARK))
 
 
@@ -140,7 +140,7 @@ def incremental_gold_refresh(
     if not warehouse.has(FACT):
         steps.store_fact(warehouse, *steps.store_silver(warehouse, raw, until=mark), raw)
     before = warehouse.read(FACT)
-    file_by_day(warehouse, raw.order_events)
+    file_by_day(warehouse, raw.order_events, read_mark(warehouse, ORDERS_MARK))
     recent = days_from_mark(warehouse, ORDERS_MARK)
     incremental.refresh_fact(warehouse, recent, unique_products(raw.products), raw.stores)
     return fact_movement(before, warehouse.read(FACT))
@@ -153,7 +153,8 @@ def _delivered(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def _advance_from(warehouse: Warehouse, folder: str, mark: datetime) -> incremental.OrderRun:
     events = read_source(warehouse.spark, folder, "order_events")
-    preparations = [partial(file_by_day, warehouse, events)]
+    since = read_mark(warehouse, ORDERS_MARK) if warehouse.has(ORDERS) else mark
+    preparations = [partial(file_by_day, warehouse, events, since)]
     if not warehouse.has(ORDERS):
         preparations.append(partial(steps.store_orders, warehouse, events, until=mark))
     with warehouse.transaction():

@@ -23,7 +23,7 @@ LOG_BY_ORDER = "log/events_by_order"
 PULL_MARK = "pull_mark"
 
 _BUCKET_COUNT = "order_buckets"
-_FILED_MARK = "filed_mark"
+_FILED_FROM, _FILED_UNTIL = "filed_from", "filed_until"
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,22 +67,27 @@ def store_by_ingest_date(warehouse: Warehouse, log: DataFrame, days: Sequence[da
     """Store the log in one folder per ingestion date, or rewrite only the given ``days`` of the stored log."""
     with warehouse.transaction():
         if days is None:
-            warehouse.set_note(_FILED_MARK, None)
+            warehouse.set_note(_FILED_FROM, None)
+            warehouse.set_note(_FILED_UNTIL, None)
             stored = warehouse.store(LOG_BY_DAY, _by_day(log), "ingest_date")
         else:
             log = log.where(F.col("ingested_at").cast("date").isin([*map(date_literal, days)]))
             warehouse.replace_partitions(LOG_BY_DAY, _by_day(log), days)
             stored = warehouse.read(LOG_BY_DAY)
-        save_mark(warehouse, _FILED_MARK, _last_arrival(log))
+        save_mark(warehouse, _FILED_UNTIL, _last_arrival(log))
     return stored
 
 
-def file_by_day(warehouse: Warehouse, log: DataFrame) -> None:
-    """Add to the log stored by day the events that were ingested after all it holds."""
-    new = events_since(log, read_mark(warehouse, _FILED_MARK)).select(ORDER_EVENTS.names)
+def file_by_day(warehouse: Warehouse, log: DataFrame, since: datetime | None = None) -> None:
+    """Add to the log stored by day the events after ``since`` that are later or earlier than all it covers."""
+    first = read_mark(warehouse, _FILED_FROM) if warehouse.has(LOG_BY_DAY) else since
+    new = events_since(log, read_mark(warehouse, _FILED_UNTIL) or first)
+    if first and (since is None or since < first):
+        new, first = new.union(events_since(log, since, until=first)), since
     with warehouse.transaction():
-        warehouse.append(LOG_BY_DAY, _by_day(new), "ingest_date")
-        save_mark(warehouse, _FILED_MARK, _last_arrival(new))
+        warehouse.append(LOG_BY_DAY, _by_day(new.select(ORDER_EVENTS.names)), "ingest_date")
+        warehouse.set_note(_FILED_FROM, first and first.isoformat())
+        save_mark(warehouse, _FILED_UNTIL, _last_arrival(new))
 
 
 def days_from_mark(warehouse: Warehouse, mark_name: str) -> DataFrame:

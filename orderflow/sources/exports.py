@@ -7,17 +7,17 @@ its lines belong together, and only those are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructType, TimestampNTZType
 
 from orderflow.functions.csv_fields import split_fields, typed_field, written_fields
-from orderflow.operators.relational import any_true
-from orderflow.session import materialize, run_together
-from orderflow.sources.validation import is_mistyped, typed_columns, with_fields
+from orderflow.operators.relational import union_all
+from orderflow.session import materialize
+from orderflow.sources.validation import field_at, typed_columns, with_fields
 
 # A longer record is refused. It can only come from two stray quotes, and would be gathered in one task.
 MAX_RECORD_LINES = 100_000
@@ -41,20 +41,6 @@ class Export:
     records: DataFrame
     n_records: int
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Export:
-        """Find the records of a file or a folder of files. Lines end in LF or CRLF, and empty ones are skipped."""
-        lines = materialize(_lines(spark, path), "export-lines")
-        special = materialize(_special_lines(lines), "export-line-ids")
-        marked = lines.join(special, "row_id")
-        whole = lines.where("NOT is_blank").join(special, "row_id", "left_anti").select("path", "value")
-        (header, n_joined), n_whole = run_together(spark, partial(_inspect, marked, path), whole.count)
-
-        parts = F.sort_array(F.collect_list(F.struct("block", "row_id", "value")))["value"]
-        joined = marked.where("record IS NOT NULL").groupBy("path", "record").agg(F.array_join(parts, "\n"))
-        records = whole.union(joined.drop("record")) if n_joined else whole
-        return cls(path, header, records.select("path", _without_ending().alias("raw_line")), n_whole + n_joined)
-
     def rows(self, schema: StructType) -> DataFrame:
         """The typed rows. Empty text is null, and all other text stays as it is.
 
@@ -64,22 +50,19 @@ class Export:
         """
         if self.header not in (None, schema.names):
             raise ExportError(f"{self.path} has the columns {self.header}, not {schema.names}")
-        is_omitted = any_true(
-            F.when(F.get("fields", at).isNull(), F.get(written_fields(F.col("raw_line")), at) == "")
-            if column.dataType == StringType()
-            else F.get("fields", at).isNull()
-            for at, column in enumerate(schema)
-            if not column.nullable
-        )
-        fault = (
-            F.when(~F.is_valid_utf8("raw_line"), "encoding")
-            .when(~F.array_size("fields").eqNullSafe(len(schema)), "shape")
-            .when(is_omitted, "missing")
-            .when(is_mistyped(schema), "type")
-        )
-        message = F.concat_ws(": ", "path", F.lit("bad record"), fault, "raw_line")
-        checked = with_fields(self.records).where(F.assert_true(fault.isNull(), message).isNull())
-        return checked.select(*typed_columns(schema))
+        # The generator keeps the filter from converting each value a second time.
+        typed = with_fields(self.records).withColumn("row", F.explode(F.array(F.struct(*typed_columns(schema)))))
+        fault = F.when(~F.is_valid_utf8("raw_line"), "encoding")
+        fault = fault.when(~F.array_size("fields").eqNullSafe(len(schema)), "shape")
+        for at, column in enumerate(schema):
+            is_null, is_text = F.col("row")[column.name].isNull(), column.dataType == StringType()
+            if not is_text:
+                fault = fault.when(is_null & field_at(at).isNotNull(), "type")
+            if not column.nullable:
+                is_omitted = F.get(written_fields(F.col("raw_line")), at) == "" if is_text else True
+                fault = fault.when(is_null & is_omitted, "missing")
+        refusal = F.raise_error(F.concat_ws(": ", "path", F.lit("bad record"), fault, "raw_line"))
+        return typed.where(F.when(fault.isNull(), True).otherwise(refusal)).select("row.*")
 
     def inferred_schema(self) -> StructType:
         """The header's columns, each with the narrowest type that all its values fit."""
@@ -89,15 +72,42 @@ class Export:
             return F.array(*(F.count(typed_field(field, kind)) == n_values for kind in _INFERRED_TYPES))
 
         schema, names = StructType(), self.header or []
-        fits = F.array(*(fitting_types(F.get("fields", at)) for at in range(len(names))))
+        fits = F.array(*(fitting_types(field_at(at)) for at in range(len(names))))
         for name, fitting in zip(names, with_fields(self.records).agg(fits).first()[0]):
             schema.add(name, next((kind for kind, fit in zip(_INFERRED_TYPES, fitting) if fit), StringType()))
         return schema
 
 
+def open_exports(spark: SparkSession, paths: Sequence[str]) -> list[Export]:
+    """Find the records of each path, a file or a folder of files. Lines end in LF or CRLF; empty ones are skipped."""
+    numbered = (_lines(spark, path).withColumn("export", F.lit(number)) for number, path in enumerate(paths))
+    lines = materialize(union_all(numbered), "export-lines")
+    blocks = materialize(_blocks(lines), "export-blocks")
+    facts = {row.export: row for row in _facts(blocks).collect()}
+
+    continued = blocks.select("export", F.inline("runs")).withColumn("row_id", F.explode("row_ids")).drop("row_ids")
+    headers = blocks.where("block = 0").select("export", F.col("first_id").alias("row_id"))
+    whole = lines.where("NOT is_blank").join(headers.union(continued.drop("record")), ["export", "row_id"], "left_anti")
+    parts = F.sort_array(F.collect_list(F.struct("block", "row_id", "value")))["value"]
+    joined = lines.join(continued, ["export", "row_id"]).groupBy("export", "path", "record")
+    joined = joined.agg(F.array_join(parts, "\n").alias("value"))
+    whole, joined = (rows.select("export", "path", _without_ending().alias("raw_line")) for rows in (whole, joined))
+
+    exports = []
+    for number, path in enumerate(paths):
+        _, header, other_header, n_records, n_runs, runaway = facts.get(number, (number, None, None, 0, 0, None))
+        if runaway:
+            raise ExportError(f"{runaway} has a quote that is not closed")
+        if header != other_header:
+            raise ExportError(f"the files of {path} have different headers: {header} and {other_header}")
+        records = (whole.union(joined) if n_runs else whole).where(F.col("export") == number)
+        exports.append(Export(path, header, records.drop("export"), n_records))
+    return exports
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The :meth:`Export.rows` of CSV files with a header. Without a schema the types are inferred."""
-    export = Export.open(spark, path)
+    export = open_exports(spark, [path])[0]
     return export.rows(schema or export.inferred_schema())
 
 
@@ -128,41 +138,47 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _special_lines(lines: DataFrame) -> DataFrame:
-    """Each ``row_id`` that is part of a longer ``record`` of its file, or is a header and has none."""
-    blocks = lines.groupBy("path", "block").agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
-    odd = lines.where("is_odd").groupBy("path", "block").agg(F.sort_array(F.collect_list("row_id")).alias("odd"))
-    blocks = blocks.join(odd, ["path", "block"], "left").withColumn("odd", F.coalesce("odd", F.array()))
-
-    whole_file, n_odd = Window.partitionBy("path"), F.size("odd")
-    so_far = F.sum(n_odd).over(whole_file.orderBy("block"))
-    blocks = blocks.withColumns({"before": so_far - n_odd, "is_unclosed": F.sum(n_odd).over(whole_file) % 2 == 1})
-    edges = F.concat(
-        F.array_repeat("first_id", (F.col("before") % 2).cast("int")),
-        "odd",
-        F.array_repeat("last_id", ((F.col("before") + n_odd) % 2).cast("int")),
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its first line, the ``runs`` of lines that are part of a longer record, and how many records end."""
+    row_id = F.col("row_id")
+    blocks = lines.groupBy("export", "path", "block").agg(
+        F.min(row_id).alias("first_id"),
+        F.max(row_id).alias("last_id"),
+        F.min_by("value", row_id).alias("value"),
+        F.sort_array(F.collect_list(F.when(F.col("is_odd"), row_id))).alias("odd"),
+        F.collect_list(F.when(F.col("is_blank"), row_id)).alias("blank"),
     )
-    ends = blocks.select("path", "block", "before", "is_unclosed", F.posexplode(edges).alias("place", "row_id"))
-    runs = ends.groupBy("path", "block", "is_unclosed", F.expr("before div 2 + place div 2").alias("record"))
-    runs = runs.agg(F.sequence(F.min("row_id"), F.max("row_id")).alias("row_ids"))
-    headers = blocks.where("block = 0").select("first_id", F.lit(None), "is_unclosed")
-    return runs.select(F.explode("row_ids").alias("row_id"), "record", "is_unclosed").union(headers)
-
-
-def _inspect(marked: DataFrame, path: str) -> tuple[list[str] | None, int]:
-    """The header that all files must share, and the number of records with several lines."""
-    records = marked.groupBy("path", "record", "is_unclosed").agg(
-        F.count("*").alias("n_lines"), F.max(F.when(F.col("record").isNull(), _without_ending())).alias("header")
+    whole_file, n_odd = Window.partitionBy("export", "path"), F.size("odd")
+    blocks = blocks.withColumns(
+        {"after": F.sum(n_odd).over(whole_file.orderBy("block")), "is_unclosed": F.sum(n_odd).over(whole_file) % 2 == 1}
+    )
+    before, ends_inside = F.col("after") - n_odd, (F.col("after") % 2).cast("int")
+    starts_inside = (before % 2).cast("int")
+    edges = F.concat(F.array_repeat("first_id", starts_inside), "odd", F.array_repeat("last_id", ends_inside))
+
+    def run(first: Column, place: Column) -> Column:
+        row_ids = F.sequence(first, F.col("edges")[place + 1]).alias("row_ids")
+        return F.when(place % 2 == 0, F.struct(F.shiftright(before + place, 1).alias("record"), row_ids))
+
+    blocks = blocks.withColumn("edges", edges).withColumn("runs", F.array_compact(F.transform("edges", run)))
+    n_whole = F.col("last_id") - F.col("first_id") + 1 - F.size(F.array_union("blank", F.flatten("runs.row_ids")))
+    n_records = n_whole + F.size("runs") - ends_inside - (F.col("block") == 0).cast("int")
+    return blocks.withColumn("n_records", n_records).drop("odd", "blank", "edges")
+
+
+def _facts(blocks: DataFrame) -> DataFrame:
+    """Per export: its least and greatest header, its numbers of records and runs, and a file with a stray quote."""
+    header = F.when(F.col("block") == 0, F.coalesce(split_fields(_without_ending()), F.array()))
+    runs = blocks.select("*", F.posexplode_outer("runs").alias("place", "run")).drop("runs")
+    n_lines = F.sum(F.array_size("run.row_ids")).over(Window.partitionBy("export", "path", "run.record"))
+    runs = runs.withColumn("is_runaway", F.col("is_unclosed") | (n_lines > MAX_RECORD_LINES))
+    return runs.groupBy("export").agg(
+        F.min(header),
+        F.max(header),
+        F.sum(F.when(F.zeroifnull("place") == 0, F.col("n_records"))),
+        F.count("place"),
+        F.min(F.when(F.col("is_runaway"), F.col("path"))),
     )
-    runaway = F.when(F.col("is_unclosed") | (F.col("n_lines") > MAX_RECORD_LINES), F.col("path"))
-    header = F.when(F.col("record").isNull(), F.coalesce(split_fields(F.col("header")), F.array()))
-    facts = records.agg(F.min(runaway), F.min(header), F.max(header), F.count("record"))
-    broken, one, another, n_joined = facts.first()
-    if broken:
-        raise ExportError(f"{broken} has a quote that is not closed")
-    if one != another:
-        raise ExportError(f"the files of {path} have different headers: {one} and {another}")
-    return one, n_joined
 
 
 def _without_ending() -> Column:

@@ -50,7 +50,7 @@ def events_since_mark(
     """Pull the events ingested after the stored mark, which starts at ``mark``, and move the mark past them."""
     warehouse = Warehouse(spark, target)
     event_log.save_mark(warehouse, event_log.PULL_MARK, mark)
-    event_log.file_by_day(warehouse, read_source(spark, folder, "order_events"))
+    event_log.file_by_day(warehouse, read_source(spark, folder, "order_events"), mark)
     return event_log.pull_new_events(warehouse, event_log.days_from_mark(warehouse, event_log.PULL_MARK))
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timestamps import timestamp_literal
-from orderflow.session import materialize, run_together
-from orderflow.sources.exports import Export
+from orderflow.session import materialize
+from orderflow.sources.exports import Export, open_exports
 from orderflow.sources.folders import Folder
 from orderflow.sources.layers import BRONZE
 from orderflow.sources.schemas import SENT_EVENT, SOURCES
@@ -45,7 +44,7 @@ class RawTables:
     def from_csv(cls, spark: SparkSession, folder: str) -> RawTables:
         """Read ``<folder>/<table>.csv`` for a job that stores the rows. Each use of a table parses it anew."""
         paths = tuple(f"{folder}/{name}.csv" for name in SOURCES)
-        exports = dict(zip(SOURCES, run_together(spark, *(partial(Export.open, spark, path) for path in paths))))
+        exports = dict(zip(SOURCES, open_exports(spark, paths)))
         tables = {name: _exported_rows(export, name) for name, export in exports.items()}
         return cls(**tables, paths=paths, record_counts={name: export.n_records for name, export in exports.items()})
 
@@ -74,7 +73,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if files.exists(f"{name}.parquet"):
         return spark.read.schema(SOURCES[name]).parquet(f"{folder}/{name}.parquet")
     if files.exists(f"{name}.csv"):
-        return materialize(_exported_rows(Export.open(spark, f"{folder}/{name}.csv"), name), "parsed-export")
+        return materialize(_exported_rows(open_exports(spark, [f"{folder}/{name}.csv"])[0], name), "parsed-export")
     warehouse = Warehouse(spark, folder)
     if not warehouse.has(BRONZE[name]):
         raise FileNotFoundError(f"{folder} holds no table {name}")

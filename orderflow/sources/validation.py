@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderflow.functions.csv_fields import BOOLEAN, INTEGER, split_fields, typed_field
+from orderflow.functions.csv_fields import BOOLEAN, INTEGER, typed_field, unquoted_fields
 from orderflow.functions.text import whole
 from orderflow.functions.timestamps import STANDARD, try_parse_timestamp
 from orderflow.operators.relational import any_true
@@ -58,7 +58,7 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
         with_fields(deliveries.lines)
         .where(_fits_header())
         .select("file_name", "feed", F.posexplode("fields").alias("offset", "value"))
-        .where(value.isNotNull())
+        .where(value != "")
         .groupBy("file_name", "feed", "offset")
         .agg(narrowest.alias("inferred_type"))
     )
@@ -75,7 +75,12 @@ def infer_types(deliveries: Deliveries) -> DataFrame:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of each ``raw_line``, which are null if its quoting is broken."""
     # Filters do not pass a generator. With a plain column, each use in a filter would split the line again.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+    return lines.withColumn("fields", F.explode(F.array(unquoted_fields(F.col("raw_line")))))
+
+
+def field_at(place: int) -> Column:
+    """One of the ``fields``; null if it is empty."""
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def typed_columns(schema: StructType) -> list[Column]:
@@ -83,18 +88,15 @@ def typed_columns(schema: StructType) -> list[Column]:
     return [typed_field(field, column.dataType).alias(column.name) for field, column in _fields_of(schema)]
 
 
-def is_mistyped(schema: StructType) -> Column:
-    """Whether one of the ``fields`` holds a value that does not fit its column."""
-    return any_true(
+def _value_fault(schema: StructType) -> Column:
+    fields = _fields_of(schema)
+    missing = any_true(field.isNull() for field, column in fields if not column.nullable)
+    mistyped = any_true(
         field.isNotNull() & typed_field(field, column.dataType).isNull()
-        for field, column in _fields_of(schema)
+        for field, column in fields
         if column.dataType != StringType()
     )
-
-
-def _value_fault(schema: StructType) -> Column:
-    missing = any_true(field.isNull() for field, column in _fields_of(schema) if not column.nullable)
-    return F.when(missing, "missing").when(is_mistyped(schema), "type")
+    return F.when(missing, "missing").when(mistyped, "type")
 
 
 def _fits_header() -> Column:
@@ -102,4 +104,4 @@ def _fits_header() -> Column:
 
 
 def _fields_of(schema: StructType) -> list[tuple[Column, StructField]]:
-    return [(F.get("fields", at), column) for at, column in enumerate(schema)]
+    return [(field_at(at), column) for at, column in enumerate(schema)]

@@ -126,7 +126,7 @@ class Warehouse:
         return union_all([certain_misses(base, keys), spared, self._rows(name, table.patches)])
 
     def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table that equal one of the distinct rows of ``wanted``, whose columns are key columns.
+        """The rows of a table that equal one of the rows of ``wanted``, whose columns are key columns.
 
         A clustered table is read only around the wanted keys, and only about the wanted rows are shuffled.
         """
@@ -134,7 +134,8 @@ class Warehouse:
         rows = self._scan(name, table.writes)
         if table.cluster_by in wanted.columns:
             rows = rows.where(key_ranges(wanted, table.cluster_by))
-        rows = lookup_join(likely_matches(rows, wanted), wanted, wanted.columns, "left_semi", nulls_match=True)
+        rows = likely_matches(rows, wanted)
+        rows = lookup_join(rows, wanted.distinct(), wanted.columns, "left_semi", nulls_match=True)
         return _visible(_last_written(rows, table.key) if table.patches else rows)
 
     def read_from(self, name: str, first_day: date) -> DataFrame:
@@ -144,7 +145,7 @@ class Warehouse:
         return self._rows(name, _narrowed(table.writes, lambda folder: _partition_of(folder) >= first))
 
     def changed_since(self, name: str, version: int) -> bool:
-        """Whether rows were added to an append-only table after a version of the warehouse."""
+        """Whether an append-only table was written to after a version of the warehouse."""
         return bool(self._writes_since(name, version))
 
     def read_appended(self, name: str, after_version: int) -> DataFrame:
@@ -245,7 +246,7 @@ class Warehouse:
         with self.transaction():
             written = self._write(name, table, rows, is_patch=bool(key and table.writes))
             stored = _visible(self._scan(name, [written], schema))
-            if not stored.isEmpty():
+            if written.folders and (table.partition_by or not stored.isEmpty()):
                 table = replace(table, key=list(key or table.key), writes=[*table.writes, written])
             self._tables[name] = table
             if written in table.writes and len(table.writes) > MAX_WRITES:

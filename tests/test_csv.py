@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.plans.steps import store_bronze
 from orderflow.sources.deliveries import Deliveries
-from orderflow.sources.exports import Export, ExportError, read_csv, write_csv
+from orderflow.sources.exports import ExportError, open_exports, read_csv, write_csv
 from orderflow.sources.raw import RawTables, read_bronze
 from orderflow.sources.schemas import ORDER_ITEMS, STORES
 from orderflow.sources.validation import accepted_rows, infer_types, judge_lines, rejected_lines
@@ -51,7 +51,7 @@ def test_several_tasks_share_one_file_with_line_breaks_in_its_values(spark, tmp_
     rows = [(f"S{number}", names[number % 6], names[number % 4], None) for number in range(60)]
     write_csv(frame(spark, "stores", rows).coalesce(1), str(tmp_path / "stores.csv"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        export = Export.open(spark, str(tmp_path / "stores.csv"))
+        [export] = open_exports(spark, [str(tmp_path / "stores.csv")])
     assert (bag(export.rows(STORES)), export.n_records) == (bag(rows), 60)
     assert len(bag(export.rows(STORES).select(F.spark_partition_id()))) > 2
 

@@ -10,7 +10,7 @@ from orderflow.operators.catalog import unique_products
 from orderflow.operators.lines import clean_order_items
 from orderflow.operators.orders import current_orders, trusting_deletes
 from orderflow.plans import delivery, gold, incremental, layered, monthly, queries, steps, upserts
-from orderflow.sources.event_log import days_from_mark, file_by_day, read_mark
+from orderflow.sources.event_log import LOG_BY_DAY, days_from_mark, file_by_day, read_mark
 from orderflow.sources.layers import BRONZE, FACT, LINES, ORDERS, ORDERS_MARK, QUARANTINE
 from orderflow.sources.queries import csv_load_items, csv_quarantine
 from orderflow.sources.raw import RawTables
@@ -119,8 +119,9 @@ def test_a_stopped_run_is_redone_and_logged_once(awkward, awkward_folder, reopen
 def test_a_pull_opens_no_earlier_day_reads_the_log_once_and_idles_without_a_trace(spark, warehouse, tmp_path):
     events = [Event("O1", day, ingested_at=datetime(2024, 6, day, 12)) for day in (1, 2, 3)]
     steps.store_orders(warehouse, frame(spark, "order_events", events), until=datetime(2024, 6, 2))
-    for known in (events[:2], events):
-        file_by_day(warehouse, frame(spark, "order_events", known))
+    file_by_day(warehouse, frame(spark, "order_events", events[:2]), since=datetime(2024, 6, 2))
+    file_by_day(warehouse, frame(spark, "order_events", events))
+    assert bag(warehouse.read(LOG_BY_DAY), "event_seq") == bag([(1,), (2,), (3,)])
     recent = days_from_mark(warehouse, ORDERS_MARK)
     assert {file.split("/")[-2] for file in recent.inputFiles()} == {"ingest_date=2024-06-02", "ingest_date=2024-06-03"}
 
