@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.relational import labelled_totals, union_all
+from orderflow.operators.skew import colocated_parts
 from orderflow.quality.events import create_verdicts
 from orderflow.quality.models import check_deletes, reconcile_counts, with_raw_discount
 from orderflow.sources.layers import FACT, LINES, ORDERS
@@ -69,8 +70,10 @@ def gate_checks(raw: RawTables, orders: DataFrame, fact: DataFrame) -> DataFrame
 def _order_census(raw: RawTables, orders: DataFrame) -> DataFrame:
     """Per order id: its creates, its ``stored`` rows, and its distinct ``lines`` and raw ``rows`` of lines."""
     stored = orders.groupBy("order_id").agg(F.count("*").alias("stored"))
-    copies = raw.order_items.groupBy(*raw.order_items.columns).count()
-    lines = copies.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("count").alias("rows"))
+    # Copies never span orders, so one shuffle by order serves both counts.
+    copies = (part.groupBy(*part.columns).count() for part in colocated_parts(raw.order_items, "order_id"))
+    counts = F.count("*").alias("lines"), F.sum("count").alias("rows")
+    lines = union_all(part.groupBy("order_id").agg(*counts) for part in copies)
     return create_verdicts(raw.order_events).join(stored, "order_id", "left").join(lines, "order_id", "full")
 
 
