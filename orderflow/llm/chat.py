@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import whole_text
-from orderflow.operators.relational import lookup_join
 
 # Windows are planned for this many turns at a time, so that no task holds a whole conversation.
 SEGMENT_TURNS = 256
@@ -125,16 +124,19 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``place`` in its conversation. Ranges of turn numbers are sorted apart and then offset."""
+    """Give each turn its ``place`` among the ``n_turns``. Ranges of turn numbers are sorted apart and then offset."""
     block = F.struct("conv_id", F.expr(f"turn div {_TURN_NUMBERS_PER_SORT}").alias("range"))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = turns.select(block.alias("block"), "turn", role.alias("role"), whole_text().alias("text"))
 
-    ranges = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.range"))
-    offsets = rows.groupBy("block").count().withColumn("offset", F.sum("count").over(ranges) - F.col("count"))
+    conversation = Window.partitionBy("block.conv_id")
+    offset = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("block.range"))) - F.col("count")
+    offsets = rows.groupBy("block").count()
+    offsets = offsets.withColumns({"offset": offset, "n_turns": F.sum("count").over(conversation)})
     in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "role", "text")
     ranked = rows.withColumn("rank", F.row_number().over(in_block)).join(offsets, "block")
-    return ranked.select("block.conv_id", (F.col("offset") + F.col("rank") - 1).alias("place"), "role", "text")
+    place = F.col("offset") + F.col("rank") - 1
+    return ranked.select("block.conv_id", "n_turns", place.alias("place"), "role", "text")
 
 
 def _formatted(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
@@ -150,19 +152,21 @@ def _formatted(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Da
         (F.col("role") == "assistant").alias("is_target"),
         ((F.col("role") == "system") & (F.col("place") == 0)).alias("is_system"),
     )
-    return marked.select("conv_id", turn.alias("turn"))
+    return marked.select("conv_id", "n_turns", turn.alias("turn"))
 
 
 def _segments(turns: DataFrame, history_turns: int) -> DataFrame:
     """Each segment's ``turns``, led by the ``n_borrowed`` last ones of the segment before, and the ``system`` turn."""
     own, served = (F.floor((F.col("turn.place") + ahead) / SEGMENT_TURNS) for ahead in (0, history_turns))
+    is_system, is_borrowed = F.col("turn.is_system"), own < F.col("segment")
+    served = F.when(is_system, F.floor(F.col("n_turns") / SEGMENT_TURNS)).otherwise(served)
     dealt = turns.withColumn("segment", F.explode(F.sequence(own, served)))
     segments = dealt.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"),
-        F.count_if(own < F.col("segment")).cast("int").alias("n_borrowed"),
+        F.sort_array(F.collect_list(F.when(~(is_system & is_borrowed), F.col("turn")))).alias("turns"),
+        F.count_if(is_borrowed & ~is_system).cast("int").alias("n_borrowed"),
+        F.first(F.when(is_system, F.col("turn")), ignorenulls=True).alias("system"),
     )
-    systems = turns.where("turn.is_system").select("conv_id", F.col("turn").alias("system"))
-    return lookup_join(segments.where("n_borrowed < size(turns)"), systems, "conv_id", "left", nulls_match=True)
+    return segments.where("n_borrowed < size(turns)")
 
 
 def _spans(budget: int, history_turns: int, history_budget: int) -> Column:
