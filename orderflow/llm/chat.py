@@ -7,16 +7,23 @@ and ``>`` become entities, so no text can open or close a turn and all of it can
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import whole_text
+from orderflow.operators.relational import union_all
 
-# Windows are planned for this many turns at a time, so that no task holds a whole conversation.
+# Windows are planned for this many turns at a time, so that no row holds a whole conversation.
 SEGMENT_TURNS = 256
 
-_TURN_NUMBERS_PER_SORT = 4096
+# A conversation with more turns is sorted by several tasks, each of which takes this many turn numbers.
+TURNS_PER_SORT = 4096
+
+# Bounds the list of those conversations. One that does not make the list holds under 0.01% of the turns.
+MAX_SPLIT_CONVERSATIONS = 10_000
+
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _CLOSING = "</turn>\n"
 _TURN_PATTERN = "<turn ([^>]*)>([^<]*)</turn>"
@@ -27,16 +34,24 @@ def estimated_tokens(markup: Column) -> Column:
     return F.ceil(F.octet_length(markup) / 3)
 
 
-def chat_windows(
-    turns: DataFrame,
-    budget: int = 1024,
-    history_turns: int = 2,
-    history_budget: int = 384,
-    count_tokens: Callable[[Column], Column] = estimated_tokens,
-) -> DataFrame:
+@dataclass(frozen=True)
+class WindowSettings:
+    """How many tokens a window may have, how much of that may be repeated history, and how tokens are counted."""
+
+    budget: int = 1024
+    history_turns: int = 2
+    history_budget: int = 384
+    count_tokens: Callable[[Column], Column] = estimated_tokens
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.history_turns < SEGMENT_TURNS:
+            raise ValueError(f"history_turns must be between 0 and {SEGMENT_TURNS - 1}")
+
+
+def chat_windows(turns: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as windows of whole turns.
 
-    A window takes as many new turns as fit into ``budget``, and ends at the latest at a multiple of
+    A window takes as many new turns as fit into the ``budget``, and ends at the latest at a multiple of
     :data:`SEGMENT_TURNS`. Before them it repeats the system turn, if the conversation opens with
     one, and up to ``history_turns`` preceding turns within ``history_budget``. The loss covers the
     text of new assistant turns only, so each is trained on once. Returns ``conv_id``, ``first_turn``
@@ -48,30 +63,12 @@ def chat_windows(
     ``turn`` all stay, ordered by role and text; a null ``turn`` comes last. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 0 <= history_turns < SEGMENT_TURNS:
-        raise ValueError(f"history_turns must be between 0 and {SEGMENT_TURNS - 1}")
-    segments = _segments(_formatted(_numbered(turns), count_tokens), history_turns)
-    planned = segments.withColumn("before", _prefix_sums(F.col("turns.tokens")))
-    planned = planned.withColumn("spans", _spans(budget, history_turns, history_budget))
-    windows = planned.select("conv_id", F.inline(F.transform("spans", _window)))
+    return union_all(_windows(part, settings) for part in _numbered_parts(turns))
 
-    windows = windows.withColumn("offsets", _prefix_sums(F.transform("turns.markup", lambda markup: F.length(markup))))
-    targets = F.transform(
-        "turns",
-        lambda turn, index: F.when(
-            turn["is_target"] & (index >= F.col("n_repeated")),
-            F.struct((F.col("offsets")[index] + turn["opening"]).alias("start"), turn["length"].alias("length")),
-        ),
-    )
-    return windows.select(
-        "conv_id",
-        "first_turn",
-        "n_repeated",
-        "n_tokens",
-        (F.col("n_tokens") > budget).alias("over_budget"),
-        F.array_join("turns.markup", "").alias("text"),
-        F.array_compact(targets).alias("loss_spans"),
-    )
+
+def round_trip_digests(turns: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+    """The :func:`conversation_digests` of :func:`chat_windows`, taken where those are made to spare a shuffle."""
+    return union_all(conversation_digests(_windows(part, settings)) for part in _numbered_parts(turns))
 
 
 def new_turns() -> Column:
@@ -123,20 +120,68 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``place`` among the ``n_turns``. Ranges of turn numbers are sorted apart and then offset."""
-    block = F.struct("conv_id", F.expr(f"turn div {_TURN_NUMBERS_PER_SORT}").alias("range"))
+def _numbered_parts(turns: DataFrame) -> list[DataFrame]:
+    """Give each turn its ``place`` among the ``n_turns``: those of ordinary conversations, and those of huge ones.
+
+    The ordinary part is partitioned by conversation, so no later step shuffles its texts again.
+    No result depends on which part a conversation is in.
+    """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    rows = turns.select(block.alias("block"), "turn", role.alias("role"), whole_text().alias("text"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))
+    sizes = rows.groupBy(F.xxhash64("conv_id")).count().where(F.col("count") > TURNS_PER_SORT)
+    huge = [digest for digest, _ in sizes.orderBy(F.desc("count")).take(MAX_SPLIT_CONVERSATIONS)]
+    if not huge:
+        return [_numbered_whole(rows)]
+    is_huge = F.xxhash64("conv_id").isin(huge)
+    return [_numbered_whole(rows.where(~is_huge)), _numbered_in_ranges(rows.where(is_huge))]
 
+
+def _numbered_whole(rows: DataFrame) -> DataFrame:
+    in_order = _in_turn_order("conv_id")
+    n_turns = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    place = F.row_number().over(in_order).cast("bigint") - 1
+    return rows.select("conv_id", n_turns.alias("n_turns"), place.alias("place"), "role", "text")
+
+
+def _numbered_in_ranges(rows: DataFrame) -> DataFrame:
+    """Ranges of turn numbers are sorted apart, and then offset by the sizes of the ranges before them."""
+    rows = rows.withColumn("block", F.struct("conv_id", F.expr(f"turn div {TURNS_PER_SORT}").alias("range")))
     conversation = Window.partitionBy("block.conv_id")
     offset = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("block.range"))) - F.col("count")
     offsets = rows.groupBy("block").count()
     offsets = offsets.withColumns({"offset": offset, "n_turns": F.sum("count").over(conversation)})
-    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    ranked = rows.withColumn("rank", F.row_number().over(in_block)).join(offsets, "block")
+    ranked = rows.withColumn("rank", F.row_number().over(_in_turn_order("block"))).join(offsets, "block")
     place = F.col("offset") + F.col("rank") - 1
-    return ranked.select("block.conv_id", "n_turns", place.alias("place"), "role", "text")
+    return ranked.select("conv_id", "n_turns", place.alias("place"), "role", "text")
+
+
+def _in_turn_order(group: str) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(F.asc_nulls_last("turn"), "role", "text")
+
+
+def _windows(numbered: DataFrame, settings: WindowSettings) -> DataFrame:
+    segments = _segments(_formatted(numbered, settings.count_tokens), settings.history_turns)
+    planned = segments.withColumn("before", _prefix_sums(F.col("turns.tokens")))
+    planned = planned.withColumn("spans", _spans(settings))
+    windows = planned.select("conv_id", F.inline(F.transform("spans", _window)))
+
+    windows = windows.withColumn("offsets", _prefix_sums(F.transform("turns.markup", lambda markup: F.length(markup))))
+    targets = F.transform(
+        "turns",
+        lambda turn, index: F.when(
+            turn["is_target"] & (index >= F.col("n_repeated")),
+            F.struct((F.col("offsets")[index] + turn["opening"]).alias("start"), turn["length"].alias("length")),
+        ),
+    )
+    return windows.select(
+        "conv_id",
+        "first_turn",
+        "n_repeated",
+        "n_tokens",
+        (F.col("n_tokens") > settings.budget).alias("over_budget"),
+        F.array_join("turns.markup", "").alias("text"),
+        F.array_compact(targets).alias("loss_spans"),
+    )
 
 
 def _formatted(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
@@ -169,22 +214,22 @@ def _segments(turns: DataFrame, history_turns: int) -> DataFrame:
     return segments.where("n_borrowed < size(turns)")
 
 
-def _spans(budget: int, history_turns: int, history_budget: int) -> Column:
+def _spans(settings: WindowSettings) -> Column:
     """For each window of a segment, the index in ``turns`` at which its ``history`` and its ``new`` turns begin."""
     before = F.col("before")
 
     def open_at(new: Column) -> Column:
         fitting = F.filter(
-            F.sequence(F.greatest(new - history_turns, F.lit(0)), new),
+            F.sequence(F.greatest(new - settings.history_turns, F.lit(0)), new),
             lambda history: ~F.col("turns")[history]["is_system"]
-            & (before[new] - before[history] <= history_budget)
-            & (_tokens(history, new, new + 1) <= budget),
+            & (before[new] - before[history] <= settings.history_budget)
+            & (_tokens(history, new, new + 1) <= settings.budget),
         )
         return F.struct(F.coalesce(F.array_min(fitting), new).alias("history"), new.alias("new"))
 
     def take_turn(spans: Column, index: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
-        fits = _tokens(last["history"], last["new"], index + 1) <= budget
+        fits = _tokens(last["history"], last["new"], index + 1) <= settings.budget
         return F.when(fits, spans).otherwise(F.concat(spans, F.array(open_at(index))))
 
     none_yet = F.array().cast("array<struct<history: int, new: int>>")

@@ -8,11 +8,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm.chat import SEGMENT_TURNS, chat_windows, conversation_digests
+from orderflow.llm import chat
+from orderflow.llm.chat import SEGMENT_TURNS, WindowSettings, chat_windows, conversation_digests, round_trip_digests
 from tests.llm.corpus import prose, runs_python, with_clashing_columns
 from tests.support import bag
 
 BUDGET, HISTORY_TURNS, HISTORY_BUDGET = 400, 3, 180
+SETTINGS = WindowSettings(BUDGET, HISTORY_TURNS, HISTORY_BUDGET, count_tokens=F.length)
 
 
 def turn_rows():
@@ -53,18 +55,20 @@ def turn_table(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
 
 
-@pytest.fixture(scope="module")
-def windows(spark):
-    return chat_windows(turn_table(spark, turn_rows()), BUDGET, HISTORY_TURNS, HISTORY_BUDGET, count_tokens=F.length)
+@pytest.fixture(params=[chat.TURNS_PER_SORT, 2], ids=["sorted whole", "sorted in ranges"])
+def table(spark, monkeypatch, request):
+    monkeypatch.setattr(chat, "TURNS_PER_SORT", request.param)
+    return turn_table(spark, turn_rows())
 
 
-def test_windows_equal_a_plain_greedy_loop_without_python_in_the_plan(windows):
+def test_windows_equal_a_plain_greedy_loop_without_python_in_the_plan(table):
+    windows = chat_windows(table, SETTINGS)
     expected = [(conv_id, *row) for conv_id, turns in in_order(turn_rows()).items() for row in plain_windows(turns)]
     assert bag(windows.drop("loss_spans")) == bag(expected)
-    assert not runs_python(conversation_digests(windows))
+    assert not runs_python(round_trip_digests(table))
 
 
-def test_every_turn_comes_back_and_each_answer_is_a_target_once(windows):
+def test_every_turn_comes_back_and_each_answer_is_a_target_once(table):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -73,13 +77,19 @@ def test_every_turn_comes_back_and_each_answer_is_a_target_once(windows):
         loss = "".join(text for role, text in turns if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append((conv_id, len(turns), digest(whole), len(loss), digest(loss)))
-    assert bag(conversation_digests(windows).drop("formatted_chars", "n_windows")) == bag(expected)
+    for digests in (conversation_digests(chat_windows(table, SETTINGS)), round_trip_digests(table, SETTINGS)):
+        assert bag(digests.drop("formatted_chars", "n_windows")) == bag(expected)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    digests = round_trip_digests(turn_table(spark, turn_rows()))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 def test_a_repeated_answer_is_masked(spark):
     roles = ["system", "user", "assistant", "user", "assistant"]
     turns = turn_table(spark, [(1, turn, role, f"t{turn}") for turn, role in enumerate(roles)])
-    windows = chat_windows(turns, budget=4, history_turns=2, count_tokens=lambda _: F.lit(1))
+    windows = chat_windows(turns, WindowSettings(budget=4, history_turns=2, count_tokens=lambda _: F.lit(1)))
     second = windows.where("first_turn > 0").first()
     assert second.text == "".join(f"<turn {roles[turn]}>t{turn}</turn>\n" for turn in (0, 2, 3, 4))
     assert [second.text[start : start + length] for start, length in second.loss_spans] == ["t4"]
