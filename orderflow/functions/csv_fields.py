@@ -23,6 +23,11 @@ def written_fields(line: Column) -> Column:
     return F.when(line.rlike(whole(f"{_FIELD}(?:,{_FIELD})*+")), fields)
 
 
+def omits_field(line: Column, place: int) -> Column:
+    """Whether a well-formed line has nothing at all, not even two quotes, as its field at ``place``."""
+    return line.rlike(rf"\A(?:{_FIELD},){{{place}}}(?:,|\z)")
+
+
 def unquoted_fields(line: Column) -> Column:
     """The text of each field of a line; null if the quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(written_fields(line), _unquote))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructType, TimestampNTZType
 
-from orderflow.functions.csv_fields import split_fields, typed_field, written_fields
-from orderflow.operators.relational import union_all
+from orderflow.functions.csv_fields import omits_field, split_fields, typed_field
+from orderflow.operators.relational import any_true, union_all
 from orderflow.session import materialize
 from orderflow.sources.validation import field_at, typed_columns, with_fields
 
@@ -52,17 +52,24 @@ class Export:
             raise ExportError(f"{self.path} has the columns {self.header}, not {schema.names}")
         # The generator keeps the filter from converting each value a second time.
         typed = with_fields(self.records).withColumn("row", F.explode(F.array(F.struct(*typed_columns(schema)))))
-        fault = F.when(~F.is_valid_utf8("raw_line"), "encoding")
-        fault = fault.when(~F.array_size("fields").eqNullSafe(len(schema)), "shape")
-        for at, column in enumerate(schema):
-            is_null, is_text = F.col("row")[column.name].isNull(), column.dataType == StringType()
-            if not is_text:
-                fault = fault.when(is_null & field_at(at).isNotNull(), "type")
-            if not column.nullable:
-                is_omitted = F.get(written_fields(F.col("raw_line")), at) == "" if is_text else True
-                fault = fault.when(is_null & is_omitted, "missing")
-        refusal = F.raise_error(F.concat_ws(": ", "path", F.lit("bad record"), fault, "raw_line"))
-        return typed.where(F.when(fault.isNull(), True).otherwise(refusal)).select("row.*")
+        places = {name: at for at, name in enumerate(schema.names)}
+        is_null = {name: F.col("row")[name].isNull() for name in places}
+        converted = [column.name for column in schema if column.dataType != StringType()]
+        required = [column.name for column in schema if not column.nullable]
+        faults = {
+            "encoding": ~F.is_valid_utf8("raw_line"),
+            "shape": ~F.array_size("fields").eqNullSafe(len(schema)),
+            "type": any_true(is_null[name] & (F.get("fields", places[name]) != "") for name in converted),
+            "missing": any_true(
+                is_null[name] & (name in converted or omits_field(F.col("raw_line"), places[name])) for name in required
+            ),
+        }
+        # Each test appears once, which keeps the generated method small enough for the JVM to compile.
+        refusals = (
+            F.when(is_faulty, F.raise_error(F.concat("path", F.lit(f": bad record: {fault}: "), "raw_line")))
+            for fault, is_faulty in faults.items()
+        )
+        return typed.where(F.coalesce(*refusals, F.lit(True))).select("row.*")
 
     def inferred_schema(self) -> StructType:
         """The header's columns, each with the narrowest type that all its values fit."""
