@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.catalog import UNCATEGORIZED
-from orderflow.operators.relational import lookup_join
+from orderflow.operators.skew import salted_lookup
 
 
 def suggest_categories(catalog: DataFrame, folds: int = 5) -> DataFrame:
@@ -23,7 +23,7 @@ def suggest_categories(catalog: DataFrame, folds: int = 5) -> DataFrame:
     )
     clues = products.withColumn("clue", F.explode(_clues()))
     suggestions = (
-        lookup_join(clues, _votes(clues.where("is_labelled"), folds), ["fold", "clue"])
+        salted_lookup(clues, _votes(clues.where("is_labelled"), folds), ["clue", "fold"], "product_id", "inner")
         .groupBy("product_id", "vote")
         .agg(F.sum("strength").alias("strength"))
         .groupBy("product_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.timestamps import date_literal
 from orderflow.operators.lines import order_amounts
 from orderflow.operators.orders import COMPLETED, REVERSED
-from orderflow.operators.relational import lookup_join
+from orderflow.operators.skew import salted_lookup
 from orderflow.session import materialize
 
 # The groups that have a track record, with the number of orders at which it is half believed.
@@ -66,7 +66,8 @@ def _with_track_record(
     their_reversals = F.zeroifnull("reversals") - F.zeroifnull("label")
     rate = (their_reversals + half_belief * base_rate) / (others + half_belief)
     record = F.when(F.col(group).isNull(), 0.0).otherwise(F.log(rate / base_rate))
-    return lookup_join(rows, records, group, "left").withColumn(f"{group}_record", record).drop("orders", "reversals")
+    with_totals = salted_lookup(rows, records, [group], "order_id", "left", probed=examples)
+    return with_totals.withColumn(f"{group}_record", record).drop("orders", "reversals")
 
 
 def _features() -> list[Column]:

@@ -2,15 +2,20 @@
 
 Rows that are partitioned by a key can be deduplicated, summed and joined on it with no further
 shuffle. That is the cheapest plan, but it cannot split a key. So the few hot keys are taken out
-first. Each function returns the ordinary part and, if there is one, the hot part; the caller does
-the same work on both and unites the results. Results never depend on which keys count as hot.
+first. The ``_parts`` functions return the ordinary part and, if there is one, the hot part; the caller
+does the same work on both and unites the results. A join whose partitioning nothing reuses salts
+its hot keys instead. Results never depend on which keys count as hot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.relational import lookup_join
+
 HOT_ROWS = 10_000
 
 # Bounds the list of hot keys. A key that does not make the list holds under 0.01% of the rows.
@@ -18,6 +23,8 @@ MAX_HOT_KEYS = 10_000
 
 PROBED_SHARE = 0.002
 
+SALTS = 1024
+
 
 def colocated_parts(rows: DataFrame, key: str) -> list[DataFrame]:
     """The ordinary rows partitioned by ``key``, and the hot rows as they were read, to be reduced before a shuffle."""
@@ -39,6 +46,21 @@ def joined_parts(rows: DataFrame, lookup: DataFrame, key: str, colocate: bool =
     return [rows.where(~is_hot).join(partners, key), rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)]
 
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str, probed: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup``, dealing those whose first key is hot or null over many tasks by ``spread_by``.
+
+    ``probed`` may be a table with the same keys as ``rows`` that is cheaper to read.
+    """
+    is_hot = _hot_test(rows if probed is None else probed, keys[0])
+    is_hot = F.lit(False) if is_hot is None else is_hot
+    salt = F.when(is_hot | F.col(keys[0]).isNull(), F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    rows, lookup = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    return lookup_join(rows, lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hot_test(rows: DataFrame, key: str) -> Column | None:
     """A test for the keys with about :data:`HOT_ROWS` rows or more, if there are any. It reads one column once."""
     counts = rows.select(key).sample(PROBED_SHARE, seed=0).dropna().groupBy(key).count()

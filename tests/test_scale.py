@@ -115,6 +115,16 @@ def test_results_do_not_depend_on_which_orders_count_as_hot(spark, awkward, awkw
     assert_matches_sql(QUERIES[name](spark, awkward_folder), awkward_folder, crosscheck_sql(name))
 
 
+def test_a_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark):
+    key = "CASE id % 3 WHEN 0 THEN 'walk-in' WHEN 1 THEN string(id) END AS key"
+    rows = spark.range(90_000).selectExpr("id", key)
+    lookup = rows.where("id < 1000").groupBy("key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = skew.salted_lookup(rows, lookup, ["key"], "id", "left")
+        assert bag(joined, "id", "count") == bag(rows.join(lookup, "key", "left"), "id", "count")
+        assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 30_000
+
+
 def test_the_fact_takes_one_shuffle_of_each_large_table(spark, sample_folder, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         plan = plan_of(fact_from_raw(RawTables.read(spark, sample_folder)), capsys)
