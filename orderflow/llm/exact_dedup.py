@@ -62,18 +62,15 @@ class TextIndex:
         for key, load in loads.where(overflows).orderBy(F.desc("load"), "key").take(MAX_OVERFLOW_KEYS):
             overflow.append({"key": key, "first_page": n_owners, "n_pages": math.ceil(load / bucket_bytes)})
             n_owners += overflow[-1]["n_pages"]
-        pages = constant_table(spark, overflow, "key: bigint, first_page: int, n_pages: int")
+        layout = {"key_bits": key_bits, "directory": directory, "overflow": overflow}
 
-        depth = len(directory).bit_length() - 1
-        bucket = F.get(constant(directory, "array<int>"), F.shiftright("key", key_bits - depth).cast("int"))
         page = F.col("first_page") + F.pmod(F.hash("doc_id"), F.col("n_pages"))
-        routed = rows.join(F.broadcast(pages), "key", "left").select(
-            F.coalesce(page, bucket).alias("owner"), page.isNotNull().alias("overflow"), "key", "text", "doc_id"
+        routed = _addressed(rows, layout).select(
+            F.coalesce(page, "bucket").alias("owner"), page.isNotNull().alias("overflow"), "key", "text", "doc_id"
         )
         folder = Folder(spark, location)
         with default_settings(spark, STEP_SETTINGS):
             _chained(routed.repartitionById(n_owners, "owner")).write.parquet(folder.url("pages"))
-        layout = {"key_bits": key_bits, "directory": directory, "overflow": overflow}
         folder.create_text("directory.json", json.dumps(layout))
         return cls(spark, location)
 
@@ -98,10 +95,17 @@ class TextIndex:
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """For every row of ``docs``, its ``doc_id`` and the ``keep_id`` of the indexed equal text, or null."""
-        groups = _groups(self._entries().where("is_head"))
-        found = lookup_join(_keyed(docs, self.layout()["key_bits"]), groups, ["key", "text"], "left")
-        return found.select("doc_id", "keep_id")
+        """For every row of ``docs``, its ``doc_id`` and the ``keep_id`` of the indexed equal text, or null.
+
+        Only the buckets and overflow pages to which the directory points are searched.
+        """
+        layout = self.layout()
+        probes = _keyed(docs, layout["key_bits"])
+        pages = F.sequence("first_page", F.col("first_page") + F.col("n_pages") - 1)
+        owners = _addressed(probes, layout).select(F.coalesce(pages, F.array("bucket")).alias("owners")).distinct()
+        wanted = [owner for row in owners.collect() for owner in row.owners]
+        groups = _groups(self._entries().where(F.col("is_head") & F.col("owner").isin(wanted)))
+        return lookup_join(probes, groups, ["key", "text"], "left").select("doc_id", "keep_id")
 
     def _entries(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/pages")
@@ -137,6 +141,15 @@ def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     return texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
 
 
+def _addressed(rows: DataFrame, layout: dict) -> DataFrame:
+    """Add the ``bucket`` of each ``key`` and, if the key overflows, its ``first_page`` and ``n_pages``."""
+    depth = len(layout["directory"]).bit_length() - 1
+    slot = F.shiftright("key", layout["key_bits"] - depth).cast("int")
+    pages = constant_table(rows.sparkSession, layout["overflow"], "key: bigint, first_page: int, n_pages: int")
+    in_buckets = rows.withColumn("bucket", F.get(constant(layout["directory"], "array<int>"), slot))
+    return in_buckets.join(F.broadcast(pages), "key", "left")
+
+
 def _histogram(loads: DataFrame, capacity: int, key_bits: int) -> list[int]:
     """The bytes in equal key ranges, some sixteen or more of which fill a bucket."""
     total = loads.agg(F.sum("load")).first()[0] or 0

@@ -47,5 +47,15 @@ def test_colliding_keys_and_overflow_pages_change_no_result(spark, tmp_path):
     assert by_key(TextIndex(spark, index.location).find(probes), "doc_id", "keep_id") == {1: 0, 2: 7, 3: None}
 
 
+def test_a_lookup_scans_only_the_bucket_of_its_key(spark, tmp_path, capsys):
+    docs = documents(spark, [(number, f"text {number}") for number in range(200)])
+    index = TextIndex.build(docs, str(tmp_path / "index"), bucket_bytes=4000)
+    found = index.find(documents(spark, [(1, "text 7")]))
+    found.explain("formatted")
+    assert "EqualTo(owner," in capsys.readouterr().out
+    assert bag(found) == bag([(1, 7)])
+    assert index.find(documents(spark, [])).collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
