@@ -193,9 +193,13 @@ def _similar(shared: Column | int, both_sizes: Column | int, min_percent: int) -
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Those of the ``pairs`` whose full sets of shingles, compared word by word, reach the threshold."""
-    with_text = lookup_join(pairs.distinct(), texts, "doc")
-    with_both = lookup_join(with_text, texts.toDF("other", "other_text"), "other")
+    """Those of the ``pairs`` whose full sets of shingles, compared word by word, reach the threshold.
+
+    The centre of a large group is the ``other`` of all its members, so their comparisons are salted.
+    """
+    pairs = store(pairs.distinct(), "pairs")
+    others = pairs.groupBy("other").agg(n_rows()).join(texts.toDF("other", "other_text"), "other")
+    with_both = salted_join(lookup_join(pairs, texts, "doc"), others, ["other"], ["doc"])
     verify = partial(_verify, width=width, min_percent=min_percent)
     return with_both.mapInArrow(verify, f"doc {DOCUMENT_KEY}, other {DOCUMENT_KEY}")
 
