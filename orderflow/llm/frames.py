@@ -20,7 +20,9 @@ ROWS_PER_SALT = 10_000
 MAX_SALTED_KEYS = 100_000
 
 # For writes that end a step: its shuffle files are of no more use, and what it stores is mostly text.
+# A task holds each Arrow batch several times over, outside the heap, so those are kept small.
 STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
