@@ -4,6 +4,7 @@ The tree grows one level of path segments at a time. Numbers and identifiers bec
 ``{id}``, rare segments become ``*``, and the branches whose labels cannot be told from those of
 their best-known sibling merge with it into ``{alike}``. A template's *purity* is its share of good
 labels, smoothed towards that of the other pages under its parent, so a few bad pages condemn nothing.
+Paths count to their last segment. Levels at which nothing branches are crossed in one step.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import n_rows, salted_join, store
+from orderflow.operators.relational import lookup_join, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
 # Words typical of gambling, pharmacy, adult and link-farm pages.
 SPAM_WORDS = ("adult", "bets", "casino", "jackpot", "payday", "pills", "porn", "spam", "viagra", "xxx")
 
+# With no more levels than this to go, looking for unbranched runs saves nothing. No result depends on it.
+FEW_LEVELS = 2
+
 _COUNTS = ("n_pages", "n_labelled", "n_good")
 
 
@@ -41,7 +46,7 @@ class TreeSettings:
     A segment with fewer than ``min_pages`` pages under its parent is variable. Branches with
     ``min_labelled`` labels each merge unless their shares of good ones are ``max_z`` standard errors
     apart. The purity around a template counts as ``prior_labels`` labels, and one under ``min_purity``
-    is blocked. Segments after the first ``max_depth`` share the template ending ``**``.
+    is blocked.
     """
 
     min_pages: int = 5
@@ -49,7 +54,6 @@ class TreeSettings:
     max_z: float = 1.96
     prior_labels: float = 4.0
     min_purity: float = 0.5
-    max_depth: int = 8
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -66,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSetti
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("is_good").cast("boolean"))
-    parsed = store(parsed.withColumn("shape", _shape(F.col("path"), settings.max_depth)), "urls")
+    parsed = store(parsed.withColumn("shape", _shape(F.col("path"))), "urls")
 
     judged = salted_join(parsed, _templates(parsed, settings), ["host", "shape"], ["page_id", "path"])
     learned = F.when(F.col("purity") < settings.min_purity, BLOCK).otherwise(ALLOW)
@@ -105,13 +109,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with placeholders for long hexadecimal identifiers and for numbers."""
     without_ids = F.regexp_replace(path, r"(?i)(?<=/)(?=[a-f-]{0,63}\d)[\da-f-]{16,}+(?=[/.]|\z)", "{id}")
-    segments = F.array_remove(F.split(F.regexp_replace(without_ids, r"\d+", "{n}"), "/"), "")
-    return F.when(F.size(segments) <= max_depth, segments).otherwise(
-        F.array_append(F.slice(segments, 1, max_depth), "**")
-    )
+    return F.array_remove(F.split(F.regexp_replace(without_ids, r"\d+", "{n}"), "/"), "")
 
 
 def _templates(parsed: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -123,26 +124,85 @@ def _templates(parsed: DataFrame, settings: TreeSettings) -> DataFrame:
         "url-shapes",
     )
     totals = shapes.agg(F.max(F.size("shape")), F.sum("n_labelled"), F.sum("n_good"))
-    depth, n_labelled, n_good = totals.fillna(0).first()
+    levels_left, n_labelled, n_good = totals.fillna(0).first()
     overall = F.lit((n_good + settings.prior_labels) / (n_labelled + settings.prior_labels))
     roots = shapes.groupBy("host").agg(*_summed_counts(), n_rows())
     roots = roots.select("host", F.lit("").alias("template"), _evidence(overall).alias("node"), "n_rows")
 
-    placed = salted_join(shapes, roots, ["host"], ["shape"]).drop("n_rows")
-    for level in range(depth):
-        placed = _descend(store(placed.withColumn("segment", F.get("shape", level)), "url-tree"), settings)
+    placed = salted_join(shapes, roots, ["host"], ["shape"]).drop("n_rows").withColumn("n_left", F.size("shape"))
+    ended, at_forks = [], False
+    while levels_left:
+        placed = store(placed, "url-tree")
+        ended.append(placed.where("n_left = 0"))
+        placed = placed.where("n_left > 0")
+        levels_left = placed.agg(F.max("n_left")).first()[0] or 0
+        if levels_left > FEW_LEVELS and not at_forks:
+            placed, at_forks = _follow_runs(placed, settings), True
+        elif levels_left:
+            placed, at_forks, levels_left = _descend(placed, settings), False, levels_left - 1
+    placed = union_all(part.select("host", "shape", "template", "node", "n_pages") for part in [*ended, placed])
     purity = _smoothed(F.col("node.n_good"), F.col("node.n_labelled"), settings)
     return placed.select("host", "shape", "template", purity.alias("purity"), F.col("n_pages").alias("n_rows"))
 
 
+def _follow_runs(placed: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move every shape to its end or to the next fork under its template, as :func:`_descend` would level by level."""
+    # A digest stands for the template, which may be too long to repeat beside every segment.
+    placed = placed.withColumn("start", F.unhex(F.sha2(F.to_json(F.struct("host", "template", "node")), 256)))
+    ends = placed.groupBy("start", "node", "n_left").agg(*_summed_counts(), n_rows())
+    by_length = F.sort_array(F.collect_list(F.struct("n_left", "n_good", "n_labelled", "n_rows")))
+    starts = ends.groupBy("start", "node").agg(*_summed_counts(), by_length.alias("ends"))
+    moves = lookup_join(starts, _runs(placed, settings), "start").withColumn("end", F.explode("ends"))
+    moves = moves.withColumn("n_steps", F.least("end.n_left", F.size("run")))
+
+    def leave_behind(node: Column, pages: Column) -> Column:
+        weight = settings.prior_labels
+        prior = (pages["n_good"] + weight * node["prior"]) / (pages["n_labelled"] + weight)
+        counts = ((node[name] - pages[name]).alias(name) for name in ("n_good", "n_labelled"))
+        return F.struct(*counts, prior.alias("prior"))
+
+    # Along a run the evidence changes only where paths end: their labels become the prior of those that go on.
+    at_start = F.struct(*((F.col(f"node.{name}") - F.col(name)).alias(name) for name in ("n_good", "n_labelled")))
+    passed = F.filter("ends", lambda end: end["n_left"] < F.col("n_steps"))
+    reached = F.aggregate(passed, leave_behind(F.col("node"), at_start), leave_behind)
+    moves = moves.select(
+        "start",
+        "end.n_left",
+        "end.n_rows",
+        F.slice("run", 1, F.col("n_steps")).alias("crossed"),
+        F.when(F.col("n_steps") > 0, reached).otherwise(F.col("node")).alias("reached"),
+    )
+    return salted_join(placed, moves, ["start", "n_left"], ["shape"]).select(
+        "host",
+        "shape",
+        *_COUNTS,
+        F.concat_ws("/", "template", "crossed").alias("template"),
+        F.col("reached").alias("node"),
+        (F.col("n_left") - F.size("crossed")).alias("n_left"),
+    )
+
+
+def _runs(placed: DataFrame, settings: TreeSettings) -> DataFrame:
+    """For each ``start``, the ``run`` of branches that all its shapes take for as long as they last."""
+    rest = F.posexplode(F.slice("shape", -F.col("n_left"), F.col("n_left"))).alias("level", "segment")
+    segments = placed.select("start", "n_pages", rest).groupBy("start", "level", "segment")
+    segments = segments.agg(F.sum("n_pages").alias("n_pages")).withColumn("branch", _branch(settings))
+    levels = segments.groupBy("start", "level").agg(F.min("branch").alias("first"), F.max("branch").alias("last"))
+    length = F.coalesce(F.min(F.when(F.col("first") != F.col("last"), F.col("level"))), F.max("level") + 1)
+    branches = F.sort_array(F.collect_list(F.struct("level", "first")))["first"]
+    return levels.groupBy("start").agg(F.slice(branches, 1, length).alias("run"))
+
+
+def _branch(settings: TreeSettings) -> Column:
+    return F.when(F.col("n_pages") >= settings.min_pages, F.col("segment")).otherwise("*")
+
+
 def _descend(placed: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Move every shape from its template to the child that its next ``segment`` leads to, if it has one."""
+    """Move every shape from its template to the child that the first of its ``n_left`` last segments leads to."""
     parent = ["host", "template"]
-    going_on = placed.where(F.col("segment").isNotNull())
-    segments = going_on.groupBy(*parent, "node", "segment").agg(*_summed_counts(), n_rows())
-    segments = segments.withColumn(
-        "branch", F.when(F.col("n_pages") >= settings.min_pages, F.col("segment")).otherwise("*")
-    )
+    placed = placed.withColumn("segment", F.get("shape", F.size("shape") - F.col("n_left")))
+    segments = placed.groupBy(*parent, "node", "segment").agg(*_summed_counts(), n_rows())
+    segments = segments.withColumn("branch", _branch(settings))
     branches = segments.groupBy(*parent, "node", "branch").agg(*_summed_counts(), F.count("*").alias("n_segments"))
     children = _merge_alike(store(branches, "url-branches"), settings)
 
@@ -158,6 +218,7 @@ def _descend(placed: DataFrame, settings: TreeSettings) -> DataFrame:
         *_COUNTS,
         F.concat_ws("/", "template", "child").alias("template"),
         F.coalesce("child_node", "node").alias("node"),
+        (F.col("n_left") - 1).alias("n_left"),
     )
 
 

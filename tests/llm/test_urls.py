@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import frames, queries
+from orderflow.llm import frames, queries, urls
 from orderflow.llm.statements import RULED_URLS
-from orderflow.llm.urls import ALLOW, BLOCK, Rule, TreeSettings, content_label, judge_urls
+from orderflow.llm.urls import ALLOW, BLOCK, Rule, content_label, judge_urls
 from tests.llm.corpus import prose, sql_rows, with_clashing_columns
 from tests.support import bag
 
@@ -38,7 +38,7 @@ def test_templates_rules_and_odd_urls(spark, monkeypatch):
         "http://bad.test/tie": ("bad.test", "/tie", "bad.test/tie", BLOCK, "/*"),
         "http://notbad.test/": ("notbad.test", "/", None, ALLOW, ""),
         "http://bad.test?/": ("bad.test", "", None, ALLOW, ""),
-        "http://É.test:80" + "/a" * 20_000: ("É.test:80", "/a" * 20_000, None, ALLOW, "/*/*/*"),
+        "http://É.test:80" + "/a" * 20_000: ("É.test:80", "/a" * 20_000, None, ALLOW, "/*" * 20_000),
         "bad.test/": ("", "", None, ALLOW, ""),
         "": ("", "", None, ALLOW, ""),
         None: ("", "", None, ALLOW, ""),
@@ -46,7 +46,7 @@ def test_templates_rules_and_odd_urls(spark, monkeypatch):
     rules = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "site.test", "/tag/keep")]
     rules += [Rule(ALLOW, "bad.test", "/tie"), Rule(BLOCK, "bad.test", "/tie")]
     table = pages(spark, [(url, None) for url in expected] + seen)
-    judged = judge_urls(table.union(table.where("page_id = 0")), rules, TreeSettings(max_depth=2)).collect()
+    judged = judge_urls(table.union(table.where("page_id = 0")), rules).collect()
     assert len(judged) == len(expected) + len(seen) + 1
     by_id = {row.page_id: row for row in judged}
     assert [tuple(by_id[number][1:6]) for number in range(len(expected))] == list(expected.values())
@@ -57,6 +57,29 @@ def test_templates_rules_and_odd_urls(spark, monkeypatch):
     assert by_id[1].purity == pytest.approx(purity)
 
 
+def test_branches_are_told_apart_however_deep_they_part(spark):
+    seen, expected = [], []
+    for depth, n_good, n_bad in ((8, 100, 50), (9, 50, 100), (3000, 20, 10)):
+        trunk = "/a" * depth
+        for branch, count, verdict in (("docs", n_good, ALLOW), ("casino", n_bad, BLOCK)):
+            seen += [(f"http://deep{depth}.test{trunk}/{branch}/{n}", verdict == ALLOW) for n in range(count)]
+            expected += [(f"{trunk}/{branch}/{{n}}", verdict)] * count
+    judged = judge_urls(pages(spark, seen))
+    assert bag(judged, "page_id", "template", "verdict") == bag((number, *row) for number, row in enumerate(expected))
+
+
+def test_crossing_runs_at_once_equals_descending_level_by_level(spark, monkeypatch):
+    seen = [("http://ends.test" + "/a" * (n % 7), n % 3 > 0) for n in range(17)]
+    seen += [("http://rare.test/" + prose(n, 3 + n % 4).replace(" ", "/"), n % 2 > 0) for n in range(9)]
+    seen += [(f"http://forks.test/{top}/b/c/{n % 2 * 'x'}y/z", n % 2 > 0) for top in "pq" for n in range(12)]
+    seen += [("http://forks.test/p", False), ("http://forks.test/q/b", True), ("http://forks.test/q/b/c", None)]
+    at_once = sorted(judge_urls(pages(spark, seen)).collect())
+    monkeypatch.setattr(urls, "FEW_LEVELS", 99)
+    by_level = sorted(judge_urls(pages(spark, seen)).collect())
+    assert [row.template for row in at_once] == [row.template for row in by_level]
+    assert [row.purity for row in at_once] == pytest.approx([row.purity for row in by_level])
+
+
 def test_content_labels(spark):
     bodies = ["<p>Alphabets for adults!!</p>", "<h1>Best CASINO</h1>", "buy!! it!! now!! or!! never!!", None]
     labels = spark.createDataFrame([(body,) for body in bodies], "html string").select(content_label(F.col("html")))
