@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import zlib
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import constant_table, n_rows, salted_join, store, whole_text
+from orderflow.llm.frames import constant, constant_table, n_rows, salted_join, store, whole_text
 from orderflow.llm.license_templates import RESERVED, standard_templates
-from orderflow.operators.relational import any_true, lookup_join
+from orderflow.operators.relational import lookup_join
 
 # The licence of a licence file that matches no template. It is inherited too, so nothing above it applies.
 UNKNOWN = "unknown"
@@ -18,8 +19,10 @@ UNKNOWN = "unknown"
 # Bounds the broadcast template vectors.
 MAX_TEMPLATE_CHARS = 4 << 20
 
-# A line or paragraph with one of these may be a licence header.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "cc by", "cc-by")
+_COSINE_DIGITS = 6
+
+# These terms alone name no licence, or a page number 3 would pass for GPL-3.0.
+_VERSION_TERM = r"^(version$|\d)"
 
 _LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 
@@ -32,19 +35,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licence of each row of ``doc_id``, ``repo``, ``path`` and ``text``.
 
-    Every line and paragraph with one of the :data:`CUES`, wherever it is in the text, and the whole
-    of a licence file, is compared with the ``templates`` (pairs of a licence and a wording). Of the
-    matches that reach ``min_cosine``, a file takes the one with most evidence, and on a tie the
+    Every line and paragraph, and the whole of a licence file, is compared with the ``templates``
+    (pairs of a licence and a wording). Of the matches that reach ``min_cosine`` and share more than
+    version numbers with their template, a file takes the one with most evidence, and on a tie the
     first by name. A file without one inherits from the licence file in the nearest directory above
     it in its ``repo``. Returns for every row ``doc_id``, ``repo``, ``path``, ``license``, ``origin``
     (``own``, ``inherited`` or ``none``), ``cosine`` and the deciding file as ``license_path``.
 
+    A match on a single word counts if that is in capitals or the passage speaks of licensing: ``MIT``
+    and ``released under mit`` state a licence, but the German ``mit`` does not.
+
     A null or empty text states no licence. A null path lies in no directory, and the null ``repo``
     is one repository. Rows that repeat an id or a path are each judged by their own text. Other
     columns are ignored, and an empty table gives no rows.
     """
-    scanned = store(_with_passages(files), "license-passages")
     vectors = _template_vectors(files.sparkSession, list(standard_templates() if templates is None else templates))
+    scanned = store(_with_passages(files, _within_reach(*vectors, min_cosine)), "license-passages")
     own = _own_licenses(scanned, *vectors, min_cosine)
     stated = salted_join(scanned.drop("passages"), own, ["content"], ["doc_id", "path"], "left").drop("n_rows")
     unknown = F.struct(F.lit(UNKNOWN).alias("license"), F.lit(0.0).alias("cosine"))
@@ -64,19 +70,20 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _with_passages(files: DataFrame, may_match: Callable[[Column], Column]) -> DataFrame:
     """Each file's ``directory``, the ``passages`` that may state a licence, and their digest ``content``."""
     segments = F.filter(F.split(F.col("path").cast("string"), "/"), lambda segment: ~segment.isin("", "."))
-    located = files.select("doc_id", "repo", "path", segments.alias("segments"), F.lower(whole_text()).alias("text"))
+    located = files.select("doc_id", "repo", "path", segments.alias("segments"), whole_text().alias("text"))
     name = F.try_element_at("segments", F.lit(-1))
     located = located.withColumn("is_license_file", F.coalesce(name.rlike(_LICENSE_FILE), F.lit(False)))
 
     text = F.col("text")
     # A paragraph ends at a line without letters or digits, such as a bare comment marker.
-    headers = F.filter(F.concat(F.split(text, r"\n"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n")), _has_cue)
+    headers = F.array_union(F.split(text, r"\n"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n"))
     passages = F.array_union(
-        F.when(_has_cue(text), headers).otherwise(F.array()),
-        F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array()),
+        F.filter(headers, may_match),
+        # The name of a licence file introduces its text as a lead-in does. That adds no term.
+        F.when(F.col("is_license_file"), F.array(F.concat(F.lit("Licensed under the\n"), text))).otherwise(F.array()),
     )
     directory = F.when(name.isNotNull(), F.slice("segments", 1, F.size("segments") - 1))
     found = located.select(
@@ -87,15 +94,60 @@ def _with_passages(files: DataFrame) -> DataFrame:
     return found.withColumn("content", F.unhex(F.md5(identity)))
 
 
-def _has_cue(text: Column) -> Column:
-    return any_true(text.contains(cue) for cue in CUES)
+def _within_reach(vectors: DataFrame, unseen_idf: float, min_cosine: float) -> Callable[[Column], Column]:
+    """A test that every passage with a match passes, and that spares ordinary text the shuffles of scoring.
+
+    It takes the cosine as if one template gave each term the highest normalized weight that any
+    template gives it, which no real template can exceed.
+    """
+    peak = F.array_max(F.transform("postings", lambda posting: posting["weight"] / posting["norm"]))
+    vocabulary = vectors.select("term", "idf", peak.alias("peak")).collect()
+    # Spark searches a map key by key, so the terms are hashed into many small ones.
+    slots = [{} for _ in range(len(vocabulary) + 1)]
+    for entry in vocabulary:
+        slots[zlib.crc32(entry.term.encode()) % len(slots)][entry.term] = {"idf": entry.idf, "peak": entry.peak}
+    table = constant(slots, "array<map<string, struct<idf: double, peak: double>>>")
+
+    def weighted(known: Column) -> Column:
+        def weigh(start: Column, end: Column) -> Column:
+            term = known[start]
+            entry = table[(F.crc32(term.cast("binary")) % len(slots)).cast("int")][term]
+            return F.struct(((1 + F.log(end - start)) * entry["idf"]).alias("weight"), entry["peak"].alias("peak"))
+
+        ends = F.transform(known, lambda term, at: F.when(~term.eqNullSafe(F.get(known, at + 1)), at + 1))
+        return _once(
+            F.array_compact(ends),
+            lambda ends: F.transform(ends, lambda end, at: weigh(F.coalesce(F.get(ends, at - 1), F.lit(0)), end)),
+        )
+
+    def reaches(weights: Column, n_distinct: Column) -> Column:
+        unseen = (n_distinct - F.size(weights)) * unseen_idf**2
+        norm = F.sqrt(F.aggregate(weights, unseen, lambda total, term: total + term["weight"] * term["weight"]))
+        product = F.aggregate(weights, F.lit(0.0), lambda total, term: total + term["weight"] * term["peak"])
+        return (F.size(weights) > 0) & (product >= (min_cosine - 10**-_COSINE_DIGITS) * norm)
+
+    def may_match(terms: Column) -> Column:
+        known = F.sort_array(F.filter(terms, lambda term: term.isin([entry.term for entry in vocabulary])))
+        return _once(_once(known, weighted), lambda weights: reaches(weights, F.size(F.array_distinct(terms))))
+
+    return lambda passage: _once(_terms(passage), may_match)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _terms(text: Column) -> Column:
+    """The words and numbers of a text, in lower case. ``v3``, ``3`` and ``3.0`` are one term."""
+    text = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    text = F.regexp_replace(text, rf"{_LEAD_INS}|v(?=\d)|(?<=\d)\.0\b", " ")
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term`` in lower-case texts. ``v3``, ``3`` and ``3.0`` are one term."""
-    text = F.replace("text", F.lit("licenc"), F.lit("licens"))
-    text = F.regexp_replace(text, rf"{_LEAD_INS}|v(?=\d)|(?<=\d)\.0\b", " ")
-    terms = texts.select(key, F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)).alias("term"))
+    """The damped frequency ``tf`` of each ``term`` in the texts."""
+    terms = texts.select(key, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -130,12 +182,19 @@ def _own_licenses(scanned: DataFrame, vectors: DataFrame, unseen_idf: float, min
     terms = terms.withColumn("own_weight", F.col("tf") * F.coalesce("idf", F.lit(unseen_idf)))
 
     norms = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("own_norm"))
-    products = terms.select("key", "own_weight", F.inline("postings")).groupBy("key", "template", "norm")
-    products = products.agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("product"))
-    cosine = F.round(F.col("product") / (F.col("norm") * F.col("own_norm")), 6)
-    matches = products.join(norms, "key").select("key.*", "template.license", "product", cosine.alias("cosine"))
+    products = terms.select("key", "term", "own_weight", F.inline("postings")).groupBy("key", "template", "norm")
+    products = products.agg(
+        F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("product"),
+        F.bool_or(~F.col("term").rlike(_VERSION_TERM)).alias("shares_word"),
+        F.when(F.count("*") == 1, F.min("term")).alias("lone_word"),
+    ).where("shares_word")
+    cosine = F.round(F.col("product") / (F.col("norm") * F.col("own_norm")), _COSINE_DIGITS)
+    matches = products.join(norms, "key").withColumn("cosine", cosine).where(F.col("cosine") >= min_cosine)
+    matches = matches.select("key.*", "template.license", "product", "cosine", "lone_word")
+    is_name = F.col("text").contains(F.upper("lone_word")) | F.lower("text").rlike(f"licen[cs]|{_LEAD_INS}")
+    matches = matches.join(passages.drop("n_rows"), "passage").where(F.col("lone_word").isNull() | is_name)
     closest = F.min(F.struct(-F.col("cosine"), "license", "cosine", "product")).alias("match")
-    best = matches.where(F.col("cosine") >= min_cosine).groupBy("passage", "n_rows").agg(closest)
+    best = matches.groupBy("passage", "n_rows").agg(closest)
 
     # Between passages the unnormalized product decides, so that a full grant outweighs the mention of another licence.
     found = salted_join(listed.drop("text"), best, ["passage"], ["content"]).select("content", "count", "match.*")

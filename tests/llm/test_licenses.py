@@ -1,10 +1,12 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
 from orderflow.llm import frames
+from orderflow.llm.license_templates import standard_templates
 from orderflow.llm.licenses import scan_licenses
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag
@@ -67,6 +69,35 @@ def test_own_notices_inheritance_and_odd_rows(spark, monkeypatch):
     assert bag(scanned, "doc_id", "license", "origin", "license_path") == bag(expected)
 
 
+def test_any_line_can_be_a_notice_but_stray_numbers_and_words_are_none(spark):
+    notices = {
+        "Released under GPL-3.0.": "GPL-3.0",
+        "Distributed under Apache-2.0": "Apache-2.0",
+        f"{prose(1, 200)}\nDistributed under the GNU GPL v3\n{prose(2, 200)}": "GPL-3.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "// MIT": "MIT",
+        "released under mit": "MIT",
+    }
+    texts = [*notices, f"{prose(1, 50)}\n- 3 -", "[0, 1]", "Version 2.0", "Komm mit.", "reserved"]
+    rows = [(number, "a", "src/x.py", text) for number, text in enumerate(texts)]
+    scanned = scan_licenses(files(spark, [*rows, (-1, "a", "LICENSE", MIT_FILE)])).where("doc_id >= 0")
+    expected = [(n, notices[text], "own") if text in notices else (n, "MIT", "inherited") for n, _, _, text in rows]
+    assert bag(scanned, "doc_id", "license", "origin") == bag(expected)
+
+
+@pytest.mark.parametrize("min_cosine", [0.55, 1.0])
+def test_the_bound_loses_nothing_that_scoring_every_passage_finds(spark, monkeypatch, min_cosine):
+    chance, texts = random.Random(0), []
+    for _, wording in standard_templates():
+        texts.append(wording)
+        for n_words in range(1, 30, 2):
+            texts.append(" ".join([*chance.choices(wording.split(), k=n_words), prose(n_words, chance.randint(0, 12))]))
+    table = files(spark, [(number, "a", "x", text) for number, text in enumerate(texts)])
+    bounded = bag(scan_licenses(table, min_cosine=min_cosine))
+    monkeypatch.setattr("orderflow.llm.licenses._within_reach", lambda *_: lambda passage: passage.isNotNull())
+    assert bounded == bag(scan_licenses(table, min_cosine=min_cosine))
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     templates = [("red", "red license"), ("blue", "blue license")]
     (row,) = scan_licenses(files(spark, [(1, "a", "x", "Red red license now")]), templates).collect()
