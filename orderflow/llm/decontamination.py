@@ -5,6 +5,7 @@ compared. Containment is asymmetric instead: each of an item's smallest shingle
 document with probability equal to the share of the item that the document contains. Items are
 partitioned by size, each partition gets the shortest signature that is safe for its largest item,
 and every shingle of every document probes the signatures. Exact containment then decides.
+An item shorter than a shingle is signed, probed and verified at its own width.
 """
 
 from __future__ import annotations
@@ -49,8 +50,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_per
     and ``item_id`` and ``containment`` of the most contained one (on a tie the smallest id; null
     and 0 if there is none).
 
-    Null and wordless texts match nothing. An item with fewer than ``width`` words matches only a
-    document of exactly those words. Repeated items count once, rows that share an id are each
+    Null and wordless texts match nothing. An item with fewer than ``width`` words is contained
+    wherever all its words stand in a row, so one that is a common phrase flags every document with
+    that phrase. Repeated items count once, rows that share an id are each
     judged by their own text, and null ids stay null. Other columns are ignored. No document is
     contaminated by an empty benchmark, and an empty table gives no rows.
     """
@@ -99,11 +101,12 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, width: int, min_perc
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("width must be positive, and min_percent between 1 and 100")
     sign = partial(_sign, width=width, min_percent=min_percent)
-    item_columns = f"item {DOCUMENT_KEY}, words binary, needed bigint, signature array<bigint>"
+    item_columns = f"item {DOCUMENT_KEY}, words binary, width bigint, needed bigint, signature array<bigint>"
     items = store(keyed_bytes(benchmark, "item_id").distinct().mapInArrow(sign, item_columns), "signatures")
     index = items.select("item", "needed", F.explode("signature").alias("hash"))
 
-    probe = partial(_probe, width=width, known=_bloom_filter(index))
+    widths = [row.width for row in items.select("width").distinct().collect()]
+    probe = partial(_probe, widths=widths or [width], known=_bloom_filter(index))
     probed = keyed_bytes(docs).mapInArrow(probe, f"doc {DOCUMENT_KEY}, text binary, hashes array<bigint>")
     suspects = store(probed.dropDuplicates(["doc"]), "suspects")
     hits = suspects.select("doc", F.explode(F.array_distinct("hashes")).alias("hash")).join(index, "hash")
@@ -111,12 +114,12 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, width: int, min_perc
 
     place = F.row_number().over(Window.partitionBy("doc").orderBy("item"))
     checks = (
-        lookup_join(candidates, items.select("item", "words"), "item")
+        lookup_join(candidates, items.select("item", "words", "width"), "item")
         .withColumn("check", F.floor(place / _ITEMS_PER_CHECK))
         .groupBy("doc", "check")
-        .agg(F.collect_list(F.struct("item", "words")).alias("items"))
+        .agg(F.collect_list(F.struct("item", "words", "width")).alias("items"))
     )
-    verify = partial(_verify, width=width, min_percent=min_percent)
+    verify = partial(_verify, min_percent=min_percent)
     with_text = checks.join(suspects, "doc").select("doc", "text", "items")
     return with_text.mapInArrow(verify, f"doc {DOCUMENT_KEY}, item {DOCUMENT_KEY}, containment double")
 
@@ -135,38 +138,52 @@ def _sign(batches: Iterable[pa.RecordBatch], width: int, min_percent: int) -> It
     partition_tops = 2 ** np.arange(32)
     partition_lengths = np.array([signature_length(partition, min_percent) for partition in range(32)])
     for batch in small_batches(batches):
-        words = [bare_words(text) for text in batch["text"].to_pylist()]
-        hashes, sizes = shingle_sets(words, width)
-        lengths = np.minimum(partition_lengths[np.searchsorted(partition_tops, sizes)], sizes)
-        yield pa.record_batch(
-            {
-                "item": batch["doc"],
-                "words": pa.array(words, pa.binary()),
-                "needed": np.maximum(lengths - sizes * (100 - min_percent) // 100, 1),
-                "signature": hash_lists(hashes[places_in_runs(sizes) < np.repeat(lengths, sizes)], lengths),
-            }
-        )
-
-
-def _probe(batches: Iterable[pa.RecordBatch], width: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
+        texts = [bare_words(text) for text in batch["text"].to_pylist()]
+        widths = np.array([min(len(text.split(maxsplit=width)), width) for text in texts], np.int64)
+        for own_width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == own_width)
+            words = [texts[row] for row in rows]
+            hashes, sizes = shingle_sets(words, own_width)
+            lengths = np.minimum(partition_lengths[np.searchsorted(partition_tops, sizes)], sizes)
+            yield pa.record_batch(
+                {
+                    "item": batch["doc"].take(rows),
+                    "words": pa.array(words, pa.binary()),
+                    "width": widths[rows],
+                    "needed": np.maximum(lengths - sizes * (100 - min_percent) // 100, 1),
+                    "signature": hash_lists(hashes[places_in_runs(sizes) < np.repeat(lengths, sizes)], lengths),
+                }
+            )
+
+
+def _probe(batches: Iterable[pa.RecordBatch], widths: list[int], known: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        hashes, sizes = shingle_hashes([bare_words(text) for text in batch["text"].to_pylist()], width)
-        words = known.value[(hashes & len(known.value) - 1).view(np.int64)]
-        passed = np.flatnonzero(words)
-        for shift in _FILTER_SHIFTS:
-            passed = passed[words[passed] >> (hashes[passed] >> shift & 63) & 1 == 1]
-        n_passed = np.diff(np.searchsorted(passed, bounds_of(sizes)))
-        yield batch.append_column("hashes", hash_lists(hashes[passed], n_passed)).filter(n_passed > 0)
+        texts = [bare_words(text) for text in batch["text"].to_pylist()]
+        hashes, rows = map(np.concatenate, zip(*(_passing_shingles(texts, width, known.value) for width in widths)))
+        n_passed = np.bincount(rows, minlength=len(texts))
+        by_row = hash_lists(hashes[np.argsort(rows, kind="stable")], n_passed)
+        yield batch.append_column("hashes", by_row).filter(n_passed > 0)
 
 
-def _verify(batches: Iterable[pa.RecordBatch], width: int, min_percent: int) -> Iterator[pa.RecordBatch]:
+def _passing_shingles(texts: list[bytes], width: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes that the filter lets through, and for each the number of its text."""
+    hashes, sizes = shingle_hashes(texts, width)
+    words = known[(hashes & len(known) - 1).view(np.int64)]
+    passed = np.flatnonzero(words)
+    for shift in _FILTER_SHIFTS:
+        passed = passed[words[passed] >> (hashes[passed] >> shift & 63) & 1 == 1]
+    return hashes[passed], np.searchsorted(bounds_of(sizes), passed, "right") - 1
+
+
+def _verify(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         found = []
         for doc, text, items in rows_of([batch]):
-            present = exact_shingles(bare_words(text), width)
+            words = bare_words(text)
+            present = {width: exact_shingles(words, width) for width in {item["width"] for item in items}}
             for item in items:
-                wanted = exact_shingles(item["words"], width)
-                if 100 * (shared := len(wanted & present)) >= min_percent * len(wanted):
+                wanted = exact_shingles(item["words"], item["width"])
+                if 100 * (shared := len(wanted & present[item["width"]])) >= min_percent * len(wanted):
                     found.append({"doc": doc, "item": item["item"], "containment": shared / len(wanted)})
         if found:
             yield pa.RecordBatch.from_pylist(found)

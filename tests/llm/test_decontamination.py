@@ -13,12 +13,13 @@ def benchmark(spark, rows):
 
 
 def plain_contamination(rows, items):
-    def shingles(text):
-        return shingles_of(re.findall(r"[^\W_]+", (text or "").lower()), 5)
+    def shingles(text, width=5):
+        return shingles_of(re.findall(r"[^\W_]+", (text or "").lower()), width)
 
     wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
+    widths = {len(shingle) for _, each in wanted for shingle in each}
     for doc_id, text in rows:
-        present = shingles(text)
+        present = set().union(*(shingles(text, width) for width in widths))
         shares = ((len(each & present) / len(each), item_id) for item_id, each in wanted)
         found = [(-share, item_id) for share, item_id in shares if share >= 0.5]
         share, item_id = min(found, default=(0.0, None))
@@ -47,6 +48,18 @@ def test_partial_scattered_and_odd_leaks_equal_brute_force(spark, monkeypatch, f
     assert bag(contamination(documents(spark, rows), benchmark(spark, items))) == bag(plain_contamination(rows, items))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [(size, prose(f"item {size}", size, "qrstuvwxyz")) for size in (1, 2, 3, 4, 9)]
+    leaks = [(size, f"{prose(1, 30)} {text.upper()}, {prose(2, 30)}") for size, text in items]
+    four = items[3][1].split()
+    clean = [(20, " ".join(four[:3])), (21, " ".join(reversed(four))), (22, " and ".join(four))]
+    docs = documents(spark, [*leaks, *clean, (30, " ".join(text for _, text in items))])
+    expected = [(size, True, 1, size, 1.0) for size, _ in items] + [(30, True, 5, 1, 1.0)]
+    expected += [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean]
+    assert bag(contamination(docs, benchmark(spark, items))) == bag(expected)
+    assert bag(drop_contaminated(docs, benchmark(spark, items)), "doc_id", "text") == bag(clean)
+
+
 def test_signatures_grow_with_the_partition_until_chance_suffices():
     assert [signature_length(partition, 50) for partition in (0, 3, 5, 6, 20)] == [1, 5, 17, 30, 30]
     assert signature_length(20, 100) == 1
