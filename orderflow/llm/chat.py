@@ -2,17 +2,23 @@
 
 A turn is written ``<turn role>text</turn>`` and a line break. Inside roles and texts, ``&``, ``<``
 and ``>`` become entities, so no text can open or close a turn and all of it can be read back.
+Only the digests of a conversation too large for one row need Python, as Spark has no incremental SHA-256.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import whole_text
+from orderflow.llm.arrays import rows_of
+from orderflow.llm.frames import store, whole_text
 from orderflow.operators.relational import union_all
 
 # Windows are planned for this many turns at a time, so that no row holds a whole conversation.
@@ -24,6 +30,9 @@ TURNS_PER_SORT = 4096
 # Bounds the list of those conversations. One that does not make the list holds under 0.01% of the turns.
 MAX_SPLIT_CONVERSATIONS = 10_000
 
+# A conversation with more bytes is hashed as a stream instead of in one row. No result depends on it.
+MAX_ROW_BYTES = 16 << 20
+
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _CLOSING = "</turn>\n"
 _TURN_PATTERN = "<turn ([^>]*)>([^<]*)</turn>"
@@ -68,7 +77,8 @@ def chat_windows(turns: DataFrame, settings: WindowSettings = WindowSettings())
 
 def round_trip_digests(turns: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
     """The :func:`conversation_digests` of :func:`chat_windows`, taken where those are made to spare a shuffle."""
-    return union_all(conversation_digests(_windows(part, settings)) for part in _numbered_parts(turns))
+    n_bytes = F.octet_length(F.concat_ws("", F.col("role").cast("string"), whole_text())) + len(_CLOSING)
+    return _digests(turns, n_bytes, lambda rows: [_windows(part, settings) for part in _numbered_parts(rows)])
 
 
 def new_turns() -> Column:
@@ -93,15 +103,33 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of each role and text, each followed by a
     line break), ``loss_chars``, ``loss_sha256``, ``formatted_chars`` and ``n_windows``. SHA-256
-    cannot be computed in parts, so unlike the formatting this needs each conversation to fit in a row.
+    is sequential, so one task reads each conversation: beyond :data:`MAX_ROW_BYTES`, a few windows at a time.
     """
+    return _digests(windows, F.octet_length("text"), lambda rows: [rows])
+
+
+def _digests(rows: DataFrame, n_bytes: Column, to_windows: Callable[[DataFrame], list[DataFrame]]) -> DataFrame:
+    """Hash large conversations as streams and the others in a row. With too many large ones to list, stream all."""
+    sizes = rows.groupBy(F.xxhash64("conv_id")).agg(F.sum(n_bytes).alias("n_bytes"))
+    large = [digest for digest, _ in sizes.where(F.col("n_bytes") > MAX_ROW_BYTES).take(MAX_SPLIT_CONVERSATIONS + 1)]
+    is_large = F.xxhash64("conv_id").isin(large) if len(large) <= MAX_SPLIT_CONVERSATIONS else F.lit(True)
+    digests = [_gathered_digests(_read_back(windows)) for windows in to_windows(rows.where(~is_large))]
+    if large:
+        digests += [_streamed_digests(_read_back(windows)) for windows in to_windows(rows.where(is_large))]
+    return union_all(digests)
+
+
+def _read_back(windows: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = windows.withColumn("turns", new_turns()).select(
+    return windows.withColumn("turns", new_turns()).select(
         "conv_id",
         F.size("turns").alias("n_turns"),
         F.length("text").alias("n_chars"),
         F.struct("first_turn", F.array_join(lines, "").alias("turns"), loss_text().alias("loss")).alias("part"),
     )
+
+
+def _gathered_digests(parts: DataFrame) -> DataFrame:
     whole = parts.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.sum("n_chars").alias("formatted_chars"),
@@ -120,6 +148,40 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _streamed_digests(parts: DataFrame) -> DataFrame:
+    """Spark sorts the windows, on disk if need be. Storing the result keeps the batches sent to Python small."""
+    flat = parts.select("conv_id", "n_turns", "n_chars", "part.*")
+    in_order = flat.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").drop("first_turn")
+    return store(in_order.mapInArrow(_hash_in_order, _gathered_digests(parts).schema.toNullable()), "chat-digests")
+
+
+def _hash_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    if (first := next(batches, None)) is None:
+        return
+    for conv_id, windows in groupby(rows_of(chain([first], batches)), itemgetter(0)):
+        turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = n_windows = 0
+        for _, n_new, n_chars, turns, loss in windows:
+            turns_hash.update(turns.encode())
+            loss_hash.update(loss.encode())
+            n_turns += n_new
+            loss_chars += len(loss)
+            formatted_chars += n_chars
+            n_windows += 1
+        yield pa.record_batch(
+            {
+                "conv_id": pa.array([conv_id], first["conv_id"].type),
+                "n_turns": [n_turns],
+                "turns_sha256": [turns_hash.hexdigest()],
+                "loss_chars": [loss_chars],
+                "loss_sha256": [loss_hash.hexdigest()],
+                "formatted_chars": [formatted_chars],
+                "n_windows": [n_windows],
+            }
+        )
+
+
 def _numbered_parts(turns: DataFrame) -> list[DataFrame]:
     """Give each turn its ``place`` among the ``n_turns``: those of ordinary conversations, and those of huge ones.
 

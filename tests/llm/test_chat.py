@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import chat
 from orderflow.llm.chat import SEGMENT_TURNS, WindowSettings, chat_windows, conversation_digests, round_trip_digests
+from orderflow.llm.frames import store
+from orderflow.session import default_settings
 from tests.llm.corpus import prose, runs_python, with_clashing_columns
 from tests.support import bag
 
@@ -81,6 +83,23 @@ def test_every_turn_comes_back_and_each_answer_is_a_target_once(table):
         assert bag(digests.drop("formatted_chars", "n_windows")) == bag(expected)
 
 
+def test_large_conversations_are_never_gathered_and_keep_their_digests(spark, monkeypatch):
+    table = turn_table(spark, turn_rows())
+    windows, expected = store(chat_windows(table, SETTINGS), "windows"), bag(round_trip_digests(table, SETTINGS))
+    gather = chat._gathered_digests
+
+    def only_small(parts):
+        return gather(parts.where("conv_id IS NULL OR conv_id IN (3, 5)"))
+
+    monkeypatch.setattr(chat, "_gathered_digests", only_small)
+    monkeypatch.setattr(chat, "MAX_ROW_BYTES", 2000)
+    monkeypatch.setattr(chat, "TURNS_PER_SORT", 300)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert bag(round_trip_digests(table, SETTINGS)) == expected
+        monkeypatch.setattr(chat, "MAX_SPLIT_CONVERSATIONS", 1)
+        assert bag(conversation_digests(windows)) == expected
+
+
 def test_ordinary_conversations_are_shuffled_once(spark):
     digests = round_trip_digests(turn_table(spark, turn_rows()))
     assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
