@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import GOLDEN, bounds_of, eight_bytes_at, rows_of, small_batches
 from orderflow.llm.frames import DOCUMENT_KEY, id_of, keyed_bytes, n_rows, salted_join, store
 from orderflow.llm.suffixes import common_prefixes, suffix_array
+from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.operators.relational import lookup_join, union_all
 
 BLOCK_BYTES = 1 << 19
@@ -79,8 +80,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = BLOCK_
         block_bytes *= 2 if anchor_bytes == length else 1
         anchor_bytes = length
 
-    spans = union_all(repeated).groupBy("doc").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
-    marked = lookup_join(texts, spans, "doc", "left").select(id_of("doc").alias("doc_id"), "text", "spans")
+    runs = union_all(repeated)
+    spans = runs.groupBy("doc").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
+    # A text that loses nothing is finished where it is read.
+    losing = runs.select("doc")
+    marked = lookup_join(likely_matches(texts, losing), spans, "doc", "left")
+    marked = marked.unionByName(certain_misses(texts, losing), allowMissingColumns=True)
+    marked = marked.select(id_of("doc").alias("doc_id"), "text", "spans")
     columns = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return marked.mapInArrow(_remove_spans, columns)
 
@@ -89,17 +95,20 @@ def _shared_ranges(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFra
     """The runs of window starts, from ``start`` to before ``end``, that may repeat and have the same ``home``."""
     find_anchors = partial(_find_anchors, length=length, anchor_bytes=anchor_bytes)
     anchors = pieces.select("doc.id", "origin", "text").mapInArrow(
-        find_anchors, "anchor bigint, id bigint, origin bigint, start bigint, end bigint"
+        find_anchors, "anchor bigint, id bigint, origin bigint, extent bigint"
     )
-    region = F.xxhash64("id", F.floor(F.col("start") / _HOME_BYTES))
+    start = F.expr(f"extent DIV {length}")
+    region = F.xxhash64("id", F.floor(start / _HOME_BYTES))
     homes = anchors.groupBy("anchor").agg(F.min(region).alias("home"), n_rows()).where("n_rows > 1")
-    shared = salted_join(anchors, homes, ["anchor"], ["id", "start"])
+    shared = salted_join(anchors, homes, ["anchor"], ["id", "extent"])
 
     stretch = ["id", "origin", "home", "stretch"]
     in_order = Window.partitionBy(*stretch).orderBy("start")
     follows_gap = F.col("start") > F.lag("end").over(in_order)
     return (
-        shared.withColumn("stretch", F.floor(F.col("start") / _PIECE_BYTES))
+        shared.withColumn("stretch", F.floor(start / _PIECE_BYTES))
+        .repartition(*stretch)
+        .withColumns({"start": start, "end": start + F.col("extent") % length + 1})
         .withColumn("run", F.count_if(follows_gap).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*stretch, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -118,13 +127,19 @@ def _blocks(pieces: DataFrame, ranges: DataFrame, length: int, block_bytes: int)
         .groupBy("id", "origin")
         .agg(F.collect_list(F.array("home", part, "n_parts", "start", "end")).alias("cuts"))
     )
-    marked = lookup_join(pieces.select("doc.*", "origin", "text"), cuts, ["id", "origin"])
+    sharing = likely_matches(pieces.select("doc.*", "origin", "text"), ranges.select("id", "origin"))
+    marked = lookup_join(sharing, cuts, ["id", "origin"])
     columns = "home bigint, part bigint, divided boolean, id bigint, version bigint, origin bigint, text binary"
     dealt = marked.mapInArrow(partial(_cut_pieces, length=length), columns).repartition("home", "part")
     return dealt.sortWithinPartitions("home", "part", "id", "version", "origin")
 
 
 def _find_anchors(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The runs of windows with one anchor, which are never more than ``length``.
+
+    These rows outweigh the text in a shuffle, so one number, the ``extent``, says where a run lies:
+    its start times ``length``, plus the number of its further windows.
+    """
     for batch in small_batches(batches, max_bytes=1 << 17):
         texts = batch["text"].to_pylist()
         bounds = bounds_of(map(len, texts))
@@ -147,8 +162,7 @@ def _find_anchors(batches: Iterable[pa.RecordBatch], length: int, anchor_bytes:
                 "anchor": hashes[lowest[starts] & 0xFFFFFFFF].view(np.int64),
                 "id": batch["id"].take(rows),
                 "origin": origins,
-                "start": starts - bounds[rows] + origins,
-                "end": ends - bounds[rows] + origins,
+                "extent": (starts - bounds[rows] + origins) * length + ends - starts - 1,
             }
         ).filter(starts < ends)
 

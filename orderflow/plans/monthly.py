@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.orders import COMPLETED, DELETED, trusting_deletes
+from orderflow.operators.pruning import likely_matches
 from orderflow.operators.relational import lookup_join
 from orderflow.plans.steps import LineSummary, store_bronze, store_silver, summarize_lines
 from orderflow.reports.delete_leak import faulty_revenue
-from orderflow.reports.revenue import counted_lines, counted_orders, revenue_per_store, top_categories
+from orderflow.reports.revenue import counted_lines, counted_orders, in_scope, revenue_per_store, top_categories
 from orderflow.session import run_together
 from orderflow.sources.layers import BRONZE, LINES, ORDERS, STORE_REVENUE, TOP_CATEGORIES
 from orderflow.sources.raw import RawTables, read_bronze
@@ -53,19 +54,27 @@ def run_month(
             partial(summarize_lines, bronze.order_items, lines),
         )
     log.info("%s: %d orders, %d deleted", ORDERS, *order_counts)
-    reports = winners
-    for report in (revenue, faulty_revenue(counted_orders(trusting_deletes(orders), lines, month, status))):
+    reports, trusted = winners, trusting_deletes(orders)
+    faulty = faulty_revenue(counted_orders(trusted, _lines_around(warehouse, trusted, month, status), month, status))
+    for report in (revenue, faulty):
         reports = lookup_join(reports, report, "store_id", "left", nulls_match=True)
     return MonthlyRun(reports, raw_rows, *order_counts, line_summary)
 
 
 def store_revenue_report(warehouse: Warehouse, month: date, status: str = COMPLETED) -> DataFrame:
     """Store the net revenue per store, from the stored models."""
-    counted = counted_orders(warehouse.read(ORDERS), warehouse.read(LINES), month, status)
+    orders = warehouse.read(ORDERS)
+    counted = counted_orders(orders, _lines_around(warehouse, orders, month, status), month, status)
     return warehouse.store(STORE_REVENUE, revenue_per_store(counted))
 
 
 def store_category_report(warehouse: Warehouse, month: date, status: str = COMPLETED) -> DataFrame:
     """Store the top categories per store, from the stored models."""
-    counted = counted_lines(warehouse.read(ORDERS), warehouse.read(LINES), month, status)
+    orders = warehouse.read(ORDERS)
+    counted = counted_lines(orders, _lines_around(warehouse, orders, month, status), month, status)
     return warehouse.store(TOP_CATEGORIES, top_categories(counted))
+
+
+def _lines_around(warehouse: Warehouse, orders: DataFrame, month: date, status: str) -> DataFrame:
+    """The stored lines of the orders in scope and a few others, so that other months stay out of the shuffle."""
+    return likely_matches(warehouse.read(LINES), in_scope(orders, month, status).select("order_id"))

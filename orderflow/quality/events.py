@@ -16,8 +16,9 @@ from orderflow.functions.timestamps import (
     try_parse_timestamp,
 )
 from orderflow.operators.orders import CREATE_OP, is_stale_delete, parse_events
-from orderflow.operators.relational import labelled_rows, labelled_totals, lookup_join
+from orderflow.operators.relational import labelled_rows, labelled_totals, lookup_join, union_all
 from orderflow.operators.sequences import WithNeighbours, along_sequences
+from orderflow.operators.skew import colocated_parts
 from orderflow.sources.schemas import SENT_EVENT
 
 
@@ -116,12 +117,9 @@ def stale_deletes(orders: DataFrame) -> DataFrame:
 def create_verdicts(events: DataFrame) -> DataFrame:
     """Every order with its distinct creates. ``violation`` is null if there is exactly one, at sequence 1."""
     create = F.when(F.col("op") == CREATE_OP, F.struct(*(name for name in SENT_EVENT.names if name != "order_id")))
-    orders = (
-        events.select("order_id", create.alias("create"))
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.count("create").alias("create_count"), F.min("create.event_seq").alias("first_create_seq"))
-    )
+    parts = colocated_parts(events.select("order_id", create.alias("create")), "order_id")
+    measures = F.count("create").alias("create_count"), F.min("create.event_seq").alias("first_create_seq")
+    orders = union_all(part.distinct().groupBy("order_id").agg(*measures) for part in parts)
     violation = (
         F.when(F.col("create_count") == 0, "missing")
         .when(F.col("create_count") > 1, "multiple")
