@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.plans.delivery import refresh_from_landing
 from orderflow.plans.layered import build_layers
 from orderflow.sources.layers import FACT
@@ -67,3 +68,19 @@ def test_relisted_products_do_not_rejoin_their_orders(raw, warehouse, tmp_path,
     assert shuffled == [N_ORDERS]
     expected = {("Mint", "Soaps", "Corner"): N_ORDERS, ("Chai", "Teas", "Corner"): N_LINES - N_ORDERS}
     assert bag(warehouse.read(FACT), "product_name", "category", "store_name") == expected
+
+
+def test_both_sides_of_a_key_filter_share_one_broadcast(spark, capsys):
+    rows, wanted = spark.range(1000), spark.range(0, 1000, 10)
+    both = likely_matches(rows, wanted).union(certain_misses(rows, wanted))
+    assert sorted(both.collect()) == rows.collect()
+    both.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_a_table_made_of_patches_is_read_without_shuffling_its_keys(spark, warehouse, no_broadcasts):
+    for number in range(3):
+        batch = spark.range(number * 1000, number * 1000 + 1001)
+        warehouse.upsert("table", batch.selectExpr("sha2(string(id), 256) AS key", f"{number} AS batch"), ["key"])
+    assert bag(warehouse.read("table"), "batch") == {(0,): 1000, (1,): 1000, (2,): 1001}
+    assert measured(warehouse.read("table"), "Exchange", "shuffleBytesWritten") < 32 * 3000
