@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from orderflow.operators.pruning import certain_misses, likely_matches
+from orderflow.plans import queries as plans
 from orderflow.plans.delivery import refresh_from_landing
 from orderflow.plans.layered import build_layers
 from orderflow.sources.layers import FACT
@@ -84,3 +85,10 @@ def test_a_table_made_of_patches_is_read_without_shuffling_its_keys(spark, wareh
         warehouse.upsert("table", batch.selectExpr("sha2(string(id), 256) AS key", f"{number} AS batch"), ["key"])
     assert bag(warehouse.read("table"), "batch") == {(0,): 1000, (1,): 1000, (2,): 1001}
     assert measured(warehouse.read("table"), "Exchange", "shuffleBytesWritten") < 32 * 3000
+
+
+def test_a_late_event_shuffles_only_the_lines_of_its_order(spark, folder, monkeypatch, no_broadcasts):
+    shuffled = watch_writes(monkeypatch, FACT, most_shuffled)
+    movement = bag(plans.incremental_gold_refresh(spark, folder), "current_status", "lines_after")
+    assert movement == bag([("completed", N_LINES - LINES_PER_ORDER), ("refunded", LINES_PER_ORDER)])
+    assert shuffled[-1] <= N_PRODUCTS
