@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +53,14 @@ def merge_duplicates(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFram
     return appraised(survivors)
 
 
-def priced_lines(items: DataFrame) -> DataFrame:
+def priced_lines(items: DataFrame, per_order: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The clean lines without their catalog columns, which is all that revenue needs.
 
     Duplicates never span orders, so one shuffle by order serves both this and later sums per order.
+    ``per_order`` is further work that treats each order on its own. It shares that shuffle even if some are huge.
     """
-    return union_all(merge_duplicates(parse_lines(part)) for part in colocated_parts(items, "order_id"))
+    parts = (merge_duplicates(parse_lines(part)) for part in colocated_parts(items, "order_id"))
+    return union_all(map(per_order, parts) if per_order else parts)
 
 
 def priced_lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:

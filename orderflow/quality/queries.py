@@ -114,7 +114,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products on several different lines of one order, which deduplication rightly keeps."""
-    return lines.repeated_products(priced_lines(read_source(spark, folder, "order_items")))
+    return priced_lines(read_source(spark, folder, "order_items"), per_order=lines.repeated_products)
 
 
 def full_row_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from orderflow.operators import skew
 from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.plans import queries as plans
 from orderflow.plans.delivery import refresh_from_landing
 from orderflow.plans.layered import build_layers
+from orderflow.quality import queries as quality
 from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
 from orderflow.sources.warehouse import Warehouse
@@ -92,3 +94,25 @@ def test_a_late_event_shuffles_only_the_lines_of_its_order(spark, folder, monkey
     movement = bag(plans.incremental_gold_refresh(spark, folder), "current_status", "lines_after")
     assert movement == bag([("completed", N_LINES - LINES_PER_ORDER), ("refunded", LINES_PER_ORDER)])
     assert shuffled[-1] <= N_PRODUCTS
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A cluster in miniature: the tables have work for 24 tasks, and only the stores are broadcast."""
+    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", N_LINES // 24)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        yield
+
+
+def busiest_share(rows) -> float:
+    per_task = bag(rows.selectExpr("spark_partition_id()"))
+    return max(per_task.values()) / per_task.total()
+
+
+def test_repeated_products_stay_in_small_tasks_beside_a_huge_order(spark, tmp_path, monkeypatch, small_tasks):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    items = [Item(f"L{number}", f"O{max(number // 2, 99)}", quantity=number) for number in range(N_LINES)]
+    found = quality.repeated_products(spark, write_tables(tmp_path, {"order_items": items}))
+    assert bag(found, "line_count", "quantity_differs") == {(200, True): 1, (2, True): N_LINES // 2 - 100}
+    assert busiest_share(found) < 0.1
