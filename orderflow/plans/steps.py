@@ -14,6 +14,7 @@ from orderflow.operators.catalog import unique_products
 from orderflow.operators.fact import fact_from_raw, order_revenue_fact
 from orderflow.operators.lines import clean_order_items, is_flagged
 from orderflow.operators.orders import current_orders
+from orderflow.operators.skew import shuffles_sized_for
 from orderflow.quality.lines import is_malformed_price, malformed_prices
 from orderflow.quality.models import QualityError, require_sound_orders
 from orderflow.session import materialize, run_together
@@ -153,4 +154,5 @@ def store_fact(warehouse: Warehouse, orders: DataFrame, lines: DataFrame, raw: R
 
 def store_fact_from_raw(warehouse: Warehouse, raw: RawTables) -> DataFrame:
     """Build the fact table straight from the sources, without storing the models in between."""
-    return warehouse.store(FACT, fact_from_raw(raw), "create_month")
+    with shuffles_sized_for(raw.order_items):
+        return warehouse.store(FACT, fact_from_raw(raw), "create_month")

@@ -116,3 +116,16 @@ def test_repeated_products_stay_in_small_tasks_beside_a_huge_order(spark, tmp_pa
     found = quality.repeated_products(spark, write_tables(tmp_path, {"order_items": items}))
     assert bag(found, "line_count", "quantity_differs") == {(200, True): 1, (2, True): N_LINES // 2 - 100}
     assert busiest_share(found) < 0.1
+
+
+@pytest.fixture
+def fact_shares(spark, monkeypatch, small_tasks):
+    """The share of the busiest task in each write to the fact table."""
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "4k" for name in sizes}):
+        yield watch_writes(monkeypatch, FACT, busiest_share)
+
+
+def test_the_fact_gets_as_many_tasks_as_its_lines_need(spark, folder, fact_shares):
+    assert plans.fct_order_revenue(spark, folder).count() == N_LINES
+    assert max(fact_shares) < 0.15
