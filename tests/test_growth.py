@@ -129,3 +129,8 @@ def fact_shares(spark, monkeypatch, small_tasks):
 def test_the_fact_gets_as_many_tasks_as_its_lines_need(spark, folder, fact_shares):
     assert plans.fct_order_revenue(spark, folder).count() == N_LINES
     assert max(fact_shares) < 0.15
+
+
+def test_the_gold_reports_store_their_fact_in_small_tasks(spark, folder, fact_shares):
+    assert bag(plans.gold_reports(spark, folder), "net_revenue") == {(10 * (N_LINES - LINES_PER_ORDER),): 2}
+    assert max(fact_shares) < 0.15
