@@ -5,15 +5,18 @@ from datetime import datetime
 import pytest
 
 from orderflow.operators import skew
+from orderflow.operators.catalog import unique_products
 from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.plans import queries as plans
 from orderflow.plans.delivery import refresh_from_landing
+from orderflow.plans.gold import backfill_month
 from orderflow.plans.layered import build_layers
+from orderflow.plans.steps import store_fact, store_silver
 from orderflow.quality import queries as quality
 from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
 from orderflow.sources.warehouse import Warehouse
-from tests.support import Event, Item, Product, Store, bag, land, measured, settings, write_tables
+from tests.support import MAY, Event, Item, Product, Store, bag, land, measured, settings, write_tables
 
 N_ORDERS, LINES_PER_ORDER, N_PRODUCTS = 3000, 4, 400
 N_LINES = N_ORDERS * LINES_PER_ORDER
@@ -134,3 +137,10 @@ def test_the_fact_gets_as_many_tasks_as_its_lines_need(spark, folder, fact_share
 def test_the_gold_reports_store_their_fact_in_small_tasks(spark, folder, fact_shares):
     assert bag(plans.gold_reports(spark, folder), "net_revenue") == {(10 * (N_LINES - LINES_PER_ORDER),): 2}
     assert max(fact_shares) < 0.15
+
+
+def test_a_fact_from_the_models_and_its_backfill_run_in_small_tasks(raw, warehouse, fact_shares):
+    built = store_fact(warehouse, *store_silver(warehouse, raw), raw)
+    backfill_month(warehouse, MAY, unique_products(raw.products), raw.stores)
+    assert bag(warehouse.read(FACT)) == bag(built)
+    assert len(fact_shares) == 2 and max(fact_shares) < 0.15
