@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.operators.relational import labelled_totals, union_all
-from orderflow.operators.skew import colocated_parts
 from orderflow.quality.events import create_verdicts
 from orderflow.quality.models import check_deletes, reconcile_counts, with_raw_discount
 from orderflow.sources.layers import FACT, LINES, ORDERS
@@ -70,13 +70,18 @@ def gate_checks(raw: RawTables, orders: DataFrame, fact: DataFrame) -> DataFrame
 def _order_census(raw: RawTables, orders: DataFrame) -> DataFrame:
     """Per order id: its creates, its ``stored`` rows, and its distinct ``lines`` and raw ``rows`` of lines."""
     stored = orders.groupBy("order_id").agg(F.count("*").alias("stored"))
-    # Copies never span orders, so one shuffle by order serves both counts.
-    copies = (part.groupBy(*part.columns).count() for part in colocated_parts(raw.order_items, "order_id"))
-    counts = F.count("*").alias("lines"), F.sum("count").alias("rows")
-    lines = union_all(part.groupBy("order_id").agg(*counts) for part in copies)
+    lines = _line_census(raw.order_items)
     return create_verdicts(raw.order_events).join(stored, "order_id", "left").join(lines, "order_id", "full")
 
 
+def _line_census(items: DataFrame) -> DataFrame:
+    """Count ``lines`` and ``rows`` per order. Only rows whose id repeats can be copies, and are shuffled whole."""
+    repeated = items.groupBy("order_item_id").count().where(F.col("count") > 1).drop("count")
+    compared = likely_matches(items, repeated).groupBy(*items.columns).count()
+    lines = compared.unionByName(certain_misses(items, repeated).withColumn("count", F.lit(1)))
+    return lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("count").alias("rows"))
+
+
 def _tally(checked: Column, violations: Column) -> dict[str, Column]:
     return {"checked": F.zeroifnull(checked), "violations": F.zeroifnull(violations)}
 

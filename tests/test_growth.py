@@ -1,6 +1,7 @@
 """Larger tables must give more tasks, not larger ones, and a job must shuffle only the rows that it needs."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -12,6 +13,7 @@ from orderflow.plans.delivery import refresh_from_landing
 from orderflow.plans.gold import backfill_month
 from orderflow.plans.layered import build_layers
 from orderflow.plans.steps import store_fact, store_silver
+from orderflow.quality import gate
 from orderflow.quality import queries as quality
 from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
@@ -144,3 +146,11 @@ def test_a_fact_from_the_models_and_its_backfill_run_in_small_tasks(raw, warehou
     backfill_month(warehouse, MAY, unique_products(raw.products), raw.stores)
     assert bag(warehouse.read(FACT)) == bag(built)
     assert len(fact_shares) == 2 and max(fact_shares) < 0.15
+
+
+def test_the_gate_shuffles_whole_only_the_lines_whose_id_repeats(spark, tmp_path):
+    items = [Item(f"L{number}", f"O{number % 2}", Random(number).randbytes(100).hex()) for number in range(1000)]
+    items += [items[0], items[0], items[1]._replace(quantity=None)]
+    census = gate._line_census(RawTables.read(spark, write_tables(tmp_path, {"order_items": items})).order_items)
+    assert measured(census, "Exchange", "shuffleBytesWritten") < 50 * len(items)
+    assert bag(census) == bag([("O0", 500, 502), ("O1", 501, 501)])
