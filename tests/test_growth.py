@@ -154,3 +154,9 @@ def test_the_gate_shuffles_whole_only_the_lines_whose_id_repeats(spark, tmp_path
     census = gate._line_census(RawTables.read(spark, write_tables(tmp_path, {"order_items": items})).order_items)
     assert measured(census, "Exchange", "shuffleBytesWritten") < 50 * len(items)
     assert bag(census) == bag([("O0", 500, 502), ("O1", 501, 501)])
+
+
+def test_the_discount_check_runs_in_small_tasks(spark, folder, fact_shares):
+    found = quality.check_discount_flagged(spark, folder)
+    assert bag(found, "imputed_lines", "unflagged_lines") == {(N_LINES - LINES_PER_ORDER, 0): 1}
+    assert max(fact_shares) < 0.15
