@@ -160,3 +160,9 @@ def test_the_discount_check_runs_in_small_tasks(spark, folder, fact_shares):
     found = quality.check_discount_flagged(spark, folder)
     assert bag(found, "imputed_lines", "unflagged_lines") == {(N_LINES - LINES_PER_ORDER, 0): 1}
     assert max(fact_shares) < 0.15
+
+
+def test_time_conflicts_are_found_in_small_tasks(spark, folder, small_tasks):
+    conflicts = quality.sequence_time_conflicts(spark, folder)
+    assert bag(conflicts, "seconds_back") == {(3600,): N_LINES - N_ORDERS}
+    assert busiest_share(conflicts) < 0.1
