@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, St
 
 from orderflow.functions.csv_fields import omits_field, split_fields, typed_field
 from orderflow.operators.relational import any_true, union_all
+from orderflow.operators.skew import ROWS_PER_TASK
 from orderflow.session import materialize
 from orderflow.sources.validation import field_at, typed_columns, with_fields
 
@@ -118,9 +119,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return export.rows(schema or export.inferred_schema())
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export ``rows`` to a new folder of RFC 4180 files that :func:`read_csv` reads back unchanged."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
+    """Export ``rows`` to a new folder of RFC 4180 files that :func:`read_csv` reads back unchanged.
+
+    With ``compress`` they are gzip files. One task reads such a file whole, so each holds a task's share of rows.
+    """
+    writer = rows.write.options(compression="gzip", maxRecordsPerFile=ROWS_PER_TASK) if compress else rows.write
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
         header=True,
         escape='"',

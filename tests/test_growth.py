@@ -15,10 +15,12 @@ from orderflow.plans.layered import build_layers
 from orderflow.plans.steps import store_fact, store_silver
 from orderflow.quality import gate
 from orderflow.quality import queries as quality
+from orderflow.sources import exports
 from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
+from orderflow.sources.schemas import STORES
 from orderflow.sources.warehouse import Warehouse
-from tests.support import MAY, Event, Item, Product, Store, bag, land, measured, settings, write_tables
+from tests.support import MAY, Event, Item, Product, Store, bag, frame, land, measured, settings, write_tables
 
 N_ORDERS, LINES_PER_ORDER, N_PRODUCTS = 3000, 4, 400
 N_LINES = N_ORDERS * LINES_PER_ORDER
@@ -166,3 +168,11 @@ def test_time_conflicts_are_found_in_small_tasks(spark, folder, small_tasks):
     conflicts = quality.sequence_time_conflicts(spark, folder)
     assert bag(conflicts, "seconds_back") == {(3600,): N_LINES - N_ORDERS}
     assert busiest_share(conflicts) < 0.1
+
+
+def test_a_compressed_export_has_small_files_and_reads_back_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_TASK", 100)
+    stores = frame(spark, "stores", [Store(f"S{number}", 'The "Corner",\r\nupstairs') for number in range(300)])
+    exports.write_csv(stores.coalesce(1), str(tmp_path / "stores.csv"), compress=True)
+    assert len(list(tmp_path.glob("stores.csv/part-*.gz"))) == 3
+    assert bag(exports.read_csv(spark, str(tmp_path / "stores.csv"), STORES)) == bag(stores)
