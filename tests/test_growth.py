@@ -7,6 +7,7 @@ import pytest
 
 from orderflow.operators import skew
 from orderflow.operators.catalog import unique_products
+from orderflow.operators.lines import priced_lines
 from orderflow.operators.pruning import certain_misses, likely_matches
 from orderflow.plans import queries as plans
 from orderflow.plans.delivery import refresh_from_landing
@@ -20,7 +21,8 @@ from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
 from orderflow.sources.schemas import STORES
 from orderflow.sources.warehouse import Warehouse
-from tests.support import MAY, Event, Item, Product, Store, bag, frame, land, measured, settings, write_tables
+from orderflow.streaming.revenue import ORDER_AMOUNTS, maintain_store_revenue
+from tests.support import MAY, Event, Item, Product, Store, arrive, bag, frame, land, measured, settings, write_tables
 
 N_ORDERS, LINES_PER_ORDER, N_PRODUCTS = 3000, 4, 400
 N_LINES = N_ORDERS * LINES_PER_ORDER
@@ -176,3 +178,11 @@ def test_a_compressed_export_has_small_files_and_reads_back_unchanged(spark, tmp
     exports.write_csv(stores.coalesce(1), str(tmp_path / "stores.csv"), compress=True)
     assert len(list(tmp_path.glob("stores.csv/part-*.gz"))) == 3
     assert bag(exports.read_csv(spark, str(tmp_path / "stores.csv"), STORES)) == bag(stores)
+
+
+def test_live_revenue_sums_its_lines_in_small_tasks(raw, warehouse, tmp_path, monkeypatch, small_tasks):
+    shares = watch_writes(monkeypatch, ORDER_AMOUNTS, busiest_share)
+    events = arrive(tmp_path / "events", "order_events", [Event()])
+    maintain_store_revenue(warehouse, events, priced_lines(raw.order_items)).awaitTermination()
+    assert bag(warehouse.read(ORDER_AMOUNTS), "line_count") == {(LINES_PER_ORDER,): N_ORDERS}
+    assert max(shares) < 0.1
