@@ -186,3 +186,9 @@ def test_live_revenue_sums_its_lines_in_small_tasks(raw, warehouse, tmp_path, mo
     maintain_store_revenue(warehouse, events, priced_lines(raw.order_items)).awaitTermination()
     assert bag(warehouse.read(ORDER_AMOUNTS), "line_count") == {(LINES_PER_ORDER,): N_ORDERS}
     assert max(shares) < 0.1
+
+
+def test_creates_are_counted_in_small_tasks(spark, folder, small_tasks):
+    verdicts = quality.check_one_create(spark, folder)
+    assert bag(verdicts, "violation", "create_count") == {("multiple", LINES_PER_ORDER): N_ORDERS}
+    assert busiest_share(verdicts) < 0.1
