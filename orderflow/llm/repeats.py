@@ -84,7 +84,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = BLOCK_
     spans = runs.groupBy("doc").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     # A text that loses nothing is finished where it is read.
     losing = runs.select("doc")
-    marked = lookup_join(likely_matches(texts, losing), spans, "doc", "left")
+    # Spark estimates the spans from the compressed runs, and would broadcast many times what it expects.
+    marked = lookup_join(likely_matches(texts, losing), spans.hint("merge"), "doc", "left")
     marked = marked.unionByName(certain_misses(texts, losing), allowMissingColumns=True)
     marked = marked.select(id_of("doc").alias("doc_id"), "text", "spans")
     columns = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"

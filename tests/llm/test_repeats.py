@@ -10,7 +10,7 @@ from orderflow.llm import frames, queries
 from orderflow.llm.repeats import remove_repeats
 from orderflow.llm.suffixes import common_prefixes, suffix_array
 from tests.llm.corpus import documents, edited, plain_repeats, prose, sample_rows
-from tests.support import bag
+from tests.support import bag, measured
 
 
 @settings(deadline=None, database=None)
@@ -59,3 +59,12 @@ def test_of_two_texts_under_one_id_one_keeps_the_shared_passage(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_texts_without_repeats_are_not_shuffled_and_spans_are_not_broadcast(spark):
+    passage = prose("passage", 40)
+    texts = [passage, passage, *(prose(number, 2000) for number in range(20))]
+    found = remove_repeats(documents(spark, list(enumerate(texts))))
+    assert 0 < measured(found, "SortMergeJoin") < 3
+    assert measured(found, "Exchange", "shuffleBytesWritten") < sum(map(len, texts)) / 10
+    assert bag(found.where("size(removed) > 0"), "doc_id", "kept") == bag([(1, b"")])
