@@ -120,15 +120,18 @@ def catch_up(warehouse: Warehouse, event_log: DataFrame) -> DataFrame:
     return warehouse.read(RUN_LOG) if warehouse.has(RUN_LOG) else no_rows(warehouse.spark, _RUN_LOG_SCHEMA)
 
 
-def refresh_fact(warehouse: Warehouse, event_log: DataFrame, catalog: DataFrame, stores: DataFrame) -> OrderRun:
+def refresh_fact(
+    warehouse: Warehouse, event_log: DataFrame, catalog: DataFrame, stores: DataFrame, lines_current: bool = False
+) -> OrderRun:
     """Carry new events into the stored orders and into the fact months that their orders leave or enter.
 
     A warehouse with a bronze layer gets the events there too, so that it still covers the models.
+    ``lines_current`` says that the stored lines already agree with ``catalog``, which spares them a shuffle.
     """
     require_no_unfinished_build(warehouse)
     with warehouse.transaction():
         run = advance_orders(warehouse, event_log)
-        refresh_orders(warehouse, outdated_by(run.changes), catalog, stores)
+        refresh_orders(warehouse, outdated_by(run.changes), catalog, stores, lines_current)
         if run.events_read and warehouse.has(BRONZE["order_events"]):
             warehouse.append(BRONZE["order_events"], run.events)
     return run

@@ -137,12 +137,13 @@ def incremental_gold_refresh(
 ) -> DataFrame:
     """Carry the events after ``mark`` into the stored fact, and compare its months and statuses before and after."""
     warehouse, raw = Warehouse(spark, target), RawTables.read(spark, folder)
-    if not warehouse.has(FACT):
+    is_first_run = not warehouse.has(FACT)
+    if is_first_run:
         steps.store_fact(warehouse, *steps.store_silver(warehouse, raw, until=mark), raw)
     before = warehouse.read(FACT)
     file_by_day(warehouse, raw.order_events, read_mark(warehouse, ORDERS_MARK))
     recent = days_from_mark(warehouse, ORDERS_MARK)
-    incremental.refresh_fact(warehouse, recent, unique_products(raw.products), raw.stores)
+    incremental.refresh_fact(warehouse, recent, unique_products(raw.products), raw.stores, lines_current=is_first_run)
     return fact_movement(before, warehouse.read(FACT))
 
 

@@ -192,3 +192,21 @@ def test_creates_are_counted_in_small_tasks(spark, folder, small_tasks):
     verdicts = quality.check_one_create(spark, folder)
     assert bag(verdicts, "violation", "create_count") == {("multiple", LINES_PER_ORDER): N_ORDERS}
     assert busiest_share(verdicts) < 0.1
+
+
+def test_lines_of_orders_to_come_stay_out_of_the_starting_facts_shuffle(spark, tmp_path, monkeypatch, no_broadcasts):
+    orders = [f"O{number:03}" for number in range(300)]
+    tables = {
+        "order_events": [*map(Event, orders[:100]), *(Event(order, ingested_at=LATE) for order in orders[100:])],
+        "order_items": [Item(f"L-{order}", order) for order in orders],
+    }
+    shuffled = watch_writes(monkeypatch, FACT, most_shuffled)
+    movement = plans.incremental_gold_refresh(spark, write_tables(tmp_path, tables))
+    assert bag(movement, "lines_before", "lines_after") == {(100, 300): 1}
+    assert shuffled == [100, 200]
+
+
+def test_neither_a_build_nor_a_refresh_of_the_fact_broadcasts_the_orders(spark, folder, monkeypatch):
+    broadcast = watch_writes(monkeypatch, FACT, lambda rows: measured(rows, "BroadcastExchange"))
+    plans.incremental_gold_refresh(spark, folder)
+    assert len(broadcast) == 2 and max(broadcast) < N_PRODUCTS
