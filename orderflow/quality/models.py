@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import parse_money, sum_or_zero
 from orderflow.functions.timestamps import month_literal, month_of
 from orderflow.operators.orders import COMPLETED, CREATE_OP, DELETE_OP, DELETED, parse_events
-from orderflow.operators.relational import labelled_totals, union_all
-from orderflow.operators.skew import colocated_parts
+from orderflow.operators.relational import labelled_totals
+from orderflow.operators.skew import reduced_by_key
 from orderflow.sources.raw import RawTables
 
 
@@ -52,13 +52,12 @@ def require_no_deleted_revenue(fact: DataFrame, orders: DataFrame) -> None:
 
 def with_raw_discount(fact: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``lacked_discount`` from each fact row's raw line, and ``is_unflagged`` where the fact hides it."""
-    lacked = items.select("order_item_id", F.col("discount_amount").isNull().alias("lacked"))
+    lacked = items.select("order_item_id", F.col("discount_amount").isNull().alias("lacked_discount"))
     # A reused id can stand for several lines; it lacked a discount only if all of them did.
-    raw = union_all(
-        part.groupBy("order_item_id").agg(F.bool_and("lacked").alias("lacked_discount"))
-        for part in colocated_parts(lacked, "order_item_id")
-    )
-    return fact.join(raw, "order_item_id", "left").withColumn(
+    all_lacked = F.bool_and("lacked_discount").alias("lacked_discount")
+    raw = reduced_by_key(lacked, "order_item_id", lambda part: part.groupBy("order_item_id").agg(all_lacked))
+    # Two well compressed columns look small enough to broadcast, which would put every raw line into every task.
+    return fact.join(raw.hint("merge"), "order_item_id", "left").withColumn(
         "is_unflagged", F.col("lacked_discount") & ~F.col("is_discount_imputed").eqNullSafe(True)
     )
 

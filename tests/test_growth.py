@@ -16,6 +16,7 @@ from orderflow.plans.layered import build_layers
 from orderflow.plans.steps import store_fact, store_silver
 from orderflow.quality import gate
 from orderflow.quality import queries as quality
+from orderflow.quality.models import with_raw_discount
 from orderflow.sources import exports
 from orderflow.sources.layers import FACT
 from orderflow.sources.raw import RawTables
@@ -210,3 +211,12 @@ def test_neither_a_build_nor_a_refresh_of_the_fact_broadcasts_the_orders(spark,
     broadcast = watch_writes(monkeypatch, FACT, lambda rows: measured(rows, "BroadcastExchange"))
     plans.incremental_gold_refresh(spark, folder)
     assert len(broadcast) == 2 and max(broadcast) < N_PRODUCTS
+
+
+def test_raw_discounts_are_joined_in_small_tasks_beside_a_storm_of_copies(spark, raw, monkeypatch, small_tasks):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    items = raw.order_items.union(frame(spark, "order_items", [Item("L0", "O0", "P0")] * 200))
+    fact = raw.order_items.selectExpr("order_item_id", "order_item_id != 'L0' AS is_discount_imputed")
+    imputed = with_raw_discount(fact, items).where("lacked_discount")
+    assert bag(imputed, "is_unflagged") == {(True,): 1, (False,): N_LINES - 1}
+    assert busiest_share(imputed) < 0.1
