@@ -18,11 +18,11 @@ from orderflow.quality import gate
 from orderflow.quality import queries as quality
 from orderflow.quality.models import with_raw_discount
 from orderflow.sources import exports
-from orderflow.sources.layers import FACT
+from orderflow.sources.layers import FACT, ORDERS
 from orderflow.sources.raw import RawTables
 from orderflow.sources.schemas import STORES
 from orderflow.sources.warehouse import Warehouse
-from orderflow.streaming.revenue import ORDER_AMOUNTS, maintain_store_revenue
+from orderflow.streaming.revenue import LIVE_REVENUE, ORDER_AMOUNTS, maintain_store_revenue
 from tests.support import MAY, Event, Item, Product, Store, arrive, bag, frame, land, measured, settings, write_tables
 
 N_ORDERS, LINES_PER_ORDER, N_PRODUCTS = 3000, 4, 400
@@ -220,3 +220,13 @@ def test_raw_discounts_are_joined_in_small_tasks_beside_a_storm_of_copies(spark,
     imputed = with_raw_discount(fact, items).where("lacked_discount")
     assert bag(imputed, "is_unflagged") == {(True,): 1, (False,): N_LINES - 1}
     assert busiest_share(imputed) < 0.1
+
+
+def test_live_revenue_upserts_a_large_batch_in_small_tasks(spark, raw, warehouse, tmp_path, monkeypatch, small_tasks):
+    shares = watch_writes(monkeypatch, ORDERS, busiest_share)
+    events = arrive(tmp_path / "events", "order_events", [Event(f"O{number}") for number in range(N_LINES)])
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "1k" for name in sizes}):
+        maintain_store_revenue(warehouse, events, priced_lines(raw.order_items)).awaitTermination()
+    assert bag(warehouse.read(LIVE_REVENUE), "order_count", "net_revenue") == {(N_ORDERS, 10 * N_LINES): 1}
+    assert max(shares) < 0.1
