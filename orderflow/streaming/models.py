@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.operators.catalog import unique_products
 from orderflow.operators.lines import LINE_KEY, clean_lines, merge_duplicates, parse_lines
 from orderflow.operators.orders import current_orders
+from orderflow.operators.skew import shuffles_sized_for_count
 from orderflow.sources.layers import LINES, ORDERS
 from orderflow.sources.schemas import ORDER_EVENTS, ORDER_ITEMS, SENT_EVENT
 from orderflow.sources.warehouse import Warehouse
@@ -31,16 +32,20 @@ def maintain_orders(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL
 
 
 def maintain_lines(
-    warehouse: Warehouse, items_folder: str, products: DataFrame, pace: Pace = UNTIL_DRAINED
+    warehouse: Warehouse, items_folder: str, products: DataFrame, pace: Pace = UNTIL_DRAINED, expected_lines: int = 0
 ) -> StreamingQuery:
-    """Keep the clean lines. Duplicates are found across all batches, and the lowest id wins whenever it comes."""
+    """Keep the clean lines. Duplicates are found across all batches, and the lowest id wins whenever it comes.
+
+    State stores and shuffles are sized for the ``expected_lines`` of the stream's whole life.
+    """
     catalog = unique_products(products)
 
     def upsert(batch: DataFrame) -> None:
-        warehouse.upsert(LINES, clean_lines(batch, catalog), LINE_KEY, cluster_by="order_id")
+        with shuffles_sized_for_count(warehouse.spark, expected_lines):
+            warehouse.upsert(LINES, clean_lines(batch, catalog), LINE_KEY, cluster_by="order_id")
 
     lines = merge_duplicates(parse_lines(pace.parquet(warehouse.spark, items_folder, ORDER_ITEMS)))
-    return start(warehouse, "lines_stream", lines, upsert, pace, owns=[LINES])
+    return start(warehouse, "lines_stream", lines, upsert, pace, owns=[LINES], state_rows=expected_lines)
 
 
 def deduplicate_events(warehouse: Warehouse, events_folder: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:

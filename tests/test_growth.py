@@ -18,10 +18,11 @@ from orderflow.quality import gate
 from orderflow.quality import queries as quality
 from orderflow.quality.models import with_raw_discount
 from orderflow.sources import exports
-from orderflow.sources.layers import FACT, ORDERS
+from orderflow.sources.layers import FACT, LINES, ORDERS
 from orderflow.sources.raw import RawTables
 from orderflow.sources.schemas import STORES
 from orderflow.sources.warehouse import Warehouse
+from orderflow.streaming.models import maintain_lines
 from orderflow.streaming.revenue import LIVE_REVENUE, ORDER_AMOUNTS, maintain_store_revenue
 from tests.support import MAY, Event, Item, Product, Store, arrive, bag, frame, land, measured, settings, write_tables
 
@@ -230,3 +231,21 @@ def test_live_revenue_upserts_a_large_batch_in_small_tasks(spark, raw, warehouse
         maintain_store_revenue(warehouse, events, priced_lines(raw.order_items)).awaitTermination()
     assert bag(warehouse.read(LIVE_REVENUE), "order_count", "net_revenue") == {(N_ORDERS, 10 * N_LINES): 1}
     assert max(shares) < 0.1
+
+
+def test_the_line_stream_outgrows_the_partitions_that_the_session_sets(spark, raw, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    items = arrive(tmp_path / "items", "order_items", [Item(f"L{number}", f"O{number}") for number in range(60)])
+    query = maintain_lines(warehouse, items, raw.products, expected_lines=60)
+    query.awaitTermination()
+    assert {state.numShufflePartitions for batch in query.recentProgress for state in batch.stateOperators} == {6}
+    assert warehouse.read(LINES).count() == 60
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_large_patched_table_is_read_in_small_tasks(spark, warehouse, monkeypatch):
+    for number in range(3):
+        warehouse.upsert("table", spark.range(N_ORDERS).selectExpr("id", f"{number} AS batch"), ["id"])
+    monkeypatch.setattr("orderflow.sources.warehouse.BYTES_PER_TASK", warehouse.root.size("table") // 24)
+    assert bag(warehouse.read("table")) == bag((key, 2) for key in range(N_ORDERS))
+    assert busiest_share(warehouse.read("table")) < 0.1
